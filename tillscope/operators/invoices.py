@@ -1,0 +1,131 @@
+"""From raw exports to typed invoice lines, with everything that is left out accounted for."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillscope.functions.numbers import sum_or_zero
+from tillscope.functions.text import (
+    null_if_missing,
+    parse_number,
+    parse_timestamp,
+    parse_whole_number,
+)
+from tillscope.operators.features import with_line_amount
+from tillscope.schema import CSV_NAMES, INVOICE_LINES
+
+REQUIRED_HEADERS = tuple(CSV_NAMES[name] for name in INVOICE_LINES)
+
+# The typed columns, in the order in which a bad record's reason is looked for.
+_CHECKED = ("customer_id", "quantity", "unit_price", "invoice_date")
+
+
+def check_headers(headers: DataFrame) -> DataFrame:
+    """For each file, which required columns it lacks and whether it is ``accepted``."""
+    extra = F.filter("names", lambda name: ~name.isin(*REQUIRED_HEADERS))
+    return headers.select(
+        "file_id",
+        "file_name",
+        F.size("names").alias("num_columns"),
+        F.size(extra).alias("num_extra"),
+        F.array_join(_missing_headers(), ",").alias("missing_columns"),
+        _is_accepted().alias("accepted"),
+    )
+
+
+def rejected_files(headers: DataFrame) -> DataFrame:
+    """The files that contribute no lines, with the reason: 'empty_file' or 'missing_columns'."""
+    reason = F.when(F.col("num_columns") == 0, "empty_file").otherwise("missing_columns")
+    return (
+        check_headers(headers)
+        .where(~F.col("accepted"))
+        .select("file_id", "file_name", reason.alias("reason"), "missing_columns")
+    )
+
+
+def type_records(records: DataFrame) -> DataFrame:
+    """Bind the fields of accepted files by name, type them, and give bad records a ``reason``.
+
+    A record is bad if it has more fields than the header ('extra_fields') or text that its column
+    cannot take (the column's name, with the text as ``bad_value``). Missing values are never bad,
+    and neither is an unreadable date on a guest line, since no measure uses it.
+    """
+    place = ["file_id", "file_name", "record_no", "fields"]
+    text = {name: F.col(f"{name}_text") for name in INVOICE_LINES}
+    bound = records.where(_is_accepted()).select(
+        *place,
+        (F.size("fields") > F.size("names")).alias("overlong"),
+        *(_field(CSV_NAMES[name]).alias(f"{name}_text") for name in INVOICE_LINES),
+    )
+    values = {
+        **{name: null_if_missing(value) for name, value in text.items()},
+        "quantity": parse_whole_number(text["quantity"]),
+        "invoice_date": parse_timestamp(text["invoice_date"]),
+        "unit_price": parse_number(text["unit_price"], INVOICE_LINES["unit_price"]),
+        "customer_id": parse_whole_number(text["customer_id"]),
+    }
+    # Going through a generator parses each value once, however many filters look at it later.
+    line = F.struct(*(value.alias(name) for name, value in values.items()))
+    typed = bound.select("*", F.inline(F.array(line)))
+
+    unreadable = {
+        name: F.col(name).isNull() & null_if_missing(text[name]).isNotNull() for name in _CHECKED
+    }
+    unreadable["invoice_date"] &= F.col("customer_id").isNotNull()
+    reason = F.when(F.col("overlong"), "extra_fields")
+    bad_value = F.when(F.col("overlong"), None)
+    for name in _CHECKED:
+        reason = reason.when(unreadable[name], name)
+        bad_value = bad_value.when(unreadable[name], text[name])
+    return typed.select(
+        "file_id",
+        "file_name",
+        "record_no",
+        *INVOICE_LINES,
+        reason.alias("reason"),
+        bad_value.alias("bad_value"),
+        F.when(reason.isNotNull(), F.col("fields")).alias("fields"),
+    )
+
+
+def good_lines(typed: DataFrame) -> DataFrame:
+    """The invoice lines among the rows of :func:`type_records`, with their ``file_id``."""
+    return typed.where(F.col("reason").isNull()).select("file_id", *INVOICE_LINES)
+
+
+def bad_records(typed: DataFrame) -> DataFrame:
+    """The other rows of :func:`type_records`: where each is, why it is bad, and all its fields."""
+    return typed.where(F.col("reason").isNotNull()).select(
+        "file_id", "file_name", "record_no", "reason", "bad_value", "fields"
+    )
+
+
+def file_ledger(headers: DataFrame, typed: DataFrame) -> DataFrame:
+    """For each file, whether it was accepted and how many lines, bad records and money it gave."""
+    is_good = F.col("reason").isNull()
+    totals = (
+        with_line_amount(typed)
+        .groupBy("file_id")
+        .agg(
+            F.count_if(is_good).alias("loaded_lines"),
+            F.count("reason").alias("bad_records"),
+            sum_or_zero(F.when(is_good, F.col("total_amount"))).cast("double").alias("loaded_amount"),
+        )
+    )
+    return (
+        check_headers(headers)
+        .select("file_id", "file_name", "accepted")
+        .join(totals, "file_id", "left")
+        .fillna(0, ["loaded_lines", "bad_records", "loaded_amount"])
+    )
+
+
+def _missing_headers() -> Column:
+    return F.array_except(F.lit(list(REQUIRED_HEADERS)), "names")
+
+
+def _is_accepted() -> Column:
+    return F.size(_missing_headers()) == 0
+
+
+def _field(header: str) -> Column:
+    return F.get("fields", F.array_position("names", header).cast("int") - 1)

@@ -1,0 +1,104 @@
+"""Numbered records from CSV files that are too large for one task.
+
+Spark reads such a file as lines, in splits. A split cannot know whether it starts inside a quoted
+field, so it works out both cases. A pass over the splits' outcomes, one row each, settles which case
+holds and how many records came before.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tillscope.functions.csv_text import ends_inside_quotes
+
+_SPLIT = ["file_name", "split_start"]
+
+
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``record_no`` (0 for the header) and ``record`` of every record.
+
+    ``lines`` has ``file_name``, ``split_start``, a ``line_no`` that rises within each split, and the
+    ``line`` without its line feed.
+    """
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
+    traced = _with_starting_states(
+        lines.withColumns(
+            {
+                "leaves_open": ends_inside_quotes(F.col("line"), starts_inside=False),
+                "keeps_open": ends_inside_quotes(F.col("line"), starts_inside=True),
+            }
+        ),
+        in_split,
+    )
+    inside = F.when(F.col("split_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    begun = F.count_if(_begins_record(inside)).over(_up_to(in_split, Window.currentRow))
+    numbered = traced.join(_settle_splits(traced), _SPLIT).select(
+        *lines.columns,
+        (F.col("records_before") + begun - 1).alias("record_no"),
+        (inside | _ends_inside(inside)).alias("is_fragment"),
+    )
+    whole = numbered.where(~F.col("is_fragment") & ~_is_blank())
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))
+    joined = (
+        numbered.where("is_fragment")
+        .groupBy("file_name", "record_no")
+        .agg(F.array_join(in_order["line"], "\n").alias("line"))
+    )
+    return joined.unionByName(whole.select(*joined.columns)).select(
+        "file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record")
+    )
+
+
+def _settle_splits(traced: DataFrame) -> DataFrame:
+    """For each split: whether it starts inside quotes, and how many records begin before it."""
+    outside, inside = F.col("if_outside"), F.col("if_inside")
+    outcomes = traced.groupBy(*_SPLIT).agg(
+        F.max_by(_ends_inside(outside), "line_no").alias("leaves_open"),
+        F.max_by(_ends_inside(inside), "line_no").alias("keeps_open"),
+        F.count_if(_begins_record(outside)).alias("begun_if_outside"),
+        F.count_if(_begins_record(inside)).alias("begun_if_inside"),
+    )
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
+    # A file starts outside quotes, so that case is the true one.
+    settled = _with_starting_states(outcomes, in_file).withColumn("split_inside", outside)
+    begun = F.when(F.col("split_inside"), F.col("begun_if_inside")).otherwise(
+        F.col("begun_if_outside")
+    )
+    before = F.sum(begun).over(_up_to(in_file, Window.currentRow)) - begun
+    return settled.select(*_SPLIT, "split_inside", before.alias("records_before"))
+
+
+def _with_starting_states(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add whether each piece starts inside quotes ``if_outside`` or ``if_inside`` the first does.
+
+    ``leaves_open`` and ``keeps_open`` say whether a piece of text ends inside quotes when it starts
+    outside or inside. So a piece keeps the state, flips it, or fixes it whatever came before, and
+    the state at any place is the last fixed one, flipped as often as pieces since have flipped it.
+    """
+    flips = F.col("leaves_open") & ~F.col("keeps_open")
+    fixes = F.col("leaves_open") == F.col("keeps_open")
+    earlier = _up_to(order, -1)
+    counted = pieces.withColumn("flipped", F.count_if(flips).over(earlier) % 2 == 1)
+    flipped = F.col("flipped")
+    fixed = F.last(F.when(fixes, F.col("leaves_open") != flipped), ignorenulls=True).over(earlier)
+    return counted.withColumns(
+        {
+            "if_outside": F.coalesce(fixed, F.lit(False)) != flipped,
+            "if_inside": F.coalesce(fixed, F.lit(True)) != flipped,
+        }
+    )
+
+
+def _up_to(order: WindowSpec, last_row: int) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, last_row)
+
+
+def _ends_inside(starts_inside: Column) -> Column:
+    return F.when(starts_inside, F.col("keeps_open")).otherwise(F.col("leaves_open"))
+
+
+def _begins_record(starts_inside: Column) -> Column:
+    return ~starts_inside & ~_is_blank()
+
+
+def _is_blank() -> Column:
+    return F.col("line").isin("", "\r")
