@@ -1,27 +1,41 @@
-"""Distances between a row's z-scores and a list of centres."""
+"""Distances between a row's z-scores and a list of centres.
 
-from collections.abc import Sequence
+A list of centres is one flat array: all coordinates of the first, then those of the second.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many coordinates, distances are spelled out term by term, which Spark compiles. Beyond,
+# the generated method would be too long for the JVM to optimise, and an interpreted loop is faster.
+_MAX_TERMS = 48
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """Finite numbers as a constant array, exact to the last bit."""
+    numbers = ", ".join(f"{float(value)!r}D" for value in values)
+    return F.expr(f"CAST(array({numbers}) AS array<double>)")
 
-def centre_list(centres: Sequence[Sequence[float]]) -> Column:
-    """Fixed centres as a column of type ``array<array<double>>``."""
-    rows = (", ".join(f"{float(value)!r}D" for value in centre) for centre in centres)
-    return F.expr(f"array({', '.join(f'array({row})' for row in rows)})").cast("array<array<double>>")
 
+def squared_distances(point: Sequence[str], centres: str, at_most: int) -> Column:
+    """The squared Euclidean distances from the ``point`` columns to the centres in a column.
 
-def squared_distances(point: Sequence[str], centres: Column) -> Column:
-    """The squared Euclidean distance from the ``point`` columns to each of the centres."""
+    If that column has fewer than ``at_most`` centres, nulls follow the distances.
+    """
 
-    def to(centre: Column) -> Column:
-        first, *others = (F.pow(F.col(name) - centre[axis], 2) for axis, name in enumerate(point))
-        return sum(others, first)
+    def to(slot: int | str) -> str:
+        return " + ".join(
+            f"pow(`{name}` - get({centres}, {slot} * {len(point)} + {axis}), 2)"
+            for axis, name in enumerate(point)
+        )
 
-    return F.transform(centres, to)
+    if at_most * len(point) > _MAX_TERMS:
+        return F.expr(f"transform(sequence(0, {at_most - 1}), slot -> {to('slot')})")
+    return F.expr(f"CAST(array({', '.join(map(to, range(at_most)))}) AS array<double>)")
 
 
-def index_of_least(values: Column) -> Column:
-    """Where an array has its least value, from 0; the first such place on ties."""
-    return (F.array_position(values, F.array_min(values)) - 1).cast("int")
+def index_of_least(values: str) -> Column:
+    """Where an array column has its least value, from 0; the first such place on ties."""
+    return F.expr(f"CAST(array_position({values}, array_min({values})) - 1 AS int)")

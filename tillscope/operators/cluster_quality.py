@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.geometry import centre_list, squared_distances
+from tillscope.functions.geometry import double_array
 from tillscope.functions.numbers import population_deviation, ratio
 from tillscope.operators.scaling import z_names
 from tillscope.operators.segment_model import SegmentModel, cluster_members
@@ -17,41 +17,31 @@ def cluster_quality(clusters: DataFrame) -> DataFrame:
     exact without looking at any pair of customers. With a single cluster it is null.
     """
     model = SegmentModel.from_labels(clusters)
-    members = model.scaling.transform(cluster_members(clusters))
-    numbers = sorted(model.centres)
-
-    # One entry per centre of the model, in the same order.
+    members = cluster_members(clusters)
     variance = sum(F.pow(population_deviation(axis), 2) for axis in z_names())
-    shapes = (
-        members.groupBy("cluster_no")
+    # One row per centre of the model, so as few as a model may have.
+    shapes = sorted(
+        model.scaling.transform(members)
+        .groupBy("cluster_no")
         .agg(F.count("*").alias("size"), variance.alias("variance"))
-        .select(F.sort_array(F.collect_list(F.struct("*"))))
-        .scalar()
+        .collect()
     )
-    centres = centre_list([model.centres[number] for number in numbers])
-    views = F.zip_with(
-        "shapes",
-        squared_distances(z_names(), centres),
-        lambda shape, distance: shape.withField("distance", distance),
+    numbers, sizes, variances = (
+        double_array(shape[name] for shape in shapes) for name in ("cluster_no", "size", "variance")
     )
-    seen = (
-        members.withColumn("shapes", shapes)
-        .select("cluster_no", views.alias("views"))
-        .select(
-            "cluster_no",
-            F.filter("views", lambda view: view["cluster_no"] == F.col("cluster_no"))[0].alias("own"),
-            F.filter("views", lambda view: view["cluster_no"] != F.col("cluster_no")).alias("others"),
-        )
+    measured = model.with_distances(members, "to_means").select(
+        "cluster_no",
+        "to_means",
+        F.zip_with("to_means", variances, lambda near, spread: near + spread).alias("to_members"),
+        (F.array_position(numbers, F.col("cluster_no")) - 1).cast("int").alias("own"),
     )
     own = F.col("own")
-    within = ratio((own["distance"] + own["variance"]) * own["size"], own["size"] - 1)
-    between = F.array_min(F.transform("others", lambda other: other["distance"] + other["variance"]))
-    scored = seen.select(
+    scored = measured.select(
         "cluster_no",
-        own["distance"].alias("distance"),
-        (F.array_min("others.distance") < own["distance"]).alias("misplaced"),
-        within.alias("a"),
-        between.alias("b"),
+        F.col("to_means")[own].alias("distance"),
+        (F.array_min("to_means") < F.col("to_means")[own]).alias("misplaced"),
+        ratio(F.col("to_members")[own] * sizes[own], sizes[own] - 1).alias("a"),
+        F.array_min(F.filter("to_members", lambda _, slot: slot != own)).alias("b"),
     )
     score = F.coalesce(ratio(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
     return scored.groupBy("cluster_no").agg(

@@ -1,11 +1,12 @@
 """Euclidean k-means for many cluster counts, seeds and markets at once.
 
-An elbow sweep is eight models, and a run per country is one for each country. Fitting them one by one
-would scan the customers dozens of times for each. Here all fits share every scan:
+An elbow sweep is eight models, and a run per country is one for each country. MLlib fits one model at
+a time with dozens of scans each, and its result changes with the partitioning. Here all fits share a
+handful of scans:
 
 1. One aggregation gives each market's scaling.
-2. Another sums all customers into the cells of a grid. Nobody is sampled away, so a handful of very
-   large customers can still form a cluster. Each fit takes its starting centres from these cells.
+2. Another pools all customers in the cells of a grid. Nobody is sampled away, so a few very large
+   customers can still form a cluster. Each fit takes its starting centres from these cells.
 3. Lloyd iterations over all customers finish the fits. Two or three usually do.
 
 Nothing depends on row order or partitioning, so the same customers always get the same clusters.
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillscope.functions.geometry import index_of_least, squared_distances
+from tillscope.operators.reshape import with_computed_once
 from tillscope.operators.scaling import complete_rows, scaling_aggregates, z_names, z_scores
 from tillscope.operators.seeding import starting_centres
 from tillscope.schema import MEASURES
@@ -30,14 +32,16 @@ log = logging.getLogger(__name__)
 MAX_ITERATIONS = 300
 MAX_CELLS = 50_000
 
-# A fit is finished once moving its centres to their members' means would change the cluster of at
+# A fit is settled once moving its centres to their members' means would change the cluster of at
 # most this share of customers, and lower the error by at most this share.
 SETTLED_CUSTOMERS = 0.005
-SETTLED_ERROR = 0.002
+SETTLED_ERROR = 0.005
 
 # Grid cells per deviation near the mean. Further out, cells widen with the distance.
 _GRID_STEPS = 6.0
 
+_CLUSTER = "struct<mean: array<double>, centre: array<double>, size: bigint, inertia: double>"
+
 
 def fit_kmeans(
     features: DataFrame,
@@ -49,9 +53,9 @@ def fit_kmeans(
     """Fit each cluster count with each seed on the complete rows of each market, as z-scores.
 
     Returns one row per ``by`` value, ``k`` and ``seed``; counts above a market's number of distinct
-    points are skipped. ``means`` and ``deviations`` are the scaling. ``clusters`` lists each cluster's
-    ``centre``, ``size`` and ``inertia``, by ascending first measure. ``features`` is read several
-    times, so it should be stored or materialized.
+    points are skipped. ``means`` and ``deviations`` are the scaling. ``clusters`` lists each
+    cluster's ``centre``, ``size`` and ``inertia``, by ascending first measure. ``features`` is read
+    several times, so it should be stored or materialized.
     """
     rows = complete_rows(features, measures).select(*by, *measures)
     markets = as_lookup(
@@ -59,163 +63,152 @@ def fit_kmeans(
             *scaling_aggregates(measures), F.count_distinct(*measures).alias("num_points")
         )
     )
-    points = (
-        _beside(rows, markets, by)
-        .withColumns(z_scores(measures, F.col("means"), F.col("deviations")))
-        .select(*by, *z_names(measures))
+    points = _Points(
+        _beside(rows, markets, by).select(*by, *z_scores(measures, "means", "deviations")),
+        by,
+        z_names(measures),
+        max(counts),
     )
-    wanted = (
+    wanted = as_lookup(
         markets.withColumn("k", F.explode(F.lit(list(counts))))
         .withColumn("seed", F.explode(F.lit(list(seeds))))
-        .where(F.col("k") <= F.col("num_points"))
+        .where("k <= num_points")
     )
-    may_be_large = not markets.where(F.col("num_points") > MAX_CELLS).isEmpty()
-    cells = _bounded_cells(points, by) if may_be_large else _cells(points, by, _GRID_STEPS)
-
-    fits = as_lookup(_start(cells, as_lookup(wanted), by))
+    fits = as_lookup(points.start(wanted))
     for _ in range(MAX_ITERATIONS):
-        moving = fits.where(~F.col("settled"))
+        moving = fits.where("NOT settled")
         if moving.isEmpty():
             break
-        advanced = _iterate(points, _with_enough_centres(points, moving, by), by)
-        fits = as_lookup(fits.where("settled").unionByName(advanced))
+        fits = as_lookup(fits.where("settled").unionByName(points.iterate(moving)))
     else:
         log.warning("k-means stopped after %d iterations", MAX_ITERATIONS)
     return fits.select(*by, "k", "seed", "means", "deviations", "clusters")
 
 
-def _beside(rows: DataFrame, per_market: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row its market's entries. A lone market has one per fit at most: they are inlined."""
-    if by:
-        return rows.join(per_market, list(by))
-    entries = per_market.select(F.to_json(F.struct("*"))).collect()
-    as_json = f"[{', '.join(entry for (entry,) in entries)}]"
-    return rows.select("*", F.inline(F.from_json(F.lit(as_json), ArrayType(per_market.schema))))
-
-
-def _cells(points: DataFrame, by: Sequence[str], steps: float) -> DataFrame:
-    """Points, which may carry a ``weight``, pooled at their mean within each grid cell."""
-    axes = [name for name in points.columns if name not in (*by, "weight")]
-    weight = F.col("weight") if "weight" in points.columns else F.lit(1)
-    return (
-        points.groupBy(*by, *(F.rint(F.asinh(axis) * steps).cast("int") for axis in axes))
-        .agg(
-            *((F.sum(F.col(axis) * weight) / F.sum(weight)).alias(axis) for axis in axes),
-            F.sum(weight).alias("weight"),
-        )
-        .select(*by, *axes, "weight")
-    )
+def total_inertia() -> Column:
+    """The error of a fit: the sum over its ``clusters``."""
+    return F.expr("aggregate(clusters.inertia, 0D, (total, part) -> total + part)")
 
 
-def _bounded_cells(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Cells on a grid that is coarsened until no market has more than ``MAX_CELLS``."""
-    cells, steps = points, _GRID_STEPS
-    while True:
-        cells = materialize(_cells(cells, by, steps))
-        if cells.groupBy(*by).count().where(F.col("count") > MAX_CELLS).isEmpty():
-            return cells
-        steps /= 1.5
-
-
-def _start(cells: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The wanted fits with a ``proposal`` of centres and no ``clusters`` yet."""
-    fit = [*by, "k", "seed"]
-    axes = [name for name in cells.columns if name not in (*by, "weight")]
-
-    def propose(key: tuple, summary: pd.DataFrame) -> pd.DataFrame:
-        *_, k, seed = key
-        centres = starting_centres(summary[axes].to_numpy(), summary["weight"].to_numpy(), k, seed)
-        return pd.DataFrame([(*key, centres.tolist())])
-
-    shape = wanted.select(*fit, F.lit(None).cast("array<array<double>>").alias("proposal")).schema
-    proposals = (
-        _beside(cells, wanted.select(*fit), by)
-        .repartition(cells.sparkSession.sparkContext.defaultParallelism, *fit)
-        .groupBy(*fit)
-        .applyInPandas(propose, shape)
-    )
-    cluster = "struct<mean: array<double>, centre: array<double>, size: bigint, inertia: double>"
-    return proposals.join(wanted, fit).withColumns(
-        {"clusters": F.array().cast(f"array<{cluster}>"), "settled": F.lit(False)}
-    )
+class _Points:
+    """The scaled customers of all markets, and the steps that take a table of fits over them."""
 
+    def __init__(self, rows: DataFrame, by: Sequence[str], axes: Sequence[str], max_k: int):
+        self._rows = rows
+        self._by = by
+        self._axes = axes
+        self._max_k = max_k
+        self._fit = [*by, "k", "seed"]
 
-def _iterate(points: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Try each fit's ``proposal``. If that gains next to nothing, its ``clusters`` are settled."""
-    fit = [*by, "k", "seed"]
-    axes = [name for name in points.columns if name not in by]
-    centres = fits.select(*fit, "proposal", F.col("clusters.centre").alias("current"))
-    placed = _beside(points, centres, by).select(
-        *fit,
-        *axes,
-        squared_distances(axes, F.col("proposal")).alias("to_proposal"),
-        squared_distances(axes, F.col("current")).alias("to_current"),
-    )
-    slot, current_slot = index_of_least(F.col("to_proposal")), index_of_least(F.col("to_current"))
-    members = (
-        placed.select(
-            *fit,
-            *axes,
-            slot.alias("slot"),
-            F.array_min("to_proposal").alias("distance"),
-            slot.eqNullSafe(current_slot).alias("stays"),
+    def start(self, wanted: DataFrame) -> DataFrame:
+        """Give the wanted fits a ``proposal`` of centres, and no ``clusters`` yet."""
+        axes = self._axes
+
+        def propose(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+            *_, k, seed = key
+            centres = starting_centres(cells[axes].to_numpy(), cells["weight"].to_numpy(), k, seed)
+            return pd.DataFrame([(*key, centres.tolist())])
+
+        may_be_many = not wanted.where(f"num_points > {MAX_CELLS}").isEmpty()
+        fits = wanted.select(*self._fit)
+        result = fits.withColumn("proposal", F.expr("CAST(NULL AS array<array<double>>)")).schema
+        proposals = (
+            _beside(self._cells(may_be_many), fits, self._by)
+            .repartition(wanted.sparkSession.sparkContext.defaultParallelism, *self._fit)
+            .groupBy(*self._fit)
+            .applyInPandas(propose, result)
         )
-        .groupBy(*fit, "slot")
-        .agg(
-            F.array(*map(F.avg, axes)).alias("mean"),
-            F.count("*").alias("size"),
-            F.sum("distance").alias("inertia"),
-            F.count_if(~F.col("stays")).alias("movers"),
+        return proposals.join(wanted, self._fit).selectExpr(
+            "*", f"CAST(array() AS array<{_CLUSTER}>) AS clusters", "false AS settled"
         )
-    )
-    outcomes = members.groupBy(*fit).agg(
-        F.sort_array(F.collect_list(F.struct("mean", "slot", "size", "inertia"))).alias("found"),
-        (F.sum("movers") / F.sum("size")).alias("moved_share"),
-        F.sum("inertia").alias("new_error"),
-    )
-    found = F.transform(
-        "found",
-        lambda cluster: F.struct(
-            cluster["mean"].alias("mean"),
-            F.get("proposal", cluster["slot"]).alias("centre"),
-            cluster["size"].alias("size"),
-            cluster["inertia"].alias("inertia"),
-        ),
-    )
-    return (
-        outcomes.join(fits, fit)
-        .withColumn("settled", _is_settled())
-        .withColumn("clusters", F.when(F.col("settled"), F.col("clusters")).otherwise(found))
-        .withColumn("proposal", F.col("clusters.mean"))
-        .select(*fits.columns)
-    )
 
+    def iterate(self, fits: DataFrame) -> DataFrame:
+        """Try each fit's ``proposal``. If that gains next to nothing, its ``clusters`` are settled.
 
-def _is_settled() -> Column:
-    error = F.aggregate("clusters.inertia", F.lit(0.0), lambda total, part: total + part)
-    return (
-        (F.size("clusters") == F.col("k"))
-        & (F.col("moved_share") <= SETTLED_CUSTOMERS)
-        & (F.col("new_error") >= (1 - SETTLED_ERROR) * error)
-        & (F.sort_array("clusters.centre") == F.col("clusters.centre"))
-    )
+        Otherwise the proposal's clusters take their place, and their means are proposed next.
+        """
+        fits = self._with_enough_centres(fits)
+        centres = fits.selectExpr(
+            *self._fit, "flatten(proposal) AS proposed", "flatten(clusters.centre) AS held"
+        )
+        placed = _beside(self._rows, centres, self._by)
+        for name in ("proposed", "held"):
+            placed = with_computed_once(placed, f"to_{name}", self._distances(name))
+        outcomes = (
+            placed.withColumns({"slot": index_of_least("to_proposed"), "was": index_of_least("to_held")})
+            .groupBy(*self._fit, "slot")
+            .agg(
+                F.array(*map(F.avg, self._axes)).alias("mean"),
+                F.expr("count(*) AS size"),
+                F.expr("sum(to_proposed[slot]) AS inertia"),
+                F.expr("count_if(slot IS DISTINCT FROM was) AS movers"),
+            )
+            .groupBy(*self._fit)
+            .agg(
+                F.expr("sort_array(collect_list(struct(mean, slot, size, inertia))) AS found"),
+                F.expr("sum(movers) / sum(size) AS moved_share"),
+                F.expr("sum(inertia) AS new_inertia"),
+            )
+        )
+        settled = (
+            (F.col("moved_share") <= SETTLED_CUSTOMERS)
+            & (F.col("new_inertia") >= (1 - SETTLED_ERROR) * total_inertia())
+            & F.expr("size(clusters) = k AND sort_array(clusters.centre) = clusters.centre")
+        )
+        found = "transform(found, c -> struct(c.mean, proposal[c.slot] AS centre, c.size, c.inertia))"
+        return (
+            outcomes.join(fits, self._fit)
+            .withColumn("settled", settled)
+            .withColumn("clusters", F.expr(f"if(settled, clusters, {found})"))
+            .withColumn("proposal", F.col("clusters.mean"))
+            .select(*fits.columns)
+        )
 
+    def _cells(self, may_be_many: bool) -> DataFrame:
+        """The points pooled on a grid, coarse enough that no market has over ``MAX_CELLS`` cells."""
+        steps = _GRID_STEPS
+        cells = self._pooled(self._rows.withColumn("weight", F.lit(1)), steps)
+        while may_be_many:
+            cells = materialize(cells)
+            if cells.groupBy(*self._by).count().where(f"count > {MAX_CELLS}").isEmpty():
+                break
+            steps /= 1.5
+            cells = self._pooled(cells, steps)
+        return cells
+
+    def _pooled(self, weighted: DataFrame, steps: float) -> DataFrame:
+        cell = (F.expr(f"int(rint(asinh(`{axis}`) * {steps}D))") for axis in self._axes)
+        means = (F.expr(f"sum(`{axis}` * weight) / sum(weight) AS `{axis}`") for axis in self._axes)
+        return (
+            weighted.groupBy(*self._by, *cell)
+            .agg(*means, F.sum("weight").alias("weight"))
+            .select(*self._by, *self._axes, "weight")
+        )
 
-def _with_enough_centres(points: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the farthest point to each proposal that is short, as after a cluster has emptied."""
-    fit = [*by, "k", "seed"]
-    short = fits.where(F.size("proposal") < F.col("k")).select(*fit, "proposal")
-    if short.isEmpty():
-        return fits
-    axes = [name for name in points.columns if name not in by]
-    gap = F.array_min(squared_distances(axes, F.col("proposal")))
-    farthest = (
-        _beside(points, short, by)
-        .groupBy(*fit)
-        .agg(F.max(F.struct(gap, F.array(*axes).alias("point")))["point"].alias("farthest"))
-    )
-    return as_lookup(
-        fits.join(as_lookup(farthest), fit, "left")
-        .withColumn("proposal", F.array_compact(F.array_append("proposal", F.col("farthest"))))
-        .select(*fits.columns)
-    )
+    def _with_enough_centres(self, fits: DataFrame) -> DataFrame:
+        """Add the farthest point to each proposal that is short, as after a cluster has emptied."""
+        short = fits.where("size(proposal) < k").selectExpr(*self._fit, "flatten(proposal) AS few")
+        if short.isEmpty():
+            return fits
+        candidate = F.struct(F.array_min(self._distances("few")), F.array(*self._axes).alias("point"))
+        farthest = (
+            _beside(self._rows, short, self._by)
+            .groupBy(*self._fit)
+            .agg(F.max(candidate)["point"].alias("farthest"))
+        )
+        return as_lookup(
+            fits.join(as_lookup(farthest), self._fit, "left")
+            .withColumn("proposal", F.expr("array_compact(array_append(proposal, farthest))"))
+            .select(*fits.columns)
+        )
+
+    def _distances(self, centres: str) -> Column:
+        return squared_distances(self._axes, centres, self._max_k)
+
+
+def _beside(rows: DataFrame, per_market: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row its market's entries. A lone market has one per fit at most; they are inlined."""
+    if by:
+        return rows.join(per_market, list(by))
+    entries = ", ".join(entry for (entry,) in per_market.selectExpr("to_json(struct(*))").collect())
+    return rows.select("*", F.inline(F.from_json(F.lit(f"[{entries}]"), ArrayType(per_market.schema))))

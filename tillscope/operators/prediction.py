@@ -46,8 +46,11 @@ def with_churn_probability(
     customers: DataFrame, model: PipelineModel, name: str = "churn_probability"
 ) -> DataFrame:
     """Add the model's probability of churn, which is null where a measure is missing."""
-    probability = F.when(is_complete(), vector_to_array(F.col("probability"))[1])
-    return model.transform(customers).select(*customers.columns, probability.alias(name))
+    # A forest that never saw a churner has no entry for that outcome.
+    of_churn = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
+    unscored = customers.drop(name)
+    probability = F.when(is_complete(), of_churn).alias(name)
+    return model.transform(unscored).select(*unscored.columns, probability)
 
 
 def with_predicted_risk(customers: DataFrame, model: PipelineModel) -> DataFrame:
@@ -136,9 +139,10 @@ def fit_spend_forecast(examples: DataFrame) -> PipelineModel:
 def with_forecast(customers: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_spend`` and ``clv_estimate``, past plus predicted spend; null if incomplete."""
     predicted = F.when(is_complete(), F.col("predicted_spend"))
+    unscored = customers.drop("predicted_spend")
     return (
-        model.transform(customers)
-        .select(*customers.columns, predicted.alias("predicted_spend"))
+        model.transform(unscored)
+        .select(*unscored.columns, predicted.alias("predicted_spend"))
         .withColumn("clv_estimate", F.col("total_spend") + F.col("predicted_spend"))
     )
 

@@ -1,4 +1,4 @@
-"""Treating several columns alike in one scan."""
+"""Small building blocks that shape a table for the work that follows."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -41,6 +41,14 @@ def in_a_group(table: DataFrame, by: Sequence[str]) -> DataFrame:
     return table
 
 
+def with_computed_once(table: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row, in a method of its own.
+
+    Spark would copy a plain column's expression into every later filter. It leaves generators alone.
+    """
+    return table.select("*", F.explode(F.array(value)).alias(name))
+
+
 def per_column(
     table: DataFrame,
     names: Sequence[str],

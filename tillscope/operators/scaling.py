@@ -8,13 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import ColumnOrName, as_column
+from tillscope.functions.geometry import double_array
 from tillscope.functions.numbers import is_finite, mean, population_deviation, z_score
 from tillscope.schema import MEASURES, require_columns
 
 
 def is_complete(measures: Sequence[str] = MEASURES) -> Column:
     """Whether all measures are finite and non-null. Only such rows are scaled and clustered."""
-    return reduce(operator.and_, (F.col(name).isNotNull() & is_finite(name) for name in measures))
+    return F.coalesce(reduce(operator.and_, map(is_finite, measures)), F.lit(False))
 
 
 def complete_rows(features: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -35,12 +37,15 @@ def scaling_aggregates(measures: Sequence[str]) -> list[Column]:
     ]
 
 
-def z_scores(measures: Sequence[str], means: Column, deviations: Column) -> dict[str, Column]:
-    """The z-score columns by name, given arrays of means and deviations."""
-    return {
-        z_name: z_score(name, means[axis], deviations[axis])
+def z_scores(
+    measures: Sequence[str], means: ColumnOrName, deviations: ColumnOrName
+) -> list[Column]:
+    """The named z-score columns, given arrays of means and deviations."""
+    means, deviations = as_column(means), as_column(deviations)
+    return [
+        z_score(name, means[axis], deviations[axis]).alias(z_name)
         for axis, (name, z_name) in enumerate(zip(measures, z_names(measures)))
-    }
+    ]
 
 
 @dataclass(frozen=True)
@@ -60,8 +65,8 @@ class Scaling:
 
     def transform(self, features: DataFrame) -> DataFrame:
         """Add a ``z_`` column for each measure."""
-        means, deviations = F.lit(list(self.means)), F.lit(list(self.deviations))
-        return features.withColumns(z_scores(self.measures, means, deviations))
+        means, deviations = double_array(self.means), double_array(self.deviations)
+        return features.select("*", *z_scores(self.measures, means, deviations))
 
 
 def standardize(features: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.geometry import centre_list, index_of_least, squared_distances
+from tillscope.functions.geometry import double_array, index_of_least, squared_distances
 from tillscope.functions.numbers import mean
-from tillscope.operators.reshape import in_a_group
+from tillscope.operators.reshape import in_a_group, with_computed_once
 from tillscope.operators.scaling import Scaling, complete_rows, is_complete, z_names
+from tillscope.workspace import small_table
 
 # A model travels inside query plans. A column with more values than this is no cluster number.
 MAX_CENTRES = 10_000
@@ -35,52 +36,58 @@ class SegmentModel:
         members = cluster_members(clusters)
         return cls(Scaling.fit(members), {}).recentred(members)
 
+    @property
+    def numbers(self) -> list[int]:
+        """The cluster numbers, ascending."""
+        return sorted(self.centres)
+
+    def with_distances(self, features: DataFrame, name: str) -> DataFrame:
+        """Add the squared distances to all centres, in the order of ``numbers``; null if incomplete."""
+        axes = z_names(self.scaling.measures)
+        distances = squared_distances(axes, "_centres", len(self.centres))
+        scaled = self.scaling.transform(features).withColumn("_centres", self.coordinates())
+        measured = with_computed_once(scaled, name, F.when(is_complete(self.scaling.measures), distances))
+        return measured.drop("_centres", *axes)
+
     def assign(self, features: DataFrame) -> DataFrame:
         """Add ``cluster_no``, the nearest centre, and the ``squared_distance`` to it.
 
         Ties go to the lower number; both are null for incomplete rows. The measures stay unscaled.
-        This is a projection, so it works on streams as well.
+        Each row is handled on its own, so this works on streams as well.
         """
-        numbers = sorted(self.centres)
-        axes = z_names(self.scaling.measures)
-        centres = centre_list([self.centres[number] for number in numbers])
-        distances = F.when(is_complete(self.scaling.measures), squared_distances(axes, centres))
-        nearest = index_of_least(F.col("_distances"))
+        numbers = double_array(self.numbers).cast("array<int>")
         return (
-            self.scaling.transform(features)
-            .withColumn("_distances", distances)
+            self.with_distances(features, "_distances")
             .withColumns(
                 {
-                    "cluster_no": F.get(F.lit(numbers).cast("array<int>"), nearest),
+                    "cluster_no": F.get(numbers, index_of_least("_distances")),
                     "squared_distance": F.array_min("_distances"),
                 }
             )
-            .drop("_distances", *axes)
+            .drop("_distances")
         )
 
     def recentred(self, members: DataFrame) -> "SegmentModel":
-        """The model with each centre at the mean of the complete rows that carry its ``cluster_no``.
+        """The model with each centre at the mean of the complete rows that have its ``cluster_no``.
 
         A centre without members stays where it is.
         """
         measures = self.scaling.measures
-        means = (
-            members.groupBy("cluster_no").agg(*(mean(name).alias(name) for name in measures))
-        )
+        means = members.groupBy("cluster_no").agg(*(mean(name).alias(name) for name in measures))
         found = self.scaling.transform(means).drop(*measures).take(MAX_CENTRES + 1)
         if len(found) > MAX_CENTRES:
             raise ValueError(f"cluster_no has more than {MAX_CENTRES} values")
-        return replace(self, centres={**self.centres, **{number: z for number, *z in found}})
+        return self.moved({number: centre for number, *centre in found})
+
+    def moved(self, centres: Centres) -> "SegmentModel":
+        """The model with these centres in place of those with the same numbers."""
+        return replace(self, centres={**self.centres, **centres})
+
+    def coordinates(self) -> Column:
+        """All centres as one flat array, in the order of ``numbers``."""
+        return double_array(value for number in self.numbers for value in self.centres[number])
 
     def centre_table(self, spark: SparkSession) -> DataFrame:
         """One row per centre: ``cluster_no`` and its ``z_`` columns."""
-        numbers = sorted(self.centres)
-        entries = F.map_from_arrays(
-            F.lit(numbers).cast("array<int>"), centre_list([self.centres[n] for n in numbers])
-        )
-        axes = enumerate(z_names(self.scaling.measures))
-        return (
-            spark.range(1, numPartitions=1)
-            .select(F.explode(entries).alias("cluster_no", "centre"))
-            .select("cluster_no", *(F.col("centre")[axis].alias(name) for axis, name in axes))
-        )
+        types = {"cluster_no": "int", **dict.fromkeys(z_names(self.scaling.measures), "double")}
+        return small_table(spark, types, [(number, *self.centres[number]) for number in self.numbers])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.geometry import index_of_least, squared_distances
 from tillscope.functions.numbers import sum_or_zero
-from tillscope.operators.kmeans import MAX_ITERATIONS, fit_kmeans
+from tillscope.operators.kmeans import MAX_ITERATIONS, fit_kmeans, total_inertia
+from tillscope.operators.reshape import with_computed_once
 from tillscope.operators.scaling import Scaling, complete_rows, is_complete, z_names, z_scores
 from tillscope.operators.segment_model import Centres, SegmentModel
 from tillscope.schema import MEASURES
@@ -49,8 +50,9 @@ class Fits:
         self._first_seed = seeds[0]
         self._fits = fit_kmeans(features, sorted(set(counts)), seeds, measures=measures)
 
-    def model(self, k: int = CLUSTER_COUNT, seed: int | None = None) -> SegmentModel:
-        """The model with ``k`` clusters, by default from the first seed."""
+    def model(self, k: int | None = None, seed: int | None = None) -> SegmentModel:
+        """The model with ``k`` clusters from ``seed``; by default at the elbow, from the first."""
+        k = self.best_count() if k is None else k
         fit = self._of_seed(seed).where(F.col("k") == k).first()
         if fit is None:
             raise TooFewPointsError(
@@ -91,13 +93,14 @@ class Fits:
         return self._fits.where(F.col("seed") == (self._first_seed if seed is None else seed))
 
     def _with_inertia(self) -> DataFrame:
-        inertia = F.aggregate("clusters.inertia", F.lit(0.0), lambda total, part: total + part)
-        return self._of_seed().withColumn("inertia", inertia)
+        return self._of_seed().withColumn("inertia", total_inertia())
 
 
-def fit_segments(features: DataFrame, k: int = CLUSTER_COUNT, seed: int = SEED) -> SegmentModel:
-    """Fit one model on the complete rows of ``features``."""
-    return Fits(features, [k], [seed]).model(k)
+def fit_segments(
+    features: DataFrame, k: int | None = CLUSTER_COUNT, seed: int = SEED
+) -> SegmentModel:
+    """Fit ``k`` clusters on the complete rows, or for ``None`` as many as the elbow suggests."""
+    return Fits(features, ELBOW_COUNTS if k is None else [k], [seed]).model(k)
 
 
 def with_clusters(features: DataFrame, model: SegmentModel) -> DataFrame:
@@ -121,13 +124,20 @@ def refine(
     Stops once the centres' squared moves sum to at most ``tolerance``. Returns the new model and the
     number of iterations, each of which is one aggregation over ``features``.
     """
-    measures = model.scaling.measures
-    with cached(complete_rows(features, measures).select(*measures)) as points:
-        for done in range(1, max_iterations + 1):
-            before, model = model.centres, model.recentred(model.assign(points))
-            if sum(math.dist(before[n], model.centres[n]) ** 2 for n in before) <= tolerance:
-                break
-    return model, done
+    axes = z_names(model.scaling.measures)
+    scaled = model.scaling.transform(complete_rows(features, model.scaling.measures))
+    distances = squared_distances(axes, "centres", len(model.centres)).alias("distances")
+    slot, means = index_of_least("distances"), [F.avg(axis) for axis in axes]
+    iterations, movement = 0, math.inf
+    with cached(scaled.select(*axes)) as points:
+        while movement > tolerance and iterations < max_iterations:
+            # As data rather than constants, the centres leave the compiled code the same each time.
+            measured = with_computed_once(points, "centres", model.coordinates())
+            found = measured.select("*", distances).groupBy(slot).agg(*means).collect()
+            centres = {model.numbers[index]: centre for index, *centre in found}
+            movement = sum(math.dist(model.centres[n], centres[n]) ** 2 for n in centres)
+            model, iterations = model.moved(centres), iterations + 1
+    return model, iterations
 
 
 def describe_centres(model: SegmentModel, features: DataFrame) -> DataFrame:
@@ -161,10 +171,10 @@ def with_market_clusters(
     markets are fitted together, and a dominant one is spread over all tasks like any other.
     """
     fits = fit_kmeans(features, [k], [seed], by)
-    distances = F.when(is_complete(), squared_distances(z_names(), F.col("clusters.centre")))
-    return (
-        features.join(fits, list(by), "left")
-        .withColumns(z_scores(MEASURES, F.col("means"), F.col("deviations")))
-        .withColumn("distances", distances)
-        .select(*features.columns, index_of_least(F.col("distances")).alias("cluster_no"))
+    scaled = features.join(fits, list(by), "left").select(
+        "*", *z_scores(MEASURES, "means", "deviations"), F.flatten("clusters.centre").alias("centres")
+    )
+    distances = F.when(is_complete(), squared_distances(z_names(), "centres", k))
+    return with_computed_once(scaled, "distances", distances).select(
+        *features.columns, index_of_least("distances").alias("cluster_no")
     )

@@ -86,3 +86,11 @@ def train_spend_forecast(lines: DataFrame, output: str) -> DataFrame:
     )
     log.info("saved the spend model and its metrics under %s", output)
     return forecast
+
+
+def value_customers(customers: DataFrame, model: PipelineModel, output: str) -> DataFrame:
+    """Publish features or segments with a forecast lifetime value, as ``<output>/valued_customers``."""
+    table = ParquetTable(customers.sparkSession, f"{output}/valued_customers")
+    table.replace(with_forecast(customers, model))
+    log.info("wrote the valued customers to %s", table)
+    return table.read()

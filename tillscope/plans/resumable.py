@@ -10,7 +10,7 @@ from tillscope.operators.value import with_churn_risk
 from tillscope.plans.reports import CLUSTER_SUMMARY_CSV, SEGMENT_SUMMARY_CSV, export_summaries
 from tillscope.sources.csv_files import is_finished
 from tillscope.sources.files import Journal
-from tillscope.sources.inputs import fingerprint, read_rows
+from tillscope.sources.inputs import fingerprint, read_lines
 from tillscope.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,12 @@ class ResumableRun:
     """
 
     def __init__(
-        self, spark: SparkSession, lines: str, output: str, k: int = CLUSTER_COUNT, seed: int = SEED
+        self,
+        spark: SparkSession,
+        lines: str,
+        output: str,
+        k: int | None = CLUSTER_COUNT,
+        seed: int = SEED,
     ):
         self._spark = spark
         self._lines = lines
@@ -47,7 +52,7 @@ class ResumableRun:
         source = {"lines": fingerprint(self._spark, self._lines)}
         if self.features.notes() == source:
             return False
-        self.features.replace(customer_features(read_rows(self._spark, self._lines)), source)
+        self.features.replace(customer_features(read_lines(self._spark, self._lines)), source)
         return True
 
     def _build_segments(self) -> bool:

@@ -78,7 +78,7 @@ def segment_customers(
     ``segment_model``. The model is one of the sweep's fits, so it costs no further scan.
     """
     fits = Fits(features, ELBOW_COUNTS if k is None else [*ELBOW_COUNTS, k], [seed])
-    model = fits.model(fits.best_count() if k is None else k)
+    model = fits.model(k)
     segments = with_clusters(features, model)
     run_together(
         lambda: write_csv(fits.elbow(), f"{output}/elbow", sort_by="k"),

@@ -1,6 +1,6 @@
 """The tables' columns and types, and the names they go by in CSV files."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -69,6 +69,11 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> DataFrame:
     return table
 
 
+def as_ddl(types: Mapping[str, str]) -> str:
+    """Columns and their types as a schema string for Spark."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+
+
 def standard_name(name: str) -> str:
     """The library's name for a column spelled ``TotalSpend``, ``totalspend`` or ``TOTAL_SPEND``."""
     return _STANDARD_NAMES.get(name.lower(), name.lower())

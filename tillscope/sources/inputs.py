@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.conversion import with_types, without_non_finite
-from tillscope.schema import FEATURES, SEGMENTS, require_columns, with_standard_names
+from tillscope.schema import FEATURES, INVOICE_LINES, SEGMENTS, require_columns, with_standard_names
+from tillscope.sources.catalog import stream_parquet
 from tillscope.sources.csv_files import read_csv_text
 from tillscope.sources.files import Folder, require_input
-from tillscope.sources.raw_exports import RawExports, exports_from_folder, exports_from_table
+from tillscope.sources.raw_exports import (
+    RawExports,
+    as_file_table,
+    exports_from_folder,
+    exports_from_table,
+)
 from tillscope.sources.tables import ParquetTable, Table
 
 Location = str | Table
@@ -36,6 +42,11 @@ def read_customers(spark: SparkSession, location: Location) -> DataFrame:
     return without_non_finite(with_types(rows, SEGMENTS))
 
 
+def read_lines(spark: SparkSession, location: Location) -> DataFrame:
+    """Typed invoice lines. All eight invoice columns must be there."""
+    return with_types(require_columns(read_rows(spark, location), INVOICE_LINES), INVOICE_LINES)
+
+
 def read_exports(spark: SparkSession, path: str) -> RawExports:
     """Raw CSV exports: one file, a folder of files, or a Parquet table with one file per row."""
     require_input(spark, path)
@@ -44,6 +55,15 @@ def read_exports(spark: SparkSession, path: str) -> RawExports:
     return exports_from_folder(spark, path)
 
 
+def stream_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Raw exports as a stream with one file per row, from a folder of CSV files or a Parquet table."""
+    require_input(spark, path)
+    if _is_parquet(spark, path):
+        return stream_parquet(spark, path)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return as_file_table(spark.readStream.load(path, format="binaryFile", schema=schema))
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A value that changes when a file under ``path`` comes, goes or changes. No content is read."""
     require_input(spark, path)

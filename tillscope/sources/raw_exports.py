@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.csv_text import first_record, split_blocks, split_fields, split_records
+from tillscope.operators.reshape import with_computed_once
 from tillscope.schema import require_columns
 from tillscope.sources.large_files import assemble_records
 from tillscope.workspace import as_lookup
@@ -39,7 +40,8 @@ def exports_from_table(files: DataFrame) -> RawExports:
     require_columns(files, ["file_id", "file_name", "file_bytes"])
     text = F.decode("file_bytes", ENCODING)
     names = F.coalesce(split_fields(F.col("header")), F.array())
-    named = _with_once(_with_once(files, "header", first_record(text)), "names", names)
+    headed = with_computed_once(files, "header", first_record(text))
+    named = with_computed_once(headed, "names", names)
     about_file = ["file_id", "file_name", "names"]
 
     blocks = named.select(
@@ -111,11 +113,6 @@ def _split_exports(spark: SparkSession, path: str, above_bytes: int) -> RawExpor
 
 def _with_fields(records: DataFrame) -> DataFrame:
     body = records.where(F.col("record_no") > 0)
-    return _with_once(body, "fields", split_fields(F.col("record"))).select(
+    return with_computed_once(body, "fields", split_fields(F.col("record"))).select(
         "file_id", "file_name", "names", "record_no", "fields"
     )
-
-
-def _with_once(table: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which keeps filters from getting copies of it."""
-    return table.select("*", F.explode(F.array(value)).alias(name))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.conversion import conform
 from tillscope.operators.updates import enforce_key
+from tillscope.schema import as_ddl
 from tillscope.sources.files import Folder, Journal
+from tillscope.workspace import small_table
 
 MAX_PATCHES = 16
 
@@ -156,10 +158,9 @@ class ParquetTable:
         return newest.unionByName(rows.join(patches, version.key, "left_anti"))
 
     def _scan(self, folders: list[str], types: Mapping[str, str]) -> DataFrame:
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
         if not folders:
-            return self.spark.createDataFrame([], schema).where(F.lit(False))
-        return self.spark.read.schema(schema).parquet(*map(self._location, folders))
+            return small_table(self.spark, types)
+        return self.spark.read.schema(as_ddl(types)).parquet(*map(self._location, folders))
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex

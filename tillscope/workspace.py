@@ -3,12 +3,15 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.schema import as_ddl
+
 MAX_BROADCAST_ROWS = 10_000
 
 
@@ -61,3 +64,11 @@ def as_lookup(statistics: DataFrame) -> DataFrame:
     if probe.num_rows > MAX_BROADCAST_ROWS:
         return materialize(statistics)
     return F.broadcast(statistics.sparkSession.createDataFrame(probe, statistics.schema))
+
+
+def small_table(
+    spark: SparkSession, types: Mapping[str, str], rows: Iterable[Sequence] = ()
+) -> DataFrame:
+    """A few rows, such as a model's centres, as a table that is part of the plan and needs no task."""
+    columns = list(zip(*rows)) or [()] * len(types)
+    return spark.createDataFrame(pa.table(dict(zip(types, map(list, columns)))), as_ddl(types))
