@@ -12,40 +12,41 @@ import pytest
 
 from tests.support import HEADER, files_table, rows_of
 from tillscope.functions.text import NULL_TOKENS
-from tillscope.operators import invoices
 from tillscope.operators.profiling import profile_raw_columns
 from tillscope.queries import ingest, streams
+from tillscope.sources.invoices import InvoiceFiles
 from tillscope.sources.raw_exports import exports_from_table
 
 NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 
 
-def typed(spark, *records):
-    raw = exports_from_table(files_table(spark, "\n".join([HEADER, *records])))
-    return invoices.type_records(raw.records)
+def parsed(spark, *texts):
+    return InvoiceFiles.parse(exports_from_table(files_table(spark, *texts)))
+
+
+def one_file(spark, *records):
+    return parsed(spark, "\n".join([HEADER, *records]))
 
 
 def test_columns_bind_by_name_in_each_file(spark):
-    reordered = "Till,Country,CustomerID,UnitPrice,InvoiceDate,Quantity,Description,StockCode,InvoiceNo"
-    raw = exports_from_table(
-        files_table(
-            spark,
-            f'{HEADER}\n7,A1," café, 7""",2,3/10/2024 2:30,0.001,17,Arden',
-            f'{reordered}\r\n4,Arden,17.0,0.001,2024-03-10 02:30:00,2.00," café, 7""",A1,7\r\n',
-        )
+    reordered = ",".join(["Till", *reversed(HEADER.split(","))])
+    files = parsed(
+        spark,
+        f'{HEADER}\n7,A1," café, 7""",2,3/10/2024 2:30,0.001,17,Arden',
+        f'{reordered}\r\n4,Arden,17.0,0.001,2024-03-10 02:30:00,2.00," café, 7""",A1,7\r\n',
     )
-    values = ("7", "A1", ' café, 7"', 2, datetime(2024, 3, 10, 2, 30), Decimal("0.001"), 17, "Arden")
-    found = invoices.good_lines(invoices.type_records(raw.records))
-    assert rows_of(found) == [(0, *values), (1, *values)]
+    time, price = datetime(2024, 3, 10, 2, 30), Decimal("0.001")
+    values = ("7", "A1", ' café, 7"', 2, time, price, 17, "Arden")
+    assert rows_of(files.lines()) == [(0, *values), (1, *values)]
 
 
 def test_missing_values_are_null_and_never_bad(spark):
-    lines = invoices.good_lines(typed(spark, 'NA,N/A,"NULL",null,NaN,nan,"",', '""'))
+    lines = one_file(spark, 'NA,N/A,"NULL",null,NaN,nan,"",', '""').lines()
     assert rows_of(lines) == [(0, *[None] * 8)] * 2
 
 
 def test_a_bad_record_gets_the_first_reason_that_applies(spark):
-    records = typed(
+    files = one_file(
         spark,
         "1,A,d,six,never,free,guest,Arden,",
         "1,A,d,six,never,free,17.5,Arden",
@@ -56,7 +57,7 @@ def test_a_bad_record_gets_the_first_reason_that_applies(spark):
         "1,A,d,6,never,1,17,Arden",
         "1,A,d,6,never,1,,Arden",
     )
-    assert rows_of(invoices.bad_records(records), "record_no", "reason", "bad_value") == [
+    assert rows_of(files.bad_records(), "record_no", "reason", "bad_value") == [
         (1, "extra_fields", None),
         (2, "customer_id", "17.5"),
         (3, "quantity", " 6"),
@@ -64,8 +65,9 @@ def test_a_bad_record_gets_the_first_reason_that_applies(spark):
         (5, "unit_price", "1e3"),
         (6, "invoice_date", "never"),
     ]
-    assert rows_of(invoices.good_lines(records), "customer_id", "invoice_date") == [(None, None)]
-    assert rows_of(records.where("record_no = 6"), "fields") == [("1,A,d,6,never,1,17,Arden".split(","),)]
+    assert rows_of(files.lines(), "customer_id", "invoice_date") == [(None, None)]
+    last = files.bad_records().where("record_no = 6").first()
+    assert last.fields == "1,A,d,6,never,1,17,Arden".split(",")
 
 
 def test_only_real_times_in_the_two_formats_are_read(spark):
@@ -81,28 +83,28 @@ def test_only_real_times_in_the_two_formats_are_read(spark):
         "2024-01-01T01:00:00",
         "2024-01-01 01:00:60",
     ]
-    records = typed(spark, *(f"1,A,d,1,{time},1,17,Arden" for time in times))
-    assert rows_of(records, "bad_value") == [(time,) for time in sorted(times)]
+    files = one_file(spark, *(f"1,A,d,1,{time},1,17,Arden" for time in times))
+    assert rows_of(files.bad_records(), "bad_value") == [(time,) for time in sorted(times)]
 
 
 def test_files_without_the_required_columns_are_rejected(spark):
     wrong_case = HEADER.replace("InvoiceNo", "invoiceno").replace(",Country", ", Country")
-    raw = exports_from_table(files_table(spark, f"{HEADER},Till", f"{wrong_case}\n1,A", ""))
-    assert rows_of(invoices.check_headers(raw.headers).drop("file_name")) == [
+    files = parsed(spark, f"{HEADER},Till", f"{wrong_case}\n1,A", "")
+    assert rows_of(files.header_check().drop("file_name")) == [
         (0, 9, 1, "", True),
         (1, 8, 2, "InvoiceNo,Country", False),
         (2, 0, 0, HEADER, False),
     ]
-    assert rows_of(invoices.rejected_files(raw.headers), "file_id", "reason") == [
+    assert rows_of(files.rejected_files(), "file_id", "reason") == [
         (1, "missing_columns"),
         (2, "empty_file"),
     ]
-    assert invoices.type_records(raw.records).isEmpty()
+    assert files.records.isEmpty()
 
 
 def test_raw_columns_are_profiled_without_rejecting_anything(spark):
     raw = exports_from_table(files_table(spark, "a,b,c,d\n1,1.0,1,x,extra\n-2,2", "a,e", ""))
-    assert rows_of(profile_raw_columns(raw.headers, raw.records)) == [
+    assert rows_of(profile_raw_columns(raw.headers, raw.records).drop("num_leading")) == [
         ("a", 2, 2, 2, 2, "integer"),
         ("b", 1, 2, 2, 2, "float"),
         ("c", 1, 2, 1, 1, "float"),

@@ -90,6 +90,12 @@ def test_points_too_close_for_the_grid_still_get_their_own_clusters(spark):
     assert labels == [(number, number % 4) for number in range(12)]
 
 
+def test_points_that_scaling_cannot_tell_apart_count_as_one(spark):
+    spends = [0.0, 1e-300, 5.0, 9.0]
+    with pytest.raises(TooFewPointsError):
+        fit_segments(features_table(spark, [(n, x, 1, 1.0, 1) for n, x in enumerate(spends)]))
+
+
 def test_a_fit_from_a_coarsened_grid_is_as_good(spark, medium_data, monkeypatch):
     monkeypatch.setattr(kmeans, "MAX_CELLS", 300)
     features = spark.read.parquet(f"{medium_data}/prior_features.parquet")

@@ -81,7 +81,8 @@ def _inspect(spark: SparkSession, args: Arguments) -> None:
     """Show the columns, types and first records of raw exports."""
     found = ingest.inspect_exports(spark, args.exports)
     found.columns.orderBy("column_name").show(found.num_columns, truncate=False)
-    found.first_records.show(truncate=False, vertical=True)
+    for record in found.first_records:
+        print(record.file_name, record.record_no, dict(zip(record.names, record.fields)))
 
 
 @_command("exports", "output")

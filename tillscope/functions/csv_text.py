@@ -1,6 +1,6 @@
-"""Cutting CSV text into records and fields.
+"""Cutting the text of Latin-1 CSV files into records and fields.
 
-Spark's CSV reader binds all files to one header, and can tell neither a record's number nor an empty
+Spark's CSV reader binds all files to one header, gives no record numbers, and cannot tell an empty
 surplus field from none. Raw exports need all three, so they are cut with these expressions instead.
 A quote opens a quoted field only at the field's start; elsewhere it is an ordinary character.
 """
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 # All repetition is possessive, so matching neither backtracks nor recurses on long text.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-_OPEN_LINE = rf'\A(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z'
+_QUOTED = rf'(?<![^,\n])"{_INSIDE_QUOTES}"'
+_RECORD = rf'(?:\r?\n)*+((?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n))++)'
+_FIELD = rf',"?((?<="){_INSIDE_QUOTES}(?="(?:,|\z))|(?<=,)[^,]*+)"?'
+_OPEN_LINE = rf'\A(?:[^"]++|{_QUOTED}|(?<=[^,])")*+"'
+
+# No Latin-1 text holds this character.
+_SEPARATOR = "␟"
 
 
 def first_record(text: Column) -> Column:
@@ -33,17 +36,15 @@ def split_blocks(text: Column, records_per_block: int) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The record's fields, unquoted and untrimmed."""
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(
-        F.split(record, ",")
+    contents = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    unescaped = F.replace(F.array_join(contents, _SEPARATOR), F.lit('""'), F.lit('"'))
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(~record.contains('""'), contents)
+        .otherwise(F.split(unescaped, _SEPARATOR))
     )
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     """Whether the line's break belongs to a quoted field, so that its record goes on."""
     return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_OPEN_LINE)
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)

@@ -40,6 +40,9 @@ SETTLED_ERROR = 0.005
 # Grid cells per deviation near the mean. Further out, cells widen with the distance.
 _GRID_STEPS = 6.0
 
+# Points at a smaller squared distance differ by rounding alone.
+_SAME_POINT = 1e-28
+
 _CLUSTER = "struct<mean: array<double>, centre: array<double>, size: bigint, inertia: double>"
 
 
@@ -58,10 +61,10 @@ def fit_kmeans(
     several times, so it should be stored or materialized.
     """
     rows = complete_rows(features, measures).select(*by, *measures)
+    # The sketch needs no shuffle of points, and is exact for the small counts that matter here.
+    num_points = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*measures)))
     markets = as_lookup(
-        rows.groupBy(*by).agg(
-            *scaling_aggregates(measures), F.count_distinct(*measures).alias("num_points")
-        )
+        rows.groupBy(*by).agg(*scaling_aggregates(measures), num_points.alias("num_points"))
     )
     points = _Points(
         _beside(rows, markets, by).select(*by, *z_scores(measures, "means", "deviations")),
@@ -186,19 +189,24 @@ class _Points:
         )
 
     def _with_enough_centres(self, fits: DataFrame) -> DataFrame:
-        """Add the farthest point to each proposal that is short, as after a cluster has emptied."""
+        """Add the farthest point to each proposal that is short, as after a cluster has emptied.
+
+        If even that point lies on a centre, the fit has too few points after all and is dropped.
+        """
         short = fits.where("size(proposal) < k").selectExpr(*self._fit, "flatten(proposal) AS few")
         if short.isEmpty():
             return fits
-        candidate = F.struct(F.array_min(self._distances("few")), F.array(*self._axes).alias("point"))
+        gap = F.array_min(self._distances("few"))
+        candidate = F.struct(gap.alias("gap"), F.array(*self._axes).alias("point"))
         farthest = (
             _beside(self._rows, short, self._by)
             .groupBy(*self._fit)
-            .agg(F.max(candidate)["point"].alias("farthest"))
+            .agg(F.max(candidate).alias("farthest"))
         )
         return as_lookup(
             fits.join(as_lookup(farthest), self._fit, "left")
-            .withColumn("proposal", F.expr("array_compact(array_append(proposal, farthest))"))
+            .where(f"farthest IS NULL OR farthest.gap > {_SAME_POINT}")
+            .withColumn("proposal", F.expr("array_compact(array_append(proposal, farthest.point))"))
             .select(*fits.columns)
         )
 

@@ -97,28 +97,32 @@ def correlations(table: DataFrame) -> DataFrame:
     )
 
 
+def first_raw_records(records: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first records of raw exports, by file and position. Only candidates are split in fields."""
+    return records.where(F.col("record_no") <= rows).orderBy("file_id", "record_no").limit(rows)
+
+
 def profile_raw_columns(headers: DataFrame, records: DataFrame) -> DataFrame:
     """For each header name in raw exports: its files, records, filled values and inferred type.
 
     No file or record is rejected. A column is 'text' if some value is no number, otherwise 'float'
-    if one is missing or has a point, otherwise 'integer'.
+    if one is missing or has a point, otherwise 'integer'. ``num_leading`` counts the records that
+    start with the column, so it adds up to the number of all records.
     """
-    value = null_if_missing(F.get("fields", F.col("place")))
-    cells = records.select("fields", F.posexplode("names").alias("place", "column_name")).select(
-        "column_name", F.lit(False).alias("in_header"), value.alias("value")
-    )
-    titles = headers.select(
-        F.explode(F.array_distinct("names")).alias("column_name"), F.lit(True).alias("in_header")
-    )
+    value = null_if_missing(F.get("fields", F.col("place"))).alias("value")
+    cells = records.select("fields", F.posexplode("names").alias("place", "column_name"))
+    titles = headers.select(F.explode(F.array_distinct("names")).alias("column_name"))
     counts = (
-        cells.unionByName(titles, allowMissingColumns=True)
+        cells.select("column_name", "place", value)
+        .unionByName(titles, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            F.count_if("in_header").alias("num_files"),
-            F.count_if(~F.col("in_header")).alias("num_records"),
+            F.count_if(F.col("place").isNull()).alias("num_files"),
+            F.count("place").alias("num_records"),
             F.count("value").alias("num_filled"),
             F.count_if(is_number(F.col("value"))).alias("num_numeric"),
             F.count_if(F.col("value").contains(".")).alias("num_pointed"),
+            F.count_if(F.col("place") == 0).alias("num_leading"),
         )
     )
     inferred_type = (

@@ -1,19 +1,18 @@
 """Jobs that start from raw CSV exports."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.features import customer_features
-from tillscope.operators.invoices import bad_records, good_lines, rejected_files, type_records
-from tillscope.operators.profiling import PREVIEW_ROWS, profile_raw_columns
+from tillscope.operators.profiling import first_raw_records, profile_raw_columns
 from tillscope.parallel import run_together
 from tillscope.sources.csv_files import write_csv
-from tillscope.sources.inputs import read_exports
-from tillscope.sources.tables import ParquetTable
-from tillscope.workspace import as_lookup, materialize
+from tillscope.sources.inputs import read_exports, read_invoices
+from tillscope.sources.tables import publish
+from tillscope.workspace import as_lookup, materialize, store
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +26,7 @@ class Inspection:
     columns: DataFrame
     num_records: int
     num_columns: int
-    first_records: DataFrame
+    first_records: list[Row]
 
 
 @dataclass(frozen=True)
@@ -44,59 +43,40 @@ class FeaturesRun:
 def inspect_exports(spark: SparkSession, exports: str) -> Inspection:
     """Look at raw exports before any cleaning, without assuming a schema."""
     raw = read_exports(spark, exports)
-    first_records = (
-        raw.records.orderBy("file_id", "record_no")
-        .limit(PREVIEW_ROWS)
-        .select("file_id", "file_name", "record_no", "names", "fields")
+    columns, first_records = run_together(
+        lambda: as_lookup(profile_raw_columns(raw.headers, raw.records)),
+        lambda: first_raw_records(raw.records).collect(),
     )
-    columns, num_records = run_together(
-        lambda: as_lookup(profile_raw_columns(raw.headers, raw.records)), raw.records.count
-    )
-    found = Inspection(columns, num_records, columns.count(), first_records)
+    num_records, num_columns = columns.select(F.sum("num_leading"), F.count("*")).first()
+    found = Inspection(columns.drop("num_leading"), num_records or 0, num_columns, first_records)
     log.info("%s holds %d records in %d columns", exports, found.num_records, found.num_columns)
     return found
 
 
-def quarantine(typed: DataFrame, output: str) -> DataFrame:
-    """Publish the bad records, with their reasons and fields, as the table ``<output>/quarantine``."""
-    table = ParquetTable(typed.sparkSession, f"{output}/quarantine")
-    table.replace(bad_records(typed))
-    return table.read()
-
-
 def build_features(spark: SparkSession, exports: str, output: str) -> FeaturesRun:
     """Turn raw exports into the features CSV, sorted by customer.
 
     Under ``output`` it writes ``customer_features`` and the tables ``rejected_files`` and
     ``quarantine``. The records are parsed once.
     """
-    raw = read_exports(spark, exports)
-    rejected = ParquetTable(spark, f"{output}/rejected_files")
+    files = read_invoices(spark, exports)
     # The features need no product texts or countries, and these are most of the bytes.
     unused = dict.fromkeys(("stock_code", "description", "country"), F.lit(None).cast("string"))
-    typed, _ = run_together(
-        lambda: materialize(type_records(raw.records).withColumns(unused)),
-        lambda: rejected.replace(rejected_files(raw.headers)),
+    records, rejected_files = run_together(
+        lambda: store(files.records.withColumns(unused)),
+        lambda: publish(files.rejected_files(), f"{output}/rejected_files").count(),
     )
-
-    def publish_features() -> DataFrame:
-        features = materialize(customer_features(good_lines(typed)))
-        write_csv(features, f"{output}/{FEATURES_CSV}", sort_by="customer_id")
-        return features
-
-    features, *counts = run_together(
-        publish_features,
-        good_lines(typed).count,
-        lambda: quarantine(typed, output).count(),
-        rejected.read().count,
+    parsed = replace(files, records=records)
+    features, lines_read, bad_records = run_together(
+        lambda: materialize(customer_features(parsed.lines())),
+        lambda: parsed.lines().count(),
+        lambda: publish(parsed.bad_records(), f"{output}/quarantine").count(),
     )
-    run = FeaturesRun(features, *counts, customers_written=features.count())
-    log.info("read %d lines and wrote %d customers", run.lines_read, run.customers_written)
-    if run.rejected_files or run.bad_records:
-        log.warning(
-            "left out %d files and %d records; the reasons are under %s",
-            run.rejected_files,
-            run.bad_records,
-            output,
-        )
-    return run
+    customers, _ = run_together(
+        features.count, lambda: write_csv(features, f"{output}/{FEATURES_CSV}", "customer_id")
+    )
+
+    log.info("read %d lines and wrote %d customers", lines_read, customers)
+    if rejected_files or bad_records:
+        log.warning("left out %d files and %d records; see %s", rejected_files, bad_records, output)
+    return FeaturesRun(features, lines_read, bad_records, rejected_files, customers)

@@ -21,7 +21,7 @@ from tillscope.operators.prediction import (
 from tillscope.parallel import run_together
 from tillscope.sources.csv_files import write_report
 from tillscope.sources.models import save_pipeline
-from tillscope.sources.tables import ParquetTable
+from tillscope.sources.tables import publish
 
 log = logging.getLogger(__name__)
 
@@ -53,10 +53,7 @@ def score_customers(customers: DataFrame, model: PipelineModel, output: str) ->
 
     The reports accept scored segments as they are, and then use these labels instead of the rule.
     """
-    table = ParquetTable(customers.sparkSession, f"{output}/scored_customers")
-    table.replace(with_predicted_risk(customers, model))
-    log.info("wrote the scored customers to %s", table)
-    return table.read()
+    return publish(with_predicted_risk(customers, model), f"{output}/scored_customers")
 
 
 def train_spend_forecast(lines: DataFrame, output: str) -> DataFrame:
@@ -90,7 +87,4 @@ def train_spend_forecast(lines: DataFrame, output: str) -> DataFrame:
 
 def value_customers(customers: DataFrame, model: PipelineModel, output: str) -> DataFrame:
     """Publish features or segments with a forecast lifetime value, as ``<output>/valued_customers``."""
-    table = ParquetTable(customers.sparkSession, f"{output}/valued_customers")
-    table.replace(with_forecast(customers, model))
-    log.info("wrote the valued customers to %s", table)
-    return table.read()
+    return publish(with_forecast(customers, model), f"{output}/valued_customers")

@@ -2,40 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators.invoices import check_headers, good_lines, type_records
-from tillscope.plans.ingest import FEATURES_CSV, build_features, inspect_exports, quarantine
+from tillscope.plans.ingest import FEATURES_CSV, build_features, inspect_exports
 from tillscope.sources.catalog import table_path
 from tillscope.sources.csv_files import read_csv
-from tillscope.sources.inputs import read_exports
+from tillscope.sources.inputs import read_invoices
+from tillscope.sources.tables import publish
 from tillscope.workspace import new_run_folder
 
 
+def _exports(data_dir: str) -> str:
+    return table_path(data_dir, "invoice_files")
+
+
 def read_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed invoice lines of all accepted files."""
-    raw = read_exports(spark, table_path(data_dir, "invoice_files"))
-    return good_lines(type_records(raw.records))
+    return read_invoices(spark, _exports(data_dir)).lines()
 
 
 def invoice_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every file, the required columns that it lacks."""
-    raw = read_exports(spark, table_path(data_dir, "invoice_files"))
-    return check_headers(raw.headers).drop("file_name")
+    return read_invoices(spark, _exports(data_dir)).header_check().drop("file_name")
 
 
 def invoice_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that cannot be typed, with their place and reason, from the quarantine table."""
-    raw = read_exports(spark, table_path(data_dir, "invoice_files"))
-    bad = quarantine(type_records(raw.records), new_run_folder(spark))
-    return bad.select("file_id", "record_no", "reason", "bad_value")
+    bad_records = read_invoices(spark, _exports(data_dir)).bad_records()
+    quarantine = publish(bad_records, new_run_folder(spark))
+    return quarantine.select("file_id", "record_no", "reason", "bad_value")
 
 
 def raw_export_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, filled values and inferred type of each column, before any cleaning."""
-    return inspect_exports(spark, table_path(data_dir, "invoice_files")).columns
+    return inspect_exports(spark, _exports(data_dir)).columns
 
 
 def customer_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features CSV that the features job writes, read back."""
     output = new_run_folder(spark)
-    build_features(spark, table_path(data_dir, "invoice_files"), output)
+    build_features(spark, _exports(data_dir), output)
     return read_csv(spark, f"{output}/{FEATURES_CSV}")

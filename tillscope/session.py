@@ -9,6 +9,10 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One application runs one job, so generated classes need no loader of their own per session.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job compiles several hundred stages, and iterations and batches repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -10,6 +10,7 @@ from tillscope.schema import FEATURES, INVOICE_LINES, SEGMENTS, require_columns,
 from tillscope.sources.catalog import stream_parquet
 from tillscope.sources.csv_files import read_csv_text
 from tillscope.sources.files import Folder, require_input
+from tillscope.sources.invoices import InvoiceFiles
 from tillscope.sources.raw_exports import (
     RawExports,
     as_file_table,
@@ -55,6 +56,11 @@ def read_exports(spark: SparkSession, path: str) -> RawExports:
     return exports_from_folder(spark, path)
 
 
+def read_invoices(spark: SparkSession, path: str) -> InvoiceFiles:
+    """The exports of :func:`read_exports` as typed lines, bad records and rejected files."""
+    return InvoiceFiles.parse(read_exports(spark, path))
+
+
 def stream_exports(spark: SparkSession, path: str) -> DataFrame:
     """Raw exports as a stream with one file per row, from a folder of CSV files or a Parquet table."""
     require_input(spark, path)

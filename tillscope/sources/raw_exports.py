@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.csv_text import first_record, split_blocks, split_fields, split_records
@@ -13,6 +13,7 @@ from tillscope.workspace import as_lookup
 
 ENCODING = "ISO-8859-1"
 LARGE_FILE_BYTES = 128 * 2**20
+ONE_BLOCK_BYTES = 2**18
 RECORDS_PER_BLOCK = 1000
 
 # With this many tasks per core, other tasks fill the time that a large file takes.
@@ -44,17 +45,19 @@ def exports_from_table(files: DataFrame) -> RawExports:
     named = with_computed_once(headed, "names", names)
     about_file = ["file_id", "file_name", "names"]
 
-    blocks = named.select(
-        *about_file, F.posexplode(split_blocks(text, RECORDS_PER_BLOCK)).alias("block_no", "block")
-    )
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = files.rdd.getNumPartitions()
-    if tasks < _TASKS_PER_CORE * cores:
+    deal_out = tasks < _TASKS_PER_CORE * cores
+    is_cut = F.lit(deal_out) & (F.length("file_bytes") > ONE_BLOCK_BYTES)
+    pieces = F.when(is_cut, split_blocks(text, RECORDS_PER_BLOCK)).otherwise(F.array(text))
+    blocks = named.select(*about_file, F.posexplode(pieces).alias("block_no", "block"))
+    if deal_out:
         blocks = blocks.repartition(max(cores, tasks), "file_id", "block_no")
-    records = (
-        blocks.select("*", F.posexplode(split_records(F.col("block"))).alias("place", "record"))
-        .withColumn("record_no", F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + F.col("place"))
-    )
+
+    record_no = F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + F.col("place")
+    records = blocks.select(
+        "*", F.posexplode(split_records(F.col("block"))).alias("place", "record")
+    ).withColumn("record_no", record_no)
     return RawExports(named.select(*about_file), _with_fields(records))
 
 

@@ -169,3 +169,10 @@ class ParquetTable:
 
     def _location(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the content of the Parquet table at ``path``, and return them as stored."""
+    table = ParquetTable(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()

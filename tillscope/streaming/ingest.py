@@ -1,12 +1,10 @@
 """Raw CSV exports to typed invoice lines, as the files arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.operators import invoices
 from tillscope.parallel import run_together
+from tillscope.sources.invoices import InvoiceFiles
 from tillscope.sources.raw_exports import exports_from_table
 from tillscope.sources.tables import ParquetTable
 from tillscope.streaming.runner import Batch, start_batches
@@ -40,11 +38,11 @@ class FileIngest:
             if not batch.is_in(table):
                 table.append(rows, batch.mark)
 
-        raw = exports_from_table(batch.rows)
-        with cached(invoices.type_records(raw.records)) as typed:
+        files = InvoiceFiles.parse(exports_from_table(batch.rows))
+        with cached(files.records):
             run_together(
-                partial(append, self.lines, invoices.good_lines(typed)),
-                partial(append, self.quarantine, invoices.bad_records(typed)),
-                partial(append, self.rejected_files, invoices.rejected_files(raw.headers)),
+                lambda: append(self.lines, files.lines()),
+                lambda: append(self.rejected_files, files.rejected_files()),
             )
-            append(self.ledger, invoices.file_ledger(raw.headers, typed))
+            append(self.quarantine, files.bad_records())
+            append(self.ledger, files.ledger())

@@ -44,6 +44,14 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def store(table: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: for large tables of which each reader needs a part."""
+    spark = table.sparkSession
+    path = new_run_folder(spark)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep ``table`` in executor memory for the duration. Lost blocks are computed again."""
