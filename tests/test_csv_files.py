@@ -53,7 +53,8 @@ def test_an_empty_table_keeps_its_header(spark, folder):
 
 def test_columns_are_read_by_name_and_ids_may_be_floats(spark, tmp_path):
     path = tmp_path / "features.csv"
-    path.write_text("RecencyDays,customerid,AvgOrderValue,NumOrders,TotalSpend\r\n3.0,17.0,inf,0,NA\r\n")
+    header = "RecencyDays,customerid,AvgOrderValue,NumOrders,TotalSpend"
+    path.write_text(f"{header}\r\n3.0,17.0,inf,0,NA\r\n")
     assert rows_of(read_customers(spark, str(path)), *FEATURES) == [(17, None, 0, None, 3)]
 
 

@@ -60,7 +60,8 @@ def test_positions_run_on_across_partitions(spark, setting):
     ranked = with_position(table, [F.desc("tied"), "id"])
     in_order = sorted(range(1000), key=lambda number: (-(number % 3), number))
     assert ranked.rdd.getNumPartitions() > 1
-    assert rows_of(ranked, "position", "id", "num_rows") == [(*pair, 1000) for pair in enumerate(in_order)]
+    assert rows_of(ranked, "position", "id") == list(enumerate(in_order))
+    assert set(rows_of(ranked, "num_rows")) == {(1000,)}
     assert with_position(table.where("id < 0"), ["id"]).isEmpty()
 
 
@@ -116,8 +117,9 @@ def test_constant_and_empty_columns_have_no_correlation(spark):
 
 def test_profile_counts_infinities_and_empty_text_as_filled(spark):
     table = small_table(spark, {"x": "double", "s": "string"}, [(math.nan, ""), (math.inf, "NA")])
-    assert rows_of(profiling.profile_columns(table)) == [("s", 2, "string", 2, 2), ("x", 1, "double", 2, 1)]
-    assert rows_of(profiling.profile_columns(table.limit(0)), "num_rows", "num_filled") == [(0, 0)] * 2
+    full, empty = (profiling.profile_columns(rows) for rows in (table, table.limit(0)))
+    assert rows_of(full) == [("s", 2, "string", 2, 2), ("x", 1, "double", 2, 1)]
+    assert rows_of(empty, "num_rows", "num_filled") == [(0, 0)] * 2
 
 
 def test_table_profiles_equal_pandas(spark, small_data):
@@ -148,7 +150,8 @@ def assert_close_curve(curve, values):
 
 
 def test_cluster_densities_are_within_one_percent(spark, medium_data, clusters):
-    curves = to_pandas(queries.approx_cluster_density(spark, medium_data)).groupby(["cluster_no", "measure"])
+    found = to_pandas(queries.approx_cluster_density(spark, medium_data))
+    curves = found.groupby(["cluster_no", "measure"])
     assert len(curves) == 2 * clusters.cluster_no.nunique()
     for (cluster_no, measure), curve in curves:
         assert_close_curve(curve, values_of(clusters, cluster_no, measure))
@@ -165,7 +168,8 @@ def test_estimated_quartiles_are_close_in_rank(spark, medium_data, clusters):
     assert len(found) == 4 * clusters.cluster_no.nunique()
     for row in found:
         values = values_of(clusters, row.cluster_no, row.measure)
-        assert (row.num_values, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.num_values == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         for share, estimate in [(0.25, row.q1), (0.5, row.median), (0.75, row.q3)]:
             assert (values < estimate).sum() <= (share + 0.001) * len(values) + 1
             assert (values <= estimate).sum() >= (share - 0.001) * len(values) - 1
@@ -184,4 +188,5 @@ def test_the_sample_is_even_repeatable_and_keeps_small_clusters(spark, medium_da
             assert np.abs(shares[0] - shares[1]).max() <= 0.12
 
     shuffled = spark.read.parquet(f"{medium_data}/dim_customer_clusters.parquet").repartition(5)
-    assert set(to_pandas(distributions.sample_per_cluster(shuffled)).customer_id) == set(sample.customer_id)
+    again = to_pandas(distributions.sample_per_cluster(shuffled))
+    assert set(again.customer_id) == set(sample.customer_id)

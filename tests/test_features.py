@@ -51,7 +51,8 @@ def test_each_country_has_its_own_clock(spark):
         line(1, "3", "2024-06-01", country=" "),
         line(1, "4", "2024-06-02", country=None),
     )
-    assert rows_of(country_features(lines), "country", "customer_id", "num_orders", "recency_days") == [
+    found = country_features(lines)
+    assert rows_of(found, "country", "customer_id", "num_orders", "recency_days") == [
         ("unknown", 1, 2, 0),
         ("élan", 1, 1, 10),
         ("élan", 2, 1, 0),

@@ -9,7 +9,7 @@ from tillscope.sources import raw_exports
 
 
 def executed_steps(result):
-    """Run the query and list the steps that did work: reused shuffles and subqueries appear once."""
+    """Run the query and list its steps. Reused shuffles and subqueries appear once."""
     result.collect()
     pending, steps = [result._jdf.queryExecution().executedPlan()], []
     while pending:

@@ -17,7 +17,7 @@ from tillscope.workspace import small_table
 
 
 def auc(scores, churned):
-    """The share of pairs of a churner and a stayer that the scores put in order; ties count half."""
+    """The share of pairs of churner and stayer that the scores put in order; ties count half."""
     scores, churned = np.asarray(scores, float), np.asarray(churned, bool)
     return (np.sign(scores[churned][:, None] - scores[~churned]).mean() + 1) / 2
 
@@ -46,7 +46,8 @@ def planted(spark):
 def test_the_area_under_the_curve_is_exact_per_group(spark):
     random = np.random.default_rng(4)
     rows = [(n % 2, float(random.integers(6)), int(random.integers(2))) for n in range(300)]
-    table = small_table(spark, {"part": "int", "x": "double", "churned": "int"}, [*rows, (2, 1.0, 1)])
+    types = {"part": "int", "x": "double", "churned": "int"}
+    table = small_table(spark, types, [*rows, (2, 1.0, 1)])
     parts = pd.DataFrame(rows).groupby(0)
     expected = [(part, pytest.approx(auc(group[1], group[2]))) for part, group in parts]
     assert rows_of(area_under_roc(table, "x", "part")) == [*expected, (2, None)]
@@ -60,7 +61,8 @@ def test_a_planted_cause_is_learned_and_ranked_first(spark, planted):
     assert first.importance > 0.9 and first.auc_drop > 0.3
     assert [row.auc_drop for row in others] == pytest.approx([0] * 3, abs=0.01)
 
-    rows = [(1, 0.5, 1, 0.5, 0), (2, 0.5, 9, 0.5, 200), (3, 0.5, 0, None, 91), (4, 0.5, 1, 0.5, None)]
+    rows = [(1, 0.5, 1, 0.5, 0), (2, 0.5, 9, 0.5, 200)]
+    rows += [(3, 0.5, 0, None, 91), (4, 0.5, 1, 0.5, None)]
     scored = prediction.with_predicted_risk(features_table(spark, rows), model)
     assert rows_of(scored, "customer_id", "churn_risk", scored.churn_probability.isNull()) == [
         (1, "High", False),
@@ -112,7 +114,8 @@ def test_scores_cover_all_customers_and_are_calibrated(spark, medium_data, examp
     found = to_pandas(queries.churn_scores(spark, medium_data))
     current = to_pandas(features.customer_features(spark, medium_data))
     assert sorted(found.customer_id) == sorted(current.customer_id)
-    assert set(found.dropna(subset="churn_probability").customer_id) == set(complete(current).customer_id)
+    scored = found.dropna(subset="churn_probability")
+    assert set(scored.customer_id) == set(complete(current).customer_id)
     trained = examples.merge(found.drop(columns="recency_days"))
     assert trained.cutoff_probability.count() == found.cutoff_probability.count() == len(examples)
     assert trained.cutoff_probability.mean() == pytest.approx(trained.churned.mean(), abs=0.05)
@@ -150,7 +153,8 @@ def test_the_spend_forecast_beats_its_baselines_and_is_saved(spark, medium_data,
     error = (unseen.predicted_spend - unseen.future_spend).abs().mean()
     assert error < (found[~found.held_out].future_spend.mean() - unseen.future_spend).abs().mean()
     assert metrics(f"{folder}/spend_metrics")["mean_absolute_error"] == pytest.approx(error)
-    agreement = unseen[["predicted_spend", "total_spend", "future_spend"]].rank().corr().future_spend
+    ranks = unseen[["predicted_spend", "total_spend", "future_spend"]].rank()
+    agreement = ranks.corr().future_spend
     assert agreement.predicted_spend >= agreement.total_spend - 0.05
 
     model = load_pipeline(spark, f"{folder}/spend_model")

@@ -69,6 +69,8 @@ def test_headline_figures_are_formatted_for_display(segments):
 def test_selecting_cluster_zero_is_not_selecting_everything(segments, cluster_no, ids):
     points = dashboard.scatter_points(segments, cluster_no)
     assert rows_of(points, "customer_id") == [(number,) for number in ids]
+    (figures,) = dashboard.selection_figures(segments, cluster_no).collect()
+    assert (figures.num_customers, figures.spend_shown is None) == (len(ids), not ids)
 
 
 def test_existing_estimates_and_labels_are_left_alone(segments):

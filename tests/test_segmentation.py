@@ -47,10 +47,12 @@ def test_z_scores_use_the_population_deviation_of_complete_rows(spark):
 
 @pytest.mark.parametrize("far_centres", [0, 40])
 def test_assignment_takes_the_lower_number_on_ties_and_skips_incomplete_rows(spark, far_centres):
-    centres = {9: [0, 0, 0, 0], -4: [2, 0, 0, 0], **{100 + n: [50 + n] * 4 for n in range(far_centres)}}
+    centres = {100 + n: [50 + n] * 4 for n in range(far_centres)}
+    centres |= {9: [0, 0, 0, 0], -4: [2, 0, 0, 0]}
     features = features_table(spark, [(1, 1.0, 0, 0.0, 0), (2, 0.5, 0, 0.0, 1), *INCOMPLETE])
     assigned = SegmentModel(UNSCALED, centres).assign(features)
-    assert rows_of(assigned, "cluster_no", "squared_distance") == [(-4, 1), (9, 1.25), *[(None, None)] * 3]
+    expected = [(-4, 1), (9, 1.25), *[(None, None)] * 3]
+    assert rows_of(assigned, "cluster_no", "squared_distance") == expected
 
 
 def test_a_model_without_centres_assigns_nobody(spark):
@@ -112,7 +114,7 @@ def test_the_fit_is_converged_and_ignores_row_order(spark, medium_data, customer
     shuffled = spark.read.parquet(f"{medium_data}/prior_features.parquet").repartition(5)
     again = customers[["customer_id"]].merge(to_pandas(fit_segments(shuffled).assign(shuffled)))
     assert again.cluster_no.tolist() == found.cluster_no.tolist()
-    assert again.squared_distance.tolist() == pytest.approx(found.squared_distance.tolist(), rel=1e-9)
+    np.testing.assert_allclose(again.squared_distance, found.squared_distance, rtol=1e-9)
 
 
 def test_the_elbow_reports_the_true_error_of_converged_centres(spark, medium_data, customers):
@@ -161,7 +163,7 @@ def test_other_markets_do_not_change_a_market(spark, small_data):
     both = home.withColumn("market", F.lit("home")).unionByName(abroad)
     together = segmentation.with_market_clusters(both, ["market"]).where("market = 'home'")
     alone = with_clusters(home, fit_segments(home))
-    assert rows_of(together, "customer_id", "cluster_no") == rows_of(alone, "customer_id", "cluster_no")
+    assert rows_of(together, *alone.columns) == rows_of(alone)
 
 
 def test_refining_equals_plain_lloyd_iterations(spark, medium_data, customers):
@@ -173,9 +175,9 @@ def test_refining_equals_plain_lloyd_iterations(spark, medium_data, customers):
         iterations, movement, centres = iterations + 1, ((moved - centres) ** 2).sum(), moved
     distances = distance_matrix(points, centres)
     labels = distances.argmin(axis=1)
+    sizes, errors = np.bincount(labels), np.bincount(labels, distances.min(axis=1))
     assert rows_of(queries.refine_given_centres(spark, medium_data)) == [
-        pytest.approx((n, *centres[n], (labels == n).sum(), distances[labels == n, n].sum(), iterations))
-        for n in range(4)
+        pytest.approx((n, *centres[n], sizes[n], errors[n], iterations)) for n in range(4)
     ]
 
 
@@ -194,15 +196,18 @@ def test_cluster_quality_equals_a_comparison_of_all_pairs(spark, small_data):
     members = complete(pd.read_parquet(f"{small_data}/dim_customer_clusters.parquet")).dropna()
     points, labels = z_matrix(members), members.cluster_no.to_numpy(int)
     numbers, pairs = sorted(set(labels)), distance_matrix(points, points)
-    to_means = distance_matrix(points, np.array([points[labels == n].mean(axis=0) for n in numbers]))
+    means = np.array([points[labels == n].mean(axis=0) for n in numbers])
+    to_means = distance_matrix(points, means)
     expected = []
     for slot, number in enumerate(numbers):
         own = labels == number
         a = pairs[own][:, own].sum(axis=1) / max(own.sum() - 1, 1)
-        b = np.min([pairs[own][:, labels == n].mean(axis=1) for n in numbers if n != number], axis=0)
+        others = [pairs[own][:, labels == n].mean(axis=1) for n in numbers if n != number]
+        b = np.min(others, axis=0)
         silhouette = ((b - a) / np.maximum(a, b)).mean() if own.sum() > 1 else 0
         misplaced = (to_means[own].min(axis=1) < to_means[own, slot]).sum()
-        expected.append(pytest.approx((number, own.sum(), to_means[own, slot].sum(), misplaced, silhouette)))
+        inertia = to_means[own, slot].sum()
+        expected.append(pytest.approx((number, own.sum(), inertia, misplaced, silhouette)))
     assert rows_of(queries.stored_cluster_quality(spark, small_data)) == expected
 
 

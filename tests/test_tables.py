@@ -127,6 +127,11 @@ def test_patches_replace_all_rows_of_a_key_and_are_folded_in(spark, folder, rows
         table.patch(rows((2, 7.0)), "total_spend")
 
 
+def test_publishing_takes_over_new_columns(spark, folder, rows):
+    tables.publish(rows((1, 1.0)), folder)
+    assert rows_of(tables.publish(spark.range(1), folder), "id") == [(0,)]
+
+
 def test_reading_an_absent_table_is_a_clear_error(spark, folder):
     with pytest.raises(FileNotFoundError, match="no table has been published"):
         ParquetTable(spark, folder).read()
@@ -155,7 +160,7 @@ def test_a_database_error_rolls_back_a_refresh_and_leaves_no_staging_table(datab
         stored.replace(rows((2, 1.0), (2, 2.0)))
     assert rows_of(stored.read()) == [(1, 1.0)]
     with database.connect() as connection:
-        assert not connection.getMetaData().getTables(None, None, f"{stored.name.upper()}_%", None).next()
+        assert not connection.getMetaData().getTables(None, None, "STAGING%", None).next()
 
 
 def test_rows_that_a_retried_task_staged_twice_are_stored_once(database, stored, rows, monkeypatch):
@@ -171,7 +176,8 @@ def test_rows_that_a_retried_task_staged_twice_are_stored_once(database, stored,
 
 
 def test_an_existing_database_table_may_use_the_csv_names(database, stored, rows):
-    database.execute(f"CREATE TABLE {stored.name} (CustomerID BIGINT PRIMARY KEY, TotalSpend FLOAT)")
+    columns = "CustomerID BIGINT PRIMARY KEY, TotalSpend FLOAT"
+    database.execute(f"CREATE TABLE {stored.name} ({columns})")
     stored.upsert(rows((1, 1.0)), "customer_id")
     stored.upsert(rows((1, 2.0)), "customer_id")
     assert rows_of(stored.read(), "customer_id", "total_spend") == [(1, 2.0)]

@@ -67,7 +67,7 @@ _COMMANDS: dict[Job, Sequence[str]] = {}
 
 
 def _command(*options: str) -> Callable[[Job], Job]:
-    """Make a function a subcommand with these options. Its name and docstring are shown to users."""
+    """Make a function a subcommand with these options. Users see its name and docstring."""
 
     def register(job: Job) -> Job:
         _COMMANDS[job] = options

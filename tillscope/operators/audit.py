@@ -34,20 +34,21 @@ def count_copies(table: DataFrame) -> DataFrame:
 
 
 def reconcile(features: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Per customer, their rows and versions in ``features`` and how these compare with ``clusters``.
+    """Each customer's rows and versions in ``features``, compared with ``clusters``.
 
     ``status`` is 'features_only', 'clusters_only', 'match' if some version has the same measures,
-    or 'differs'. The tables are stacked and grouped rather than joined, so a customer who was loaded
-    very often is reduced before any shuffle.
+    or 'differs'. The tables are stacked and grouped rather than joined, so a customer who was
+    loaded very often is reduced before any shuffle.
     """
-    stacked = (
-        features.select(*FEATURES, F.lit(False).alias("clustered"))
-        .unionByName(clusters.select(*FEATURES, F.lit(True).alias("clustered")))
-    )
+    loaded = features.select(*FEATURES, F.lit(False).alias("clustered"))
+    stacked = loaded.unionByName(clusters.select(*FEATURES, F.lit(True).alias("clustered")))
     versions = (
         in_a_group(without_non_finite(stacked), ["customer_id"])
         .groupBy(*FEATURES)
-        .agg(F.count_if(~F.col("clustered")).alias("rows"), F.bool_or("clustered").alias("clustered"))
+        .agg(
+            F.count_if(~F.col("clustered")).alias("rows"),
+            F.bool_or("clustered").alias("clustered"),
+        )
     )
     is_loaded = F.col("rows") > 0
     status = (
@@ -80,8 +81,6 @@ def measure_drift(prior: DataFrame, current: DataFrame) -> DataFrame:
 
         return per_column(finite_doubles(features, MEASURES), MEASURES, "measure", aggregates)
 
-    return (
-        moments(prior, "prior")
-        .join(moments(current, "current"), "measure")
-        .withColumn("mean_shift", ratio(F.col("current_mean") - F.col("prior_mean"), "prior_stddev"))
-    )
+    both = moments(prior, "prior").join(moments(current, "current"), "measure")
+    shift = ratio(F.col("current_mean") - F.col("prior_mean"), "prior_stddev")
+    return both.withColumn("mean_shift", shift)

@@ -22,7 +22,8 @@ BACKTEST_LIMITS = (30, 60, 90, 120, 180)
 def training_set(lines: DataFrame, horizon_days: int = CHURN_DAYS) -> DataFrame:
     """Features as of ``horizon_days`` before the latest purchase, with what happened afterwards.
 
-    ``churned`` is 1 for customers with no line from the cutoff on; ``future_spend`` sums those lines.
+    ``churned`` is 1 for customers with no line from the cutoff on; ``future_spend`` sums those
+    lines.
     """
     dated = dated_lines(lines)
     cutoff = dated.select(F.max("invoice_date") - F.make_dt_interval(F.lit(horizon_days))).scalar()
@@ -47,7 +48,7 @@ def training_set(lines: DataFrame, horizon_days: int = CHURN_DAYS) -> DataFrame:
 
 
 def backtest_rule(examples: DataFrame, limits: Sequence[int] = BACKTEST_LIMITS) -> DataFrame:
-    """How well 'recency above the limit' foretells ``churned`` in a training set, for each limit."""
+    """For each limit, how well a recency above it foretells ``churned`` in a training set."""
     rows = (
         F.struct(F.lit(days).alias("limit_days"), *confusion_counts(is_lapsed(days=days)))
         for days in limits

@@ -37,16 +37,13 @@ def selection_menu(segments: DataFrame, *aggregates: Column) -> DataFrame:
 
 def headline_figures(segments: DataFrame) -> DataFrame:
     """Size, mean spend and mean recency of every selection, exact and as displayed."""
-    return selection_menu(
-        segments,
-        F.avg(finite("total_spend")).alias("avg_total_spend"),
-        F.avg("recency_days").alias("avg_recency"),
-    ).withColumns(
-        {
-            "spend_shown": format_currency("avg_total_spend"),
-            "recency_shown": round_metric("avg_recency"),
-        }
-    )
+    return _with_display(selection_menu(segments, *_headline_means()))
+
+
+def selection_figures(segments: DataFrame, cluster_no: int | None = None) -> DataFrame:
+    """The headline figures of one selection. A cluster that does not exist has 0 customers."""
+    selected = select_cluster(segments, cluster_no)
+    return _with_display(selected.agg(F.count("*").alias("num_customers"), *_headline_means()))
 
 
 def axis_ranges(segments: DataFrame) -> DataFrame:
@@ -96,11 +93,27 @@ def scatter_points(segments: DataFrame, cluster_no: int | None = None) -> DataFr
 
 
 def consolidated_points(segments: DataFrame) -> DataFrame:
-    """The scatter points with lifetime value and churn risk, taken from the input if it has them."""
+    """The scatter points with lifetime value and churn risk: the input's own, if it has them."""
     return with_churn_risk(with_lifetime_value(plottable(segments))).select(
         "customer_id", "total_spend", "recency_days", "cluster_no", "clv_estimate", "churn_risk"
     )
 
 
+def _headline_means() -> list[Column]:
+    return [
+        F.avg(finite("total_spend")).alias("avg_total_spend"),
+        F.avg("recency_days").alias("avg_recency"),
+    ]
+
+
+def _with_display(figures: DataFrame) -> DataFrame:
+    return figures.withColumns(
+        {
+            "spend_shown": format_currency("avg_total_spend"),
+            "recency_shown": round_metric("avg_recency"),
+        }
+    )
+
+
 def _labelled(segments: DataFrame) -> DataFrame:
     return in_a_group(with_churn_risk(segments), ["churn_risk"])

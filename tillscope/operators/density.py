@@ -25,7 +25,7 @@ def histogram_curves(
     bins: int = HISTOGRAM_BINS,
     points: int = CURVE_POINTS,
 ) -> DataFrame:
-    """Each measure's exact density as a ``height`` that lies over its histogram of ``bins`` bins."""
+    """Each measure's exact density, as a ``height`` that lies over its histogram."""
     curves = _curves(table, measures, (), points, F.col("value"), _EXACT_REACH)
     height = F.col("kernel_sum") * (F.col("high") - F.col("low")) / bins
     return curves.select(
@@ -84,7 +84,8 @@ def _curves(
         .groupBy(*shapes.columns, pool.alias("pool"))
         .agg(F.avg("value").alias("centre"), F.count("*").alias("weight"))
     )
-    start, end = ((F.col("centre") + side * bandwidth - low) / span * last for side in (-reach, reach))
+    start = (F.col("centre") - reach * bandwidth - low) / span * last
+    end = (F.col("centre") + reach * bandwidth - low) / span * last
     in_reach = F.sequence(F.greatest(F.floor(start), F.lit(0)), F.least(F.ceil(end), F.lit(last)))
     distance = (x - F.col("centre")) / bandwidth
     mass = F.col("weight") * F.exp(-distance * distance / 2) / (bandwidth * math.sqrt(math.tau))

@@ -1,4 +1,4 @@
-"""The numbers behind histograms, box plots and scatter plots, as tables that any front end can draw."""
+"""The numbers behind histograms, box plots and scatter plots, for any front end to draw."""
 
 from collections.abc import Sequence
 

@@ -33,7 +33,8 @@ def confusion_counts(flagged: Column) -> list[Column]:
 def area_under_roc(scored: DataFrame, score: str, *by: str) -> DataFrame:
     """The exact ``auc`` of a score for ``churned``, per group. Null unless both outcomes occur.
 
-    It is the rank-sum statistic, with equal scores sharing their mean rank, so that ties count half.
+    It is the rank-sum statistic, with equal scores sharing their mean rank, so that ties count
+    half.
     """
     ranked = with_position(scored.select(*by, score, "churned"), [*by, score])
     ties = ranked.groupBy(*by, score).agg(

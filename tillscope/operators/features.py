@@ -108,7 +108,8 @@ def order_table_features(
 
     A line item counts if it finds its part, order, customer and nation. Items are summed per order
     before they meet the orders, and orders per customer before they meet the customers, so those
-    joins are one to one and no distinct count is needed.
+    joins are one to one and no distinct count is needed. If the parts are too many to broadcast,
+    adaptive execution splits a best seller's items between tasks.
     """
     order_totals = (
         lineitem.join(part, F.col("l_partkey") == F.col("p_partkey"))

@@ -15,15 +15,16 @@ from tillscope.workspace import as_lookup, materialize
 def monthly_snapshots(lines: DataFrame) -> DataFrame:
     """Every customer's features as they stood at the end of each month that has purchases.
 
-    The lines are read once. An invoice counts in the first month in which it has a line, and running
-    totals are carried through the months in which the customer bought nothing.
+    The lines are read once. An invoice counts in the first month in which it has a line, and
+    running totals are carried through the months in which the customer bought nothing.
     """
     first_month = F.min("month").over(Window.partitionBy("customer_id", "invoice_no"))
+    opens_order = F.col("invoice_no").isNotNull() & (F.col("month") == first_month)
     active_months = materialize(
         _with_month(lines)
         .groupBy("customer_id", "invoice_no", "month")
         .agg(F.sum("total_amount").alias("amount"), F.max("invoice_date").alias("latest"))
-        .withColumn("opens_order", F.col("invoice_no").isNotNull() & (F.col("month") == first_month))
+        .withColumn("opens_order", opens_order)
         .groupBy("customer_id", "month")
         .agg(
             sum_or_zero("amount").alias("spend"),
@@ -49,12 +50,13 @@ def churn_trend(lines: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
         .groupBy("customer_id", "month")
         .agg(F.max("invoice_date").alias("last_purchase"))
     )
+    purchase_before = F.lag("last_purchase").over(_customer_timeline())
     snapshots = _carried_forward(
-        active_months.withColumn("purchase_before", F.lag("last_purchase").over(_customer_timeline())),
-        _calendar(active_months),
+        active_months.withColumn("purchase_before", purchase_before), _calendar(active_months)
     )
-    bought_this_month = month_of("last_purchase") == F.col("month")
-    known_before = F.when(bought_this_month, F.col("purchase_before")).otherwise(F.col("last_purchase"))
+    known_before = F.when(
+        month_of("last_purchase") == F.col("month"), F.col("purchase_before")
+    ).otherwise(F.col("last_purchase"))
     is_high = is_lapsed(elapsed_days("last_purchase", "clock"), days)
     was_high = is_lapsed(elapsed_days(known_before, "previous_clock"), days)
     return snapshots.groupBy("month").agg(
@@ -93,7 +95,7 @@ def _customer_timeline() -> WindowSpec:
 
 
 def _calendar(active_months: DataFrame) -> DataFrame:
-    """The months with purchases, numbered from 0, with the latest purchase in each and the one before.
+    """The months with purchases, numbered from 0. A month's ``clock`` is its latest purchase.
 
     There is one row per calendar month at most, however many lines there are.
     """

@@ -1,8 +1,8 @@
 """Euclidean k-means for many cluster counts, seeds and markets at once.
 
-An elbow sweep is eight models, and a run per country is one for each country. MLlib fits one model at
-a time with dozens of scans each, and its result changes with the partitioning. Here all fits share a
-handful of scans:
+An elbow sweep is eight models, and a run per country is one for each country. MLlib fits one model
+at a time with dozens of scans each, and its result changes with the partitioning. Here all fits
+share a handful of scans:
 
 1. One aggregation gives each market's scaling.
 2. Another pools all customers in the cells of a grid. Nobody is sampled away, so a few very large
@@ -138,7 +138,8 @@ class _Points:
         for name in ("proposed", "held"):
             placed = with_computed_once(placed, f"to_{name}", self._distances(name))
         outcomes = (
-            placed.withColumns({"slot": index_of_least("to_proposed"), "was": index_of_least("to_held")})
+            placed.withColumn("slot", index_of_least("to_proposed"))
+            .withColumn("was", index_of_least("to_held"))
             .groupBy(*self._fit, "slot")
             .agg(
                 F.array(*map(F.avg, self._axes)).alias("mean"),
@@ -158,17 +159,18 @@ class _Points:
             & (F.col("new_inertia") >= (1 - SETTLED_ERROR) * total_inertia())
             & F.expr("size(clusters) = k AND sort_array(clusters.centre) = clusters.centre")
         )
-        found = "transform(found, c -> struct(c.mean, proposal[c.slot] AS centre, c.size, c.inertia))"
+        as_cluster = "c -> struct(c.mean, proposal[c.slot] AS centre, c.size, c.inertia)"
+        clusters = F.expr(f"if(settled, clusters, transform(found, {as_cluster}))")
         return (
             outcomes.join(fits, self._fit)
             .withColumn("settled", settled)
-            .withColumn("clusters", F.expr(f"if(settled, clusters, {found})"))
+            .withColumn("clusters", clusters)
             .withColumn("proposal", F.col("clusters.mean"))
             .select(*fits.columns)
         )
 
     def _cells(self, may_be_many: bool) -> DataFrame:
-        """The points pooled on a grid, coarse enough that no market has over ``MAX_CELLS`` cells."""
+        """The points pooled on a grid so coarse that no market has over ``MAX_CELLS`` cells."""
         steps = _GRID_STEPS
         cells = self._pooled(self._rows.withColumn("weight", F.lit(1)), steps)
         while may_be_many:
@@ -215,8 +217,9 @@ class _Points:
 
 
 def _beside(rows: DataFrame, per_market: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row its market's entries. A lone market has one per fit at most; they are inlined."""
+    """Give each row its market's entries. Those of a lone market, one per fit, are inlined."""
     if by:
         return rows.join(per_market, list(by))
     entries = ", ".join(entry for (entry,) in per_market.selectExpr("to_json(struct(*))").collect())
-    return rows.select("*", F.inline(F.from_json(F.lit(f"[{entries}]"), ArrayType(per_market.schema))))
+    constant = F.from_json(F.lit(f"[{entries}]"), ArrayType(per_market.schema))
+    return rows.select("*", F.inline(constant))

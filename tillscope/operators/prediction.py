@@ -19,7 +19,7 @@ from tillscope.operators.evaluation import area_under_roc, fold_number
 from tillscope.operators.scaling import complete_rows, is_complete
 from tillscope.parallel import run_together
 from tillscope.schema import MEASURES
-from tillscope.workspace import as_lookup, materialize
+from tillscope.workspace import as_lookup, materialize, small_table
 
 DEPTH = 5
 TUNING_DEPTHS = (3, 6, 9)
@@ -33,7 +33,8 @@ def prepare_examples(examples: DataFrame) -> DataFrame:
 
     A forest's bootstrap follows row positions, so this is what makes training repeatable.
     """
-    return materialize(complete_rows(examples).repartition("customer_id").sortWithinPartitions("customer_id"))
+    rows = complete_rows(examples).repartition("customer_id")
+    return materialize(rows.sortWithinPartitions("customer_id"))
 
 
 def fit_churn_forest(examples: DataFrame, max_depth: int = DEPTH) -> PipelineModel:
@@ -67,8 +68,8 @@ def cross_validate_depths(
 ) -> DataFrame:
     """Each customer's ``churn_probability`` per ``max_depth``, from a forest that did not see them.
 
-    ``cv_auc`` is the area under the ROC curve over all of a depth's rows. The depth with the greatest
-    is ``chosen``, the smallest on ties.
+    ``cv_auc`` is the area under the ROC curve over all of a depth's rows. The depth with the
+    greatest is ``chosen``, the smallest on ties.
     """
     split = examples.withColumn("fold", fold_number(folds))
 
@@ -94,27 +95,25 @@ def measure_importance(model: PipelineModel, unseen: DataFrame) -> DataFrame:
     ``auc_drop`` is how much worse the forest ranks ``unseen`` customers when all are given the
     measure's median. It is small for a measure whose information the others carry as well.
     """
-    shares = dict(zip(MEASURES, map(float, model.stages[-1].featureImportances.toArray())))
-    ranking = sorted(MEASURES, key=lambda name: -shares[name])
-    medians = unseen.select(*(F.percentile_approx(name, 0.5).alias(name) for name in MEASURES)).first()
-    blinded = unseen.withColumn("measure", F.explode(F.lit([*MEASURES, "none"]))).withColumns(
+    medians = unseen.select(*(F.percentile_approx(name, 0.5) for name in MEASURES)).first()
+    blinded = unseen.withColumn("hidden", F.explode(F.lit([*MEASURES, "nothing"]))).withColumns(
         {
-            name: F.when(F.col("measure") == name, medians[name]).otherwise(F.col(name))
-            for name in MEASURES
+            name: F.when(F.col("hidden") == name, median).otherwise(F.col(name))
+            for name, median in zip(MEASURES, medians)
         }
     )
-    scores = as_lookup(
-        area_under_roc(with_churn_probability(blinded, model), "churn_probability", "measure")
+    scores = area_under_roc(with_churn_probability(blinded, model), "churn_probability", "hidden")
+    scores = as_lookup(scores.withColumnRenamed("hidden", "measure"))
+    baseline = scores.where(F.col("measure") == "nothing").select("auc").scalar()
+
+    shares = sorted(zip(model.stages[-1].featureImportances.toArray(), MEASURES), reverse=True)
+    ranking = small_table(
+        unseen.sparkSession,
+        {"measure": "string", "importance_rank": "int", "importance": "double"},
+        [(name, rank, share) for rank, (share, name) in enumerate(shares, 1)],
     )
-    baseline = dict(scores.collect()).get("none")
-    ranked = unseen.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(ranking)).alias("place", "measure")
-    )
-    return ranked.join(scores, "measure", "left").select(
-        "measure",
-        (F.col("place") + 1).alias("importance_rank"),
-        F.get(F.lit([shares[name] for name in ranking]), F.col("place")).alias("importance"),
-        (F.lit(baseline) - F.col("auc")).alias("auc_drop"),
+    return ranking.join(scores, "measure", "left").select(
+        *ranking.columns, (baseline - F.col("auc")).alias("auc_drop")
     )
 
 
@@ -137,7 +136,7 @@ def fit_spend_forecast(examples: DataFrame) -> PipelineModel:
 
 
 def with_forecast(customers: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``predicted_spend`` and ``clv_estimate``, past plus predicted spend; null if incomplete."""
+    """Add ``predicted_spend``, null if a measure is, and ``clv_estimate``: past plus predicted."""
     predicted = F.when(is_complete(), F.col("predicted_spend"))
     unscored = customers.drop("predicted_spend")
     return (

@@ -11,6 +11,7 @@ from tillscope.functions.numbers import is_constant, mean, ratio
 from tillscope.functions.text import is_number, null_if_missing
 from tillscope.operators.quantiles import QUARTILES, exact_quantiles
 from tillscope.operators.reshape import finite_doubles, numeric_columns, per_column
+from tillscope.workspace import small_table
 
 PREVIEW_ROWS = 5
 
@@ -55,8 +56,8 @@ def describe_numeric(table: DataFrame) -> DataFrame:
         }
 
     moments = per_column(finite_doubles(table, names), names, "column_name", aggregates)
-    quartiles = exact_quantiles(table, names).select(F.col("measure").alias("column_name"), *QUARTILES)
-    return moments.join(quartiles, "column_name", "left").select(
+    quartiles = exact_quantiles(table, names).drop("num_values")
+    return moments.join(quartiles, F.col("measure") == F.col("column_name"), "left").select(
         "column_name", "num_values", "mean", "stddev", "min_value", *QUARTILES, "max_value"
     )
 
@@ -82,12 +83,11 @@ def correlations(table: DataFrame) -> DataFrame:
             F.when(~is_constant("x") & ~is_constant("y"), within_bounds).alias("r"),
         )
     )
-    cells = (
-        F.struct(F.lit(left).alias("left_column"), F.lit(right).alias("right_column"), F.lit(number).alias("pair"))
-        for number, (x, y) in enumerate(pairs)
-        for left, right in sorted({(x, y), (y, x)})
+    matrix = small_table(
+        table.sparkSession,
+        {"pair": "int", "left_column": "string", "right_column": "string"},
+        sorted({(n, *cell) for n, pair in enumerate(pairs) for cell in (pair, pair[::-1])}),
     )
-    matrix = table.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*cells)))
     on_diagonal = (F.col("left_column") == F.col("right_column")) & F.col("r").isNotNull()
     return matrix.join(half, "pair", "left").select(
         "left_column",
@@ -98,7 +98,7 @@ def correlations(table: DataFrame) -> DataFrame:
 
 
 def first_raw_records(records: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first records of raw exports, by file and position. Only candidates are split in fields."""
+    """The first records of raw exports, by file and position."""
     return records.where(F.col("record_no") <= rows).orderBy("file_id", "record_no").limit(rows)
 
 

@@ -101,7 +101,11 @@ def _bucketed_values(table: DataFrame, measures: Sequence[str], by: Sequence[str
         outputCols=outputs,
     )
     rows = (
-        F.struct(F.lit(name).alias("measure"), F.col(value).alias("value"), F.col(bucket).cast("int").alias("bucket"))
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.col(value).alias("value"),
+            F.col(bucket).cast("int").alias("bucket"),
+        )
         for name, value, bucket in zip(measures, inputs, outputs)
     )
     return (

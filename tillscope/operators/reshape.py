@@ -44,7 +44,8 @@ def in_a_group(table: DataFrame, by: Sequence[str]) -> DataFrame:
 def with_computed_once(table: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row, in a method of its own.
 
-    Spark would copy a plain column's expression into every later filter. It leaves generators alone.
+    Spark would copy a plain column's expression into every later filter. It leaves generators
+    alone.
     """
     return table.select("*", F.explode(F.array(value)).alias(name))
 

@@ -27,7 +27,8 @@ def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int)
     if len(points) <= k:
         return points
     random = np.random.default_rng(seed)
-    trials = (_settle(points, weights, _spread(points, weights, k, random)) for _ in range(RESTARTS))
+    starts = (_spread(points, weights, k, random) for _ in range(RESTARTS))
+    trials = (_settle(points, weights, start) for start in starts)
     return min(trials, key=lambda trial: trial[0])[1]
 
 

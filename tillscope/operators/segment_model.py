@@ -42,12 +42,12 @@ class SegmentModel:
         return sorted(self.centres)
 
     def with_distances(self, features: DataFrame, name: str) -> DataFrame:
-        """Add the squared distances to all centres, in the order of ``numbers``; null if incomplete."""
+        """Add the squared distances to the centres, in order; null for incomplete rows."""
         axes = z_names(self.scaling.measures)
         distances = squared_distances(axes, "_centres", len(self.centres))
         scaled = self.scaling.transform(features).withColumn("_centres", self.coordinates())
-        measured = with_computed_once(scaled, name, F.when(is_complete(self.scaling.measures), distances))
-        return measured.drop("_centres", *axes)
+        known = F.when(is_complete(self.scaling.measures), distances)
+        return with_computed_once(scaled, name, known).drop("_centres", *axes)
 
     def assign(self, features: DataFrame) -> DataFrame:
         """Add ``cluster_no``, the nearest centre, and the ``squared_distance`` to it.
@@ -90,4 +90,5 @@ class SegmentModel:
     def centre_table(self, spark: SparkSession) -> DataFrame:
         """One row per centre: ``cluster_no`` and its ``z_`` columns."""
         types = {"cluster_no": "int", **dict.fromkeys(z_names(self.scaling.measures), "double")}
-        return small_table(spark, types, [(number, *self.centres[number]) for number in self.numbers])
+        rows = [(number, *self.centres[number]) for number in self.numbers]
+        return small_table(spark, types, rows)

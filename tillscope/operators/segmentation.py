@@ -121,8 +121,8 @@ def refine(
 ) -> tuple[SegmentModel, int]:
     """Run k-means from the model's own centres, so that cluster numbers keep their meaning.
 
-    Stops once the centres' squared moves sum to at most ``tolerance``. Returns the new model and the
-    number of iterations, each of which is one aggregation over ``features``.
+    Stops once the centres' squared moves sum to at most ``tolerance``. Returns the new model and
+    the number of iterations, each of which is one aggregation over ``features``.
     """
     axes = z_names(model.scaling.measures)
     scaled = model.scaling.transform(complete_rows(features, model.scaling.measures))
@@ -152,12 +152,13 @@ def describe_centres(model: SegmentModel, features: DataFrame) -> DataFrame:
 
 
 def compare_seeds(features: DataFrame, seeds: Sequence[int], k: int = CLUSTER_COUNT) -> DataFrame:
-    """Each complete customer's cluster under every seed, and whether it is ``stable`` across them."""
+    """Each complete customer's cluster under every seed, and whether that is ``stable``."""
     fits = Fits(features, [k], seeds)
     labelled = complete_rows(features).drop("cluster_no")
     names = [f"cluster_{seed}" for seed in seeds]
     for seed, name in zip(seeds, names):
-        labelled = with_clusters(labelled, fits.model(k, seed)).withColumnRenamed("cluster_no", name)
+        labelled = with_clusters(labelled, fits.model(k, seed))
+        labelled = labelled.withColumnRenamed("cluster_no", name)
     stable = F.size(F.array_distinct(F.array(*names))) == 1
     return labelled.select("customer_id", *names, stable.alias("stable"))
 
@@ -172,7 +173,9 @@ def with_market_clusters(
     """
     fits = fit_kmeans(features, [k], [seed], by)
     scaled = features.join(fits, list(by), "left").select(
-        "*", *z_scores(MEASURES, "means", "deviations"), F.flatten("clusters.centre").alias("centres")
+        "*",
+        *z_scores(MEASURES, "means", "deviations"),
+        F.flatten("clusters.centre").alias("centres"),
     )
     distances = F.when(is_complete(), squared_distances(z_names(), "centres", k))
     return with_computed_once(scaled, "distances", distances).select(

@@ -12,8 +12,9 @@ from tillscope.schema import FEATURES
 def sketched_features(lines: DataFrame, precision: int = 12) -> DataFrame:
     """Customer features with an estimated ``num_orders``; spend and recency stay exact.
 
-    Each task ships one sketch per customer instead of one row per invoice, so one shuffle is enough.
-    A sketch grows with the count up to ``2 ** precision`` registers; the default errs by about 1.6%.
+    Each task ships one sketch per customer instead of one row per invoice, so one shuffle is
+    enough. A sketch grows with the count up to ``2 ** precision`` registers; the default errs by
+    about 1.6%.
     """
     # Hashing first lets the empty string count as an invoice number, which a sketch would skip.
     invoice = F.when(F.col("invoice_no").isNotNull(), F.xxhash64("invoice_no"))
@@ -31,11 +32,11 @@ def sketched_features(lines: DataFrame, precision: int = 12) -> DataFrame:
 
 
 def active_customers(lines: DataFrame, days: int = CHURN_DAYS, precision: int = 14) -> DataFrame:
-    """For each day with lines: their number, and the estimated buyers on it and in the last ``days``.
+    """Per day with lines: their number, and the estimated buyers on it and in the last ``days``.
 
-    The lines are reduced to one sketch per day. The calendar is then cut into blocks of ``days``, so
-    that any trailing period is the end of one block plus the start of the next. Running unions in
-    both directions give those two parts, at three merges a day whatever the period's length.
+    The lines are reduced to one sketch per day. The calendar is then cut into blocks of ``days``,
+    so that any trailing period is the end of one block plus the start of the next. Running unions
+    in both directions give those two parts, at three merges a day whatever the period's length.
     """
     daily = (
         dated_lines(lines)
@@ -50,17 +51,18 @@ def active_customers(lines: DataFrame, days: int = CHURN_DAYS, precision: int =
         "place", F.col("day_no") + F.when(F.col("is_own"), 0).otherwise(days)
     )
     block = Window.partitionBy(F.floor(F.col("place") / days))
-    own, leaving = (F.when(F.col("is_own") == flag, F.col("buyers")) for flag in (True, False))
+    so_far, still_ahead = block.orderBy("place"), block.orderBy(F.desc("place"), F.desc("is_own"))
+    own = F.when(F.col("is_own"), F.col("buyers"))
+    leaving = F.when(~F.col("is_own"), F.col("buyers"))
     unions = placed.withColumns(
         {
-            "this_block": F.hll_union_agg(own).over(block.orderBy("place")),
-            "last_block": F.hll_union_agg(leaving).over(block.orderBy(F.desc("place"), F.desc("is_own"))),
-            "has_last_block": F.count(leaving).over(block.orderBy(F.desc("place"), F.desc("is_own"))) > 0,
+            "this_block": F.hll_union_agg(own).over(so_far),
+            "last_block": F.hll_union_agg(leaving).over(still_ahead),
+            "has_last_block": F.count(leaving).over(still_ahead) > 0,
         }
     )
-    period = F.when(F.col("has_last_block"), F.hll_union("this_block", "last_block")).otherwise(
-        F.col("this_block")
-    )
+    both_parts = F.hll_union("this_block", "last_block")
+    period = F.when(F.col("has_last_block"), both_parts).otherwise(F.col("this_block"))
     return unions.where("is_own").select(
         F.date_from_unix_date("day_no").alias("day"),
         "num_lines",
@@ -70,5 +72,5 @@ def active_customers(lines: DataFrame, days: int = CHURN_DAYS, precision: int =
 
 
 def _estimate(sketch: Column) -> Column:
-    """The sketch's count. Merging it with itself makes that independent of the order of its input."""
+    """The sketch's count. Merging it with itself makes that independent of the input's order."""
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

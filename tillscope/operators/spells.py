@@ -30,7 +30,8 @@ def join_stretches(stretches: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     """Join stretches, which may overlap, into spells. Spells are stretches again."""
     timeline = Window.partitionBy("customer_id").orderBy("first_purchase", "last_purchase")
     reached = F.max("last_purchase").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    marked = stretches.withColumn("after_lapse", is_lapsed(elapsed_days(reached, "first_purchase"), days))
+    after_lapse = is_lapsed(elapsed_days(reached, "first_purchase"), days)
+    marked = stretches.withColumn("after_lapse", after_lapse)
     return _summed(marked.withColumn("part", F.count_if("after_lapse").over(timeline)))
 
 
@@ -40,7 +41,7 @@ def is_followed() -> Column:
 
 
 def with_outcome(spells: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
-    """Say how spells with a ``followed`` flag ended: 'returned', 'lapsed', or not yet ('active')."""
+    """Give spells with a ``followed`` flag their outcome: 'returned', 'lapsed' or 'active'."""
     outcome = F.when(F.col("followed"), "returned").when(is_lapsed(days=days), "lapsed")
     return with_recency(spells).select(
         "customer_id",

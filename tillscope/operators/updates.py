@@ -33,7 +33,7 @@ def enforce_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def with_membership(table: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add the boolean column ``flag``: whether ``other``, which is unique by ``key``, has the key."""
+    """Add the column ``flag``: whether ``other``, which is unique by ``key``, has the key."""
     return table.join(other.select(key, F.lit(True).alias(flag)), key, "left").fillna(False, [flag])
 
 
@@ -43,9 +43,7 @@ def with_upsert_action(
     """Add ``action``, what an upsert did to each row: 'inserted', 'updated' or 'kept'."""
     flagged = with_membership(merged, before, key, "_stored")
     flagged = with_membership(flagged, updates.select(key).distinct(), key, "_sent")
-    action = (
-        F.when(~F.col("_stored"), "inserted").when(F.col("_sent"), "updated").otherwise("kept")
-    )
+    action = F.when(~F.col("_stored"), "inserted").when(F.col("_sent"), "updated").otherwise("kept")
     return flagged.select(*merged.columns, action.alias("action"))
 
 

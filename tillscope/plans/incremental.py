@@ -20,7 +20,8 @@ class IncrementalFeatures:
 
     ``invoices`` has one row per batch, customer and invoice, and tells whether an order is new.
     ``features`` has the measures, plus the exact spend and last purchase that the next merge needs.
-    A batch counts as merged once ``features`` names it, so a merge that failed can simply be repeated.
+    A batch counts as merged once ``features`` names it, so a merge that failed can simply be
+    repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,7 +33,7 @@ class IncrementalFeatures:
         return self._features.read().select(*FEATURES, "change")
 
     def merge(self, lines: DataFrame, batch: str) -> bool:
-        """Merge a delivery of lines. Returns False, doing nothing, if ``batch`` was merged before."""
+        """Merge a delivery of lines. If ``batch`` was merged before, do nothing and say False."""
         merged = self._features.notes().get("batches", [])
         if batch in merged:
             log.info("batch %s is already merged", batch)
@@ -49,7 +50,7 @@ class IncrementalFeatures:
             allowMissingColumns=True,
         )
         if merged:
-            earlier = self._features.read().select("customer_id", "spend", "last_purchase", "num_orders")
+            earlier = self._features.read().select(*entries.drop("batch").columns)
             entries = entries.unionByName(earlier, allowMissingColumns=True)
         self._features.replace(_totals(entries), {"batches": [*merged, batch]})
         log.info("merged batch %s", batch)
@@ -58,10 +59,14 @@ class IncrementalFeatures:
     def _record_invoices(self, lines: DataFrame, batch: str) -> None:
         recorded = self._invoices.notes().get("batches", [])
         if batch not in recorded:
-            invoices = identified_lines(lines).groupBy(*_ORDER).agg(
-                sum_or_zero("total_amount").alias("spend"),
-                F.max("invoice_date").alias("last_purchase"),
-                F.lit(batch).alias("batch"),
+            invoices = (
+                identified_lines(lines)
+                .groupBy(*_ORDER)
+                .agg(
+                    sum_or_zero("total_amount").alias("spend"),
+                    F.max("invoice_date").alias("last_purchase"),
+                    F.lit(batch).alias("batch"),
+                )
             )
             self._invoices.append(invoices, {"batches": [*recorded, batch]})
 

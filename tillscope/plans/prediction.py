@@ -43,7 +43,9 @@ def train_churn_model(lines: DataFrame, output: str, max_depth: int = DEPTH) ->
         metrics = unseen.agg(*confusion_counts(flagged)).withColumn("auc", auc)
         write_report(metrics, f"{output}/churn_metrics")
 
-    run_together(write_metrics, lambda: save_pipeline(lines.sparkSession, model, f"{output}/churn_model"))
+    run_together(
+        write_metrics, lambda: save_pipeline(lines.sparkSession, model, f"{output}/churn_model")
+    )
     log.info("saved the churn model and its metrics under %s", output)
     return scored
 
@@ -59,8 +61,8 @@ def score_customers(customers: DataFrame, model: PipelineModel, output: str) ->
 def train_spend_forecast(lines: DataFrame, output: str) -> DataFrame:
     """Train the forecast of spend in the next 90 days, and judge it on a held-out fifth.
 
-    Under ``output`` it saves ``spend_model`` and writes ``spend_metrics``: the held-out errors, next
-    to that of always predicting the training mean. Returns every example with its forecast.
+    Under ``output`` it saves ``spend_model`` and writes ``spend_metrics``: the held-out errors,
+    next to that of always predicting the training mean. Returns every example with its forecast.
     """
     examples = with_holdout(prepare_examples(training_set(lines)))
     training = examples.where(~F.col("held_out"))
@@ -86,5 +88,5 @@ def train_spend_forecast(lines: DataFrame, output: str) -> DataFrame:
 
 
 def value_customers(customers: DataFrame, model: PipelineModel, output: str) -> DataFrame:
-    """Publish features or segments with a forecast lifetime value, as ``<output>/valued_customers``."""
+    """Publish features or segments with their forecast value, as ``<output>/valued_customers``."""
     return publish(with_forecast(customers, model), f"{output}/valued_customers")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +26,17 @@ SEGMENT_SUMMARY_CSV = "segment_summary"
 
 
 def load_segments(spark: SparkSession, segments: Location) -> DataFrame:
-    """The segments with a churn label: their own, or else the rule's. A missing input is an error."""
+    """The segments with their own churn label, or else the rule's. A missing input is an error."""
     return with_churn_risk(require_columns(read_customers(spark, segments), CLUSTERS))
 
 
 def export_summaries(spark: SparkSession, segments: Location, output: str) -> None:
     """Write ``cluster_summary`` and ``segment_summary`` under ``output``."""
     rows = load_segments(spark, segments)
+    by_cluster, by_segment = summarise_clusters(rows), summarise_segments(rows)
     run_together(
-        lambda: write_csv(summarise_clusters(rows), f"{output}/{CLUSTER_SUMMARY_CSV}", "cluster_no"),
-        lambda: write_csv(summarise_segments(rows), f"{output}/{SEGMENT_SUMMARY_CSV}", "segment"),
+        lambda: write_csv(by_cluster, f"{output}/{CLUSTER_SUMMARY_CSV}", sort_by="cluster_no"),
+        lambda: write_csv(by_segment, f"{output}/{SEGMENT_SUMMARY_CSV}", sort_by="segment"),
     )
     log.info("wrote the summaries to %s", output)
 
@@ -55,14 +57,14 @@ def refresh_dashboard(spark: SparkSession, segments: Location, output: str) -> D
                 "churn_breakdown": lambda: dashboard.churn_counts(rows),
             },
         )
-        write_report(dashboard.scatter_points(rows), f"{output}/points", folders_by="cluster_no")
+        write_report(dashboard.scatter_points(rows), f"{output}/points", folders_by=["cluster_no"])
     return headlines
 
 
 def analyse_clusters(
     spark: SparkSession, features: Location, clusters: Location, output: str
 ) -> DataFrame:
-    """Write the distributions and correlations of the clusters table, and return the cluster profile.
+    """Write the clusters table's distributions and correlations; return the cluster profile.
 
     Both stored tables are also reported with their row count and first rows.
     """
@@ -72,7 +74,7 @@ def analyse_clusters(
         _publish(
             output,
             {
-                "row_counts": lambda: _row_count("features", loaded).union(_row_count("clusters", rows)),
+                "row_counts": lambda: _row_counts(features=loaded, clusters=rows),
                 "features_preview": lambda: preview(loaded, ["customer_id"]),
                 "clusters_preview": lambda: preview(rows, ["customer_id"]),
                 "description": lambda: describe_numeric(rows),
@@ -86,8 +88,12 @@ def analyse_clusters(
     return profile
 
 
-def _row_count(name: str, table: DataFrame) -> DataFrame:
-    return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("num_rows"))
+def _row_counts(**tables: DataFrame) -> DataFrame:
+    counts = (
+        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("num_rows"))
+        for name, table in tables.items()
+    )
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _publish(output: str, reports: Mapping[str, Callable[[], DataFrame]]) -> None:

@@ -67,8 +67,9 @@ class ResumableRun:
     def _summarise(self) -> bool:
         source = {"segments": self._fingerprint(self.segments)}
         journal = Journal(self._spark, self.summaries)
-        outputs = [f"{self.summaries}/{name}" for name in (CLUSTER_SUMMARY_CSV, SEGMENT_SUMMARY_CSV)]
-        if journal.latest()[1] == source and all(is_finished(self._spark, path) for path in outputs):
+        names = (CLUSTER_SUMMARY_CSV, SEGMENT_SUMMARY_CSV)
+        written = all(is_finished(self._spark, f"{self.summaries}/{name}") for name in names)
+        if written and journal.latest()[1] == source:
             return False
         export_summaries(self._spark, self.segments, self.summaries)
         journal.add(source)

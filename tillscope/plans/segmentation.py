@@ -31,8 +31,8 @@ def full_run(
 ) -> FeaturesRun:
     """The main job: from raw exports to features and clusters, as CSV and as two refreshed tables.
 
-    Under ``output`` it writes what :func:`build_features` and :func:`segment_customers` do. A failure
-    in any stage is raised, and leaves each table either fully old or fully new.
+    Under ``output`` it writes what :func:`build_features` and :func:`segment_customers` do. A
+    failure in any stage is raised, and leaves each table either fully old or fully new.
     """
     run = build_features(spark, exports, output)
     _, segments = run_together(

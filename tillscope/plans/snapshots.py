@@ -12,7 +12,8 @@ from tillscope.operators.history import monthly_snapshots
 def backfill_snapshots(lines: DataFrame, output: str, months: Sequence[date] = ()) -> DataFrame:
     """Write month-end features to ``<output>/snapshots``, a folder per month, and return the table.
 
-    With ``months``, given by their first days, only those are replaced and later lines are not read.
+    With ``months``, given by their first days, only those are replaced and later lines are not
+    read.
     """
     if months:
         end = F.add_months(F.lit(max(months)), 1).cast("timestamp_ntz")

@@ -24,7 +24,9 @@ PROFILED_TABLES = (
 def table_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, and each column's position, type and filled values, of the tables that jobs load."""
     profiles = (
-        profile_columns(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        read_table(spark, data_dir, name)
+        .transform(profile_columns)
+        .select(F.lit(name).alias("table_name"), "*")
         for name in PROFILED_TABLES
     )
     return reduce(DataFrame.unionByName, profiles)

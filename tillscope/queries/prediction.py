@@ -46,7 +46,7 @@ SELECT limit_days,
        count(*) FILTER (recency_days <= limit_days AND churned = 0) AS true_negatives,
        true_positives / nullif(true_positives + false_positives, 0) AS rule_precision,
        true_positives / nullif(true_positives + false_negatives, 0) AS rule_recall
-FROM (SELECT *, unnest([30, 60, 90, 120, 180]) AS limit_days FROM ({CHURN_TRAINING_SET_SQL}))
+FROM unnest([30, 60, 90, 120, 180]) limits(limit_days) LEFT JOIN ({CHURN_TRAINING_SET_SQL}) ON true
 GROUP BY limit_days
 """
 

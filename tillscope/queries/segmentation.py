@@ -30,7 +30,7 @@ def segmentation_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segmentation_upsert_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clusters table after the features file is clustered into it; new rows are ``refreshed``."""
+    """The clusters table after the features file is clustered into it, new rows marked."""
     table = working_copy(spark, data_dir, "dim_customer_clusters")
     features = table_path(data_dir, "prior_features")
     segments = upsert_run(spark, features, new_run_folder(spark), table)
@@ -111,7 +111,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_STANDARD_CENTRE_SQL = f"""
 WITH basis AS (FROM customers), {SCALED_CUSTOMERS_SQL}, measured AS (
-    SELECT *, list_transform([[-1, -1, 0, 2], [-0.5, -0.5, -1, 0], [0, -0.5, 1, 0], [1, 1, 0, -0.5]],
+    SELECT *, list_transform(
+               [[-1, -1, 0, 2], [-0.5, -0.5, -1, 0], [0, -0.5, 1, 0], [1, 1, 0, -0.5]],
                lambda c: list_sum(list_transform(z, lambda x, i: pow(x - c[i], 2)))) AS distances
     FROM scaled
 )

@@ -1,4 +1,4 @@
-"""Queries that run a streaming job over a whole table and return what it has published by the end."""
+"""Queries that run a streaming job over a whole table and return what it has published."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,8 +82,8 @@ def stream_daily_cluster_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CHURN_LAPSES_SQL = """
 WITH gaps AS (
-    SELECT *, invoice_date >= lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date)
-                              + INTERVAL 91 DAY AS after_lapse
+    SELECT *, lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS previous,
+           invoice_date >= previous + INTERVAL 91 DAY AS after_lapse
     FROM invoice_lines WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
 ), spells AS (
     SELECT customer_id, min(invoice_date) AS first_purchase, max(invoice_date) AS last_purchase,

@@ -8,8 +8,9 @@ from tillscope.queries.reports import SUMMARY_FIGURES_SQL
 from tillscope.sources.catalog import read_table
 
 
-def _lines_and_clusters(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("invoice_lines", "dim_customer_clusters")]
+def _lines_and_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = read_table(spark, data_dir, "invoice_lines")
+    return lines, read_table(spark, data_dir, "dim_customer_clusters")
 
 
 CHURN_RISK_LABELS_SQL = f"""

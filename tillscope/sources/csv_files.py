@@ -1,5 +1,6 @@
 """The UTF-8 CSV files in which jobs hand features, segments and summaries to each other."""
 
+from collections.abc import Sequence
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,18 +33,17 @@ def write_csv(table: DataFrame, path: str, sort_by: str | None = None) -> None:
     write_report(with_csv_names(ordered), path)
 
 
-def write_report(table: DataFrame, path: str, folders_by: str | None = None) -> None:
+def write_report(table: DataFrame, path: str, folders_by: Sequence[str] = ()) -> None:
     """Overwrite the CSV output at ``path``: a folder of parts, each headed by the column names.
 
     Only an earlier CSV output is overwritten. A path that holds anything else is refused, so that a
     slip in an argument cannot destroy data. NaN and infinities are written as missing values.
     """
-    own_entries = ["part-*.csv", "_SUCCESS", "_temporary"] + ([f"{folders_by}=*"] if folders_by else [])
+    own_entries = ["part-*.csv", "_SUCCESS", "_temporary", *(f"{name}=*" for name in folders_by)]
     for name in Folder(table.sparkSession, path).names():
         if not any(fnmatchcase(name, pattern) for pattern in own_entries):
             raise FileExistsError(f"will not overwrite {path}: {name} is no part of a CSV output")
-    writer = without_non_finite(table).write
-    (writer.partitionBy(folders_by) if folders_by else writer).csv(
+    without_non_finite(table).write.partitionBy(*folders_by).csv(
         path,
         mode="overwrite",
         header=True,

@@ -27,6 +27,10 @@ class Folder:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._system.exists(self._path(name))
 
+    def is_folder(self) -> bool:
+        """Whether the path exists and is no plain file."""
+        return self.exists() and self._system.getFileStatus(self._root).isDirectory()
+
     def names(self) -> Iterator[str]:
         """The names of the folder's entries; none if it is absent."""
         if self.exists():

@@ -62,7 +62,7 @@ def read_invoices(spark: SparkSession, path: str) -> InvoiceFiles:
 
 
 def stream_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Raw exports as a stream with one file per row, from a folder of CSV files or a Parquet table."""
+    """A folder of CSV files, each below 2 GB, or a Parquet table of them, as a stream of files."""
     require_input(spark, path)
     if _is_parquet(spark, path):
         return stream_parquet(spark, path)
@@ -71,17 +71,18 @@ def stream_exports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A value that changes when a file under ``path`` comes, goes or changes. No content is read."""
+    """A value that changes when a file under ``path`` comes, goes or changes. No file is read."""
     require_input(spark, path)
     if _is_table(spark, path):
-        return hashlib.sha256(" ".join(ParquetTable(spark, path).data_folders()).encode()).hexdigest()
+        folders = " ".join(ParquetTable(spark, path).data_folders())
+        return hashlib.sha256(folders.encode()).hexdigest()
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return "{}:{}".format(*listing.select(F.count("*"), digest).first())
 
 
 def _is_table(spark: SparkSession, path: str) -> bool:
-    return ParquetTable(spark, path).exists()
+    return Folder(spark, path).is_folder() and ParquetTable(spark, path).exists()
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:

@@ -95,7 +95,7 @@ class InvoiceFiles:
 
 
 def _typed(records: DataFrame) -> DataFrame:
-    """Missing values are never bad, nor is an unreadable date on a guest line: no measure uses it."""
+    """Missing values are never bad, nor is a guest's unreadable date, which no measure uses."""
     place = ["file_id", "file_name", "record_no"]
     text = {name: F.col(f"{name}_text") for name in INVOICE_LINES}
     bound = records.select(

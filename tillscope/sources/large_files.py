@@ -1,8 +1,8 @@
 """Numbered records from CSV files that are too large for one task.
 
 Spark reads such a file as lines, in splits. A split cannot know whether it starts inside a quoted
-field, so it works out both cases. A pass over the splits' outcomes, one row each, settles which case
-holds and how many records came before.
+field, so it works out both cases. A pass over the splits' outcomes, one row each, settles which
+case holds and how many records came before.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,8 +16,8 @@ _SPLIT = ["file_name", "split_start"]
 def assemble_records(lines: DataFrame) -> DataFrame:
     """``file_name``, ``record_no`` (0 for the header) and ``record`` of every record.
 
-    ``lines`` has ``file_name``, ``split_start``, a ``line_no`` that rises within each split, and the
-    ``line`` without its line feed.
+    ``lines`` has ``file_name``, ``split_start``, a ``line_no`` that rises within each split, and
+    the ``line`` without its line feed.
     """
     in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
     traced = _with_starting_states(

@@ -1,4 +1,4 @@
-"""Saved models. Saving again adds a version; loading gives the last one that was saved completely."""
+"""Saved models. Saving again adds a version; loading gives the last complete one."""
 
 import uuid
 from dataclasses import asdict

@@ -20,7 +20,11 @@ Notes = Mapping[str, Any]
 
 
 class Table(Protocol):
-    """What jobs need from a stored table. Every write creates the table if it is absent."""
+    """What jobs need from a stored table.
+
+    A write creates an absent table from the rows' columns. Otherwise it takes the table's columns
+    from the rows and converts them to the table's types.
+    """
 
     def create(self, types: Mapping[str, str], key: str | None = None) -> None:
         """Create an empty table with these columns, unless it exists."""
@@ -96,6 +100,11 @@ class ParquetTable:
         number, current = self._current(dict(rows.dtypes))
         self._publish(number, self._rewritten(current, rows), notes)
 
+    def redefine(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content, and their columns the table's."""
+        number, _ = self._journal.latest()
+        self._publish(number, self._rewritten(_Version(dict(rows.dtypes)), rows))
+
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add ``rows`` without looking at what is there."""
         number, current = self._current(dict(rows.dtypes))
@@ -172,7 +181,7 @@ class ParquetTable:
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the Parquet table at ``path``, and return them as stored."""
+    """Make ``rows`` the Parquet table at ``path``, and return them as stored."""
     table = ParquetTable(rows.sparkSession, path)
-    table.replace(rows)
+    table.redefine(rows)
     return table.read()

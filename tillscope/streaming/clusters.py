@@ -1,11 +1,12 @@
 """The clusters table, its summary and its centres, kept current from streams."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.operators.conversion import conform
-from tillscope.operators.scaling import z_names
 from tillscope.operators.segment_model import SegmentModel, cluster_members
 from tillscope.operators.segmentation import with_clusters
 from tillscope.operators.summaries import summarise_clusters
@@ -15,6 +16,7 @@ from tillscope.schema import CLUSTERS
 from tillscope.sources.models import segment_model_from, segment_model_record
 from tillscope.sources.tables import ParquetTable
 from tillscope.streaming.runner import Batch, start, start_batches
+from tillscope.workspace import small_table
 
 
 class LiveClusters:
@@ -32,7 +34,8 @@ class LiveClusters:
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of cluster rows that each have an ``update_id``."""
         if not self.table.exists():
-            self.table.replace(self._stored.withColumn("last_update_id", F.lit(None).cast("bigint")))
+            never = F.lit(None).cast("bigint")
+            self.table.replace(self._stored.withColumn("last_update_id", never))
         rows = updates.select(*CLUSTERS, F.col("update_id").alias("last_update_id"))
         newest = latest_per_key(rows, "customer_id", "last_update_id")
         return start_batches(newest, self._apply, self._folder, interval)
@@ -66,7 +69,8 @@ class DriftingCentres(LiveClusters):
 
     Updated customers join the nearest centre, whatever cluster the update names. Each centre then
     moves to the mean of its members' current rows, so a customer counts once however often they are
-    updated. The scaling stays that of the stored rows, which keeps the centres comparable over time.
+    updated. The scaling stays that of the stored rows, which keeps the centres comparable over
+    time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame):
@@ -78,7 +82,7 @@ class DriftingCentres(LiveClusters):
         """Follow a stream of customer rows that each have an ``update_id``."""
         if not self.centres.exists():
             first = SegmentModel.from_labels(self._stored)
-            self._publish(first, first, self._stored, {"first": segment_model_record(first)})
+            self._publish(first, first, self._stored)
         return super().start(updates, interval)
 
     def read(self) -> DataFrame:
@@ -90,29 +94,34 @@ class DriftingCentres(LiveClusters):
         return segment_model_from(self.centres.notes()["current"])
 
     def _apply(self, batch: Batch) -> None:
+        model = self.model()
         if batch.is_in(self.table):
             # Spark commits a batch's state only if its rows are computed.
             batch.rows.write.format("noop").mode("append").save()
         else:
-            self.table.patch(with_clusters(batch.rows, self.model()), "customer_id", batch.mark)
-        rows = self.table.read()
-        moved = self.model().recentred(cluster_members(rows))
-        self._publish(moved, segment_model_from(self.centres.notes()["first"]), rows, {})
+            self.table.patch(with_clusters(batch.rows, model), "customer_id", batch.mark)
+        rows, first = self.table.read(), segment_model_from(self.centres.notes()["first"])
+        self._publish(model.recentred(cluster_members(rows)), first, rows)
 
-    def _publish(self, model: SegmentModel, first: SegmentModel, rows: DataFrame, notes: dict) -> None:
+    def _publish(self, model: SegmentModel, first: SegmentModel, rows: DataFrame) -> None:
         sizes = cluster_members(rows).groupBy("cluster_no").agg(F.count("*").alias("num_customers"))
-        now, origin = model.centre_table(self._spark), first.centre_table(self._spark)
-        moved = F.sqrt(sum(F.pow(now[axis] - origin[axis], 2) for axis in z_names()))
+        moves = small_table(
+            self._spark,
+            {"cluster_no": "int", "distance_moved": "double"},
+            [(n, math.dist(model.centres[n], first.centres[n])) for n in model.numbers],
+        )
         report = (
-            now.join(origin, "cluster_no")
+            model.centre_table(self._spark)
             .join(sizes, "cluster_no", "left")
-            .select(now["*"], F.coalesce("num_customers", F.lit(0)).alias("num_customers"), moved.alias("distance_moved"))
+            .join(moves, "cluster_no")
+            .fillna(0, ["num_customers"])
         )
-        self.centres.replace(report, {**notes, "current": segment_model_record(model)})
+        notes = {"first": segment_model_record(first), "current": segment_model_record(model)}
+        self.centres.replace(report, notes)
 
 
 class LiveLabels:
-    """Appends arriving feature rows, with their cluster and churn label, to ``<folder>/labelled``."""
+    """Appends arriving feature rows, with cluster and churn label, to ``<folder>/labelled``."""
 
     def __init__(self, spark: SparkSession, folder: str, model: SegmentModel):
         self._spark = spark
@@ -121,7 +130,7 @@ class LiveLabels:
         self.path = f"{folder}/labelled"
 
     def start(self, features: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of feature rows. There is no state; Spark's file sink writes each once."""
+        """Follow a stream of feature rows. Spark's file sink writes each exactly once."""
         labelled = with_churn_risk(self._model.assign(features))
         writer = labelled.writeStream.format("parquet").option("path", self.path)
         return start(writer, self._folder, interval)

@@ -39,8 +39,8 @@ class LiveFeatures:
 def _running_activity(lines: DataFrame) -> DataFrame:
     """Spend, orders and last purchase per customer, as a streaming aggregation.
 
-    Known orders are held as one state entry each, not as a set per customer, so a customer with very
-    many orders is spread over all state partitions.
+    Known orders are held as one state entry each, not as a set per customer, so a customer with
+    very many orders is spread over all state partitions.
     """
     identified = identified_lines(lines)
     new_orders = (

@@ -12,10 +12,10 @@ from tillscope.workspace import cached
 
 
 class FileIngest:
-    """Fills the tables ``lines``, ``quarantine``, ``rejected_files`` and ``ledger`` under ``folder``.
+    """Fills the tables ``lines``, ``quarantine``, ``rejected_files`` and ``ledger`` in ``folder``.
 
-    Each file is loaded exactly once. Its ledger row is written last, so a file that the ledger lists
-    is complete in the other tables.
+    Each file is loaded exactly once. Its ledger row is written last, so a file that the ledger
+    lists is complete in the other tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

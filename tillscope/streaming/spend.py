@@ -15,10 +15,10 @@ _FIGURES = ("num_lines", "spend", "late_lines")
 
 
 class DailySpend:
-    """Keeps the table ``<folder>/daily_spend`` current. Late lines correct the day of their purchase.
+    """Keeps the table ``<folder>/daily_spend`` current. Late lines correct their purchase day.
 
-    A batch is summed per customer and day before it meets the clusters, so no customer weighs on that
-    join. The totals are small and are the only state.
+    A batch is summed per customer and day before it meets the clusters, so no customer weighs on
+    that join. The totals are small and are the only state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, clusters: DataFrame):
@@ -31,7 +31,7 @@ class DailySpend:
         return start_batches(lines, self._add, self._folder, interval)
 
     def read(self) -> DataFrame:
-        """Lines and spend per day and cluster. ``late_lines`` came over a day after the purchase."""
+        """Lines and spend per day and cluster. ``late_lines`` arrived more than a day after."""
         total_spend = F.col("spend").cast("double").alias("total_spend")
         return self.table.read().select(*_KEY, "num_lines", total_spend, "late_lines")
 

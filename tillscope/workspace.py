@@ -45,7 +45,7 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 def store(table: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: for large tables of which each reader needs a part."""
+    """Like :func:`materialize`, but as Parquet: for large tables that are read in parts."""
     spark = table.sparkSession
     path = new_run_folder(spark)
     table.write.parquet(path)
@@ -77,6 +77,6 @@ def as_lookup(statistics: DataFrame) -> DataFrame:
 def small_table(
     spark: SparkSession, types: Mapping[str, str], rows: Iterable[Sequence] = ()
 ) -> DataFrame:
-    """A few rows, such as a model's centres, as a table that is part of the plan and needs no task."""
+    """A few rows, such as a model's centres, as a table that is part of the plan."""
     columns = list(zip(*rows)) or [()] * len(types)
     return spark.createDataFrame(pa.table(dict(zip(types, map(list, columns)))), as_ddl(types))
