@@ -4,7 +4,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
-from tests.support import DELIVERED_LINES, line
+from tests.support import DELIVERED_LINES, FILES, line
 from tillscope.schema import CLUSTERS, FEATURES, SEGMENTS
 from tillscope.workspace import small_table
 
@@ -68,6 +68,10 @@ def write_awkward_tables(spark, folder: str) -> None:
             {"update_id": "bigint", **CLUSTERS, "written_on": "date"},
             updates + updates[:10],
         ),
+        "invoice_files": (
+            FILES,
+            [(-n, "a.csv", pick([b"", b"a", b"a\n", b"\xff", bytes([n])])) for n in range(20)],
+        ),
         "lineitem": (
             {"l_orderkey": "bigint", "l_partkey": "bigint", "l_quantity": "double"},
             [(draw.randrange(45), pick([None, *range(12)]), money()) for _ in range(120)],

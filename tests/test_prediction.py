@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import complete, csv_lines, features_table, rows_of, to_pandas
 from tillscope.operators import prediction
-from tillscope.operators.evaluation import area_under_roc
+from tillscope.operators.evaluation import area_under_roc, calibration
 from tillscope.plans.prediction import train_churn_model, train_spend_forecast
 from tillscope.queries import features
 from tillscope.queries import prediction as queries
@@ -136,6 +136,18 @@ def test_tuning_chooses_the_depth_with_the_best_score(spark, medium_data, exampl
     assert max(scores.values()) >= auc(examples.recency_days, examples.churned) - 0.02
 
 
+def test_calibration_bands_cover_both_ends(spark):
+    rows = [(0.0, 0), (0.05, 1), (0.5, 0), (1.0, 1)]
+    scored = small_table(spark, {"churn_probability": "double", "churned": "int"}, rows)
+    assert rows_of(calibration(scored)) == [(1, 2, 0.025, 0.5), (6, 1, 0.5, 0), (10, 1, 1, 1)]
+
+
+def test_held_out_customers_churn_about_as_often_as_predicted(spark, medium_data):
+    bands = to_pandas(queries.churn_model_calibration(spark, medium_data))
+    gaps = (bands.predicted_share - bands.churned_share).abs()
+    assert np.average(gaps, weights=bands.num_customers) < 0.1
+
+
 def test_importances_cover_the_measures_and_add_up(spark, small_data):
     found = to_pandas(queries.churn_feature_importance(spark, small_data))
     assert sorted(found.measure) == sorted(MEASURES)

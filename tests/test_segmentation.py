@@ -114,7 +114,7 @@ def test_the_fit_is_converged_and_ignores_row_order(spark, medium_data, customer
     shuffled = spark.read.parquet(f"{medium_data}/prior_features.parquet").repartition(5)
     again = customers[["customer_id"]].merge(to_pandas(fit_segments(shuffled).assign(shuffled)))
     assert again.cluster_no.tolist() == found.cluster_no.tolist()
-    np.testing.assert_allclose(again.squared_distance, found.squared_distance, rtol=1e-9)
+    assert again.squared_distance.tolist() == found.squared_distance.tolist()
 
 
 def test_the_elbow_reports_the_true_error_of_converged_centres(spark, medium_data, customers):

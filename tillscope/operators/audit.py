@@ -9,6 +9,7 @@ from tillscope.operators.conversion import without_non_finite
 from tillscope.operators.features import with_line_amount
 from tillscope.operators.reshape import finite_doubles, in_a_group, per_column
 from tillscope.schema import FEATURES, MEASURES
+from tillscope.workspace import materialize
 
 
 def revenue_coverage(lines: DataFrame) -> DataFrame:
@@ -28,6 +29,28 @@ def revenue_coverage(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The non-empty files whose bytes were delivered before, under ``first_file_id``.
+
+    Ingest loads such a file again, so its spend counts twice until someone withdraws it.
+    """
+    digests = materialize(
+        files.where(F.length("file_bytes") > 0).select(
+            "file_id", "file_name", F.sha2("file_bytes", 256).alias("digest")
+        )
+    )
+    originals = (
+        digests.groupBy("digest")
+        .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("num_deliveries"))
+        .where(F.col("num_deliveries") > 1)
+    )
+    return (
+        digests.join(materialize(originals), "digest")
+        .where(F.col("file_id") > F.col("first_file_id"))
+        .drop("digest")
+    )
+
+
 def count_copies(table: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``. NaN and infinities count as null."""
     return without_non_finite(table).groupBy(*table.columns).agg(F.count("*").alias("copies"))

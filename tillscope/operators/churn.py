@@ -6,7 +6,7 @@ Here the features end at the cutoff and the label comes from what followed.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.labels import CHURN_DAYS, is_lapsed
@@ -14,7 +14,10 @@ from tillscope.functions.numbers import ratio, sum_or_zero
 from tillscope.functions.times import elapsed_days
 from tillscope.operators.evaluation import confusion_counts
 from tillscope.operators.features import dated_lines, with_spend_measures
+from tillscope.operators.quantiles import exact_quantiles
+from tillscope.operators.value import with_cluster_label
 from tillscope.schema import FEATURES
+from tillscope.workspace import store
 
 BACKTEST_LIMITS = (30, 60, 90, 120, 180)
 
@@ -64,3 +67,27 @@ def backtest_rule(examples: DataFrame, limits: Sequence[int] = BACKTEST_LIMITS)
             }
         )
     )
+
+
+def purchase_gaps(lines: DataFrame, clusters: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+    """Per stored cluster, the calendar days between one day of buying and a customer's next.
+
+    ``share_over_limit`` is how often the churn rule would have flagged someone who then came back.
+    A cluster's ``p90_days`` is a limit at which that happens one time in ten.
+    """
+    previous_day = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    gaps = store(
+        dated_lines(lines)
+        .select("customer_id", F.col("invoice_date").cast("date").alias("day"))
+        .distinct()
+        .select("customer_id", F.datediff("day", previous_day).alias("gap"))
+        .where(F.col("gap").isNotNull())
+        .transform(with_cluster_label, clusters)
+        .drop("customer_id")
+    )
+    usual = exact_quantiles(gaps, ["gap"], ["cluster_label"], {"median_days": 0.5, "p90_days": 0.9})
+    counts = gaps.groupBy("cluster_label").agg(
+        F.count("*").alias("num_gaps"),
+        F.avg(is_lapsed("gap", days).cast("int")).alias("share_over_limit"),
+    )
+    return counts.join(usual.drop("measure", "num_values"), "cluster_label")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.numbers import ratio
+from tillscope.functions.numbers import bin_number, ratio
 from tillscope.operators.ranking import with_position
 
 HOLDOUT_FOLDS = 5
@@ -30,6 +30,19 @@ def confusion_counts(flagged: Column) -> list[Column]:
     ]
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against actual churn in equally wide bands of ``churn_probability``, from 1.
+
+    Where the two agree, the probabilities can be used as they are, to price a win-back offer, say.
+    """
+    band = bin_number("churn_probability", F.lit(0.0), F.lit(1.0), bands).alias("band")
+    return scored.groupBy(band).agg(
+        F.count("*").alias("num_customers"),
+        F.avg("churn_probability").alias("predicted_share"),
+        F.avg("churned").alias("churned_share"),
+    )
+
+
 def area_under_roc(scored: DataFrame, score: str, *by: str) -> DataFrame:
     """The exact ``auc`` of a score for ``churned``, per group. Null unless both outcomes occur.
 

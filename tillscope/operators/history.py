@@ -86,6 +86,22 @@ def monthly_cluster_spend(lines: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
+def cohort_activity(lines: DataFrame) -> DataFrame:
+    """Of the customers who first bought in each month, how many bought so many months later."""
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    months_since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    cohort_size = F.max("num_buyers").over(Window.partitionBy("cohort"))
+    return (
+        _with_month(lines)
+        .select("customer_id", "month")
+        .distinct()
+        .withColumn("cohort", cohort)
+        .groupBy("cohort", months_since)
+        .agg(F.count("*").alias("num_buyers"))
+        .withColumn("share", ratio("num_buyers", cohort_size))
+    )
+
+
 def _with_month(lines: DataFrame) -> DataFrame:
     return dated_lines(lines).withColumn("month", month_of("invoice_date"))
 

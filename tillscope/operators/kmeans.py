@@ -9,7 +9,8 @@ share a handful of scans:
    customers can still form a cluster. Each fit takes its starting centres from these cells.
 3. Lloyd iterations over all customers finish the fits. Two or three usually do.
 
-Nothing depends on row order or partitioning, so the same customers always get the same clusters.
+No choice depends on row order or partitioning, and means are rounded above the noise that the order
+of summing leaves in them. The same customers therefore get the same model.
 """
 
 import logging
@@ -23,7 +24,7 @@ from pyspark.sql.types import ArrayType
 from tillscope.functions.geometry import index_of_least, squared_distances
 from tillscope.operators.reshape import with_computed_once
 from tillscope.operators.scaling import complete_rows, scaling_aggregates, z_names, z_scores
-from tillscope.operators.seeding import starting_centres
+from tillscope.operators.seeding import DECIMALS, starting_centres
 from tillscope.schema import MEASURES
 from tillscope.workspace import as_lookup, materialize
 
@@ -38,10 +39,10 @@ SETTLED_CUSTOMERS = 0.005
 SETTLED_ERROR = 0.005
 
 # Grid cells per deviation near the mean. Further out, cells widen with the distance.
-_GRID_STEPS = 6.0
+_GRID_STEPS = 8.0
 
 # Points at a smaller squared distance differ by rounding alone.
-_SAME_POINT = 1e-28
+_SAME_POINT = 10.0 ** (1 - 2 * DECIMALS)
 
 _CLUSTER = "struct<mean: array<double>, centre: array<double>, size: bigint, inertia: double>"
 
@@ -64,7 +65,9 @@ def fit_kmeans(
     # The sketch needs no shuffle of points, and is exact for the small counts that matter here.
     num_points = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*measures)))
     markets = as_lookup(
-        rows.groupBy(*by).agg(*scaling_aggregates(measures), num_points.alias("num_points"))
+        rows.groupBy(*by)
+        .agg(*scaling_aggregates(measures), num_points.alias("num_points"))
+        .withColumns({name: _without_noise(name) for name in ("means", "deviations")})
     )
     points = _Points(
         _beside(rows, markets, by).select(*by, *z_scores(measures, "means", "deviations")),
@@ -142,7 +145,7 @@ class _Points:
             .withColumn("was", index_of_least("to_held"))
             .groupBy(*self._fit, "slot")
             .agg(
-                F.array(*map(F.avg, self._axes)).alias("mean"),
+                F.array(*(F.round(F.avg(axis), DECIMALS) for axis in self._axes)).alias("mean"),
                 F.expr("count(*) AS size"),
                 F.expr("sum(to_proposed[slot]) AS inertia"),
                 F.expr("count_if(slot IS DISTINCT FROM was) AS movers"),
@@ -216,6 +219,13 @@ class _Points:
         return squared_distances(self._axes, centres, self._max_k)
 
 
+def _without_noise(statistics: str) -> Column:
+    """Means or deviations rounded to ``DECIMALS`` places of the deviation's own magnitude."""
+    unit = f"pow(10, floor(log10(deviation)) - {DECIMALS})"
+    rounded = f"coalesce(rint(value / {unit}) * {unit}, value)"
+    return F.expr(f"zip_with({statistics}, deviations, (value, deviation) -> {rounded})")
+
+
 def _beside(rows: DataFrame, per_market: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row its market's entries. Those of a lone market, one per fit, are inlined."""
     if by:

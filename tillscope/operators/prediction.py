@@ -29,11 +29,12 @@ _FOREST = {"numTrees": 40, "maxBins": 64, "minInstancesPerNode": 10, "seed": 42}
 
 
 def prepare_examples(examples: DataFrame) -> DataFrame:
-    """The complete rows, stored in an order that depends on the customer ids alone.
+    """The complete rows, spread over all cores in an order that the customer ids decide.
 
     A forest's bootstrap follows row positions, so this is what makes training repeatable.
     """
-    rows = complete_rows(examples).repartition("customer_id")
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    rows = complete_rows(examples).repartition(cores, "customer_id")
     return materialize(rows.sortWithinPartitions("customer_id"))
 
 

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark import cloudpickle
 
 RESTARTS = 8
+DECIMALS = 10
 _MAX_STEPS = 100
 _SETTLED = 1e-7
 
@@ -21,7 +22,7 @@ def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int)
 
     The result does not depend on the order of the points or on noise in their last digits.
     """
-    points = points.round(9)
+    points = points.round(DECIMALS)
     order = np.lexsort(points.T)
     points, weights = points[order], weights[order].astype(float)
     if len(points) <= k:

@@ -1,4 +1,4 @@
-"""One row per cluster, segment or country."""
+"""What the customers of each cluster, segment or country are like."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,9 @@ from tillscope.functions.labels import HIGH_RISK, country_name, or_unknown
 from tillscope.functions.numbers import finite, sum_or_zero
 from tillscope.operators.features import customer_activity, identified_lines, with_measures
 from tillscope.operators.quantiles import exact_quantiles
+from tillscope.operators.ranking import top_per_group
 from tillscope.operators.reshape import in_a_group
-from tillscope.operators.value import with_churn_risk
+from tillscope.operators.value import with_churn_risk, with_cluster_label
 from tillscope.schema import CHARTED_MEASURES, require_columns
 
 
@@ -86,6 +87,32 @@ def profile_clusters(clusters: DataFrame) -> DataFrame:
     )
 
 
+def top_products(lines: DataFrame, clusters: DataFrame, per_cluster: int = 10) -> DataFrame:
+    """The products on which each stored cluster spends most, net of returns.
+
+    Ties go to the lower stock code. Lines are summed per customer and product before the join, so a
+    customer weighs on it with at most the catalogue.
+    """
+    purchases = (
+        in_a_group(identified_lines(lines), ["stock_code"])
+        .groupBy("customer_id", "stock_code")
+        .agg(sum_or_zero("total_amount").alias("spend"))
+    )
+    products = (
+        with_cluster_label(purchases, clusters)
+        .groupBy("cluster_label", "stock_code")
+        .agg(F.sum("spend").alias("spend"), F.count("*").alias("num_buyers"))
+    )
+    order = [F.desc("spend"), "stock_code"]
+    return top_per_group(products, ["cluster_label"], order, per_cluster, "spend_rank").select(
+        "cluster_label",
+        "spend_rank",
+        "stock_code",
+        F.col("spend").cast("double").alias("total_spend"),
+        "num_buyers",
+    )
+
+
 def home_countries(lines: DataFrame) -> DataFrame:
     """The country of each customer's latest line that names one.
 

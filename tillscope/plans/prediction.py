@@ -26,14 +26,19 @@ from tillscope.sources.tables import publish
 log = logging.getLogger(__name__)
 
 
+def fit_with_holdout(lines: DataFrame, max_depth: int = DEPTH) -> tuple[PipelineModel, DataFrame]:
+    """A churn forest and all examples, of which it has not seen the ``held_out`` fifth."""
+    examples = with_holdout(prepare_examples(training_set(lines)))
+    return fit_churn_forest(examples.where(~F.col("held_out")), max_depth), examples
+
+
 def train_churn_model(lines: DataFrame, output: str, max_depth: int = DEPTH) -> DataFrame:
     """Train the churn forest on four fifths of the customers and judge it on the rest.
 
     Under ``output`` it saves ``churn_model`` and writes ``churn_metrics``: the held-out area under
     the ROC curve and confusion counts. Returns every example with its prediction.
     """
-    examples = with_holdout(prepare_examples(training_set(lines)))
-    model = fit_churn_forest(examples.where(~F.col("held_out")), max_depth)
+    model, examples = fit_with_holdout(lines, max_depth)
     flagged = F.col("churn_probability") > CHURN_THRESHOLD
     scored = with_churn_probability(examples, model).withColumn("predicted", flagged.cast("int"))
 

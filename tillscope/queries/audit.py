@@ -116,3 +116,16 @@ def cluster_migration(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "dim_customer_clusters"),
         read_table(spark, data_dir, "cluster_updates"),
     )
+
+
+RESENT_INVOICE_FILES_SQL = """
+SELECT file_id, file_name, min(file_id) OVER copies AS first_file_id,
+       count(*) OVER copies AS num_deliveries
+FROM invoice_files WHERE octet_length(file_bytes) > 0
+WINDOW copies AS (PARTITION BY file_bytes) QUALIFY file_id > first_file_id
+"""
+
+
+def resent_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that repeat an earlier delivery byte for byte, and so count twice."""
+    return audit.resent_files(read_table(spark, data_dir, "invoice_files"))

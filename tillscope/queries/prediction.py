@@ -1,13 +1,17 @@
 """Queries that learn churn and future spend from the invoice lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillscope.operators import prediction
 from tillscope.operators.churn import backtest_rule, training_set
-from tillscope.operators.evaluation import with_holdout
+from tillscope.operators.evaluation import calibration
 from tillscope.operators.features import customer_features
-from tillscope.plans.prediction import score_customers, train_churn_model, train_spend_forecast
+from tillscope.plans.prediction import (
+    fit_with_holdout,
+    score_customers,
+    train_churn_model,
+    train_spend_forecast,
+)
 from tillscope.sources.catalog import read_table
 from tillscope.sources.models import load_pipeline, save_pipeline
 from tillscope.workspace import new_run_folder
@@ -46,7 +50,9 @@ SELECT limit_days,
        count(*) FILTER (recency_days <= limit_days AND churned = 0) AS true_negatives,
        true_positives / nullif(true_positives + false_positives, 0) AS rule_precision,
        true_positives / nullif(true_positives + false_negatives, 0) AS rule_recall
-FROM unnest([30, 60, 90, 120, 180]) limits(limit_days) LEFT JOIN ({CHURN_TRAINING_SET_SQL}) ON true
+FROM (SELECT *, unnest([30, 60, 90, 120, 180]) AS limit_days
+      FROM (SELECT recency_days, churned FROM ({CHURN_TRAINING_SET_SQL})
+            UNION ALL SELECT NULL, NULL))
 GROUP BY limit_days
 """
 
@@ -87,11 +93,16 @@ def churn_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four measures, ranked by how much they drive the churn forest."""
-    examples = with_holdout(prediction.prepare_examples(training_set(_lines(spark, data_dir))))
-    model = prediction.fit_churn_forest(examples.where(~F.col("held_out")))
+    model, examples = fit_with_holdout(_lines(spark, data_dir))
     return prediction.measure_importance(model, examples.where("held_out"))
 
 
+def churn_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether held-out customers churn as often as the forest says, per band of probability."""
+    model, examples = fit_with_holdout(_lines(spark, data_dir))
+    return calibration(prediction.with_churn_probability(examples.where("held_out"), model))
+
+
 def future_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's predicted spend in the next 90 days, and their lifetime value with it."""
     forecast = train_spend_forecast(_lines(spark, data_dir), new_run_folder(spark))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import history, sketches, summaries, value
+from tillscope.operators import churn, history, sketches, summaries, value
 from tillscope.queries.features import CUSTOMER_FEATURES_SQL, MONTHLY_FEATURE_SNAPSHOTS_SQL
 from tillscope.queries.reports import SUMMARY_FIGURES_SQL
 from tillscope.sources.catalog import read_table
@@ -141,3 +141,60 @@ def cluster_spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers on each day and in the 90 days up to it."""
     return sketches.active_customers(read_table(spark, data_dir, "invoice_lines"))
+
+
+COHORT_RETENTION_SQL = """
+WITH aged AS (
+    SELECT customer_id, invoice_date,
+           date_trunc('month', min(invoice_date) OVER (PARTITION BY customer_id))::DATE AS cohort
+    FROM invoice_lines WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
+), counted AS (
+    SELECT cohort, date_diff('month', cohort, invoice_date)::INT AS months_since,
+           count(DISTINCT customer_id) AS num_buyers
+    FROM aged GROUP BY 1, 2
+)
+SELECT *, num_buyers / first(num_buyers) OVER (PARTITION BY cohort ORDER BY months_since) AS share
+FROM counted
+"""
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new customers who buy again in each later month."""
+    return history.cohort_activity(read_table(spark, data_dir, "invoice_lines"))
+
+
+PURCHASE_GAPS_BY_CLUSTER_SQL = f"""
+WITH gaps AS (
+    SELECT cluster_label, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap
+    FROM (SELECT DISTINCT customer_id, cluster_label, invoice_date::DATE AS day
+          FROM ({CLUSTERED_LINES_SQL}))
+)
+SELECT cluster_label, count(*) AS num_gaps, avg((gap > 90)::INT) AS share_over_limit,
+       median(gap) AS median_days, quantile_cont(gap, 0.9) AS p90_days
+FROM gaps WHERE gap IS NOT NULL GROUP BY cluster_label
+"""
+
+
+def purchase_gaps_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each stored cluster's customers pause between purchases, against the 90-day rule."""
+    return churn.purchase_gaps(*_lines_and_clusters(spark, data_dir))
+
+
+CLUSTER_TOP_PRODUCTS_SQL = f"""
+WITH products AS (
+    SELECT cluster_label, stock_code, coalesce(sum(quantity * unit_price), 0) AS spend,
+           count(DISTINCT customer_id) AS num_buyers
+    FROM invoice_lines JOIN ({CLUSTERED_VALUES_SQL}) USING (customer_id)
+    WHERE stock_code IS NOT NULL GROUP BY 1, 2
+)
+SELECT cluster_label,
+       row_number() OVER (PARTITION BY cluster_label ORDER BY spend DESC, stock_code)::INT
+           AS spend_rank,
+       stock_code, spend::DOUBLE AS total_spend, num_buyers
+FROM products QUALIFY spend_rank <= 10
+"""
+
+
+def cluster_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products on which each stored cluster spends most."""
+    return summaries.top_products(*_lines_and_clusters(spark, data_dir))
