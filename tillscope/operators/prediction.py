@@ -25,7 +25,7 @@ DEPTH = 5
 TUNING_DEPTHS = (3, 6, 9)
 CHURN_THRESHOLD = 0.5
 
-_FOREST = {"numTrees": 40, "maxBins": 64, "minInstancesPerNode": 10, "seed": 42}
+_FOREST = {"numTrees": 20, "maxBins": 64, "minInstancesPerNode": 10, "seed": 42}
 
 
 def prepare_examples(examples: DataFrame) -> DataFrame:
