@@ -36,6 +36,8 @@ Job = Callable[[SparkSession, Arguments], None]
 
 
 def _cluster_count(text: str) -> int | None:
+    if text != "auto" and not (text.isdecimal() and int(text) > 0):
+        raise argparse.ArgumentTypeError("must be a positive number or 'auto'")
     return None if text == "auto" else int(text)
 
 

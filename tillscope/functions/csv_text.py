@@ -2,7 +2,8 @@
 
 Spark's CSV reader binds all files to one header, gives no record numbers, and cannot tell an empty
 surplus field from none. Raw exports need all three, so they are cut with these expressions instead.
-A quote opens a quoted field only at the field's start; elsewhere it is an ordinary character.
+A quote opens a quoted field only at the field's start; elsewhere it is an ordinary character. A
+quoted field that is never closed runs to the end of the text.
 """
 
 from pyspark.sql import Column
@@ -10,10 +11,9 @@ from pyspark.sql import functions as F
 
 # All repetition is possessive, so matching neither backtracks nor recurses on long text.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_QUOTED = rf'(?<![^,\n])"{_INSIDE_QUOTES}"'
+_QUOTED = rf'(?<![^,\n])"{_INSIDE_QUOTES}(?:"|\z)'
 _RECORD = rf'(?:\r?\n)*+((?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n))++)'
 _FIELD = rf',"?((?<="){_INSIDE_QUOTES}(?="(?:,|\z))|(?<=,)[^,]*+)"?'
-_OPEN_LINE = rf'\A(?:[^"]++|{_QUOTED}|(?<=[^,])")*+"'
 
 # No Latin-1 text holds this character.
 _SEPARATOR = "␟"
@@ -43,8 +43,3 @@ def split_fields(record: Column) -> Column:
         .when(~record.contains('""'), contents)
         .otherwise(F.split(unescaped, _SEPARATOR))
     )
-
-
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether the line's break belongs to a quoted field, so that its record goes on."""
-    return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_OPEN_LINE)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.distributions import HISTOGRAM_BINS
 from tillscope.operators.reshape import measure_values
-from tillscope.workspace import as_lookup
+from tillscope.workspace import as_lookup, evaluate
 
 CURVE_POINTS = 200
 SMALLEST_HEIGHT = 1e-9
@@ -65,7 +65,7 @@ def _curves(
     """
     keys = [*by, "measure"]
     values = measure_values(table, measures, by)
-    shapes = as_lookup(
+    shapes = evaluate(
         values.groupBy(*keys)
         .agg(
             F.count("*").alias("num_values"),
@@ -80,7 +80,7 @@ def _curves(
     x = low + F.col("point") * span / last
 
     kernels = (
-        values.join(shapes, keys)
+        values.join(as_lookup(shapes), keys)
         .groupBy(*shapes.columns, pool.alias("pool"))
         .agg(F.avg("value").alias("centre"), F.count("*").alias("weight"))
     )

@@ -26,7 +26,7 @@ from tillscope.operators.reshape import with_computed_once
 from tillscope.operators.scaling import complete_rows, scaling_aggregates, z_names, z_scores
 from tillscope.operators.seeding import DECIMALS, starting_centres
 from tillscope.schema import MEASURES
-from tillscope.workspace import as_lookup, materialize
+from tillscope.workspace import as_lookup, evaluate, materialize
 
 log = logging.getLogger(__name__)
 
@@ -61,10 +61,12 @@ def fit_kmeans(
     cluster's ``centre``, ``size`` and ``inertia``, by ascending first measure. ``features`` is read
     several times, so it should be stored or materialized.
     """
+    if min(counts) < 1 or min(seeds) < 0:
+        raise ValueError("the number of clusters must be positive, and the seed not negative")
     rows = complete_rows(features, measures).select(*by, *measures)
     # The sketch needs no shuffle of points, and is exact for the small counts that matter here.
     num_points = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*measures)))
-    markets = as_lookup(
+    markets = evaluate(
         rows.groupBy(*by)
         .agg(*scaling_aggregates(measures), num_points.alias("num_points"))
         .withColumns({name: _without_noise(name) for name in ("means", "deviations")})
@@ -75,17 +77,17 @@ def fit_kmeans(
         z_names(measures),
         max(counts),
     )
-    wanted = as_lookup(
+    wanted = evaluate(
         markets.withColumn("k", F.explode(F.lit(list(counts))))
         .withColumn("seed", F.explode(F.lit(list(seeds))))
         .where("k <= num_points")
     )
-    fits = as_lookup(points.start(wanted))
+    fits = evaluate(points.start(wanted))
     for _ in range(MAX_ITERATIONS):
         moving = fits.where("NOT settled")
         if moving.isEmpty():
             break
-        fits = as_lookup(fits.where("settled").unionByName(points.iterate(moving)))
+        fits = evaluate(fits.where("settled").unionByName(points.iterate(moving)))
     else:
         log.warning("k-means stopped after %d iterations", MAX_ITERATIONS)
     return fits.select(*by, "k", "seed", "means", "deviations", "clusters")
@@ -208,7 +210,7 @@ class _Points:
             .groupBy(*self._fit)
             .agg(F.max(candidate).alias("farthest"))
         )
-        return as_lookup(
+        return evaluate(
             fits.join(as_lookup(farthest), self._fit, "left")
             .where(f"farthest IS NULL OR farthest.gap > {_SAME_POINT}")
             .withColumn("proposal", F.expr("array_compact(array_append(proposal, farthest.point))"))
@@ -229,7 +231,7 @@ def _without_noise(statistics: str) -> Column:
 def _beside(rows: DataFrame, per_market: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row its market's entries. Those of a lone market, one per fit, are inlined."""
     if by:
-        return rows.join(per_market, list(by))
+        return rows.join(as_lookup(per_market), list(by))
     entries = ", ".join(entry for (entry,) in per_market.selectExpr("to_json(struct(*))").collect())
     constant = F.from_json(F.lit(f"[{entries}]"), ArrayType(per_market.schema))
     return rows.select("*", F.inline(constant))

@@ -19,7 +19,7 @@ from tillscope.operators.evaluation import area_under_roc, fold_number
 from tillscope.operators.scaling import complete_rows, is_complete
 from tillscope.parallel import run_together
 from tillscope.schema import MEASURES
-from tillscope.workspace import as_lookup, materialize, small_table
+from tillscope.workspace import as_lookup, evaluate, materialize, small_table
 
 DEPTH = 5
 TUNING_DEPTHS = (3, 6, 9)
@@ -82,9 +82,9 @@ def cross_validate_depths(
     parts = run_together(*(partial(predict_fold, d, f) for d in depths for f in range(folds)))
     columns = ["customer_id", "max_depth", "churned", "fold", "churn_probability"]
     predictions = materialize(reduce(DataFrame.unionByName, parts).select(*columns))
-    scores = as_lookup(area_under_roc(predictions, "churn_probability", "max_depth"))
+    scores = evaluate(area_under_roc(predictions, "churn_probability", "max_depth"))
     best_depth = scores.orderBy(F.desc("auc"), "max_depth").first()["max_depth"]
-    return predictions.join(scores, "max_depth").select(
+    return predictions.join(as_lookup(scores), "max_depth").select(
         *columns, F.col("auc").alias("cv_auc"), (F.col("max_depth") == best_depth).alias("chosen")
     )
 
@@ -104,7 +104,7 @@ def measure_importance(model: PipelineModel, unseen: DataFrame) -> DataFrame:
         }
     )
     scores = area_under_roc(with_churn_probability(blinded, model), "churn_probability", "hidden")
-    scores = as_lookup(scores.withColumnRenamed("hidden", "measure"))
+    scores = evaluate(scores.withColumnRenamed("hidden", "measure"))
     baseline = scores.where(F.col("measure") == "nothing").select("auc").scalar()
 
     shares = sorted(zip(model.stages[-1].featureImportances.toArray(), MEASURES), reverse=True)

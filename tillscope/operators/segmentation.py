@@ -13,7 +13,7 @@ from tillscope.operators.reshape import with_computed_once
 from tillscope.operators.scaling import Scaling, complete_rows, is_complete, z_names, z_scores
 from tillscope.operators.segment_model import Centres, SegmentModel
 from tillscope.schema import MEASURES
-from tillscope.workspace import cached
+from tillscope.workspace import as_lookup, cached
 
 CLUSTER_COUNT = 4
 SEED = 42
@@ -171,7 +171,7 @@ def with_market_clusters(
     It is null for incomplete customers and in markets with fewer than ``k`` distinct points. All
     markets are fitted together, and a dominant one is spread over all tasks like any other.
     """
-    fits = fit_kmeans(features, [k], [seed], by)
+    fits = as_lookup(fit_kmeans(features, [k], [seed], by))
     scaled = features.join(fits, list(by), "left").select(
         "*",
         *z_scores(MEASURES, "means", "deviations"),

@@ -12,7 +12,7 @@ from tillscope.parallel import run_together
 from tillscope.sources.csv_files import write_csv
 from tillscope.sources.inputs import read_exports, read_invoices
 from tillscope.sources.tables import publish
-from tillscope.workspace import as_lookup, materialize, store
+from tillscope.workspace import evaluate, materialize, store
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def inspect_exports(spark: SparkSession, exports: str) -> Inspection:
     """Look at raw exports before any cleaning, without assuming a schema."""
     raw = read_exports(spark, exports)
     columns, first_records = run_together(
-        lambda: as_lookup(profile_raw_columns(raw.headers, raw.records)),
+        lambda: evaluate(profile_raw_columns(raw.headers, raw.records)),
         lambda: first_raw_records(raw.records).collect(),
     )
     num_records, num_columns = columns.select(F.sum("num_leading"), F.count("*")).first()

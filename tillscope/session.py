@@ -1,32 +1,33 @@
 """A Spark session for the command line, scripts and tests."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
-    # Recording the call site of every column expression makes building a plan three times slower.
+_SETTINGS = {
+    # Recording the call site of every column expression is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # One application runs one job, so generated classes need no loader of their own per session.
-    "spark.sql.artifact.isolation.enabled": "false",
     # A job compiles several hundred stages, and iterations and batches repeat them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Started from plain Python, one process runs all tasks, and Spark's 1 GB would not be enough.
+_WITHOUT_SPARK_SUBMIT = {"spark.driver.memory": "4g", "spark.sql.shuffle.partitions": "16"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. Without ``master``, spark-submit decides.
+    """Start a session, or join the running one. Under spark-submit, that decides on resources.
 
-    The library itself works with any session; its results depend on none of these defaults.
+    The library itself works with any session; its results depend on none of these settings.
     """
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    resources = {} if submitted else _WITHOUT_SPARK_SUBMIT
     builder = SparkSession.builder.appName("tillscope")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SETTINGS, **resources, **(settings or {})}).getOrCreate()

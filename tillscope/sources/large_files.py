@@ -1,104 +1,126 @@
-"""Numbered records from CSV files that are too large for one task.
+"""Blocks of whole records from CSV files that are too large for one task.
 
-Spark reads such a file as lines, in splits. A split cannot know whether it starts inside a quoted
-field, so it works out both cases. A pass over the splits' outcomes, one row each, settles which
-case holds and how many records came before.
+Spark reads such a file in splits that end at line breaks, and these are packed into pieces of text.
+A piece cannot know whether it starts inside a quoted field, so a first scan works out both cases.
+Going through those outcomes, one small row per piece, settles which case holds and how many records
+came before. A second scan then moves the end of any cut record to the piece in which it began.
 """
 
+from collections.abc import Iterator
+from itertools import count, groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillscope.functions.csv_text import ends_inside_quotes
+from tillscope.functions.csv_text import first_record, split_records
+from tillscope.operators.reshape import with_computed_once
+from tillscope.workspace import as_lookup, evaluate
 
-_SPLIT = ["file_name", "split_start"]
+LINES_PER_PIECE = 50_000
 
+_PLACE = ["split_start", "piece_no"]
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """``file_name``, ``record_no`` (0 for the header) and ``record`` of every record.
 
-    ``lines`` has ``file_name``, ``split_start``, a ``line_no`` that rises within each split, and
-    the ``line`` without its line feed.
-    """
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
-    traced = _with_starting_states(
-        lines.withColumns(
-            {
-                "leaves_open": ends_inside_quotes(F.col("line"), starts_inside=False),
-                "keeps_open": ends_inside_quotes(F.col("line"), starts_inside=True),
-            }
-        ),
-        in_split,
-    )
-    inside = F.when(F.col("split_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    begun = F.count_if(_begins_record(inside)).over(_up_to(in_split, Window.currentRow))
-    numbered = traced.join(_settle_splits(traced), _SPLIT).select(
-        *lines.columns,
-        (F.col("records_before") + begun - 1).alias("record_no"),
-        (inside | _ends_inside(inside)).alias("is_fragment"),
-    )
-    whole = numbered.where(~F.col("is_fragment") & ~_is_blank())
-    in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))
-    joined = (
-        numbered.where("is_fragment")
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
-    )
-    return joined.unionByName(whole.select(*joined.columns)).select(
-        "file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record")
-    )
+def pack_lines(lines: DataFrame) -> DataFrame:
+    """Join rows of ``uri``, ``split_start`` and a line's bytes into pieces, with no shuffle."""
+    size = LINES_PER_PIECE
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pandas().to_numpy().T))
+        for (uri, start), split in groupby(rows, itemgetter(0, 1)):
+            texts, numbers = map(itemgetter(2), split), count()
+            while piece := list(islice(texts, size)):
+                values = [uri, start, next(numbers), b"\n".join([*piece, b""])]
+                yield pa.record_batch([[value] for value in values], ["uri", *_PLACE, "bytes"])
+
+    return lines.mapInArrow(pack, "uri string, split_start bigint, piece_no bigint, bytes binary")
 
 
-def _settle_splits(traced: DataFrame) -> DataFrame:
-    """For each split: whether it starts inside quotes, and how many records begin before it."""
-    outside, inside = F.col("if_outside"), F.col("if_inside")
-    outcomes = traced.groupBy(*_SPLIT).agg(
-        F.max_by(_ends_inside(outside), "line_no").alias("leaves_open"),
-        F.max_by(_ends_inside(inside), "line_no").alias("keeps_open"),
-        F.count_if(_begins_record(outside)).alias("begun_if_outside"),
-        F.count_if(_begins_record(inside)).alias("begun_if_inside"),
+def into_blocks(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each file's ``header``, and each ``block`` with its ``first_record_no`` and ``header``.
+
+    ``pieces`` has the ``text`` of each piece, by ``uri``, ``split_start`` and ``piece_no``.
+    """
+    settled = evaluate(_settled(_outcomes(pieces)))
+    headers = settled.groupBy("uri").agg(F.max("header").alias("header"))
+
+    text = F.col("text")
+    cut_off = F.length(first_record(_reopened(text))) - 1
+    overhang = F.when(F.col("starts_inside"), cut_off).otherwise(0)
+    head, rest = F.left(text, "overhang"), F.substr(text, F.col("overhang") + 1)
+    parts = F.array(
+        F.struct(F.col("open_block").alias("first_record_no"), head.alias("part")),
+        F.struct("first_record_no", rest.alias("part")),
     )
-    in_file = Window.partitionBy("file_name").orderBy("split_start")
-    # A file starts outside quotes, so that case is the true one.
-    settled = _with_starting_states(outcomes, in_file).withColumn("split_inside", outside)
-    begun = F.when(F.col("split_inside"), F.col("begun_if_inside")).otherwise(
-        F.col("begun_if_outside")
+    in_order = F.sort_array(F.collect_list(F.struct(*_PLACE, "part")))
+    blocks = (
+        with_computed_once(pieces.join(as_lookup(settled), ["uri", *_PLACE]), "overhang", overhang)
+        .select("uri", "header", *_PLACE, F.inline(parts))
+        .where(F.col("part") != "")
+        .groupBy("uri", "header", "first_record_no")
+        .agg(F.array_join(in_order["part"], "").alias("block"))
+    )
+    return headers, blocks
+
+
+def _outcomes(pieces: DataFrame) -> DataFrame:
+    """How each piece ends and how many records it begins, starting outside or inside quotes."""
+    text = F.col("text")
+
+    def is_open(records: str) -> Column:
+        # A piece ends with a line break, which only an unfinished record takes in.
+        return F.coalesce(F.try_element_at(records, F.lit(-1)).endswith("\n"), F.lit(False))
+
+    return (
+        pieces.transform(with_computed_once, "if_outside", split_records(text))
+        .transform(with_computed_once, "if_inside", split_records(_reopened(text)))
+        .select(
+            "uri",
+            *_PLACE,
+            is_open("if_outside").alias("leaves_open"),
+            is_open("if_inside").alias("keeps_open"),
+            F.size("if_outside").alias("begun_if_outside"),
+            (F.size("if_inside") - 1).alias("begun_if_inside"),
+            F.get("if_outside", 0).alias("header"),
+        )
     )
-    before = F.sum(begun).over(_up_to(in_file, Window.currentRow)) - begun
-    return settled.select(*_SPLIT, "split_inside", before.alias("records_before"))
 
 
-def _with_starting_states(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add whether each piece starts inside quotes ``if_outside`` or ``if_inside`` the first does.
+def _settled(outcomes: DataFrame) -> DataFrame:
+    """Whether each piece ``starts_inside`` quotes, its ``first_record_no`` and the block before.
 
-    ``leaves_open`` and ``keeps_open`` say whether a piece of text ends inside quotes when it starts
-    outside or inside. So a piece keeps the state, flips it, or fixes it whatever came before, and
-    the state at any place is the last fixed one, flipped as often as pieces since have flipped it.
+    A piece keeps the quoting state, flips it, or fixes it whatever came before. So the state at any
+    place is the last fixed one, flipped as often as the pieces since have flipped it.
     """
+    earlier, so_far = _pieces_up_to(-1), _pieces_up_to(Window.currentRow)
     flips = F.col("leaves_open") & ~F.col("keeps_open")
     fixes = F.col("leaves_open") == F.col("keeps_open")
-    earlier = _up_to(order, -1)
-    counted = pieces.withColumn("flipped", F.count_if(flips).over(earlier) % 2 == 1)
-    flipped = F.col("flipped")
+    flipped, begun = F.col("flipped"), F.col("begun")
     fixed = F.last(F.when(fixes, F.col("leaves_open") != flipped), ignorenulls=True).over(earlier)
-    return counted.withColumns(
-        {
-            "if_outside": F.coalesce(fixed, F.lit(False)) != flipped,
-            "if_inside": F.coalesce(fixed, F.lit(True)) != flipped,
-        }
+    own_block = F.when(begun > 0, F.col("first_record_no"))
+    return (
+        outcomes.withColumn("flipped", F.count_if(flips).over(earlier) % 2 == 1)
+        .withColumn("starts_inside", F.coalesce(fixed, F.lit(False)) != flipped)
+        .withColumn("begun", F.expr("if(starts_inside, begun_if_inside, begun_if_outside)"))
+        .withColumn("first_record_no", F.sum(begun).over(so_far) - begun)
+        .select(
+            "uri",
+            *_PLACE,
+            "starts_inside",
+            "first_record_no",
+            F.max(own_block).over(earlier).alias("open_block"),
+            F.first("header", ignorenulls=True).over(so_far).alias("header"),
+        )
     )
 
 
-def _up_to(order: WindowSpec, last_row: int) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, last_row)
-
-
-def _ends_inside(starts_inside: Column) -> Column:
-    return F.when(starts_inside, F.col("keeps_open")).otherwise(F.col("leaves_open"))
-
-
-def _begins_record(starts_inside: Column) -> Column:
-    return ~starts_inside & ~_is_blank()
+def _pieces_up_to(last_row: int) -> WindowSpec:
+    in_file = Window.partitionBy("uri").orderBy(*_PLACE)
+    return in_file.rowsBetween(Window.unboundedPreceding, last_row)
 
 
-def _is_blank() -> Column:
-    return F.col("line").isin("", "\r")
+def _reopened(text: Column) -> Column:
+    """Text that starts inside a quoted field, with that field's opening quote put back."""
+    return F.concat(F.lit('"'), text)

@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.csv_text import first_record, split_blocks, split_fields, split_records
 from tillscope.operators.reshape import with_computed_once
 from tillscope.schema import require_columns
-from tillscope.sources.large_files import assemble_records
-from tillscope.workspace import as_lookup
+from tillscope.sources.large_files import into_blocks, pack_lines
+from tillscope.workspace import small_table
 
 ENCODING = "ISO-8859-1"
 LARGE_FILE_BYTES = 128 * 2**20
@@ -19,6 +19,8 @@ RECORDS_PER_BLOCK = 1000
 # With this many tasks per core, other tasks fill the time that a large file takes.
 _TASKS_PER_CORE = 4
 
+_ABOUT_FILE = ("file_id", "file_name", "names")
+
 
 @dataclass(frozen=True)
 class RawExports:
@@ -40,25 +42,20 @@ def exports_from_table(files: DataFrame) -> RawExports:
     """
     require_columns(files, ["file_id", "file_name", "file_bytes"])
     text = F.decode("file_bytes", ENCODING)
-    names = F.coalesce(split_fields(F.col("header")), F.array())
-    headed = with_computed_once(files, "header", first_record(text))
-    named = with_computed_once(headed, "names", names)
-    about_file = ["file_id", "file_name", "names"]
+    named = _with_names(with_computed_once(files, "header", first_record(text)))
 
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = files.rdd.getNumPartitions()
     deal_out = tasks < _TASKS_PER_CORE * cores
     is_cut = F.lit(deal_out) & (F.length("file_bytes") > ONE_BLOCK_BYTES)
     pieces = F.when(is_cut, split_blocks(text, RECORDS_PER_BLOCK)).otherwise(F.array(text))
-    blocks = named.select(*about_file, F.posexplode(pieces).alias("block_no", "block"))
+    blocks = named.select(*_ABOUT_FILE, F.posexplode(pieces).alias("block_no", "block"))
     if deal_out:
         blocks = blocks.repartition(max(cores, tasks), "file_id", "block_no")
 
-    record_no = F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + F.col("place")
-    records = blocks.select(
-        "*", F.posexplode(split_records(F.col("block"))).alias("place", "record")
-    ).withColumn("record_no", record_no)
-    return RawExports(named.select(*about_file), _with_fields(records))
+    first_record_no = F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK
+    records = _records(blocks.withColumn("first_record_no", first_record_no))
+    return RawExports(named.select(*_ABOUT_FILE), records)
 
 
 def exports_from_folder(
@@ -69,53 +66,65 @@ def exports_from_folder(
     Files above ``large_file_bytes`` are read in parallel splits, so they may be of any size.
     """
     listing = spark.read.load(path, format="binaryFile")
+    uris = listing.inputFiles()
+    if not uris:
+        raise FileNotFoundError(f"there are no files in {path}")
     is_large = F.col("length") > large_file_bytes
     small = exports_from_table(as_file_table(listing.where(~is_large)))
+    headers, records = small.headers.unionByName(_empty_files(listing, uris)), small.records
     if listing.where(is_large).isEmpty():
-        return small
-    large = _split_exports(spark, path, large_file_bytes)
-    return RawExports(
-        small.headers.unionByName(large.headers), small.records.unionByName(large.records)
-    )
+        return RawExports(headers, records)
+    large = _large_exports(spark, path, large_file_bytes)
+    return RawExports(headers.unionByName(large.headers), records.unionByName(large.records))
 
 
 def as_file_table(binary_files: DataFrame) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source in the shape that :func:`exports_from_table` takes."""
-    return binary_files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
-        F.col("content").alias("file_bytes"),
-    )
+    identified = _identified(binary_files, F.col("path"))
+    return identified.select("file_id", "file_name", F.col("content").alias("file_bytes"))
 
 
-def _split_exports(spark: SparkSession, path: str, above_bytes: int) -> RawExports:
+def _empty_files(listing: DataFrame, uris: list[str]) -> DataFrame:
+    """Headers for the files of 0 bytes, which Spark lists but does not read."""
+    listed = small_table(listing.sparkSession, {"uri": "string"}, zip(uris))
+    listed = _identified(listed, _path_of_uri())
+    unread = listed.join(listing, F.col("file_name") == F.col("path"), "left_anti")
+    return unread.withColumn("names", F.array().cast("array<string>")).select(*_ABOUT_FILE)
+
+
+def _large_exports(spark: SparkSession, path: str, above_bytes: int) -> RawExports:
     lines = (
         spark.read.text(path, lineSep="\n")
         .where(F.col("_metadata.file_size") > above_bytes)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
-        )
+        .select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
     )
-
-    def records_of(some_lines: DataFrame) -> DataFrame:
-        return assemble_records(some_lines.withColumn("line_no", F.monotonically_increasing_id()))
-
-    headers = as_lookup(
-        records_of(lines.where(F.col("split_start") == 0))
-        .where(F.col("record_no") == 0)
-        .select(
-            F.xxhash64("file_name").alias("file_id"),
-            "file_name",
-            split_fields(F.col("record")).alias("names"),
-        )
+    pieces = pack_lines(lines).withColumn("text", F.decode("bytes", ENCODING)).drop("bytes")
+    headers, blocks = (
+        _with_names(_identified(rows, _path_of_uri())) for rows in into_blocks(pieces)
     )
-    return RawExports(headers, _with_fields(records_of(lines).join(headers, "file_name")))
+    return RawExports(headers.select(*_ABOUT_FILE), _records(blocks))
+
+
+def _identified(files: DataFrame, path: Column) -> DataFrame:
+    return files.withColumns({"file_id": F.xxhash64(path), "file_name": path})
+
+
+def _path_of_uri() -> Column:
+    """The ``uri`` as the ``binaryFile`` source spells it: unescaped, and with no empty host."""
+    unescaped = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/")
+
+
+def _with_names(files: DataFrame) -> DataFrame:
+    return with_computed_once(files, "names", F.coalesce(split_fields(F.col("header")), F.array()))
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    body = records.where(F.col("record_no") > 0)
-    return with_computed_once(body, "fields", split_fields(F.col("record"))).select(
-        "file_id", "file_name", "names", "record_no", "fields"
+def _records(blocks: DataFrame) -> DataFrame:
+    """The records in each ``block`` of text. The header is record 0, and is left out."""
+    return (
+        blocks.select("*", F.posexplode(split_records(F.col("block"))).alias("place", "record"))
+        .withColumn("record_no", F.col("first_record_no") + F.col("place"))
+        .where(F.col("record_no") > 0)
+        .transform(with_computed_once, "fields", split_fields(F.col("record")))
+        .select(*_ABOUT_FILE, "record_no", "fields")
     )

@@ -62,16 +62,22 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def evaluate(statistics: DataFrame) -> DataFrame:
+    """Compute per-group statistics now: into the plan if they are few, else into a checkpoint."""
+    probe = statistics.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if probe.num_rows > MAX_BROADCAST_ROWS:
+        return materialize(statistics)
+    return statistics.sparkSession.createDataFrame(probe, statistics.schema)
+
+
 def as_lookup(statistics: DataFrame) -> DataFrame:
     """Compute per-group statistics once, ready to be joined back to the rows they describe.
 
     Up to ``MAX_BROADCAST_ROWS`` rows are broadcast, so the large side is not shuffled on a key with
-    few values. Anything larger is materialized whole, and adaptive execution splits its hot keys.
+    few values. Anything larger is joined whole, and adaptive execution splits its hot keys.
     """
-    probe = statistics.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if probe.num_rows > MAX_BROADCAST_ROWS:
-        return materialize(statistics)
-    return F.broadcast(statistics.sparkSession.createDataFrame(probe, statistics.schema))
+    computed = evaluate(statistics)
+    return F.broadcast(computed) if computed.isLocal() else computed
 
 
 def small_table(
