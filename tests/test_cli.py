@@ -9,6 +9,7 @@ from tests.support import csv_lines, rows_of
 from tillscope.cli import main
 from tillscope.sources.csv_files import read_csv
 from tillscope.sources.database import embedded_database
+from tillscope.sources.inputs import read_rows
 from tillscope.sources.tables import ParquetTable
 
 
@@ -71,6 +72,43 @@ def test_streamed_files_can_be_merged_into_features(spark, exports, folder):
     assert rows_of(merged, *direct.columns) == rows_of(direct)
 
 
+def test_a_ready_made_query_is_written_as_csv(spark, small_data, folder):
+    run(f"report --query churn_rule_backtest --data {small_data} --output {folder}")
+    limits = [row.split(",")[0] for row in csv_lines(f"{folder}/churn_rule_backtest")]
+    assert limits == ["limit_days", "30", "60", "90", "120", "180"]
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("segment {features} --clusters-table {out}/table --clusters 3 --output {out}", "table"),
+        ("run {lines} --stop-after features --output {out}", "features"),
+        ("refresh {features} --table {out}/table", "table"),
+        ("upsert {updates} --table {out}/table", "table"),
+        ("backfill {lines} --months 2024-02-01 --output {out}", "snapshots"),
+        ("stream-features {lines} --output {out}", "features"),
+        ("stream-lapses {lines} --output {out}", "spells"),
+        ("stream-spend {lines} {segments} --output {out}", "daily_spend"),
+        ("stream-clusters {updates} {segments} --output {out}", "summary"),
+        ("stream-centres {updates} {segments} --output {out}", "centres"),
+        ("stream-labels {features} {segments} --output {out}", "labelled"),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_a_command_leaves_output_that_other_jobs_can_open(
+    spark, small_data, folder, command, written
+):
+    tables = {
+        "lines": "invoice_lines",
+        "features": "prior_features",
+        "segments": "dim_customer_clusters",
+        "updates": "cluster_updates",
+    }
+    inputs = {option: f"--{option} {small_data}/{name}.parquet" for option, name in tables.items()}
+    run(command.format(out=folder, **inputs))
+    assert not read_rows(spark, f"{folder}/{written}").isEmpty()
+
+
 def test_a_missing_input_gives_a_message_and_a_failing_status(spark, folder, caplog):
     assert main(["dashboard", "--segments", f"{folder}/nothing", "--output", folder]) == 1
     assert "input not found" in caplog.text

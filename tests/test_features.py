@@ -6,6 +6,7 @@ import pytest
 from tests.support import line, lines_table, rows_of
 from tillscope.operators.features import country_features, customer_features
 from tillscope.operators.value import with_churn_risk
+from tillscope.plans import incremental
 from tillscope.plans.incremental import IncrementalFeatures
 from tillscope.plans.snapshots import backfill_snapshots
 from tillscope.schema import MissingColumnsError
@@ -64,7 +65,11 @@ DELIVERY = [line(1, "a", "2024-02-01", "1"), line(3, "a", "2024-03-11", "2")]
 MERGED = [(1, 6.0, 1, 6.0, 10), (2, 7.0, 1, 7.0, 6), (3, 2.0, 1, 2.0, 0)]
 
 
-def test_a_merge_counts_a_split_invoice_and_a_repeated_batch_once(spark, folder):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_a_merge_counts_a_split_invoice_and_a_repeated_batch_once(
+    spark, folder, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_BYTES", broadcast_bytes)
     store = IncrementalFeatures(spark, folder)
     assert store.merge(lines_table(spark, *HISTORY), "first")
     assert store.merge(lines_table(spark, *DELIVERY), "second")
@@ -90,7 +95,7 @@ def test_one_month_of_snapshots_can_be_replaced_alone(spark, folder):
     march = set(Path(folder, "snapshots", "month=2024-03-01").iterdir())
 
     corrected = lines_table(spark, *lines, line(1, "c", "2024-01-02", "1"))
-    table = backfill_snapshots(corrected, folder, [date(2024, 1, 1)])
+    table = backfill_snapshots(corrected, folder, [date(2024, 1, 15)])
 
     assert set(Path(folder, "snapshots", "month=2024-03-01").iterdir()) == march
     assert rows_of(table, "month", "customer_id", "total_spend", "recency_days") == [

@@ -64,8 +64,8 @@ def test_the_features_job_accounts_for_everything_it_reads(spark, exports, folde
 
 def test_inspection_reports_totals_and_the_first_records(spark, exports):
     found = inspect_exports(spark, exports)
-    assert (found.num_records, found.num_columns, found.first_records.count()) == (6, 8, 5)
-    single = inspect_exports(spark, f"{exports}/a.csv").first_records.collect()
+    assert (found.num_records, found.num_columns, len(found.first_records)) == (6, 8, 5)
+    single = inspect_exports(spark, f"{exports}/a.csv").first_records
     assert [row.fields[2] for row in single] == ["café", "lamp", "lamp"]
 
 

@@ -1,4 +1,4 @@
-"""The models are judged on customers they have not seen, against plain baselines."""
+"""The models are evaluated on customers they have not seen, against plain baselines."""
 
 import numpy as np
 import pandas as pd

@@ -1,22 +1,10 @@
 """Every query that has a SQL statement of its result gives exactly that result."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-import tillscope.queries
 from tests.awkward_data import write_awkward_tables
 from tests.support import assert_same_rows, run_sql
-
-
-def queries_with_sql():
-    for found in pkgutil.iter_modules(tillscope.queries.__path__):
-        module = importlib.import_module(f"tillscope.queries.{found.name}")
-        for name, query in vars(module).items():
-            sql = getattr(module, f"{name.upper()}_SQL", None)
-            if sql and getattr(query, "__module__", None) == module.__name__:
-                yield pytest.param(query, sql, id=name)
+from tillscope.queries import find_queries, sql_of
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +15,7 @@ def awkward_data(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, request, query, sql, data):
+@pytest.mark.parametrize("query", list(filter(sql_of, find_queries().values())))
+def test_query_matches_its_sql(spark, request, query, data):
     data_dir = request.getfixturevalue(data)
-    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(sql, data_dir))
+    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(sql_of(query), data_dir))

@@ -11,9 +11,10 @@ import pytest
 from tests.support import assert_same_rows, line, lines_table, rows_of, run_sql
 from tillscope.operators.segment_model import SegmentModel
 from tillscope.queries import ingest, streams
-from tillscope.schema import CLUSTERS
+from tillscope.schema import CLUSTERS, FEATURES
 from tillscope.sources import tables
 from tillscope.sources.catalog import read_table, stream_parquet
+from tillscope.sources.inputs import read_customers
 from tillscope.streaming.clusters import DriftingCentres, LiveClusters, LiveLabels, LiveSummary
 from tillscope.streaming.features import LiveFeatures
 from tillscope.streaming.ingest import FileIngest
@@ -118,6 +119,7 @@ def test_customers_age_in_batches_that_do_not_mention_them(spark, inbox):
     assert rows_of(first) == [(1, 1.0, 1, 1.0, 0, "Low")]
     second = inbox.deliver(job, lines_table(spark, line(2, "a", "2024-04-01")).toArrow())
     assert rows_of(second) == [(1, 1.0, 1, 1.0, 91, "High"), (2, 1.0, 1, 1.0, 0, "Low")]
+    assert rows_of(read_customers(spark, job.table.path), *FEATURES) == rows_of(second, *FEATURES)
 
 
 def test_a_late_line_joins_two_spells(spark, inbox):

@@ -16,8 +16,10 @@ from tillscope.plans import ingest, loads, prediction, reports, segmentation
 from tillscope.plans.incremental import IncrementalFeatures
 from tillscope.plans.resumable import STAGES, ResumableRun
 from tillscope.plans.snapshots import backfill_snapshots
+from tillscope.queries import find_queries
 from tillscope.session import build_session
 from tillscope.sources.catalog import stream_parquet
+from tillscope.sources.csv_files import write_report
 from tillscope.sources.database import Database
 from tillscope.sources.inputs import Location, read_customers, read_lines, stream_exports
 from tillscope.sources.models import load_pipeline
@@ -48,6 +50,8 @@ _OPTIONS = {
     "features": {"help": "customer features, as CSV, Parquet or a table"},
     "segments": {"help": "features with clusters, as CSV, Parquet or a table"},
     "updates": {"help": "cluster rows; with an update_id, each customer's greatest wins"},
+    "data": {"help": "folder of Parquet tables, such as invoice_lines.parquet"},
+    "query": {"choices": sorted(find_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "model": {"help": "folder of a saved model"},
     "output": {"help": "folder under which the job writes"},
     "table": {"help": "the table to change"},
@@ -175,9 +179,15 @@ def _analyse(spark: SparkSession, args: Arguments) -> None:
     reports.analyse_clusters(spark, *tables, args.output)
 
 
+@_command("query", "data", "output")
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Write the result of a ready-made query as CSV."""
+    write_report(find_queries()[args.query](spark, args.data), f"{args.output}/{args.query}")
+
+
 @_command("lines", "output", "max-depth")
 def _train_churn(spark: SparkSession, args: Arguments) -> None:
-    """Train the churn forest and judge it on held-out customers."""
+    """Train the churn forest and evaluate it on held-out customers."""
     prediction.train_churn_model(read_lines(spark, args.lines), args.output, args.max_depth)
 
 

@@ -1,12 +1,12 @@
 """How tight and how well separated labelled clusters are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillscope.functions.geometry import double_array
-from tillscope.functions.numbers import population_deviation, ratio
-from tillscope.operators.scaling import z_names
-from tillscope.operators.segment_model import SegmentModel, cluster_members
+from tillscope.functions.numbers import ratio
+from tillscope.operators.scaling import Scaling
+from tillscope.operators.segment_model import SegmentModel, cluster_members, cluster_shapes
 
 
 def cluster_quality(clusters: DataFrame) -> DataFrame:
@@ -16,20 +16,13 @@ def cluster_quality(clusters: DataFrame) -> DataFrame:
     members of a cluster is its distance to their mean plus their variance, so the silhouette is
     exact without looking at any pair of customers. With a single cluster it is null.
     """
-    model = SegmentModel.from_labels(clusters)
-    members = cluster_members(clusters)
-    variance = sum(F.pow(population_deviation(axis), 2) for axis in z_names())
-    # One row per centre of the model, so as few as a model may have.
-    shapes = sorted(
-        model.scaling.transform(members)
-        .groupBy("cluster_no")
-        .agg(F.count("*").alias("size"), variance.alias("variance"))
-        .collect()
-    )
-    numbers, sizes, variances = (
-        double_array(shape[name] for shape in shapes) for name in ("cluster_no", "size", "variance")
-    )
-    measured = model.with_distances(members, "to_means").select(
+    scaling, shapes = cluster_shapes(clusters)
+    model = SegmentModel(scaling, {}).recentred(shapes)
+    numbers = double_array(model.numbers)
+    sizes = double_array(shapes[number].size for number in model.numbers)
+    variances = double_array(_variance(shapes[number], scaling) for number in model.numbers)
+
+    measured = model.with_distances(cluster_members(clusters), "to_means").select(
         "cluster_no",
         "to_means",
         F.zip_with("to_means", variances, lambda near, spread: near + spread).alias("to_members"),
@@ -50,3 +43,8 @@ def cluster_quality(clusters: DataFrame) -> DataFrame:
         F.count_if("misplaced").alias("num_misplaced"),
         F.avg(F.when(F.col("b").isNotNull(), score)).alias("silhouette"),
     )
+
+
+def _variance(shape: Row, scaling: Scaling) -> float:
+    """The mean squared distance of a cluster's members from their mean, in z-scores."""
+    return sum((own / unit) ** 2 for own, unit in zip(shape.deviations, scaling.deviations) if unit)

@@ -9,6 +9,7 @@ from tillscope.operators.distributions import DASHBOARD_BINS, histogram, plottab
 from tillscope.operators.ranking import with_position
 from tillscope.operators.reshape import in_a_group
 from tillscope.operators.value import with_churn_risk, with_lifetime_value
+from tillscope.workspace import evaluate
 
 ALL = "All"
 
@@ -59,17 +60,17 @@ def axis_ranges(segments: DataFrame) -> DataFrame:
 
 def churn_counts(segments: DataFrame) -> DataFrame:
     """Rows per selection and churn label, with 0 for labels that occur only in other selections."""
+    cells = evaluate(with_churn_risk(segments).groupBy("cluster_no", "churn_risk").count())
     selections = F.array_compact(F.array(F.lit(ALL), F.col("cluster_no").cast("string")))
     counts = (
-        _labelled(segments)
-        .select(F.explode(selections).alias("selection"), "churn_risk")
+        cells.withColumn("selection", F.explode(selections))
         .groupBy("selection", "churn_risk")
-        .agg(F.count("*").alias("num_customers"))
+        .agg(F.sum("count").alias("num_customers"))
     )
-    menu = selection_menu(segments).select("selection", "menu_position")
+    menu = selection_menu(cells).select("selection", "menu_position")
     last_position = menu.select(F.max("menu_position")).scalar()
     bars = (
-        _labelled(segments)
+        _labelled(cells)
         .select("churn_risk")
         .distinct()
         .withColumn("positions", F.sequence(F.lit(0), last_position))

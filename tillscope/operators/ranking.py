@@ -18,7 +18,7 @@ def with_position(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """
     numbered = materialize(table.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     part = F.shiftright("_id", _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(part).count().collect())
+    sizes = dict(numbered.groupBy(part).count().collect())  # One row per partition.
     starts = [0]
     for number in range(max(sizes, default=-1) + 1):
         starts.append(starts[-1] + sizes.get(number, 0))

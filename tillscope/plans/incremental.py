@@ -12,6 +12,9 @@ from tillscope.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_BYTES_PER_ROW = 40
 _ORDER = ["customer_id", "invoice_no"]
 
 
@@ -42,9 +45,9 @@ class IncrementalFeatures:
 
         invoices = self._invoices.read()
         delivered = invoices.where(F.col("batch") == batch)
-        new_orders = delivered.where(F.col("invoice_no").isNotNull()).join(
-            invoices.where(F.col("batch").isin(merged)), _ORDER, "left_anti"
-        )
+        new_orders = delivered.where(F.col("invoice_no").isNotNull())
+        if merged:
+            new_orders = _unknown(new_orders, invoices.where(F.col("batch").isin(merged)))
         entries = delivered.select("customer_id", "spend", "last_purchase", "batch").unionByName(
             new_orders.select("customer_id", F.lit(1).alias("num_orders"), "batch"),
             allowMissingColumns=True,
@@ -71,6 +74,17 @@ class IncrementalFeatures:
             self._invoices.append(invoices, {"batches": [*recorded, batch]})
 
 
+def _unknown(orders: DataFrame, known: DataFrame) -> DataFrame:
+    """The orders that are not known yet.
+
+    A small delivery first picks out its own orders from the history, which then needs no shuffle.
+    """
+    (size,) = orders.select(sum_or_zero(F.octet_length("invoice_no") + _BYTES_PER_ROW)).first()
+    if size <= MAX_BROADCAST_BYTES:
+        known = known.join(F.broadcast(orders.select(*_ORDER)), _ORDER, "left_semi")
+    return orders.join(known, _ORDER, "left_anti")
+
+
 def _totals(entries: DataFrame) -> DataFrame:
     """Add up each customer's entries. Those from the new delivery have a ``batch``."""
     from_batch = F.count("batch")

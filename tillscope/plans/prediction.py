@@ -1,4 +1,4 @@
-"""Jobs that train, judge and apply the churn and spend models."""
+"""Jobs that train, evaluate and apply the churn and spend models."""
 
 import logging
 
@@ -33,7 +33,7 @@ def fit_with_holdout(lines: DataFrame, max_depth: int = DEPTH) -> tuple[Pipeline
 
 
 def train_churn_model(lines: DataFrame, output: str, max_depth: int = DEPTH) -> DataFrame:
-    """Train the churn forest on four fifths of the customers and judge it on the rest.
+    """Train the churn forest on four fifths of the customers and evaluate it on the rest.
 
     Under ``output`` it saves ``churn_model`` and writes ``churn_metrics``: the held-out area under
     the ROC curve and confusion counts. Returns every example with its prediction.
@@ -64,7 +64,7 @@ def score_customers(customers: DataFrame, model: PipelineModel, output: str) ->
 
 
 def train_spend_forecast(lines: DataFrame, output: str) -> DataFrame:
-    """Train the forecast of spend in the next 90 days, and judge it on a held-out fifth.
+    """Train the forecast of spend in the next 90 days, and evaluate it on a held-out fifth.
 
     Under ``output`` it saves ``spend_model`` and writes ``spend_metrics``: the held-out errors,
     next to that of always predicting the training mean. Returns every example with its forecast.

@@ -12,10 +12,11 @@ from tillscope.operators.history import monthly_snapshots
 def backfill_snapshots(lines: DataFrame, output: str, months: Sequence[date] = ()) -> DataFrame:
     """Write month-end features to ``<output>/snapshots``, a folder per month, and return the table.
 
-    With ``months``, given by their first days, only those are replaced and later lines are not
+    With ``months``, each given by any of its days, only those are replaced and later lines are not
     read.
     """
     if months:
+        months = [day.replace(day=1) for day in months]
         end = F.add_months(F.lit(max(months)), 1).cast("timestamp_ntz")
         snapshots = monthly_snapshots(lines.where(F.col("invoice_date") < end))
         snapshots = snapshots.where(F.col("month").isin(*months))

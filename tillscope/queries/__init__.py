@@ -4,3 +4,31 @@ Every query takes ``(spark, data_dir)`` and returns a DataFrame. The tables in `
 read: a query that runs a job gives it a fresh folder to write to. Where plain SQL can state a
 result, a constant beside the query does so in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def find_queries() -> dict[str, Query]:
+    """All queries by name: the public functions of this package's modules."""
+    modules = [
+        importlib.import_module(f"{__name__}.{found.name}")
+        for found in pkgutil.iter_modules(__path__)
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_of(query: Query) -> str | None:
+    """The query's result stated in SQL, if it has been."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

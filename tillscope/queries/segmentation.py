@@ -1,4 +1,4 @@
-"""Queries that fit, apply and judge customer clusters."""
+"""Queries that fit, apply and assess customer clusters."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.conversion import with_types, without_non_finite
+from tillscope.operators.features import with_recency
 from tillscope.schema import FEATURES, INVOICE_LINES, SEGMENTS, require_columns, with_standard_names
 from tillscope.sources.catalog import stream_parquet
 from tillscope.sources.csv_files import read_csv_text
@@ -37,9 +38,13 @@ def read_rows(spark: SparkSession, location: Location) -> DataFrame:
 def read_customers(spark: SparkSession, location: Location) -> DataFrame:
     """Typed features or segments, with whichever optional columns they have.
 
-    NaN and infinities become null.
+    NaN and infinities become null. A table that a stream keeps current has the last purchase in
+    place of the recency, which is then worked out.
     """
-    rows = without_non_finite(require_columns(read_rows(spark, location), FEATURES))
+    rows = read_rows(spark, location)
+    if "last_purchase" in rows.columns and "recency_days" not in rows.columns:
+        rows = with_recency(rows).drop("last_purchase")
+    rows = without_non_finite(require_columns(rows, FEATURES))
     return without_non_finite(with_types(rows, SEGMENTS))
 
 
@@ -86,7 +91,7 @@ def _is_table(spark: SparkSession, path: str) -> bool:
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
-    """Judge by the path's own name, or else by its first data file or partition folder."""
+    """Go by the path's own name, or else by its first data file or partition folder."""
     if path.rstrip("/").endswith(".parquet"):
         return True
     first = next((name for name in Folder(spark, path).names() if name[0] not in "._"), "")

@@ -1,13 +1,15 @@
 """The clusters table, its summary and its centres, kept current from streams."""
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.operators.conversion import conform
-from tillscope.operators.segment_model import SegmentModel, cluster_members
+from tillscope.operators.scaling import z_names
+from tillscope.operators.segment_model import SegmentModel, cluster_shapes
 from tillscope.operators.segmentation import with_clusters
 from tillscope.operators.summaries import summarise_clusters
 from tillscope.operators.updates import latest_per_key
@@ -81,8 +83,9 @@ class DriftingCentres(LiveClusters):
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of customer rows that each have an ``update_id``."""
         if not self.centres.exists():
-            first = SegmentModel.from_labels(self._stored)
-            self._publish(first, first, self._stored)
+            scaling, shapes = cluster_shapes(self._stored)
+            first = SegmentModel(scaling, {}).recentred(shapes)
+            self._publish(first, first, shapes)
         return super().start(updates, interval)
 
     def read(self) -> DataFrame:
@@ -100,24 +103,20 @@ class DriftingCentres(LiveClusters):
             batch.rows.write.format("noop").mode("append").save()
         else:
             self.table.patch(with_clusters(batch.rows, model), "customer_id", batch.mark)
-        rows, first = self.table.read(), segment_model_from(self.centres.notes()["first"])
-        self._publish(model.recentred(cluster_members(rows)), first, rows)
-
-    def _publish(self, model: SegmentModel, first: SegmentModel, rows: DataFrame) -> None:
-        sizes = cluster_members(rows).groupBy("cluster_no").agg(F.count("*").alias("num_customers"))
-        moves = small_table(
-            self._spark,
-            {"cluster_no": "int", "distance_moved": "double"},
-            [(n, math.dist(model.centres[n], first.centres[n])) for n in model.numbers],
-        )
-        report = (
-            model.centre_table(self._spark)
-            .join(sizes, "cluster_no", "left")
-            .join(moves, "cluster_no")
-            .fillna(0, ["num_customers"])
-        )
+        _, shapes = cluster_shapes(self.table.read())
+        first = segment_model_from(self.centres.notes()["first"])
+        self._publish(model.recentred(shapes), first, shapes)
+
+    def _publish(self, model: SegmentModel, first: SegmentModel, shapes: Mapping[int, Row]) -> None:
+        types = {"cluster_no": "int", **dict.fromkeys(z_names(), "double")}
+        types |= {"num_customers": "bigint", "distance_moved": "double"}
+        sizes = {number: shape.size for number, shape in shapes.items()}
+        rows = [
+            (number, *centre, sizes.get(number, 0), math.dist(centre, first.centres[number]))
+            for number, centre in model.centres.items()
+        ]
         notes = {"first": segment_model_record(first), "current": segment_model_record(model)}
-        self.centres.replace(report, notes)
+        self.centres.replace(small_table(self._spark, types, rows), notes)
 
 
 class LiveLabels:
