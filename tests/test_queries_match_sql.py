@@ -1,5 +1,7 @@
 """Every query that has a SQL statement of its result gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward_data import write_awkward_tables
@@ -14,8 +16,24 @@ def awkward_data(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected tests' queries, started side by side: on small data they mostly wait."""
+
+    def compute(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (query, data): pool.submit(compute, query, request.getfixturevalue(data))
+            for query, data in ((case["query"], case["data"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 @pytest.mark.parametrize("query", list(filter(sql_of, find_queries().values())))
-def test_query_matches_its_sql(spark, request, query, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(sql_of(query), data_dir))
+def test_query_matches_its_sql(results, request, query, data):
+    expected = run_sql(sql_of(query), request.getfixturevalue(data))
+    assert_same_rows(results[query, data].result(), expected)
