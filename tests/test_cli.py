@@ -40,8 +40,9 @@ def test_from_csv_files_to_a_database_and_summaries(spark, exports, folder):
     run(f"dedupe --table features {connection}")
     assert rows_of(database.table("features").read()) == [row[:-1] for row in segments]
 
-    run(f"label {features} --model {folder}/segment_model --output {folder}/again")
-    assert rows_of(read_csv(spark, f"{folder}/again/customer_segments")) == segments
+    for source in (features, f"--features {folder}/again/customer_segments"):
+        run(f"label {source} --model {folder}/segment_model --output {folder}/again")
+        assert rows_of(read_csv(spark, f"{folder}/again/customer_segments")) == segments
 
     run(f"summarise --segments {folder}/customer_segments --output {folder}")
     assert len(csv_lines(f"{folder}/cluster_summary")) == 1 + 4

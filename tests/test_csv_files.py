@@ -77,6 +77,13 @@ def test_bad_input_is_a_clear_error(spark, tmp_path):
         read_customers(spark, str(path)).collect()
 
 
+def test_a_half_written_output_is_not_read(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "part-0.csv").write_text(f"{FEATURES_HEADER}\n1,1,1,1,1\n")
+    with pytest.raises(FileNotFoundError, match="half written"):
+        read_customers(spark, str(tmp_path))
+
+
 def test_an_input_may_be_csv_parquet_or_a_table(spark, folder):
     features = features_table(spark, [(1, 2.0, 1, 2.0, 5)])
     table = ParquetTable(spark, f"{folder}/table")

@@ -46,8 +46,8 @@ def planted(spark):
 def test_the_area_under_the_curve_is_exact_per_group(spark):
     random = np.random.default_rng(4)
     rows = [(n % 2, float(random.integers(6)), int(random.integers(2))) for n in range(300)]
-    types = {"part": "int", "x": "double", "churned": "int"}
-    table = small_table(spark, types, [*rows, (2, 1.0, 1)])
+    types = {"customer_id": "bigint", "part": "int", "x": "double", "churned": "int"}
+    table = small_table(spark, types, [(n, *row) for n, row in enumerate([*rows, (2, 1.0, 1)])])
     parts = pd.DataFrame(rows).groupby(0)
     expected = [(part, pytest.approx(auc(group[1], group[2]))) for part, group in parts]
     assert rows_of(area_under_roc(table, "x", "part")) == [*expected, (2, None)]

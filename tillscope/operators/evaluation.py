@@ -49,7 +49,9 @@ def area_under_roc(scored: DataFrame, score: str, *by: str) -> DataFrame:
     It is the rank-sum statistic, with equal scores sharing their mean rank, so that ties count
     half.
     """
-    ranked = with_position(scored.select(*by, score, "churned"), [*by, score])
+    # Sorting by id as well spreads a score that many customers share over several tasks.
+    order = [*by, score, "customer_id"]
+    ranked = with_position(scored.select(*order, "churned"), order)
     ties = ranked.groupBy(*by, score).agg(
         F.min("position").alias("first"),
         F.count("*").alias("size"),

@@ -92,4 +92,5 @@ def segment_customers(
 def label_customers(spark: SparkSession, features: Location, model: str, output: str) -> None:
     """Write ``<output>/customer_segments`` with a saved model, without fitting anything."""
     segments = with_clusters(read_customers(spark, features), load_segment_model(spark, model))
-    write_csv(segments, f"{output}/{SEGMENTS_CSV}", sort_by="customer_id")
+    # The input may be the very file that is overwritten, so it is read to its end first.
+    write_csv(materialize(segments), f"{output}/{SEGMENTS_CSV}", sort_by="customer_id")

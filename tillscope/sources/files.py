@@ -67,9 +67,12 @@ class Folder:
 
 
 def require_input(spark: SparkSession, path: str) -> None:
-    """Stop with a clear error if there is nothing at ``path``."""
-    if not Folder(spark, path).exists():
+    """Stop with a clear error if ``path`` holds nothing, or only part of an output."""
+    folder = Folder(spark, path)
+    if not folder.exists():
         raise FileNotFoundError(f"input not found at {path}; run the job that produces it first")
+    if folder.is_folder() and folder.exists("_temporary") and not folder.exists("_SUCCESS"):
+        raise FileNotFoundError(f"the input at {path} is half written; let its job finish first")
 
 
 class Journal:

@@ -1,5 +1,8 @@
 """Customer features, kept current while invoice lines stream in."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,6 +49,7 @@ def _running_activity(lines: DataFrame) -> DataFrame:
     new_orders = (
         identified.select("customer_id", "invoice_no")
         .where(F.col("invoice_no").isNotNull())
+        .transform(_locally_distinct)
         .dropDuplicates(["customer_id", "invoice_no"])
     )
     return (
@@ -58,3 +62,17 @@ def _running_activity(lines: DataFrame) -> DataFrame:
             F.max("invoice_date").alias("last_purchase"),
         )
     )
+
+
+def _locally_distinct(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each task's Arrow batches.
+
+    A stream's ``dropDuplicates`` shuffles every row, so one huge invoice would overload its task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
