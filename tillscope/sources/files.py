@@ -45,12 +45,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Fails if it exists already."""
         draft = self._path(f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         try:
@@ -99,7 +99,7 @@ class Journal:
     def add(self, record: dict[str, Any], after: int | None = None) -> None:
         """Add a record. With ``after``, fail unless that is still the number of the last one."""
         previous = self.latest()[0] if after is None else after
-        self._folder.publish_text(self._name(previous + 1), json.dumps(record))
+        self._folder.publish(self._name(previous + 1), json.dumps(record).encode())
 
     def _has(self, number: int) -> bool:
         return self._folder.exists(self._name(number))
