@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.workspace import store
+
 MAX_BROADCAST_KEYS = 250_000
 
 _ROWS_PER_BLOCK = 4096
@@ -46,6 +48,13 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def without_keys(documents: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``key`` is not among the values in the only column of ``unwanted``."""
+    name = unused_name("key")
+    keys = broadcast_if_few(store(unwanted.toDF(name).distinct()))
+    return documents.join(keys, key == F.col(name), "anti")
+
+
 def with_start(parts: DataFrame, number: str, size: str) -> DataFrame:
     """Add ``start``, the total ``size`` of all parts with a lower ``number``, summed in blocks."""
     blocked = parts.withColumn("block", F.floor(F.col(number) / _ROWS_PER_BLOCK))

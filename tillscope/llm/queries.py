@@ -12,12 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import packing, secret_scan, sharding
+from tillscope.llm import decontamination, near_duplicates, packing, quality, secret_scan, sharding
 from tillscope.llm.frames import whole_text
+from tillscope.llm.neighbours import VectorIndex
+from tillscope.llm.phrase_index import PhraseIndex
+from tillscope.llm.text_features import text_features
 from tillscope.llm.token_files import TokenFiles
 from tillscope.llm.tokenizer import ID_TYPE, Tokenizer
 from tillscope.sources.catalog import read_table
-from tillscope.workspace import new_run_folder
+from tillscope.workspace import new_run_folder, store
 
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
@@ -35,6 +38,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, for every fiftieth embedding."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index = VectorIndex(spark, new_run_folder(spark))
+    index.write(embeddings)
+    return index.search(embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts by kind, the spans, and how many are live or examples.
 
@@ -93,6 +104,40 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was kept from training."""
+    scores = scores_by_labels(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    predicted = F.col("keep").cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "strength")
+
+
+def scores_by_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Quality scores learnt from four fifths of the labels; the rest are left for evaluation."""
+    features = store(text_features(documents))
+    ranker = quality.fit_to_labels(features, labels.where(~_is_held_out()))
+    return quality.score_documents(features, ranker)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the words and benchmark items that it has ten words in a row of."""
+    index = PhraseIndex(spark, new_run_folder(spark))
+    index.write(read_documents(spark, data_dir))
+    return decontamination.contamination(index, read_table(spark, data_dir, "benchmark")).select(
+        *("doc_id", "n_words", "n_hit", "n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        *("contaminated", "n_near_items"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_classes(read_documents(spark, data_dir)).drop("row_key")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def _with_checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["ids"].values.to_numpy().view(ID_TYPE)
