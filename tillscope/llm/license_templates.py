@@ -5,6 +5,7 @@ PROPRIETARY = "LicenseRef-Proprietary"
 # The ways in which a short notice names its licence.
 _NOTICES = (
     "{}",
+    "Licensed under {}",
     "Licensed under the {}",
     "Released under the {}",
     "This work is licensed under the {}",

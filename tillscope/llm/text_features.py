@@ -52,7 +52,11 @@ def text_features(documents: DataFrame) -> DataFrame:
 
 
 def measure(texts: pa.Array) -> np.ndarray:
-    """One row of ``FEATURES`` per text. All but the last two are shares of its bytes or words."""
+    """One row of ``FEATURES`` per text.
+
+    All but the last two are square roots of shares of its bytes or words: the first few symbols or
+    repeats say more about a text than further ones.
+    """
     data, bounds = bytes_of(texts)
     raw = data.tobytes()
     byte_counts = [
@@ -76,8 +80,8 @@ def measure(texts: pa.Array) -> np.ndarray:
     word_total = words.counts + _SPARE_WORDS
     return np.column_stack(
         [
-            *(count / (np.diff(bounds) + _SPARE_BYTES) for count in byte_counts),
-            *(count / word_total for count in word_counts),
+            *(np.sqrt(count / (np.diff(bounds) + _SPARE_BYTES)) for count in byte_counts),
+            *(np.sqrt(count / word_total) for count in word_counts),
             np.log(word_total),
             _SPARE_WORDS / word_total,
         ]
