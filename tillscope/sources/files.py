@@ -1,9 +1,11 @@
 """Small file operations on any file system that Spark can reach."""
 
+import hashlib
 import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -37,6 +39,14 @@ class Folder:
             for status in self._system.listStatus(self._root):
                 yield status.getPath().getName()
 
+    def full_path(self) -> str:
+        """The absolute path, with the scheme and host of its file system."""
+        return self._system.makeQualified(self._root).toString()
+
+    def size(self) -> int:
+        """The bytes of all files under the path."""
+        return self._system.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(name))
@@ -47,25 +57,35 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Fails if it exists already."""
-        draft = self._path(f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = draft_name()
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
+        self.reveal(draft, name)
+
+    def reveal(self, draft: str, name: str) -> None:
+        """Give a finished draft its name, in one step. Fails if that exists already."""
+        source, target = self._path(draft), self._path(name)
         try:
-            published = not self.exists(name) and self._system.rename(draft, self._path(name))
+            published = not self.exists(name) and self._system.rename(source, target)
         except Py4JJavaError:
             if not self.exists(name):
                 raise
             published = False
         if not published:
-            raise ConcurrentWriteError(f"{self._path(name)} was written by another job")
+            raise ConcurrentWriteError(f"{target} was written by another job")
 
     def _path(self, name: str):
         return self._make_path(self._root, name)
 
 
+def draft_name() -> str:
+    """A name for a file or folder in the making, which readers of Parquet and CSV skip."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 def require_input(spark: SparkSession, path: str) -> None:
     """Stop with a clear error if ``path`` holds nothing, or only part of an output."""
     folder = Folder(spark, path)
@@ -75,6 +95,13 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"the input at {path} is half written; let its job finish first")
 
 
+def require_own_output(spark: SparkSession, path: str, *patterns: str) -> None:
+    """Refuse to let a job overwrite ``path`` if it holds anything but such a job's output."""
+    for name in Folder(spark, path).names():
+        if not any(fnmatchcase(name, own) for own in (*patterns, "_SUCCESS", "_temporary")):
+            raise FileExistsError(f"will not overwrite {path}: {name} is no part of this output")
+
+
 class Journal:
     """A folder of JSON records numbered from 1, of which the last one is in force.
 
@@ -94,7 +121,11 @@ class Journal:
             range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self._has(number)
         )
         number = first_free - 1
-        return number, json.loads(self._folder.read_text(self._name(number))) if number else None
+        return number, self.record(number)
+
+    def record(self, number: int) -> dict[str, Any] | None:
+        """The record with this number; ``None`` for 0."""
+        return json.loads(self._folder.read_text(self._name(number))) if number else None
 
     def add(self, record: dict[str, Any], after: int | None = None) -> None:
         """Add a record. With ``after``, fail unless that is still the number of the last one."""
@@ -107,3 +138,24 @@ class Journal:
     @staticmethod
     def _name(number: int) -> str:
         return f"{number:010d}.json"
+
+
+class BatchNames:
+    """The names of the batches that a job has applied, at a constant cost however many they are.
+
+    The job stores the name of its last batch together with that batch's result. Before it applies
+    another, it moves that name here.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, f"{path}/_batches")
+
+    def is_new(self, batch: str, last: str | None) -> bool:
+        """Whether ``batch`` is still to be applied, given the ``last`` one that was."""
+        if last is not None and not self._folder.exists(self._marker(last)):
+            self._folder.publish(self._marker(last), last.encode())
+        return not self._folder.exists(self._marker(batch))
+
+    @staticmethod
+    def _marker(batch: str) -> str:
+        return hashlib.sha256(batch.encode()).hexdigest()
