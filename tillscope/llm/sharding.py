@@ -11,8 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.numbers import sum_or_zero
 from tillscope.llm.frames import groups_for, whole_text, with_start
-from tillscope.workspace import as_lookup
+from tillscope.workspace import as_lookup, evaluate, store
 
 BUCKET_BYTES = 16 << 20
 
@@ -36,16 +37,14 @@ def write_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     rows = documents.drop("shard", "slot")
-    weight = F.octet_length(whole_text()).cast("bigint") + _BYTES_BESIDE_TEXT
-    count, total_bytes = rows.agg(F.count("*"), F.sum(weight)).first()
-    buckets = groups_for(total_bytes, bucket_bytes)
-
-    draw = F.xxhash64(F.lit(seed), "doc_id", whole_text())
-    scattered = rows.select(draw.alias("draw"), F.struct("*").alias("row")).withColumn(
-        "bucket", F.pmod("draw", buckets).cast("int")
-    )
-    starts = with_start(scattered.groupBy("bucket").count(), "bucket", "count")
-
+    draw = F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("draw")
+    sizes = store(rows.select(draw, F.octet_length(whole_text()).alias("size")))
+    count, text_bytes = sizes.agg(F.count("*"), sum_or_zero("size")).first()
+    buckets = groups_for(text_bytes + count * _BYTES_BESIDE_TEXT, bucket_bytes)
+    bucket = F.pmod("draw", buckets).cast("int").alias("bucket")
+    starts = with_start(evaluate(sizes.groupBy(bucket).count()), "bucket", "count")
+
+    scattered = rows.select(draw, F.struct("*").alias("row")).select("*", bucket)
     gathered = F.array_sort(
         F.collect_list(F.struct("draw", "row")),
         lambda a, b: F.when(a["draw"] < b["draw"], -1).when(a["draw"] > b["draw"], 1).otherwise(0),
@@ -95,7 +94,7 @@ def fisher_yates(size: Column, key: Column) -> Column:
 
 
 def _with_earlier_steps(targets: Column) -> Column:
-    """For each step its ``number``, its ``target`` and the last ``earlier`` step with that target."""
+    """Each step's ``number`` and ``target``, and the last ``earlier`` step with that target."""
 
     def linked(by_target: Column) -> Column:
         def link(step: Column, at: Column) -> Column:
