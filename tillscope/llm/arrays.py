@@ -10,10 +10,10 @@ import numpy as np
 import pyarrow as pa
 
 
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
+def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """The bounds of sequences with these lengths."""
     bounds = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=bounds[1:])
+    np.cumsum(lengths, dtype=np.int64, out=bounds[1:])
     return bounds
 
 

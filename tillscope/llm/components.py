@@ -23,7 +23,7 @@ def with_roots(table: DataFrame, classes: DataFrame | None, *columns: str) -> Da
 
 
 def merge_classes(classes: DataFrame | None, links: DataFrame) -> DataFrame | None:
-    """The classes after joining ``first`` and ``second`` of each link; ``None`` while all are apart.
+    """The classes after joining ``first`` and ``second`` of each link; ``None`` if none is.
 
     Each root hangs itself under its least neighbour, the resulting trees are flattened, and the
     links between the new roots are treated the same way. The linked roots halve every second pass.
@@ -37,7 +37,10 @@ def merge_classes(classes: DataFrame | None, links: DataFrame) -> DataFrame | No
         if links.isEmpty():
             return classes
         hooks = _flattened(links.groupBy("second").agg(F.min("first")).toDF("node", "root"))
-        classes = hooks if classes is None else store(with_roots(classes, hooks, "root").union(hooks))
+        if classes is None:
+            classes = hooks
+        else:
+            classes = store(with_roots(classes, hooks, "root").union(hooks))
 
 
 def _flattened(parents: DataFrame) -> DataFrame:

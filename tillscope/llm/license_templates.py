@@ -31,7 +31,12 @@ _GNU = {
     "LGPL-3.0": ("Lesser General", "3"),
     "AGPL-3.0": ("Affero General", "3"),
 }
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _CREATIVE_COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 # The licences' own standard headers, or their whole text where it is short.

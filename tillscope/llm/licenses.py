@@ -25,7 +25,7 @@ from tillscope.workspace import store
 MIN_COSINE = 0.7
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][^.]*[.0-9]*|\.lesser|\.lib)?(\.(md|rst|txt))?$"
+_LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_][^.]*[.0-9]*|\.lesser)?(\.(md|rst|txt))?$"
 _CUE = (
     r"(?i)licen[sc]e|copyright|rights reserved|public domain|permission|redistribut|warrant"
     r"|creative commons|\bcc[ -]by\b|\bcc0\b"
@@ -98,10 +98,10 @@ class TemplateMatcher:
 
 
 def scan_licenses(files: DataFrame, matcher: TemplateMatcher | None = None) -> DataFrame:
-    """Per row of ``files``, which have ``doc_id``, ``repository``, ``path`` and ``text``: its licence.
+    """The licence of each row of ``doc_id``, ``repository``, ``path`` and ``text``.
 
     The result has the first three columns, then ``license``, its ``cosine``, its ``origin`` and
-    ``declared_in``, the path of the file that states it. The origin is ``notice`` for the file's own
+    ``declared_in``, the path of the file that states it. The origin is ``notice`` for a file's own
     notice, ``license_file`` for such a file itself, or ``inherited``. All four are null where
     nothing applies. A licence file that matches no template is ``NOASSERTION``, and still hides the
     licences above it. Of several in one directory, the best match wins, and then the first path.
@@ -148,9 +148,10 @@ def _with_own_license(files: DataFrame, matcher: TemplateMatcher) -> DataFrame:
     )
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)), F.lit("")).rlike(_LICENSE_FILE)
+    depth = F.greatest(F.size(parts) - 1, F.lit(0))
     return matched.withColumns(
         {
-            "directory": F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/"),
+            "directory": F.array_join(F.slice(parts, 1, depth), "/"),
             "is_license_file": is_license_file,
             "license": F.coalesce("license", F.when(is_license_file, UNRECOGNISED)),
         }

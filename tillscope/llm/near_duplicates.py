@@ -137,7 +137,7 @@ class _Linker:
         return self._classes
 
     def _link_to_pivots(self, keyed: DataFrame) -> DataFrame:
-        """Try each bucket's members against its least node; return the members of shared buckets."""
+        """Try each bucket's members against its least node; return all that are not alone."""
         pivots = (
             keyed.groupBy("bucket")
             .agg(F.min("node").alias("first"), F.max("node").alias("last"))
@@ -201,11 +201,13 @@ class _Linker:
         )
 
     def _link(self, pairs: DataFrame) -> None:
-        """Align the pairs that their sizes and bitmaps do not rule out, and merge those that pass."""
+        """Align the pairs that sizes and bitmaps do not rule out, and merge those that pass."""
         pairs = pairs.distinct()
         for side in ("second", "first"):
             facts = self._nodes.select("node", "row_key", "size", "parity")
-            pairs = pairs.join(facts.toDF(side, f"{side}_key", f"{side}_size", f"{side}_bits"), side)
+            pairs = pairs.join(
+                facts.toDF(side, f"{side}_key", f"{side}_size", f"{side}_bits"), side
+            )
         flips = F.zip_with("first_bits", "second_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
         unshared = F.aggregate(flips, F.lit(0), lambda total, more: total + more)
         least_edits = (unshared + F.abs(F.col("first_size") - F.col("second_size"))) / 2
@@ -271,7 +273,9 @@ def _aligned(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[
         return [shingles[bounds[n] : bounds[n + 1]] for n in distinct.indices.to_numpy()]
 
     for batch in batches:
-        sizes = sum(pc.binary_length(batch[side]).to_numpy() for side in ("first_text", "second_text"))
+        sizes = sum(
+            pc.binary_length(batch[side]).to_numpy() for side in ("first_text", "second_text")
+        )
         for some in bounded_slices(sizes, TEXT_BYTES_AT_ONCE):
             pairs = batch[some]
             firsts, seconds = sequences(pairs["first_text"]), sequences(pairs["second_text"])

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillscope.llm import vantage_tree
 from tillscope.llm.arrays import run_bounds
 from tillscope.llm.frames import groups_for
-from tillscope.llm.tasks import ship_package
+from tillscope.llm.tasks import prepare_tasks
 from tillscope.operators.ranking import top_per_group
 
 SHARD_SIZE = 16_384
@@ -33,7 +33,7 @@ class VectorIndex:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        ship_package(spark)
+        prepare_tasks(spark)
 
     def write(self, vectors: DataFrame, shard_size: int = SHARD_SIZE) -> None:
         """Index every usable vector. The path must be unused; an empty table is fine."""

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillscope.llm.arrays import as_binaries, ranges
+from tillscope.llm.arrays import as_binaries, bounded_slices, ranges
 from tillscope.llm.frames import doc_id, groups_for, unused_name, whole_text
-from tillscope.llm.tasks import ship_package, text_batches
+from tillscope.llm.tasks import prepare_tasks, text_batches
 from tillscope.llm.tokenizer import Tokenizer
 from tillscope.workspace import store
 
@@ -26,6 +26,8 @@ CAPACITY = 4096
 PIECES_PER_GROUP = 20_000
 TOKENS_PER_GROUP = 16_000_000
 
+_TOKENS_PER_BATCH = 250_000
+
 
 def cut_into_pieces(
     documents: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = CAPACITY
@@ -40,7 +42,7 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -48,7 +50,7 @@ def cut_into_pieces(
             counts = -(-np.diff(bounds) // capacity)
             document, piece = np.repeat(np.arange(len(batch)), counts), ranges(0, counts)
             cuts = np.append(bounds[document] + piece * capacity, len(ids))
-            yield pa.record_batch(
+            pieces = pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(document),
                     "piece": piece.astype(np.int32),
@@ -57,6 +59,7 @@ def cut_into_pieces(
                     "ids": as_binaries(ids, cuts).cast(pa.binary()),
                 }
             )
+            yield from (pieces[some] for some in bounded_slices(np.diff(cuts), _TOKENS_PER_BATCH))
 
     return documents.select(doc_id(), whole_text()).mapInArrow(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -73,7 +76,7 @@ def place_pieces(
     does not depend on the order of the rows. Each group ends in one part-filled sequence or a few;
     with thousands of sequences per group, that is the small price of packing in parallel.
     """
-    ship_package(pieces.sparkSession)
+    prepare_tasks(pieces.sparkSession)
     added = StructType.fromDDL("sequence_id bigint, offset bigint")
     stored = store(pieces.drop(*added.names))
     count, tokens, longest = stored.agg(F.count("*"), F.sum("length"), F.max("length")).first()
@@ -107,6 +110,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     The pieces' offsets are the document boundaries that an attention mask needs.
     """
     described = ("offset", "length", "doc_id", "piece")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(
@@ -116,7 +120,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         .select(
             "sequence_id",
             "length",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
         )
     )

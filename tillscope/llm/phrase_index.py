@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import as_binaries, bounded_slices, bounds_of, bytes_of, ranges
 from tillscope.llm.frames import doc_id, groups_for, whole_text
-from tillscope.llm.tasks import ship_package, text_batches
+from tillscope.llm.tasks import prepare_tasks, text_batches
 from tillscope.llm.words import Words
 from tillscope.workspace import store
 
@@ -47,7 +47,7 @@ class PhraseIndex:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        ship_package(spark)
+        prepare_tasks(spark)
 
     def write(self, documents: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> None:
         """Index every word of every document. The path must be unused.

@@ -72,7 +72,9 @@ def fit_to_labels(
         return Ranker(bias=0.0)
 
     random, pairs = np.random.default_rng(0), _PAIRS_PER_EXAMPLE * len(values)
-    weights = _bradley_terry(values[random.choice(good, pairs)] - values[random.choice(poor, pairs)])
+    weights = _bradley_terry(
+        values[random.choice(good, pairs)] - values[random.choice(poor, pairs)]
+    )
     # Platt's targets stop short of 0 and 1, which keeps the slope finite if the labels separate.
     targets = np.where(quality == 1, 1 - 1 / (len(good) + 2), 1 / (len(poor) + 2))
     inputs = np.column_stack([values @ weights, np.ones(len(values))])

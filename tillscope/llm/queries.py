@@ -106,7 +106,9 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was kept from training."""
-    scores = scores_by_labels(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    scores = scores_by_labels(
+        read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
+    )
     predicted = F.col("keep").cast("int").alias("predicted")
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "strength")
 

@@ -211,7 +211,7 @@ def _matches(kind: Kind) -> Column:
 
 
 def _ownership(candidates: DataFrame) -> DataFrame:
-    """Per value: its repositories, its owners, and whether any certain kind has ``confirmed`` it."""
+    """Per value: its repositories, its owners, and whether a certain kind has ``confirmed`` it."""
     confirmed = F.max("confirmed").alias("confirmed")
     return (
         candidates.groupBy("value_sha256", "owner", "repository")

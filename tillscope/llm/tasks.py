@@ -21,12 +21,21 @@ from tillscope.workspace import new_run_folder
 # Steps hold some tens of bytes for each byte of text that they work on at once.
 TEXT_BYTES_AT_ONCE = 4 << 20
 
+_ROW_BYTES = 64
+# Spark reuses the buffers of Arrow batches this small, and allocates each larger one afresh.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "1m"
+
 _supplied_contexts: WeakSet = WeakSet()
 _supplying = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on all executors, including those that join later."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make the library importable on all executors, including those that join later.
+
+    Unless the session has its own limit, Arrow batches for Python are also kept small from now on.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     with _supplying:
         if context in _supplied_contexts:
@@ -36,20 +45,39 @@ def ship_package(spark: SparkSession) -> None:
             content = io.BytesIO()
             with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
                 for source in root.rglob("*.py"):
-                    archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
+                    archive.writestr(
+                        source.relative_to(root.parent).as_posix(), source.read_bytes()
+                    )
             folder = new_run_folder(spark)
             Folder(spark, folder).publish("tillscope.zip", content.getvalue())
             context.addPyFile(f"{folder}/tillscope.zip")
         _supplied_contexts.add(context)
 
 
+def regrouped(
+    batches: Iterable[pa.RecordBatch], weigh: Callable[[pa.RecordBatch], pa.Array], limit: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in full batches that weigh at most ``limit``, or hold a single heavier row."""
+    waiting, weight = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        weight += pc.sum(weigh(batch)).as_py()
+        if weight > limit:
+            rows = pa.concat_batches(waiting)
+            *full, rest = (rows[some] for some in bounded_slices(weigh(rows).to_numpy(), limit))
+            yield from full
+            waiting, weight = [rest], pc.sum(weigh(rest)).as_py()
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def text_batches(
     batches: Iterable[pa.RecordBatch], max_bytes: int = TEXT_BYTES_AT_ONCE
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into ones with at most ``max_bytes`` of ``text``, or a single longer text."""
-    for batch in batches:
-        for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
-            yield batch[rows]
+    """Batches with at most ``max_bytes`` of ``text``, or a single longer text."""
+    return regrouped(
+        batches, lambda rows: pc.add(pc.binary_length(rows["text"]), _ROW_BYTES), max_bytes
+    )
 
 
 def map_texts(table: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
@@ -57,7 +85,7 @@ def map_texts(table: DataFrame, compute: Callable[[pa.Array], Sequence], columns
 
     The table's other columns pass through.
     """
-    ship_package(table.sparkSession)
+    prepare_tasks(table.sparkSession)
     added = StructType.fromDDL(columns)
     fields = to_arrow_schema(added)
 

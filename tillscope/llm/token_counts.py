@@ -4,7 +4,6 @@ A change is a row of signed counts. Counts add up, so a batch of changes is summ
 added to the stored totals without reading any other document again.
 """
 
-import hashlib
 import uuid
 
 import numpy as np
@@ -15,7 +14,7 @@ from tillscope.llm.frames import doc_id, whole_text
 from tillscope.llm.tasks import map_texts
 from tillscope.llm.tokenizer import Tokenizer
 from tillscope.schema import as_ddl
-from tillscope.sources.files import Folder, Journal
+from tillscope.sources.files import BatchNames, Journal
 from tillscope.workspace import small_table
 
 GROUPS = ("source", "lang", "tokenizer")
@@ -66,7 +65,7 @@ class TokenRollup:
         self._spark = spark
         self._path = path
         self._journal = Journal(spark, path)
-        self._earlier_batches = Folder(spark, f"{path}/_batches")
+        self._batches = BatchNames(spark, path)
 
     def totals(self) -> DataFrame:
         """One row per group that holds documents, with its counts."""
@@ -79,7 +78,7 @@ class TokenRollup:
         more from a group than it holds raises ``ValueError`` and leaves the totals as they were.
         """
         number, current = self._journal.latest()
-        if current and current["batch"] == batch or self._earlier_batches.exists(_marker(batch)):
+        if not self._batches.is_new(batch, current and current["batch"]):
             return False
 
         record = {"batch": batch, "folder": f"_versions/{uuid.uuid4().hex}"}
@@ -94,10 +93,6 @@ class TokenRollup:
         )
         if overdrawn := self._totals_of(record).where(F.least(*counts) < 0).first():
             raise ValueError(f"batch {batch} removes more than was added: {overdrawn}")
-
-        # The journal's last record vouches for its own batch, and a marker for each earlier one.
-        if current and not self._earlier_batches.exists(_marker(current["batch"])):
-            self._earlier_batches.publish(_marker(current["batch"]), current["batch"].encode())
         self._journal.add(record, after=number)
         return True
 
@@ -105,7 +100,3 @@ class TokenRollup:
         if record is None:
             return small_table(self._spark, _TOTALS)
         return self._spark.read.schema(as_ddl(_TOTALS)).parquet(f"{self._path}/{record['folder']}")
-
-
-def _marker(batch: str) -> str:
-    return hashlib.sha256(batch.encode()).hexdigest()

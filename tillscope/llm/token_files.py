@@ -4,29 +4,35 @@
 files, with the ids as a list column. Small row groups and pages, each with the minimum and maximum
 that Parquet's page index records, let a reader skip to the rows that it wants.
 ``<path>/manifest`` has one row per file and is written last, so a corpus that has it is complete.
+
+Tasks write their files with Arrow, which handles long lists several times faster than Spark's
+writer. The path must therefore be on a shared disk, HDFS or an object store that Arrow can reach.
 """
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import as_lists
 from tillscope.llm.frames import doc_id, groups_for, whole_text, with_start
-from tillscope.llm.tasks import ship_package, text_batches
+from tillscope.llm.tasks import prepare_tasks, regrouped, text_batches
 from tillscope.llm.tokenizer import Tokenizer
-from tillscope.sources.files import require_input
-from tillscope.workspace import as_lookup
+from tillscope.sources.files import Folder, draft_name, require_input
+from tillscope.workspace import as_lookup, store
 
+_ROWS_AT_ONCE = 256
 _DOCUMENTS = "doc_id bigint, part int, offset bigint, n_tokens bigint, ids array<int>"
-_MANIFEST = (
-    "part int, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint, "
-    "start bigint"
-)
+_PARTS = "part bigint, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint"
 
 
 @dataclass(frozen=True)
@@ -39,25 +45,28 @@ class Layout:
 
     encoding: str = "dictionary"
     text_bytes_per_file: int = 64 << 20
-    row_group_bytes: int = 16 << 20
+    tokens_per_row_group: int = 4_000_000
     page_bytes: int = 256 << 10
     rows_per_page: int = 256
 
-    def writer_options(self) -> dict[str, str | int | bool]:
-        """The options that make Spark's Parquet writer follow this layout."""
+    def __post_init__(self):
         if self.encoding not in ("dictionary", "delta"):
             raise ValueError(f"the encoding must be dictionary or delta, not {self.encoding}")
-        return {
-            "compression": "zstd",
-            # Version 2 writes integers as packed deltas wherever there is no dictionary.
-            "parquet.writer.version": "v2",
-            "parquet.enable.dictionary": False,
-            "parquet.enable.dictionary#ids.list.element": self.encoding == "dictionary",
-            "parquet.block.size": self.row_group_bytes,
-            "parquet.page.size": self.page_bytes,
-            "parquet.page.row.count.limit": self.rows_per_page,
-            "parquet.page.size.row.check.min": 1,
-        }
+
+    def writer(self, sink: pa.NativeFile, schema: pa.Schema) -> pq.ParquetWriter:
+        """A writer that follows this layout. The other columns than the ids are always deltas."""
+        leaves = [name if name != "ids" else "ids.list.element" for name in schema.names]
+        by_dictionary = [leaves.pop()] if self.encoding == "dictionary" else False
+        return pq.ParquetWriter(
+            sink,
+            schema,
+            compression="zstd",
+            use_dictionary=by_dictionary,
+            column_encoding=dict.fromkeys(leaves, "DELTA_BINARY_PACKED"),
+            data_page_size=self.page_bytes,
+            max_rows_per_page=self.rows_per_page,
+            write_page_index=True,
+        )
 
 
 class TokenFiles:
@@ -65,7 +74,8 @@ class TokenFiles:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self._path = Folder(spark, path).full_path()
+        prepare_tasks(spark)
 
     def write(
         self, documents: DataFrame, tokenizer: Tokenizer, end_id: int, layout: Layout = Layout()
@@ -76,8 +86,9 @@ class TokenFiles:
         Rows with a repeated id are all kept, ordered by text; those with a null id come first.
         Other columns are ignored. An empty table gives a corpus without documents.
         """
-        ship_package(self._spark)
-        options = layout.writer_options()
+        path = self._path
+        if any(Folder(self._spark, path).names()):
+            raise FileExistsError(f"{path} is not empty")
         texts = documents.select(doc_id(), whole_text())
         text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0]
         files = max(
@@ -85,41 +96,19 @@ class TokenFiles:
             self._spark.sparkContext.defaultParallelism,
         )
 
-        def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part, written = TaskContext.get().partitionId(), 0
-            for batch in text_batches(batches):
-                ids, bounds = tokenizer.encode(batch["text"], end_id)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"],
-                        "part": np.full(len(batch), part, np.int32),
-                        "offset": written + bounds[:-1],
-                        "n_tokens": np.diff(bounds),
-                        "ids": as_lists(ids.view(np.int32), bounds),
-                    }
-                )
-                written += len(ids)
+        def write_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = TaskContext.get().partitionId()
+            return _write_file(_encoded(batches, tokenizer, end_id, part), path, part, layout)
 
         # Texts are sorted before they are encoded: choosing the ranges reads its input once more.
         ordered = texts.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
-        encoded = ordered.mapInArrow(encode, _DOCUMENTS)
-        encoded.write.options(**options).parquet(f"{self._path}/documents")
-        parts = (
-            self._rows()
-            .groupBy("part")
-            .agg(
-                F.min("doc_id").alias("first_doc_id"),
-                F.max("doc_id").alias("last_doc_id"),
-                F.count("*").alias("n_documents"),
-                F.sum("n_tokens").alias("n_tokens"),
-            )
-        )
-        with_start(parts, "part", "n_tokens").write.parquet(f"{self._path}/manifest")
+        parts = store(ordered.mapInArrow(write_part, _PARTS))
+        with_start(parts, "part", "n_tokens").write.parquet(f"{path}/manifest")
 
     def manifest(self) -> DataFrame:
         """Per file: ``part``, its first and last id, its size, and the tokens before it."""
         require_input(self._spark, f"{self._path}/manifest")
-        return self._spark.read.schema(_MANIFEST).parquet(f"{self._path}/manifest")
+        return self._spark.read.schema(f"{_PARTS}, start bigint").parquet(f"{self._path}/manifest")
 
     def read(self) -> DataFrame:
         """Per document: ``doc_id``, ``start`` (all ids before it), ``n_tokens`` and ``ids``.
@@ -128,6 +117,24 @@ class TokenFiles:
         """
         return self._located(self._rows(), self.manifest())
 
+    def scan(self, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+        """What ``step`` makes of all rows of :meth:`read`, as a table with ``schema``.
+
+        Each task decodes one file straight into Arrow batches, which suits a pass over all tokens.
+        """
+        path, parts = self._path, self.manifest()
+
+        def scan_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+                system, folder = _documents_folder(path)
+                with pq.ParquetFile(f"{folder}/{_name(part['part'])}", filesystem=system) as file:
+                    for rows in file.iter_batches(_ROWS_AT_ONCE, use_threads=False):
+                        rows = rows.append_column("start", pc.add(rows["offset"], part["start"]))
+                        yield step(rows.select(["doc_id", "start", "n_tokens", "ids"]))
+
+        dealt = parts.repartitionById(max(1, parts.count()), F.col("part").cast("int"))
+        return dealt.mapInArrow(scan_parts, schema)
+
     def read_range(self, start: int, stop: int) -> DataFrame:
         """The corpus's ids from ``start`` up to ``stop``, as rows of :meth:`read` cut to fit."""
         end = F.col("start") + F.col("n_tokens")
@@ -163,3 +170,65 @@ class TokenFiles:
         return rows.join(as_lookup(parts.select("part", "start")), "part").select(
             "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids"
         )
+
+
+def _encoded(
+    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int, part: int
+) -> Iterator[pa.RecordBatch]:
+    written = 0
+    for batch in text_batches(batches):
+        ids, bounds = tokenizer.encode(batch["text"], end_id)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "part": np.full(len(batch), part, np.int32),
+                "offset": written + bounds[:-1],
+                "n_tokens": np.diff(bounds),
+                "ids": as_lists(ids.view(np.int32), bounds),
+            }
+        )
+        written += len(ids)
+
+
+def _write_file(
+    batches: Iterable[pa.RecordBatch], path: str, part: int, layout: Layout
+) -> Iterator[pa.RecordBatch]:
+    """Write the rows, if there are any, as one file, and yield its row of the manifest.
+
+    The file gets its name only when it is whole. Every attempt at a task writes the same rows, so
+    after the loss of an executor it does not matter whose file stays.
+    """
+    system, folder = _documents_folder(path)
+    system.create_dir(folder)
+    row_groups = regrouped(batches, lambda rows: rows["n_tokens"], layout.tokens_per_row_group)
+    if (first := next(row_groups, None)) is None:
+        return
+    draft, documents, tokens = f"{folder}/{draft_name()}", 0, 0
+    with system.open_output_stream(draft) as sink, layout.writer(sink, first.schema) as writer:
+        for rows in chain([first], row_groups):
+            writer.write_batch(rows, row_group_size=len(rows))
+            documents, tokens = documents + len(rows), tokens + pc.sum(rows["n_tokens"]).as_py()
+    if system.get_file_info(f"{folder}/{_name(part)}").type == FileType.NotFound:
+        system.move(draft, f"{folder}/{_name(part)}")
+    else:
+        system.delete_file(draft)
+    yield pa.record_batch(
+        {
+            "part": [part],
+            "first_doc_id": first["doc_id"][:1],
+            "last_doc_id": rows["doc_id"][-1:],
+            "n_documents": [documents],
+            "n_tokens": [tokens],
+        }
+    )
+
+
+def _documents_folder(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path as Hadoop spells it, and the documents' folder on it."""
+    if path.startswith("file:"):
+        return LocalFileSystem(), f"{path.removeprefix('file:')}/documents"
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", f"{path}/documents"))
+
+
+def _name(part: int) -> str:
+    return f"part-{part:08d}.parquet"

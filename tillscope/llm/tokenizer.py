@@ -2,25 +2,27 @@
 
 import hashlib
 import os
-import re
 import string
-from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
-from tillscope.llm.arrays import as_binaries, bytes_of
+from tillscope.llm.arrays import as_binaries, bounds_of, bytes_of
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 400_000
+MAX_REMEMBERED_BYTES = 64 << 20
 
-_MAX_REMEMBERED_LENGTH = 32
+_MAX_CHUNKS = 500
+_WORDS_AT_ONCE = 256
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_PLAIN_WORD = f"^ ?[{_LETTERS}]+$"
 _ENDS_A_WORD = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
 # A tokenizer is used word by word only if that changes nothing in this text and its own tokens.
 _PROBE = f"It's 3.14, isn't it?  Año, é.\n\nA.\nb,c ...x*y \t  ź. 中文 ΟΔΟΣ. {_LETTERS} \r\n end "
@@ -67,11 +69,10 @@ class _TextEncoder:
         self._library = library
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = bytes_of(pa.array(map(self._ids, texts.to_pylist()), pa.large_binary()))
-        return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
-
-    def _ids(self, text: str) -> bytes:
-        return array("I", self._library.encode(text, add_special_tokens=False).ids).tobytes()
+        ids = [
+            self._library.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()
+        ]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of([*map(len, ids)])
 
 
 class _WordEncoder(_TextEncoder):
@@ -79,13 +80,11 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, library: tokenizers.Tokenizer):
         super().__init__(library)
-        self._known: dict[str, bytes] = {}
-        self._misses = 0
-        self._merge = library.model.tokenize
+        self._known = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
         # Plain words skip the library's costly preparation: its effect on each letter is known.
         spelling = {letter: self._prepared(letter) for letter in _LETTERS}
         space = self._prepared(" a").removesuffix(spelling["a"])
-        self._spelling = str.maketrans({**spelling, " ": space})
+        self._spelling = str.maketrans({**spelling, " ": space, "\n": "\n"})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = bytes_of(texts)
@@ -93,25 +92,40 @@ class _WordEncoder(_TextEncoder):
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binaries(data, cuts).view(pa.large_string()).dictionary_encode()
-        known, distinct = self._known.get, words.dictionary.to_numpy(zero_copy_only=False)
-        word_ids = pa.array([known(word) or self._learn(word) for word in distinct], pa.binary())
-        ids, word_bounds = bytes_of(word_ids.take(words.indices))
+        ids, word_bounds = bytes_of(self._ids_of(words.dictionary).take(words.indices))
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
         return ids.view(ID_TYPE), bounds // ID_TYPE.itemsize
 
-    def _learn(self, word: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(word):
-            tokens = self._merge(word.translate(self._spelling))
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        else:
-            ids = self._ids(word)
-        # Frequent words are met early. A fresh start now and then follows a changing corpus.
-        self._misses += 1
-        if self._misses % (16 * MAX_REMEMBERED_WORDS) == 0:
-            self._known.clear()
-        if len(self._known) < MAX_REMEMBERED_WORDS and len(word) <= _MAX_REMEMBERED_LENGTH:
-            self._known[word] = ids
-        return ids
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words. Only those not met before are encoded."""
+        while self._known.nbytes > MAX_REMEMBERED_BYTES:
+            self._known = self._known[: len(self._known) // 2]  # Frequent words were met early.
+        if self._known["word"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
+        found = pc.index_in(self._known["word"], value_set=words)
+        places = [found.drop_null().to_numpy()]
+        parts = self._known["ids"].filter(found.is_valid()).chunks
+
+        is_new = np.ones(len(words), bool)
+        is_new[places[0]] = False
+        new = np.flatnonzero(is_new)
+        plain = np.array(pc.match_substring_regex(words.take(new), _PLAIN_WORD))
+        for some, encode in ((new[plain], self._encode_plain), (new[~plain], super().encode)):
+            chosen = words.take(some)
+            places.append(some)
+            parts.append(as_binaries(*encode(chosen)))
+            learnt = pa.table([chosen, parts[-1]], schema=self._known.schema)
+            self._known = pa.concat_tables([self._known, learnt])
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        merge, ids, lengths = self._library.model.tokenize, [], []
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            text = "\n".join(words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False))
+            tokens = list(map(merge, text.translate(self._spelling).split("\n")))
+            lengths += map(len, tokens)
+            ids.append(np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), ID_TYPE))
+        return np.concatenate([np.zeros(0, ID_TYPE), *ids]), bounds_of(lengths)
 
     def _prepared(self, word: str) -> str:
         normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
