@@ -6,6 +6,8 @@ columns they were given. Nulls, empty and long texts, repeated rows and empty ta
 each stage's operator says; no stage loses a row for such a reason, except that repeats are copies.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tillscope.llm import decontamination, near_duplicates, packing, quality, qu
 from tillscope.llm.frames import unused_name
 from tillscope.llm.phrase_index import PhraseIndex
 from tillscope.llm.tokenizer import Tokenizer
+from tillscope.session import build_session
 from tillscope.sources.catalog import read_table
 from tillscope.workspace import new_run_folder, store
 
@@ -70,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
