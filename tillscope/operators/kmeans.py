@@ -5,23 +5,25 @@ at a time with dozens of scans each, and its result changes with the partitionin
 share a handful of scans:
 
 1. One aggregation gives each market's scaling.
-2. Another pools all customers in the cells of a grid. Nobody is sampled away, so a few very large
-   customers can still form a cluster. Each fit takes its starting centres from these cells.
-3. Lloyd iterations over all customers finish the fits. Two or three usually do.
+2. Another draws weighted candidate centres for each market and seed, by a hash of place and seed.
+   Distant places are favoured, so a few very large customers can still form a cluster. As in
+   k-means||, each fit reduces its candidates to starting centres.
+3. Lloyd iterations over all customers finish the fits. A few usually do.
 
-No choice depends on row order or partitioning, and means are rounded above the noise that the order
-of summing leaves in them. The same customers therefore get the same model.
+No choice depends on row order, partitioning, size or other markets, and means are rounded above the
+noise that the order of summing leaves in them. The same customers therefore get the same model.
 """
 
 import logging
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillscope.functions.geometry import index_of_least, squared_distances
+from tillscope.operators.ranking import top_per_group
 from tillscope.operators.reshape import with_computed_once
 from tillscope.operators.scaling import complete_rows, scaling_aggregates, z_names, z_scores
 from tillscope.operators.seeding import DECIMALS, starting_centres
@@ -31,7 +33,7 @@ from tillscope.workspace import as_lookup, evaluate, materialize
 log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 300
-MAX_CELLS = 50_000
+CANDIDATES = 1000
 
 # A fit is settled once moving its centres to their members' means would change the cluster of at
 # most this share of customers, and lower the error by at most this share.
@@ -82,7 +84,7 @@ def fit_kmeans(
         .withColumn("seed", F.explode(F.lit(list(seeds))))
         .where("k <= num_points")
     )
-    fits = evaluate(points.start(wanted))
+    fits = evaluate(points.start(wanted, seeds))
     for _ in range(MAX_ITERATIONS):
         moving = fits.where("NOT settled")
         if moving.isEmpty():
@@ -108,20 +110,20 @@ class _Points:
         self._max_k = max_k
         self._fit = [*by, "k", "seed"]
 
-    def start(self, wanted: DataFrame) -> DataFrame:
+    def start(self, wanted: DataFrame, seeds: Sequence[int]) -> DataFrame:
         """Give the wanted fits a ``proposal`` of centres, and no ``clusters`` yet."""
         axes = self._axes
 
-        def propose(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+        def propose(key: tuple, drawn: pd.DataFrame) -> pd.DataFrame:
             *_, k, seed = key
-            centres = starting_centres(cells[axes].to_numpy(), cells["weight"].to_numpy(), k, seed)
+            centres = starting_centres(drawn[axes].to_numpy(), drawn["weight"].to_numpy(), k, seed)
             return pd.DataFrame([(*key, centres.tolist())])
 
-        may_be_many = not wanted.where(f"num_points > {MAX_CELLS}").isEmpty()
         fits = wanted.select(*self._fit)
         result = fits.withColumn("proposal", F.expr("CAST(NULL AS array<array<double>>)")).schema
         proposals = (
-            _beside(self._cells(may_be_many), fits, self._by)
+            _beside(self._candidates(seeds), fits, self._by)
+            .where("seed = drawn_for")
             .repartition(wanted.sparkSession.sparkContext.defaultParallelism, *self._fit)
             .groupBy(*self._fit)
             .applyInPandas(propose, result)
@@ -174,26 +176,32 @@ class _Points:
             .select(*fits.columns)
         )
 
-    def _cells(self, may_be_many: bool) -> DataFrame:
-        """The points pooled on a grid so coarse that no market has over ``MAX_CELLS`` cells."""
-        steps = _GRID_STEPS
-        cells = self._pooled(self._rows.withColumn("weight", F.lit(1)), steps)
-        while may_be_many:
-            cells = materialize(cells)
-            if cells.groupBy(*self._by).count().where(f"count > {MAX_CELLS}").isEmpty():
-                break
-            steps /= 1.5
-            cells = self._pooled(cells, steps)
-        return cells
-
-    def _pooled(self, weighted: DataFrame, steps: float) -> DataFrame:
-        cell = (F.expr(f"int(rint(asinh(`{axis}`) * {steps}D))") for axis in self._axes)
-        means = (F.expr(f"sum(`{axis}` * weight) / sum(weight) AS `{axis}`") for axis in self._axes)
-        return (
-            weighted.groupBy(*self._by, *cell)
-            .agg(*means, F.sum("weight").alias("weight"))
-            .select(*self._by, *self._axes, "weight")
+    def _candidates(self, seeds: Sequence[int]) -> DataFrame:
+        """Weighted places that stand for each market's customers, ``drawn_for`` each seed.
+
+        Customers are pooled in the cells of a fixed grid. A cell's importance grows with its
+        customers and their distance from the mean (Bachem, Lucic and Krause, 2018). Priority
+        sampling (Duffield, Lund and Thorup, 2007) then keeps all important cells, and lets some of
+        the others weigh for the rest.
+        """
+        steps = [f"int(rint(asinh(`{axis}`) * {_GRID_STEPS}D))" for axis in self._axes]
+        distance = " + ".join(f"pow(sinh({step} / {_GRID_STEPS}D), 2)" for step in steps)
+        cells = self._rows.groupBy(*self._by, *map(F.expr, steps)).agg(
+            *(F.avg(axis).alias(axis) for axis in self._axes),
+            F.expr("count(*) AS size"),
+            F.expr(f"count(*) * (1 + ({distance}) / {len(steps)}) AS importance"),
+            F.expr(f"xxhash64({', '.join(steps)}) AS place"),
+        )
+        luck = (F.shiftrightunsigned(F.xxhash64("place", "drawn_for"), 11) + 1) / 2.0**53
+        tickets = cells.withColumn("drawn_for", F.explode(F.lit(list(seeds)))).withColumn(
+            "priority", F.col("importance") / luck
         )
+        draw = [*self._by, "drawn_for"]
+        drawn = top_per_group(tickets, draw, [F.desc("priority"), "place"], CANDIDATES, "rank")
+        last_priority = F.when(F.col("rank") == CANDIDATES, F.col("priority"))
+        stands_for = F.max(last_priority).over(Window.partitionBy(*draw)) / F.col("importance")
+        weight = F.col("size") * F.greatest(stands_for, F.lit(1.0))
+        return drawn.select(*draw, *self._axes, weight.alias("weight"))
 
     def _with_enough_centres(self, fits: DataFrame) -> DataFrame:
         """Add the farthest point to each proposal that is short, as after a cluster has emptied.

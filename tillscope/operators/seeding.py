@@ -1,4 +1,4 @@
-"""Starting centres for k-means, chosen in a task from a weighted summary of bounded size.
+"""Reducing a fixed number of weighted candidates to the starting centres of one k-means fit.
 
 The method is k-means++ (Arthur and Vassilvitskii, 2007) with restarts.
 """
