@@ -172,3 +172,14 @@ def test_the_spend_forecast_beats_its_baselines_and_is_saved(spark, medium_data,
     model = load_pipeline(spark, f"{folder}/spend_model")
     again = to_pandas(prediction.with_forecast(forecast.select(*FEATURES), model))
     assert sorted(again.predicted_spend) == pytest.approx(sorted(found.predicted_spend))
+
+
+def test_the_forest_does_not_depend_on_the_cores_or_the_input_layout(spark, planted, monkeypatch):
+    noisy = planted.withColumn("churned", (planted.customer_id % 7 < 3).cast("int"))
+
+    def probabilities(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = prediction.fit_churn_forest(prediction.prepare_examples(noisy.repartition(cores)))
+        return rows_of(prediction.with_churn_probability(noisy, model))
+
+    assert probabilities(2) == probabilities(5)

@@ -19,23 +19,31 @@ from tillscope.operators.evaluation import area_under_roc, fold_number
 from tillscope.operators.scaling import complete_rows, is_complete
 from tillscope.parallel import run_together
 from tillscope.schema import MEASURES
-from tillscope.workspace import as_lookup, evaluate, materialize, small_table
+from tillscope.workspace import as_lookup, cached, evaluate, materialize, small_table
 
 DEPTH = 5
 TUNING_DEPTHS = (3, 6, 9)
 CHURN_THRESHOLD = 0.5
+MIN_PARTITIONS = 4
+ROWS_PER_PARTITION = 1_000_000
 
 _FOREST = {"numTrees": 20, "maxBins": 64, "minInstancesPerNode": 10, "seed": 42}
 
 
-def prepare_examples(examples: DataFrame) -> DataFrame:
-    """The complete rows, spread over all cores in an order that the customer ids decide.
+def prepare_examples(
+    examples: DataFrame,
+    min_partitions: int = MIN_PARTITIONS,
+    rows_per_partition: int = ROWS_PER_PARTITION,
+) -> DataFrame:
+    """The complete rows, in partitions and an order that the customer ids decide.
 
-    A forest's bootstrap follows row positions, so this is what makes training repeatable.
+    A forest's bootstrap follows partitions and row positions. Their number depends on the rows and
+    these two settings alone, so the same examples give the same model on any cluster.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    rows = complete_rows(examples).repartition(cores, "customer_id")
-    return materialize(rows.sortWithinPartitions("customer_id"))
+    rows = materialize(complete_rows(examples))
+    partitions = max(min_partitions, -(-rows.count() // rows_per_partition))
+    ordered = rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+    return materialize(ordered)
 
 
 def fit_churn_forest(examples: DataFrame, max_depth: int = DEPTH) -> PipelineModel:
@@ -79,9 +87,10 @@ def cross_validate_depths(
         unseen = split.where(F.col("fold") == fold).withColumn("max_depth", F.lit(depth))
         return with_churn_probability(unseen, model)
 
-    parts = run_together(*(partial(predict_fold, d, f) for d in depths for f in range(folds)))
     columns = ["customer_id", "max_depth", "churned", "fold", "churn_probability"]
-    predictions = materialize(reduce(DataFrame.unionByName, parts).select(*columns))
+    with cached(split):
+        parts = run_together(*(partial(predict_fold, d, f) for d in depths for f in range(folds)))
+        predictions = materialize(reduce(DataFrame.unionByName, parts).select(*columns))
     scores = evaluate(area_under_roc(predictions, "churn_probability", "max_depth"))
     best_depth = scores.orderBy(F.desc("auc"), "max_depth").first()["max_depth"]
     return predictions.join(as_lookup(scores), "max_depth").select(
