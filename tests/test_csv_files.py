@@ -38,6 +38,15 @@ def test_an_output_is_overwritten_and_sorted_across_its_parts(spark, tmp_path, s
     assert [row for part in parts for row in part[1:]] == [f"{n},1.5,0,," for n in range(1, 21)]
 
 
+def test_one_large_labelled_file_is_read_by_several_tasks(spark, tmp_path, setting):
+    path = tmp_path / "segments.csv"
+    path.write_text("CustomerID,Churn_Risk,Segment\n" + '1,High,"a ""b"", c"\n' * 1000)
+    setting("spark.sql.files.maxPartitionBytes", 4000)
+    found = read_csv(spark, str(path))
+    assert found.rdd.getNumPartitions() > 3
+    assert rows_of(found) == [(1, "High", 'a "b", c')] * 1000
+
+
 def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for path in (tmp_path, tmp_path / "notes.txt"):

@@ -1,6 +1,7 @@
 """The batch jobs from end to end. The exports, with their faults, are made up for the tests."""
 
 import math
+from datetime import date
 from pathlib import Path
 
 import pandas as pd
@@ -19,10 +20,11 @@ from tests.support import (
     to_pandas,
 )
 from tillscope.operators.segmentation import TooFewPointsError
-from tillscope.plans import loads, resumable
+from tillscope.plans import incremental, loads, resumable
 from tillscope.plans.ingest import build_features, inspect_exports
 from tillscope.plans.resumable import ResumableRun
 from tillscope.plans.segmentation import full_run, upsert_run
+from tillscope.plans.snapshots import backfill_snapshots
 from tillscope.queries import features, ingest, segmentation
 from tillscope.schema import CLUSTERS, FEATURES
 from tillscope.sources.csv_files import write_csv
@@ -161,3 +163,32 @@ def test_a_restart_does_only_the_work_that_is_left(spark, folder, monkeypatch):
     assert run(k=2) == ["features", "segments", "summary"]
     summary = csv_lines(f"{folder}/out/summaries/cluster_summary")[1:]
     assert sum(int(row.split(",")[1]) for row in summary) == 6
+
+
+@pytest.mark.parametrize("months", [(), [date(2031, 1, 9), date(2024, 2, 1)]], ids=["all", "named"])
+def test_a_month_that_has_lost_its_lines_loses_its_snapshot(spark, folder, months):
+    def backfill(second_purchase, months=()):
+        lines = lines_table(spark, line(1, "a", "2024-01-05"), line(1, "b", second_purchase))
+        return rows_of(backfill_snapshots(lines, folder, months), "month", "num_orders")
+
+    assert backfill("2031-01-05") == [(date(2024, 1, 1), 1), (date(2031, 1, 1), 2)]
+    assert backfill("2024-02-05", months) == [(date(2024, 1, 1), 1), (date(2024, 2, 1), 2)]
+
+
+def test_an_unfinished_merge_leaves_nothing_for_its_corrected_retry(spark, folder, monkeypatch):
+    def delivery(*orders):
+        return lines_table(spark, *(line(*order, "2024-01-01") for order in orders))
+
+    saved = incremental.IncrementalFeatures(spark, folder)
+    for batch, failed, corrected in [
+        ("first", [(1, "z")], [(1, "a")]),
+        ("second", [(1, "b"), (2, "c")], [(1, "a"), (1, "b"), (3, "d")]),
+    ]:
+        with monkeypatch.context() as broken, pytest.raises(NameError):
+            broken.delattr(incremental, "_totals")
+            saved.merge(delivery(*failed), batch)
+        assert saved.merge(delivery(*corrected), batch)
+    assert saved.merge(delivery((1, "z"), (2, "c")), "third")
+    assert not saved.merge(delivery((4, "e")), "first")
+    shown = ("customer_id", "total_spend", "num_orders")
+    assert rows_of(saved.read(), *shown) == [(1, 4.0, 3), (2, 1.0, 1), (3, 1.0, 1)]

@@ -18,11 +18,12 @@ from tests.support import (
     z_matrix,
 )
 from tillscope import workspace
-from tillscope.operators import kmeans, segmentation
+from tillscope.operators import kmeans, segmentation, stored_centres
 from tillscope.operators.cluster_quality import cluster_quality
 from tillscope.operators.scaling import Scaling, standardize, z_names
 from tillscope.operators.segment_model import SegmentModel
 from tillscope.operators.segmentation import Fits, TooFewPointsError, fit_segments, with_clusters
+from tillscope.operators.stored_centres import StoredCentres
 from tillscope.queries import segmentation as queries
 from tillscope.schema import CLUSTERS, FEATURES, MEASURES
 from tillscope.sources.models import load_segment_model, save_segment_model
@@ -56,7 +57,7 @@ def test_assignment_takes_the_lower_number_on_ties_and_skips_incomplete_rows(spa
 
 
 def test_a_model_without_centres_assigns_nobody(spark):
-    model = SegmentModel.from_labels(small_table(spark, CLUSTERS, [(1, 1.0, 1, 1.0, 1, None)]))
+    model = StoredCentres.from_labels(small_table(spark, CLUSTERS, [(1, 1.0, 1, 1.0, 1, None)]))
     assigned = model.assign(features_table(spark, [(1, 1.0, 1, 1.0, 1)]))
     assert rows_of(assigned, "cluster_no", "squared_distance") == [(None, None)]
 
@@ -98,8 +99,8 @@ def test_points_that_scaling_cannot_tell_apart_count_as_one(spark):
         fit_segments(features_table(spark, [(n, x, 1, 1.0, 1) for n, x in enumerate(spends)]))
 
 
-def test_a_fit_from_a_coarsened_grid_is_as_good(spark, medium_data, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_CELLS", 300)
+def test_a_fit_from_few_candidates_is_as_good(spark, medium_data, monkeypatch):
+    monkeypatch.setattr(kmeans, "CANDIDATES", 100)
     features = spark.read.parquet(f"{medium_data}/prior_features.parquet")
     assert_good_clusters(to_pandas(with_clusters(features, fit_segments(features))))
 
@@ -166,6 +167,18 @@ def test_other_markets_do_not_change_a_market(spark, small_data):
     assert rows_of(together, *alone.columns) == rows_of(alone)
 
 
+def test_a_huge_market_changes_no_other(spark, medium_data):
+    home = spark.read.parquet(f"{medium_data}/prior_features.parquet")
+    home = home.withColumn("market", F.col("customer_id") % 3)
+    scattered = (
+        F.pmod(F.xxhash64("id", F.lit(axis)), 1000) + F.expr(f"if(id % 4 = {axis}, 1000, 0)")
+        for axis in range(4)
+    )
+    huge = spark.range(400_000).select(F.col("id").alias("customer_id"), *scattered, F.lit(9))
+    together = segmentation.with_market_clusters(home.union(huge), ["market"]).where("market < 9")
+    assert rows_of(together) == rows_of(segmentation.with_market_clusters(home, ["market"]))
+
+
 def test_refining_equals_plain_lloyd_iterations(spark, medium_data, customers):
     points, centres = z_matrix(customers), np.array(list(segmentation.STANDARD_CENTRES.values()))
     iterations, movement = 0, math.inf
@@ -192,7 +205,19 @@ def test_a_centre_without_members_stays_where_it_is(spark):
     ]
 
 
-def test_cluster_quality_equals_a_comparison_of_all_pairs(spark, small_data):
+def test_any_number_of_stored_labels_makes_a_model(spark):
+    count = workspace.MAX_BROADCAST_ROWS + 1
+    stored = small_table(spark, CLUSTERS, [(n, float(n), 1, 1.0, 1, -n) for n in range(count)])
+    arrivals = features_table(spark, [(1, 7.2, 1, 1.0, 1), (2, 1e9, 1, 1.0, 1), INCOMPLETE[0]])
+    assigned = StoredCentres.from_labels(stored).assign(arrivals)
+    assert rows_of(assigned, "customer_id", "cluster_no") == [(-1, None), (1, -7), (2, 1 - count)]
+
+
+@pytest.mark.parametrize("per_block", [1000, 1])
+def test_cluster_quality_equals_a_comparison_of_all_pairs(
+    spark, small_data, monkeypatch, per_block
+):
+    monkeypatch.setattr(stored_centres, "CENTRES_PER_BLOCK", per_block)
     members = complete(pd.read_parquet(f"{small_data}/dim_customer_clusters.parquet")).dropna()
     points, labels = z_matrix(members), members.cluster_no.to_numpy(int)
     numbers, pairs = sorted(set(labels)), distance_matrix(points, points)

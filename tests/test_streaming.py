@@ -9,10 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, line, lines_table, rows_of, run_sql
-from tillscope.operators.segment_model import SegmentModel
+from tillscope.operators.stored_centres import StoredCentres
 from tillscope.queries import ingest, streams
 from tillscope.schema import CLUSTERS, FEATURES
-from tillscope.sources import tables
 from tillscope.sources.catalog import read_table, stream_parquet
 from tillscope.sources.inputs import read_customers
 from tillscope.streaming.clusters import DriftingCentres, LiveClusters, LiveLabels, LiveSummary
@@ -56,8 +55,7 @@ class Inbox:
 
 
 @pytest.fixture
-def inbox(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
 
 
@@ -92,7 +90,7 @@ def test_jobs_on_clusters_survive_mishaps(spark, small_data, inbox, job, table,
 
 
 def test_labelling_survives_mishaps(spark, small_data, inbox):
-    model = SegmentModel.from_labels(read_table(spark, small_data, "dim_customer_clusters"))
+    model = StoredCentres.from_labels(read_table(spark, small_data, "dim_customer_clusters"))
     source = f"{small_data}/prior_features.parquet"
     found = inbox.deliver_with_mishaps(lambda: LiveLabels(spark, inbox.job_folder, model), source)
     expected = run_sql(streams.STREAM_CLUSTER_ASSIGNMENT_SQL, small_data)
@@ -151,4 +149,22 @@ def test_centres_follow_the_current_rows_of_their_members(spark, inbox):
     inbox.lose_last_commit()
     found = inbox.deliver(job, updates((4, 0, -50.0), (8, 8, 0.4)))
     assert rows_of(found, *shown) == [pytest.approx((0, -0.3, 2, 0.7)), pytest.approx((1, 2, 3, 1))]
-    assert job.model().centres[0][0] == pytest.approx(-0.3)
+    assert rows_of(job.model().table, "z_total_spend")[0] == pytest.approx((-0.3,))
+
+
+def test_one_update_moves_the_summary_by_reading_one_partition(spark, inbox, monkeypatch):
+    def update(number, spend):
+        rows = [(number, 0, spend, 1, 1.0, 91, 1)]
+        return small_table(spark, {"update_id": "bigint", **CLUSTERS}, rows).toArrow()
+
+    stored = small_table(spark, CLUSTERS, [(n, 0.25, 1, 1.0, 1, n % 2) for n in range(100)])
+    job = LiveSummary(spark, inbox.job_folder, stored)
+    inbox.deliver(job, update(1, 1e300))
+    assert len(job.table.data_folders()) > 1
+
+    scanned, scan = [], job.table._scan
+    monkeypatch.setattr(job.table, "_scan", lambda *args: scanned.append(args[0]) or scan(*args))
+    found = inbox.deliver(job, update(2, 0.25))
+    assert {len(folders) for folders in scanned} == {1}
+    shown = ("cluster_no", "num_customers", "avg_total_spend", "num_high_churn_risk")
+    assert rows_of(found, *shown) == [(0, 49, 0.25, 0), (1, 51, 0.25, 1)]

@@ -2,6 +2,7 @@
 
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,22 +110,53 @@ def test_a_reader_keeps_the_version_it_opened(spark, folder, rows):
     assert table.unused_folders() == old_folders
 
 
-def test_patches_replace_all_rows_of_a_key_and_are_folded_in(spark, folder, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+def test_rows_replace_all_stored_rows_of_their_keys(spark, folder, rows):
     table = ParquetTable(spark, folder)
     table.replace(rows((1, 1.0), (1, 1.5), (2, 2.0)))
-    table.patch(rows((1, 3.0), (3, 3.0)), "customer_id")
-    table.patch(rows((3, 4.0), (3, 5.0)), "customer_id")
-    assert len(table.data_folders()) == 3
+    table.replace_keys(rows((1, 3.0), (3, 3.0)), "customer_id")
+    table.replace_keys(rows((3, 4.0), (3, 5.0)), "customer_id")
     assert rows_of(table.read()) == [(1, 3.0), (2, 2.0), (3, 4.0), (3, 5.0)]
 
-    table.patch(rows((3, 6.0)), "customer_id")
-    assert len(table.data_folders()) == 1
-    table.patch(rows((2, 7.0)), "customer_id")
-    table.append(rows((2, 8.0)))
+    table.replace_keys(rows((2, 7.0)), "customer_id")
+    table.append(rows((2, 8.0), (3, 8.0)))
+    table.replace_keys(rows((3, 6.0)), "customer_id")
+    table.replace_keys(rows(), "customer_id")
     assert rows_of(table.read()) == [(1, 3.0), (2, 7.0), (2, 8.0), (3, 6.0)]
+    assert rows_of(table.read_keys(rows((2, 0.0), (9, 0.0)), "customer_id")) == [(2, 7.0), (2, 8.0)]
     with pytest.raises(ValueError, match="keyed by customer_id"):
-        table.patch(rows((2, 7.0)), "total_spend")
+        table.replace_keys(rows((2, 7.0)), "total_spend")
+
+
+def test_an_upsert_of_one_customer_rewrites_one_partition(spark, folder, rows):
+    table = ParquetTable(spark, folder)
+    table.upsert(rows(*((n, 1.0) for n in range(200))), "customer_id")
+    before = set(table.data_folders())
+    table.upsert(rows((7, 2.0)), "customer_id")
+    assert len(before) == tables.MIN_PARTITIONS
+    (replaced,) = before - set(table.data_folders())
+    assert before & set(table.unused_folders()) == {replaced}
+    assert rows_of(table.read()) == [(n, 1.0 + (n == 7)) for n in range(200)]
+
+
+def test_a_table_gets_more_partitions_as_it_grows(spark, folder, rows, monkeypatch):
+    table = ParquetTable(spark, folder)
+    table.upsert(rows(*((n, 1.0) for n in range(200))), "customer_id")
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 300)
+    for _ in range(2):
+        table.upsert(rows((7, 2.0)), "customer_id")
+        monkeypatch.undo()
+    assert len(table.data_folders()) > tables.MIN_PARTITIONS
+    assert rows_of(table.read()) == [(n, 1.0 + (n == 7)) for n in range(200)]
+
+
+def test_other_tools_never_see_two_versions_at_once(spark, folder, rows):
+    table = ParquetTable(spark, folder)
+    table.replace(rows((1, 1.0), (2, 1.0)))
+    table.upsert(rows((1, 2.0)), "customer_id")
+    assert pd.read_parquet(folder).empty
+    assert spark.read.schema("customer_id long").parquet(folder, recursiveFileLookup=True).isEmpty()
+    current = pd.concat(map(pd.read_parquet, table.data_folders()))
+    assert sorted(current[list(TYPES)].itertuples(index=False)) == [(1, 2.0), (2, 1.0)]
 
 
 def test_publishing_takes_over_new_columns(spark, folder, rows):
@@ -183,6 +215,13 @@ def test_an_existing_database_table_may_use_the_csv_names(database, stored, rows
     assert rows_of(stored.read(), "customer_id", "total_spend") == [(1, 2.0)]
 
 
+def test_the_named_jdbc_class_is_loaded(spark, database):
+    known = Database(spark, database.url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    assert not known.table("absent").exists()
+    with pytest.raises(Exception, match="ClassNotFoundException: no.such.Driver"):
+        Database(spark, database.url, {"driver": "no.such.Driver"}).table("absent").exists()
+
+
 def test_table_names_cannot_carry_sql_and_passwords_are_not_shown(spark):
     # The address and password are made up for the test.
     database = Database(spark, "jdbc:none://example.invalid?password=pear", {"password": "pear"})

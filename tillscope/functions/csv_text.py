@@ -24,6 +24,11 @@ def first_record(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, rf"\A{_RECORD}", 1), F.lit(""))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted field open for the next line."""
+    return line.rlike(rf'\A(?:[^"]++|(?<![^,])"{_INSIDE_QUOTES}"|(?<=[^,])")*+"')
+
+
 def split_records(text: Column) -> Column:
     """All records of the text, without their line ends. Blank lines are no records."""
     return F.regexp_extract_all(text, F.lit(rf"\G{_RECORD}"), 1)

@@ -1,12 +1,10 @@
 """How tight and how well separated labelled clusters are."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.geometry import double_array
 from tillscope.functions.numbers import ratio
-from tillscope.operators.scaling import Scaling
-from tillscope.operators.segment_model import SegmentModel, cluster_members, cluster_shapes
+from tillscope.operators.stored_centres import StoredCentres, cluster_members
 
 
 def cluster_quality(clusters: DataFrame) -> DataFrame:
@@ -16,35 +14,20 @@ def cluster_quality(clusters: DataFrame) -> DataFrame:
     members of a cluster is its distance to their mean plus their variance, so the silhouette is
     exact without looking at any pair of customers. With a single cluster it is null.
     """
-    scaling, shapes = cluster_shapes(clusters)
-    model = SegmentModel(scaling, {}).recentred(shapes)
-    numbers = double_array(model.numbers)
-    sizes = double_array(shapes[number].size for number in model.numbers)
-    variances = double_array(_variance(shapes[number], scaling) for number in model.numbers)
-
-    measured = model.with_distances(cluster_members(clusters), "to_means").select(
-        "cluster_no",
-        "to_means",
-        F.zip_with("to_means", variances, lambda near, spread: near + spread).alias("to_members"),
-        (F.array_position(numbers, F.col("cluster_no")) - 1).cast("int").alias("own"),
-    )
-    own = F.col("own")
-    scored = measured.select(
-        "cluster_no",
-        F.col("to_means")[own].alias("distance"),
-        (F.array_min("to_means") < F.col("to_means")[own]).alias("misplaced"),
-        ratio(F.col("to_members")[own] * sizes[own], sizes[own] - 1).alias("a"),
-        F.array_min(F.filter("to_members", lambda _, slot: slot != own)).alias("b"),
+    own = (F.array_position("centres.cluster_no", F.col("cluster_no")) - 1).cast("int")
+    distance, size = F.get("distances", own), F.get("centres", own)["num_customers"]
+    to_members = F.zip_with("distances", "centres.variance", lambda near, spread: near + spread)
+    scored = StoredCentres.from_labels(clusters).with_least(
+        cluster_members(clusters),
+        distance=distance,
+        nearest=F.array_min("distances"),
+        a=ratio((distance + F.get("centres", own)["variance"]) * size, size - 1),
+        b=F.array_min(F.filter(to_members, lambda _, slot: slot != own)),
     )
     score = F.coalesce(ratio(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
     return scored.groupBy("cluster_no").agg(
         F.count("*").alias("num_customers"),
         F.sum("distance").alias("inertia"),
-        F.count_if("misplaced").alias("num_misplaced"),
+        F.count_if(F.col("nearest") < F.col("distance")).alias("num_misplaced"),
         F.avg(F.when(F.col("b").isNotNull(), score)).alias("silhouette"),
     )
-
-
-def _variance(shape: Row, scaling: Scaling) -> float:
-    """The mean squared distance of a cluster's members from their mean, in z-scores."""
-    return sum((own / unit) ** 2 for own, unit in zip(shape.deviations, scaling.deviations) if unit)

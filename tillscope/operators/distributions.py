@@ -45,14 +45,17 @@ def histogram(
     )
 
 
-def box_stats(table: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+def box_stats(
+    table: DataFrame, measures: Sequence[str], by: Sequence[str], quartiles: DataFrame | None = None
+) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers per group and measure.
 
-    Whiskers end at the outermost values within 1.5 interquartile ranges of the box.
+    Whiskers end at the outermost values within 1.5 interquartile ranges of the box. Pass
+    ``quartiles`` if they are known already.
     """
     within = F.when(~_is_outlier(), F.col("value"))
     return (
-        _fenced_values(table, measures, by)
+        _fenced_values(table, measures, by, quartiles)
         .groupBy(*by, "measure", "num_values", *QUARTILES)
         .agg(
             F.min(within).alias("whisker_low"),
@@ -122,11 +125,15 @@ def sample_per_cluster(segments: DataFrame, size: int = 500, seed: int = 42) ->
 
 
 def _fenced_values(
-    table: DataFrame, measures: Sequence[str], by: Sequence[str], keep: Sequence[str] = ()
+    table: DataFrame,
+    measures: Sequence[str],
+    by: Sequence[str],
+    quartiles: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Every value beside its group's quartiles and fences."""
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
-    fences = exact_quantiles(table, measures, by).withColumns(
+    fences = (exact_quantiles(table, measures, by) if quartiles is None else quartiles).withColumns(
         {"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach}
     )
     return measure_values(table, measures, by, keep).join(as_lookup(fences), [*by, "measure"])

@@ -63,11 +63,6 @@ class Scaling:
         means, deviations = ([value or 0.0 for value in values] for values in found)
         return cls(list(measures), means, deviations)
 
-    def scale(self, values: Sequence[float]) -> list[float]:
-        """The z-scores of one point, such as a cluster's mean."""
-        terms = zip(values, self.means, self.deviations)
-        return [(value - centre) / unit if unit else 0.0 for value, centre, unit in terms]
-
     def transform(self, features: DataFrame) -> DataFrame:
         """Add a ``z_`` column for each measure."""
         means, deviations = double_array(self.means), double_array(self.deviations)

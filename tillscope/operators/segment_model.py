@@ -3,48 +3,17 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.geometry import double_array, index_of_least, squared_distances
-from tillscope.operators.reshape import in_a_group, with_computed_once
-from tillscope.operators.scaling import (
-    Scaling,
-    complete_rows,
-    is_complete,
-    scaling_aggregates,
-    z_names,
-)
-from tillscope.schema import MEASURES
+from tillscope.operators.reshape import with_computed_once
+from tillscope.operators.scaling import Scaling, is_complete, z_names
 from tillscope.workspace import small_table
 
-# A model travels inside query plans. A column with more values than this is no cluster number.
-MAX_CENTRES = 10_000
-
 Centres = Mapping[int, Sequence[float]]
 
 
-def cluster_members(clusters: DataFrame) -> DataFrame:
-    """The rows that shape their cluster: those with a ``cluster_no`` and all measures."""
-    return in_a_group(complete_rows(clusters), ["cluster_no"])
-
-
-def cluster_shapes(clusters: DataFrame) -> tuple[Scaling, dict[int, Row]]:
-    """The scaling of all members, and each cluster's ``size``, ``means`` and ``deviations``."""
-    rows = (
-        cluster_members(clusters)
-        .rollup("cluster_no")
-        .agg(F.count("*").alias("size"), *scaling_aggregates(MEASURES))
-        .take(MAX_CENTRES + 2)
-    )
-    shapes = {row.cluster_no: row for row in rows}
-    nobody = Row(means=[0.0] * len(MEASURES), deviations=[0.0] * len(MEASURES))
-    everyone = shapes.pop(None, nobody)
-    if len(shapes) > MAX_CENTRES:
-        raise ValueError(f"cluster_no has more than {MAX_CENTRES} values")
-    return Scaling(list(MEASURES), everyone.means, everyone.deviations), shapes
-
-
 @dataclass(frozen=True)
 class SegmentModel:
     """Centres by cluster number, in the z-scores that ``scaling`` defines."""
@@ -52,12 +21,6 @@ class SegmentModel:
     scaling: Scaling
     centres: Centres
 
-    @classmethod
-    def from_labels(cls, clusters: DataFrame) -> "SegmentModel":
-        """The model that stored labels imply: each cluster's centre is the mean of its members."""
-        scaling, shapes = cluster_shapes(clusters)
-        return cls(scaling, {}).recentred(shapes)
-
     @property
     def numbers(self) -> list[int]:
         """The cluster numbers, ascending."""
@@ -89,10 +52,6 @@ class SegmentModel:
             .drop("_distances")
         )
 
-    def recentred(self, shapes: Mapping[int, Row]) -> "SegmentModel":
-        """The model with each centre at its cluster's mean. A centre without members stays."""
-        return self.moved({n: self.scaling.scale(shape.means) for n, shape in shapes.items()})
-
     def moved(self, centres: Centres) -> "SegmentModel":
         """The model with these centres in place of those with the same numbers."""
         return replace(self, centres={**self.centres, **centres})

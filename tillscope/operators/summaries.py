@@ -5,24 +5,26 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.labels import HIGH_RISK, country_name, or_unknown
 from tillscope.functions.numbers import finite, sum_or_zero
-from tillscope.operators.features import customer_activity, identified_lines, with_measures
+from tillscope.operators.features import identified_lines, with_measures
 from tillscope.operators.quantiles import exact_quantiles
 from tillscope.operators.ranking import top_per_group
 from tillscope.operators.reshape import in_a_group
 from tillscope.operators.value import with_churn_risk, with_cluster_label
 from tillscope.schema import CHARTED_MEASURES, require_columns
 
+MEAN_NAMES = {
+    "total_spend": "avg_total_spend",
+    "num_orders": "avg_num_orders",
+    "recency_days": "avg_recency",
+}
+
 
 def summarise_clusters(segments: DataFrame, by: str = "cluster_no") -> DataFrame:
     """Customers, mean measures and high-risk customers per cluster, or per other column.
 
     ``avg_clv`` appears only if the input has estimates. Without churn labels the rule applies.
     """
-    means = {
-        "total_spend": "avg_total_spend",
-        "num_orders": "avg_num_orders",
-        "recency_days": "avg_recency",
-    }
+    means = dict(MEAN_NAMES)
     require_columns(segments, [by, "customer_id", *means])
     if "clv_estimate" in segments.columns:
         means["clv_estimate"] = "avg_clv"
@@ -54,8 +56,13 @@ def summarise_segments(segments: DataFrame) -> DataFrame:
     )
 
 
-def profile_clusters(clusters: DataFrame) -> DataFrame:
-    """Means, sums and exact medians of the measures per cluster."""
+def profile_clusters(clusters: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
+    """Means, sums and exact medians of the measures per cluster.
+
+    The medians are taken from ``quartiles``, if those of the charted measures are known already.
+    """
+    if quartiles is None:
+        quartiles = exact_quantiles(clusters, CHARTED_MEASURES, ["cluster_no"], {"median": 0.5})
     spend = finite("total_spend")
     totals = (
         in_a_group(clusters, ["cluster_no"])
@@ -69,10 +76,8 @@ def profile_clusters(clusters: DataFrame) -> DataFrame:
             F.avg("recency_days").alias("recency_days_mean"),
         )
     )
-    medians = (
-        exact_quantiles(clusters, CHARTED_MEASURES, ["cluster_no"], {"median": 0.5})
-        .groupBy("cluster_no")
-        .agg(F.map_from_entries(F.collect_list(F.struct("measure", "median"))).alias("medians"))
+    medians = quartiles.groupBy("cluster_no").agg(
+        F.map_from_entries(F.collect_list(F.struct("measure", "median"))).alias("medians")
     )
     return totals.join(medians, "cluster_no", "left").select(
         "cluster_no",
@@ -113,23 +118,25 @@ def top_products(lines: DataFrame, clusters: DataFrame, per_cluster: int = 10) -
     )
 
 
-def home_countries(lines: DataFrame) -> DataFrame:
-    """The country of each customer's latest line that names one.
+def summarise_countries(lines: DataFrame) -> DataFrame:
+    """The figures of :func:`summarise_clusters` by the country in which customers last bought.
 
-    Undated lines count as oldest, and ties go to the country first in code point order.
+    That is the country of their latest line that names one. Undated lines count as oldest, and ties
+    go to the country first in code point order.
     """
-    last_seen = (
+    invoices = (
         identified_lines(lines)
-        .groupBy("customer_id", "country")
-        .agg(F.max("invoice_date").alias("seen"))
+        .groupBy("customer_id", "invoice_no", "country")
+        .agg(sum_or_zero("total_amount").alias("spend"), F.max("invoice_date").alias("seen"))
         .withColumn("country", country_name())
     )
     age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("seen")
     preference = F.struct(F.isnull("country"), F.isnull("seen"), age, "country")
-    return last_seen.groupBy("customer_id").agg(F.min(preference)["country"].alias("country"))
-
-
-def summarise_countries(lines: DataFrame) -> DataFrame:
-    """The figures of :func:`summarise_clusters` by the country in which customers last bought."""
-    customers = with_measures(customer_activity(lines)).join(home_countries(lines), "customer_id")
-    return summarise_clusters(customers.withColumn("country", or_unknown("country")), by="country")
+    activity = invoices.groupBy("customer_id").agg(
+        F.sum("spend").alias("spend"),
+        F.count_distinct("invoice_no").alias("num_orders"),
+        F.max("seen").alias("last_purchase"),
+        F.min(preference)["country"].alias("country"),
+    )
+    customers = with_measures(activity).withColumn("country", or_unknown("country"))
+    return summarise_clusters(customers, by="country")

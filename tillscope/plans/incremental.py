@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillscope.functions.numbers import sum_or_zero
 from tillscope.operators.features import identified_lines, with_measures
 from tillscope.schema import FEATURES
+from tillscope.sources.files import BatchNames
 from tillscope.sources.tables import ParquetTable
+from tillscope.workspace import store
 
 log = logging.getLogger(__name__)
 
@@ -21,15 +23,16 @@ _ORDER = ["customer_id", "invoice_no"]
 class IncrementalFeatures:
     """Two tables under ``path`` that together stand in for all lines merged so far.
 
-    ``invoices`` has one row per batch, customer and invoice, and tells whether an order is new.
-    ``features`` has the measures, plus the exact spend and last purchase that the next merge needs.
-    A batch counts as merged once ``features`` names it, so a merge that failed can simply be
-    repeated.
+    ``orders`` has one row per customer and invoice, and tells whether an order is new. ``features``
+    has the measures, plus the exact spend and last purchase that the next merge needs. A batch
+    counts as merged once ``features`` names it and the version of ``orders`` that includes it. What
+    an unfinished attempt added is undone, so a delivery may be sent again, corrected or not.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._invoices = ParquetTable(spark, f"{path}/invoices")
+        self._orders = ParquetTable(spark, f"{path}/orders")
         self._features = ParquetTable(spark, f"{path}/features")
+        self._batches = BatchNames(spark, path)
 
     def read(self) -> DataFrame:
         """The features, with the last batch's ``change``: 'new', 'updated' or 'untouched'."""
@@ -37,42 +40,33 @@ class IncrementalFeatures:
 
     def merge(self, lines: DataFrame, batch: str) -> bool:
         """Merge a delivery of lines. If ``batch`` was merged before, do nothing and say False."""
-        merged = self._features.notes().get("batches", [])
-        if batch in merged:
+        last = self._features.notes()
+        if not self._batches.is_new(batch, last.get("batch")):
             log.info("batch %s is already merged", batch)
             return False
-        self._record_invoices(lines, batch)
-
-        invoices = self._invoices.read()
-        delivered = invoices.where(F.col("batch") == batch)
-        new_orders = delivered.where(F.col("invoice_no").isNotNull())
-        if merged:
-            new_orders = _unknown(new_orders, invoices.where(F.col("batch").isin(merged)))
-        entries = delivered.select("customer_id", "spend", "last_purchase", "batch").unionByName(
-            new_orders.select("customer_id", F.lit(1).alias("num_orders"), "batch"),
-            allowMissingColumns=True,
+        self._orders.restore(last.get("orders", 0))
+
+        delivered = store(
+            identified_lines(lines)
+            .groupBy(*_ORDER)
+            .agg(
+                sum_or_zero("total_amount").alias("spend"),
+                F.max("invoice_date").alias("last_purchase"),
+            )
         )
-        if merged:
-            earlier = self._features.read().select(*entries.drop("batch").columns)
-            entries = entries.unionByName(earlier, allowMissingColumns=True)
-        self._features.replace(_totals(entries), {"batches": [*merged, batch]})
+        orders = delivered.where(F.col("invoice_no").isNotNull()).select(*_ORDER)
+        self._orders.append(_unknown(orders, self._orders.read()) if last else orders)
+        new_orders = self._orders.read_folders(self._orders.data_folders()[-1:])
+
+        counted = new_orders.select("customer_id", F.lit(1).alias("num_orders"))
+        entries = delivered.drop("invoice_no").unionByName(counted, allowMissingColumns=True)
+        earlier = self._features.read().select(*entries.columns) if last else entries.limit(0)
+        entries = entries.withColumn("batch", F.lit(batch))
+        totals = _totals(entries.unionByName(earlier, allowMissingColumns=True))
+        self._features.replace(totals, {"batch": batch, "orders": self._orders.version()})
         log.info("merged batch %s", batch)
         return True
 
-    def _record_invoices(self, lines: DataFrame, batch: str) -> None:
-        recorded = self._invoices.notes().get("batches", [])
-        if batch not in recorded:
-            invoices = (
-                identified_lines(lines)
-                .groupBy(*_ORDER)
-                .agg(
-                    sum_or_zero("total_amount").alias("spend"),
-                    F.max("invoice_date").alias("last_purchase"),
-                    F.lit(batch).alias("batch"),
-                )
-            )
-            self._invoices.append(invoices, {"batches": [*recorded, batch]})
-
 
 def _unknown(orders: DataFrame, known: DataFrame) -> DataFrame:
     """The orders that are not known yet.

@@ -7,22 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.history import monthly_snapshots
+from tillscope.sources.files import require_own_output
+from tillscope.workspace import store
 
 
 def backfill_snapshots(lines: DataFrame, output: str, months: Sequence[date] = ()) -> DataFrame:
     """Write month-end features to ``<output>/snapshots``, a folder per month, and return the table.
 
-    With ``months``, each given by any of its days, only those are replaced and later lines are not
-    read.
+    A full backfill replaces the whole table, so a month that has lost its lines is gone. With
+    ``months``, each given by any of its days, only those are replaced, even by nothing, and later
+    lines are not read. A path that holds anything but snapshots is refused.
     """
+    spark, path = lines.sparkSession, f"{output}/snapshots"
+    require_own_output(spark, path, "month=*")
     if months:
-        months = [day.replace(day=1) for day in months]
-        end = F.add_months(F.lit(max(months)), 1).cast("timestamp_ntz")
+        months = sorted({day.replace(day=1) for day in months})
+        end = F.add_months(F.lit(months[-1]), 1).cast("timestamp_ntz")
         snapshots = monthly_snapshots(lines.where(F.col("invoice_date") < end))
-        snapshots = snapshots.where(F.col("month").isin(*months))
+        snapshots = store(snapshots.where(F.col("month").isin(*months)))
+        for month in months:
+            rows = snapshots.where(F.col("month") == month).drop("month")
+            rows.write.parquet(f"{path}/month={month}", mode="overwrite")
     else:
         snapshots = monthly_snapshots(lines)
-    path = f"{output}/snapshots"
-    writer = snapshots.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="month")
-    return lines.sparkSession.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)
+        writer = snapshots.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy="month")
+    return spark.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.sources.files import Folder
 from tillscope.sources.tables import ParquetTable
 from tillscope.workspace import new_run_folder
 
@@ -26,11 +27,12 @@ def working_copy(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
 def stream_parquet(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """Parquet files at ``path`` as a stream, with the schema of those already there."""
     parent, separator, name = path.rstrip("/").rpartition("/")
-    # Spark streams a folder or a pattern but not a single file, so the name is made a pattern.
+    # Spark streams a folder or a pattern but not a single file, so a file's name is made a pattern.
+    source = path if Folder(spark, path).is_folder() else f"{parent}{separator}{{{name}}}"
     return (
         spark.readStream.schema(spark.read.parquet(path).schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{parent}{separator}{{{name}}}")
+        .parquet(source)
     )
 
 

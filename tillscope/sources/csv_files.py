@@ -1,15 +1,16 @@
 """The UTF-8 CSV files in which jobs hand features, segments and summaries to each other."""
 
 from collections.abc import Sequence
-from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.functions.columns import as_column
+from tillscope.functions.csv_text import ends_inside_quotes
 from tillscope.functions.text import null_if_missing
 from tillscope.operators.conversion import with_types, without_non_finite
 from tillscope.schema import SEGMENTS, with_csv_names, with_standard_names
-from tillscope.sources.files import Folder, require_input
+from tillscope.sources.files import Folder, require_input, require_own_output
 
 _KNOWN_TYPES = {
     **SEGMENTS,
@@ -39,10 +40,8 @@ def write_report(table: DataFrame, path: str, folders_by: Sequence[str] = ()) ->
     Only an earlier CSV output is overwritten. A path that holds anything else is refused, so that a
     slip in an argument cannot destroy data. NaN and infinities are written as missing values.
     """
-    own_entries = ["part-*.csv", "_SUCCESS", "_temporary", *(f"{name}=*" for name in folders_by)]
-    for name in Folder(table.sparkSession, path).names():
-        if not any(fnmatchcase(name, pattern) for pattern in own_entries):
-            raise FileExistsError(f"will not overwrite {path}: {name} is no part of a CSV output")
+    folders = (f"{name}=*" for name in folders_by)
+    require_own_output(table.sparkSession, path, "part-*.csv", *folders)
     without_non_finite(table).write.partitionBy(*folders_by).csv(
         path,
         mode="overwrite",
@@ -64,8 +63,9 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     options = {"header": True, "escape": '"', "enforceSchema": False}
     text = spark.read.csv(path, multiLine=True, **options)
     names = with_standard_names(text).columns
-    if all(_KNOWN_TYPES.get(name, "string") != "string" for name in names):
-        # Numbers hold no line breaks, so even one large file can be split between tasks.
+    only_numbers = all(_KNOWN_TYPES.get(name, "string") != "string" for name in names)
+    if only_numbers or spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty():
+        # No field holds a line break, so even one large file can be split between tasks.
         text = spark.read.csv(path, schema=text.schema, **options)
     return text.toDF(*names).withColumns({name: null_if_missing(as_column(name)) for name in names})
 

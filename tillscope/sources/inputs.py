@@ -12,13 +12,9 @@ from tillscope.sources.catalog import stream_parquet
 from tillscope.sources.csv_files import read_csv_text
 from tillscope.sources.files import Folder, require_input
 from tillscope.sources.invoices import InvoiceFiles
-from tillscope.sources.raw_exports import (
-    RawExports,
-    as_file_table,
-    exports_from_folder,
-    exports_from_table,
-)
+from tillscope.sources.raw_exports import RawExports, exports_from_folder, exports_from_table
 from tillscope.sources.tables import ParquetTable, Table
+from tillscope.sources.text_pieces import text_lines
 
 Location = str | Table
 
@@ -35,6 +31,13 @@ def read_rows(spark: SparkSession, location: Location) -> DataFrame:
     return read_csv_text(spark, location)
 
 
+def header_names(spark: SparkSession, path: str) -> list[str]:
+    """The column names of :func:`read_rows` as a CSV file's own header spells them."""
+    if _is_table(spark, path) or _is_parquet(spark, path):
+        return read_rows(spark, path).columns
+    return spark.read.csv(path, header=True, escape='"').columns
+
+
 def read_customers(spark: SparkSession, location: Location) -> DataFrame:
     """Typed features or segments, with whichever optional columns they have.
 
@@ -67,12 +70,11 @@ def read_invoices(spark: SparkSession, path: str) -> InvoiceFiles:
 
 
 def stream_exports(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of CSV files, each below 2 GB, or a Parquet table of them, as a stream of files."""
+    """Raw exports as a stream: of rows from a Parquet table of files, of lines from a folder."""
     require_input(spark, path)
     if _is_parquet(spark, path):
         return stream_parquet(spark, path)
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return as_file_table(spark.readStream.load(path, format="binaryFile", schema=schema))
+    return text_lines(spark.readStream, path)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

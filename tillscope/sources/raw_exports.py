@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from tillscope.functions.csv_text import first_record, split_blocks, split_fields, split_records
 from tillscope.operators.reshape import with_computed_once
 from tillscope.schema import require_columns
-from tillscope.sources.large_files import into_blocks, pack_lines
-from tillscope.workspace import small_table
+from tillscope.sources.text_pieces import ENCODING, files_without_lines, into_blocks, text_lines
 
-ENCODING = "ISO-8859-1"
-LARGE_FILE_BYTES = 128 * 2**20
 ONE_BLOCK_BYTES = 2**18
 RECORDS_PER_BLOCK = 1000
 
@@ -33,6 +30,11 @@ class RawExports:
     headers: DataFrame
     records: DataFrame
 
+    def with_empty_files(self, files: DataFrame) -> "RawExports":
+        """These exports and, for each ``file_name`` in ``files``, one without a header."""
+        empty = _about_files(files.withColumn("header", F.lit(None).cast("string")))
+        return RawExports(self.headers.union(empty.select(*_ABOUT_FILE)), self.records)
+
 
 def exports_from_table(files: DataFrame) -> RawExports:
     """Exports held one per row, in the columns ``file_id``, ``file_name`` and ``file_bytes``.
@@ -58,61 +60,20 @@ def exports_from_table(files: DataFrame) -> RawExports:
     return RawExports(named.select(*_ABOUT_FILE), records)
 
 
-def exports_from_folder(
-    spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES
-) -> RawExports:
-    """Exports lying in a folder, or a single one. ``file_id`` is a hash of the file's path.
-
-    Files above ``large_file_bytes`` are read in parallel splits, so they may be of any size.
-    """
-    listing = spark.read.load(path, format="binaryFile")
-    uris = listing.inputFiles()
-    if not uris:
-        raise FileNotFoundError(f"there are no files in {path}")
-    is_large = F.col("length") > large_file_bytes
-    small = exports_from_table(as_file_table(listing.where(~is_large)))
-    headers, records = small.headers.unionByName(_empty_files(listing, uris)), small.records
-    if listing.where(is_large).isEmpty():
-        return RawExports(headers, records)
-    large = _large_exports(spark, path, large_file_bytes)
-    return RawExports(headers.unionByName(large.headers), records.unionByName(large.records))
-
-
-def as_file_table(binary_files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source in the shape that :func:`exports_from_table` takes."""
-    identified = _identified(binary_files, F.col("path"))
-    return identified.select("file_id", "file_name", F.col("content").alias("file_bytes"))
-
-
-def _empty_files(listing: DataFrame, uris: list[str]) -> DataFrame:
-    """Headers for the files of 0 bytes, which Spark lists but does not read."""
-    listed = small_table(listing.sparkSession, {"uri": "string"}, zip(uris))
-    listed = _identified(listed, _path_of_uri())
-    unread = listed.join(listing, F.col("file_name") == F.col("path"), "left_anti")
-    return unread.withColumn("names", F.array().cast("array<string>")).select(*_ABOUT_FILE)
-
-
-def _large_exports(spark: SparkSession, path: str, above_bytes: int) -> RawExports:
-    lines = (
-        spark.read.text(path, lineSep="\n")
-        .where(F.col("_metadata.file_size") > above_bytes)
-        .select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
-    )
-    pieces = pack_lines(lines).withColumn("text", F.decode("bytes", ENCODING)).drop("bytes")
-    headers, blocks = (
-        _with_names(_identified(rows, _path_of_uri())) for rows in into_blocks(pieces)
-    )
-    return RawExports(headers.select(*_ABOUT_FILE), _records(blocks))
+def exports_from_folder(spark: SparkSession, path: str) -> RawExports:
+    """Exports of any size lying in a folder, or a single one. ``file_id`` is a hash of the path."""
+    empty = files_without_lines(spark, path)
+    return exports_from_lines(text_lines(spark.read, path)).with_empty_files(empty)
 
 
-def _identified(files: DataFrame, path: Column) -> DataFrame:
-    return files.withColumns({"file_id": F.xxhash64(path), "file_name": path})
+def exports_from_lines(lines: DataFrame) -> RawExports:
+    """The exports of which ``lines``, from ``text_lines``, has all the lines."""
+    headers, blocks = map(_about_files, into_blocks(lines))
+    return RawExports(headers.select(*_ABOUT_FILE), _records(blocks))
 
 
-def _path_of_uri() -> Column:
-    """The ``uri`` as the ``binaryFile`` source spells it: unescaped, and with no empty host."""
-    unescaped = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/")
+def _about_files(rows: DataFrame) -> DataFrame:
+    return _with_names(rows.withColumn("file_id", F.xxhash64("file_name")))
 
 
 def _with_names(files: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Stored tables that change all at once or not at all."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.conversion import conform
@@ -14,7 +14,11 @@ from tillscope.schema import as_ddl
 from tillscope.sources.files import Folder, Journal
 from tillscope.workspace import small_table
 
-MAX_PATCHES = 16
+MIN_PARTITIONS = 8
+PARTITION_BYTES = 128 * 2**20
+
+# A table is dealt out anew once its partitions have grown to this many times their intended size.
+_OVERGROWN = 4
 
 Notes = Mapping[str, Any]
 
@@ -44,22 +48,44 @@ class Table(Protocol):
 
 @dataclass(frozen=True)
 class _Version:
-    """One state of a Parquet table: which of its data folders count."""
+    """One state of a Parquet table: which of its data folders count.
+
+    ``parts`` names the folder of each filled partition, out of ``partitions`` by a hash of the key.
+    ``folders`` hold rows of any key.
+    """
 
     types: dict[str, str]
     key: str | None = None
     folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    partitions: int = 0
+    parts: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def all_folders(self) -> list[str]:
+        return [*self.folders, *self.parts.values()]
+
+    def partition(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast(self.types[self.key])), self.partitions)
+
+    def parts_with(self, keys: DataFrame) -> dict[str, str]:
+        """The partitions in which these keys belong."""
+        if not self.parts:
+            return {}
+        numbers = keys.select(self.partition().cast("string")).distinct().collect()
+        return {number: self.parts[number] for (number,) in numbers if number in self.parts}
+
 
 class ParquetTable:
     """A :class:`Table` of Parquet files.
 
-    A write fills a new folder under ``data/`` and then names it in the table's journal. Readers see
-    the old rows or the new ones, a failed write changes nothing, and a DataFrame that was read
+    A write fills a new folder under ``_data/`` and then names it in the table's journal. Readers
+    see the old rows or the new ones, a failed write changes nothing, and a DataFrame that was read
     earlier stays valid. ``notes`` are published in the same step as the rows, which is how jobs
-    remember the batches they have applied.
+    remember the batches they have applied. Other tools skip ``_data/``, so they cannot mix
+    versions; they read the plain Parquet in :meth:`data_folders`.
+
+    The first write by key partitions the table by a hash of that key. Later ones read and write
+    only the partitions that they touch.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -72,12 +98,15 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._journal.latest()[0] > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._journal.latest()[0]
 
     def data_folders(self) -> list[str]:
         """The folders that hold the current rows. No two writes ever use the same one."""
-        current = self._current({})[1]
-        return [self._location(folder) for folder in (*current.folders, *current.patches)]
+        return list(map(self._location, self._current({})[1].all_folders()))
 
     def notes(self) -> Notes:
         """The notes that writes have left, the later overriding the earlier."""
@@ -90,10 +119,22 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now."""
-        number, current = self._current({})
-        if not number:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self._rows(current)
+        current = self._published()
+        return self._scan(current.all_folders(), current.types)
+
+    def read_keys(self, keys: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` occurs in ``keys``, read from their partitions only."""
+        current = self._published(key)
+        folders = [*current.folders, *current.parts_with(keys).values()]
+        return self._scan(folders, current.types).join(keys, key, "left_semi")
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of :meth:`data_folders`, each with its ``folder``."""
+        prefix = self._location("")
+        rows = self._scan([name.removeprefix(prefix) for name in folders], self._published().types)
+        file = F.col("_metadata.file_path") if folders else F.lit("")
+        name = F.regexp_extract(file, ".*/_data/(.*)/", 1)
+        return rows.withColumn("folder", F.concat(F.lit(prefix), name))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole content."""
@@ -102,47 +143,63 @@ class ParquetTable:
 
     def redefine(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, and their columns the table's."""
-        number, _ = self._journal.latest()
-        self._publish(number, self._rewritten(_Version(dict(rows.dtypes)), rows))
+        self._publish(self.version(), self._rewritten(_Version(dict(rows.dtypes)), rows))
+
+    def restore(self, version: int) -> None:
+        """Undo all writes after ``version``."""
+        number, current = self._current({})
+        if number != version:
+            record = self._journal.record(version)
+            self._publish(number, _Version(**record) if record else _Version(current.types))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add ``rows`` without looking at what is there."""
         number, current = self._current(dict(rows.dtypes))
-        if current.patches:
-            current = self._rewritten(current, self._rows(current))
         added = self._write(conform(rows, current.types))
         self._publish(number, replace(current, folders=[*current.folders, added]), notes)
 
     def upsert(self, rows: DataFrame, key: str, notes: Notes | None = None) -> None:
-        """Insert new keys, replace known ones and keep the rest. Repeated keys are an error.
-
-        The incoming rows are written first. Spark then knows their size, and can remove the rows
-        they replace without shuffling the table if they are few.
-        """
-        number, current = self._current(dict(rows.dtypes), key)
-        incoming = self._write(enforce_key(conform(rows, current.types), key))
-        kept = self._rows(current).join(self._scan([incoming], current.types), key, "left_anti")
-        merged = replace(current, folders=[self._write(kept), incoming], patches=[])
-        self._publish(number, merged, notes)
+        """Insert new keys, replace known ones and keep the rest. Repeated keys are an error."""
+        self._merge(rows, key, notes, lambda typed: enforce_key(typed, key))
 
-    def patch(self, rows: DataFrame, key: str, notes: Notes | None = None) -> None:
-        """Let ``rows`` stand in for all stored rows of their keys, which must not be null.
-
-        Meant for frequent small changes: only ``rows`` are written and readers lay them over the
-        rest, until ``MAX_PATCHES`` have gathered and the table is rewritten.
-        """
-        number, current = self._current(dict(rows.dtypes), key)
-        added = self._write(conform(rows, current.types).withColumn("_patch", F.lit(number)))
-        patched = replace(current, patches=[*current.patches, added])
-        if len(patched.patches) > MAX_PATCHES:
-            patched = self._rewritten(patched, self._rows(patched))
-        self._publish(number, patched, notes)
+    def replace_keys(self, rows: DataFrame, key: str, notes: Notes | None = None) -> None:
+        """Let ``rows`` stand in for all stored rows of their keys, which must not be null."""
+        self._merge(rows, key, notes, lambda typed: typed)
 
     def unused_folders(self) -> list[str]:
         """Data folders of earlier versions and unfinished writes, for a retention job to clear."""
-        stored = map(self._location, Folder(self.spark, f"{self.path}/data").names())
+        stored = []
+        for write in map(self._location, Folder(self.spark, self._location("")).names()):
+            stored += [f"{write}/{name}" for name in self._partitions_in(write)] or [write]
         return sorted(set(stored) - set(self.data_folders()))
 
+    def _merge(
+        self,
+        rows: DataFrame,
+        key: str,
+        notes: Notes | None,
+        check: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """The incoming rows are written first, so that Spark knows their size for the join."""
+        number, current = self._current(dict(rows.dtypes), key)
+        staged = self._write(check(conform(rows, current.types)))
+        incoming = self._scan([staged], current.types)
+        touched = current.parts if current.folders else current.parts_with(incoming)
+        sources = [*current.folders, *touched.values()]
+        room = _OVERGROWN * PARTITION_BYTES * max(1, len(touched))
+        if not current.parts or self._size(staged, *sources) > room:
+            touched, sources = current.parts, current.all_folders()
+            needed = -(-self._size(staged, *sources) // PARTITION_BYTES)
+            current = replace(current, partitions=max(MIN_PARTITIONS, needed))
+
+        kept = self._scan(sources, current.types).join(incoming, key, "left_anti")
+        merged = incoming.unionByName(kept).withColumn("_part", current.partition())
+        folder = self._write(merged.hint("rebalance", "_part"), "_part")
+        parts = {part: place for part, place in current.parts.items() if part not in touched}
+        for name in self._partitions_in(self._location(folder)):
+            parts[name.removeprefix("_part=")] = f"{folder}/{name}"
+        self._publish(number, replace(current, folders=[], parts=parts), notes)
+
     def _current(self, types: dict[str, str], key: str | None = None) -> tuple[int, _Version]:
         """The version in force, or an empty one with ``types`` if the table is absent."""
         number, record = self._journal.latest()
@@ -151,33 +208,36 @@ class ParquetTable:
             raise ValueError(f"the table at {self.path} is keyed by {current.key}, not by {key}")
         return number, replace(current, key=current.key or key)
 
+    def _published(self, key: str | None = None) -> _Version:
+        number, current = self._current({}, key)
+        if not number:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        return current
+
     def _publish(self, after: int, version: _Version, notes: Notes | None = None) -> None:
         self._journal.add(asdict(replace(version, notes={**version.notes, **(notes or {})})), after)
 
     def _rewritten(self, version: _Version, rows: DataFrame) -> _Version:
-        return replace(version, folders=[self._write(conform(rows, version.types))], patches=[])
-
-    def _rows(self, version: _Version) -> DataFrame:
-        rows = self._scan(version.folders, version.types)
-        if not version.patches:
-            return rows
-        patches = self._scan(version.patches, {**version.types, "_patch": "int"})
-        age = F.rank().over(Window.partitionBy(version.key).orderBy(F.desc("_patch")))
-        newest = patches.withColumn("_age", age).where(F.col("_age") == 1).select(*rows.columns)
-        return newest.unionByName(rows.join(patches, version.key, "left_anti"))
+        return replace(version, folders=[self._write(conform(rows, version.types))], parts={})
 
     def _scan(self, folders: list[str], types: Mapping[str, str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, types)
         return self.spark.read.schema(as_ddl(types)).parquet(*map(self._location, folders))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = uuid.uuid4().hex
-        rows.write.parquet(self._location(folder))
+        rows.write.partitionBy(*partition_by).parquet(self._location(folder))
         return folder
 
+    def _partitions_in(self, location: str) -> list[str]:
+        return [name for name in Folder(self.spark, location).names() if name.startswith("_part=")]
+
+    def _size(self, *folders: str) -> int:
+        return sum(Folder(self.spark, self._location(folder)).size() for folder in folders)
+
     def _location(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
+        return f"{self.path}/_data/{folder}"
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -1,24 +1,69 @@
 """The clusters table, its summary and its centres, kept current from streams."""
 
-import math
-from collections.abc import Mapping
+from collections.abc import Callable
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillscope.functions.labels import is_lapsed
+from tillscope.functions.numbers import finite, ratio
 from tillscope.operators.conversion import conform
-from tillscope.operators.scaling import z_names
-from tillscope.operators.segment_model import SegmentModel, cluster_shapes
-from tillscope.operators.segmentation import with_clusters
-from tillscope.operators.summaries import summarise_clusters
+from tillscope.operators.reshape import in_a_group
+from tillscope.operators.scaling import Scaling, complete_rows, z_names
+from tillscope.operators.stored_centres import StoredCentres
+from tillscope.operators.summaries import MEAN_NAMES, summarise_clusters
 from tillscope.operators.updates import latest_per_key
 from tillscope.operators.value import with_churn_risk
-from tillscope.schema import CLUSTERS
-from tillscope.sources.models import segment_model_from, segment_model_record
+from tillscope.schema import CLUSTERS, MEASURES
 from tillscope.sources.tables import ParquetTable
-from tillscope.streaming.runner import Batch, start, start_batches
-from tillscope.workspace import small_table
+from tillscope.streaming.runner import Batch, BatchFolders, start_batches
+
+
+class ClusterTotals:
+    """Counts and sums per cluster of a keyed table, moved by what has changed in the table.
+
+    They are stored per partition. A refresh takes out the totals of partitions that have been
+    replaced and adds those of their successors. Unlike subtracting single rows, that leaves no
+    rounding error behind, and it does no harm to repeat it.
+    """
+
+    def __init__(
+        self,
+        table: ParquetTable,
+        path: str,
+        counted: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._table = table
+        self._partial = ParquetTable(table.spark, path)
+        self._counted = counted
+
+    def refresh(self) -> DataFrame:
+        """Per cluster: ``num_customers``, ``num_high_churn_risk`` and each measure's mean."""
+        folders = self._table.data_folders()
+        before = set(self._partial.notes().get("folders", ()))
+        changed = self._counted(self._table.read_folders(set(folders) - before))
+        partial = (
+            in_a_group(changed, ["cluster_no"])
+            .groupBy("folder", "cluster_no")
+            .agg(
+                F.count("*").alias("num_customers"),
+                F.count_if(is_lapsed()).alias("num_high_churn_risk"),
+                *(F.sum(finite(name).cast("double")).alias(f"sum_{name}") for name in MEASURES),
+                *(F.count(finite(name)).alias(f"count_{name}") for name in MEASURES),
+            )
+        )
+        if before:
+            replaced = F.col("folder").isin(sorted(before - set(folders)))
+            partial = self._partial.read().where(~replaced).unionByName(partial)
+        self._partial.replace(partial, {"folders": folders})
+        counts = (F.sum(name).alias(name) for name in ("num_customers", "num_high_churn_risk"))
+        return self._partial.read().groupBy("cluster_no").agg(*counts, *map(_mean, MEASURES))
+
+
+def _mean(measure: str) -> Column:
+    return ratio(F.sum(f"sum_{measure}"), F.sum(f"count_{measure}")).alias(measure)
 
 
 class LiveClusters:
@@ -47,7 +92,7 @@ class LiveClusters:
         return self.table.read()
 
     def _apply(self, batch: Batch) -> None:
-        self.table.patch(batch.rows, "customer_id")
+        self.table.replace_keys(batch.rows, "customer_id")
 
 
 class LiveSummary(LiveClusters):
@@ -56,6 +101,7 @@ class LiveSummary(LiveClusters):
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame):
         super().__init__(spark, folder, stored)
         self.summary = ParquetTable(spark, f"{folder}/summary")
+        self._totals = ClusterTotals(self.table, f"{folder}/totals")
 
     def read(self) -> DataFrame:
         """The current summary; that of the stored rows until the first batch."""
@@ -63,7 +109,11 @@ class LiveSummary(LiveClusters):
 
     def _apply(self, batch: Batch) -> None:
         super()._apply(batch)
-        self.summary.replace(summarise_clusters(self.table.read()))
+        means = (F.col(measure).alias(name) for measure, name in MEAN_NAMES.items())
+        totals = self._totals.refresh()
+        self.summary.replace(
+            totals.select("cluster_no", "num_customers", *means, "num_high_churn_risk")
+        )
 
 
 class DriftingCentres(LiveClusters):
@@ -77,24 +127,27 @@ class DriftingCentres(LiveClusters):
 
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame):
         super().__init__(spark, folder, stored)
-        self._spark = spark
         self.centres = ParquetTable(spark, f"{folder}/centres")
+        self._totals = ClusterTotals(self.table, f"{folder}/totals", complete_rows)
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of customer rows that each have an ``update_id``."""
         if not self.centres.exists():
-            scaling, shapes = cluster_shapes(self._stored)
-            first = SegmentModel(scaling, {}).recentred(shapes)
-            self._publish(first, first, shapes)
+            first = StoredCentres.from_labels(self._stored)
+            rows = first.table.select(
+                "cluster_no", *z_names(), "num_customers", F.array(*z_names()).alias("origin")
+            )
+            self.centres.replace(rows, {"scaling": asdict(first.scaling)})
         return super().start(updates, interval)
 
     def read(self) -> DataFrame:
         """Each centre, its number of members, and the ``distance_moved`` since the start."""
-        return self.centres.read()
+        moves = (F.pow(F.col(name) - F.col("origin")[n], 2) for n, name in enumerate(z_names()))
+        return self.centres.read().withColumn("distance_moved", F.sqrt(sum(moves))).drop("origin")
 
-    def model(self) -> SegmentModel:
+    def model(self) -> StoredCentres:
         """The current centres, ready to label other customers."""
-        return segment_model_from(self.centres.notes()["current"])
+        return StoredCentres(Scaling(**self.centres.notes()["scaling"]), self.centres.read())
 
     def _apply(self, batch: Batch) -> None:
         model = self.model()
@@ -102,38 +155,33 @@ class DriftingCentres(LiveClusters):
             # Spark commits a batch's state only if its rows are computed.
             batch.rows.write.format("noop").mode("append").save()
         else:
-            self.table.patch(with_clusters(batch.rows, model), "customer_id", batch.mark)
-        _, shapes = cluster_shapes(self.table.read())
-        first = segment_model_from(self.centres.notes()["first"])
-        self._publish(model.recentred(shapes), first, shapes)
-
-    def _publish(self, model: SegmentModel, first: SegmentModel, shapes: Mapping[int, Row]) -> None:
-        types = {"cluster_no": "int", **dict.fromkeys(z_names(), "double")}
-        types |= {"num_customers": "bigint", "distance_moved": "double"}
-        sizes = {number: shape.size for number, shape in shapes.items()}
-        rows = [
-            (number, *centre, sizes.get(number, 0), math.dist(centre, first.centres[number]))
-            for number, centre in model.centres.items()
-        ]
-        notes = {"first": segment_model_record(first), "current": segment_model_record(model)}
-        self.centres.replace(small_table(self._spark, types, rows), notes)
+            self.table.replace_keys(model.assign(batch.rows), "customer_id", batch.mark)
+        now, before = model.scaling.transform(self._totals.refresh()), model.table
+        # A centre without members stays where it is.
+        moved = before.join(now, "cluster_no", "left").select(
+            "cluster_no",
+            *(F.coalesce(now[name], before[name]).alias(name) for name in z_names()),
+            F.coalesce(now["num_customers"], F.lit(0)).alias("num_customers"),
+            "origin",
+        )
+        self.centres.replace(moved)
 
 
 class LiveLabels:
     """Appends arriving feature rows, with cluster and churn label, to ``<folder>/labelled``."""
 
-    def __init__(self, spark: SparkSession, folder: str, model: SegmentModel):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, folder: str, model: StoredCentres):
         self._folder = folder
         self._model = model
-        self.path = f"{folder}/labelled"
+        self.labelled = BatchFolders(spark, f"{folder}/labelled")
 
     def start(self, features: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of feature rows. Spark's file sink writes each exactly once."""
-        labelled = with_churn_risk(self._model.assign(features))
-        writer = labelled.writeStream.format("parquet").option("path", self.path)
-        return start(writer, self._folder, interval)
+        """Follow a stream of feature rows. Each is written exactly once."""
+        return start_batches(features, self._label, self._folder, interval)
 
     def read(self) -> DataFrame:
         """All rows labelled so far."""
-        return self._spark.read.parquet(self.path)
+        return self.labelled.read()
+
+    def _label(self, batch: Batch) -> None:
+        self.labelled.append(batch, with_churn_risk(self._model.assign(batch.rows)))

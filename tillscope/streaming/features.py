@@ -19,7 +19,7 @@ class LiveFeatures:
     """Keeps the table ``<folder>/features`` current. No line is too late, so there is no watermark.
 
     The table stores each customer's last purchase rather than their recency, which would change for
-    everyone with every batch. A batch thus writes only the customers it touches.
+    everyone with every batch. A batch thus writes only the partitions it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -36,7 +36,7 @@ class LiveFeatures:
 
     def _store(self, batch: Batch) -> None:
         # The rows are totals, not increments, so storing a replayed batch again does no harm.
-        self.table.patch(with_spend_measures(batch.rows).drop("spend"), "customer_id")
+        self.table.replace_keys(with_spend_measures(batch.rows).drop("spend"), "customer_id")
 
 
 def _running_activity(lines: DataFrame) -> DataFrame:

@@ -5,28 +5,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.parallel import run_together
 from tillscope.sources.invoices import InvoiceFiles
-from tillscope.sources.raw_exports import exports_from_table
-from tillscope.sources.tables import ParquetTable
-from tillscope.streaming.runner import Batch, start_batches
-from tillscope.workspace import cached
+from tillscope.sources.raw_exports import RawExports, exports_from_lines, exports_from_table
+from tillscope.sources.text_pieces import files_without_lines
+from tillscope.streaming.runner import Batch, BatchFolders, start_batches
+from tillscope.workspace import cached, evaluate
 
 
 class FileIngest:
     """Fills the tables ``lines``, ``quarantine``, ``rejected_files`` and ``ledger`` in ``folder``.
 
     Each file is loaded exactly once. Its ledger row is written last, so a file that the ledger
-    lists is complete in the other tables.
+    lists is complete in the other tables. An empty file in a folder gives a stream no rows, so such
+    files are looked for in the folder ``exports``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, exports: str | None = None):
         self._folder = folder
-        self.lines = ParquetTable(spark, f"{folder}/lines")
-        self.quarantine = ParquetTable(spark, f"{folder}/quarantine")
-        self.rejected_files = ParquetTable(spark, f"{folder}/rejected_files")
-        self.ledger = ParquetTable(spark, f"{folder}/ledger")
+        self._exports = exports
+        self.lines = BatchFolders(spark, f"{folder}/lines")
+        self.quarantine = BatchFolders(spark, f"{folder}/quarantine")
+        self.rejected_files = BatchFolders(spark, f"{folder}/rejected_files")
+        self.ledger = BatchFolders(spark, f"{folder}/ledger")
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream with one file per row: ``file_id``, ``file_name`` and ``file_bytes``."""
+        """Follow a stream from ``stream_exports``."""
         return start_batches(files, self._load, self._folder, interval)
 
     def read(self) -> DataFrame:
@@ -34,15 +36,29 @@ class FileIngest:
         return self.ledger.read()
 
     def _load(self, batch: Batch) -> None:
-        def append(table: ParquetTable, rows: DataFrame) -> None:
-            if not batch.is_in(table):
-                table.append(rows, batch.mark)
+        raw, empty = self._delivered(batch.rows)
 
-        files = InvoiceFiles.parse(exports_from_table(batch.rows))
+        def files_for(table: BatchFolders) -> InvoiceFiles:
+            if empty is None:
+                return InvoiceFiles.parse(raw)
+            new = empty.join(table.read(), "file_name", "left_anti") if table.exists() else empty
+            return InvoiceFiles.parse(raw.with_empty_files(new))
+
+        files = files_for(self.ledger)
+        rejected = files_for(self.rejected_files).rejected_files()
         with cached(files.records):
             run_together(
-                lambda: append(self.lines, files.lines()),
-                lambda: append(self.rejected_files, files.rejected_files()),
+                lambda: self.lines.append(batch, files.lines()),
+                lambda: self.rejected_files.append(batch, rejected),
             )
-            append(self.quarantine, files.bad_records())
-            append(self.ledger, files.ledger())
+            self.quarantine.append(batch, files.bad_records())
+            self.ledger.append(batch, files.ledger())
+
+    def _delivered(self, rows: DataFrame) -> tuple[RawExports, DataFrame | None]:
+        """The batch's exports, and all empty files so far if they have to be looked for."""
+        if "file_bytes" in rows.columns:
+            return exports_from_table(rows), None
+        if self._exports is None:
+            raise ValueError("to follow a folder, give its path as well")
+        empty = evaluate(files_without_lines(rows.sparkSession, self._exports))
+        return exports_from_lines(rows), empty

@@ -35,7 +35,7 @@ class LiveSpells:
             return
         with cached(purchase_stretches(batch.rows, self._days)) as stretches:
             if self.table.exists():
-                known = self.table.read().join(stretches, "customer_id", "left_semi")
+                known = self.table.read_keys(stretches, "customer_id")
                 stretches = known.drop("followed").unionByName(stretches)
             spells = join_stretches(stretches, self._days).withColumn("followed", is_followed())
-            self.table.patch(spells, "customer_id", batch.mark)
+            self.table.replace_keys(spells, "customer_id", batch.mark)

@@ -1,12 +1,14 @@
 """Starting streams, and making each of their batches count exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from tillscope.schema import as_ddl
+from tillscope.sources.files import Folder, draft_name
 from tillscope.sources.tables import Notes, ParquetTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -44,35 +46,66 @@ class Batch:
         return all(table.notes().get(stream, -1) >= number for stream, number in self.mark.items())
 
 
-def start(writer: DataStreamWriter, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Start or resume a stream whose progress is kept in ``<folder>/checkpoint``.
+class BatchFolders:
+    """An append-only table of plain Parquet, with a folder for each batch of a stream.
 
-    With an ``interval`` such as '5 minutes' it runs until stopped. Without, it processes what has
-    arrived and ends, which suits a scheduler.
+    A folder gets its name only when it is complete, so any tool can read the table and another
+    stream can follow it. That takes a file system that renames a folder in one step.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self.path = path
+
+    def append(self, batch: Batch, rows: DataFrame) -> None:
+        """Add the rows that ``batch`` gave, unless they are there already."""
+        folder = Folder(self._spark, self.path)
+        name = f"batch={batch.stream_id}_{batch.number:010d}"
+        if not folder.exists(name):
+            draft = draft_name()
+            rows.write.parquet(f"{self.path}/{draft}")
+            folder.reveal(draft, name)
+
+    def exists(self) -> bool:
+        """Whether any batch has been added."""
+        return any(name.startswith("batch=") for name in Folder(self._spark, self.path).names())
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._spark.read.parquet(self.path, recursiveFileLookup=True)
+
+    def follow(self, types: Mapping[str, str]) -> DataFrame:
+        """These columns of all rows, present and future, as a stream."""
+        reader = self._spark.readStream.schema(as_ddl(types))
+        return reader.parquet(f"{self.path}/batch=*", recursiveFileLookup=True)
 
 
 def start_batches(
     stream: DataFrame, process: Callable[[Batch], None], folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Like :func:`start`, handing each batch of new or changed rows to ``process``.
+    """Start or resume a stream that hands each batch of new or changed rows to ``process``.
 
-    State grows with the customers, so it is kept in RocksDB unless the session names another store.
+    With an ``interval`` such as '5 minutes' it runs until stopped. Without, it processes what has
+    arrived and ends, which suits a scheduler. Progress is kept in ``<folder>/checkpoint``. State
+    grows with the customers, so it is kept in RocksDB unless the session names another store.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         process(Batch(rows, stream_id, number))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(on_batch)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
+    )
     settings = stream.sparkSession.conf
     if settings.get(_STATE_STORE, None):
-        return start(writer, folder, interval)
+        return writer.start()
     settings.set(_STATE_STORE, _ROCKSDB)
     try:
-        return start(writer, folder, interval)
+        return writer.start()
     finally:
         settings.unset(_STATE_STORE)
 
