@@ -5,7 +5,7 @@ import shlex
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import csv_lines, rows_of
+from tests.support import HEADER, csv_lines, rows_of
 from tillscope.cli import main
 from tillscope.sources.csv_files import read_csv
 from tillscope.sources.database import embedded_database
@@ -73,6 +73,65 @@ def test_streamed_files_can_be_merged_into_features(spark, exports, folder):
     assert rows_of(merged, *direct.columns) == rows_of(direct)
 
 
+def test_one_stream_follows_the_lines_that_another_loads(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    deliveries = {
+        "a.csv": (f"{HEADER}\n1,A,mug,2,1/1/2024 10:00,5,7,Arden\n", [(7, 10.0, 1)]),
+        "b.csv": (f"{HEADER}\n1,A,mug,1,1/1/2024 10:00,5,7,Arden\n", [(7, 15.0, 1)]),
+        "empty.csv": ("", [(7, 15.0, 1)]),
+    }
+    for name, (text, expected) in deliveries.items():
+        (tmp_path / "exports" / name).write_text(text)
+        run(f"stream-ingest --exports {tmp_path}/exports --output {tmp_path}/ingest")
+        run(f"stream-features --lines {tmp_path}/ingest/lines --output {tmp_path}/live")
+        features = read_rows(spark, f"{tmp_path}/live/features")
+        assert rows_of(features, "customer_id", "total_spend", "num_orders") == expected
+    ledger = spark.read.parquet(f"{tmp_path}/ingest/ledger")
+    assert rows_of(ledger, "accepted") == [(False,), (True,), (True,)]
+
+
+def test_live_segments_age_customers_into_another_cluster(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    header = "CustomerID,TotalSpend,NumOrders,AvgOrderValue,RecencyDays,Cluster"
+    (tmp_path / "earlier.csv").write_text(f"{header}\n1,5,1,5,0,3\n2,5,1,5,100,4\n")
+
+    def after(name, customer, day):
+        (tmp_path / "exports" / name).write_text(f"{HEADER}\n1,A,mug,1,{day} 9:00,5,{customer},X")
+        run(
+            f"stream-segments --exports {tmp_path}/exports --segments {tmp_path}/earlier.csv "
+            f"--table {tmp_path}/segments --output {tmp_path}/live"
+        )
+        segments = read_rows(spark, f"{tmp_path}/segments")
+        return rows_of(segments, "customer_id", "recency_days", "cluster_no", "churn_risk")
+
+    assert after("a.csv", 7, "1/1/2024") == [(7, 0, 3, "Low")]
+    assert after("b.csv", 8, "4/1/2024") == [(7, 91, 4, "High"), (8, 0, 3, "Low")]
+    summary = read_rows(spark, f"{tmp_path}/live/summary")
+    assert rows_of(summary, "cluster_no", "num_high_churn_risk") == [(3, 0), (4, 1)]
+
+
+@pytest.mark.parametrize(
+    "command", ["segment-file", "segment --measures NumOrders Returns --clusters-table {out}/table"]
+)
+def test_groups_planted_in_a_fifth_column_are_found(spark, tmp_path, command):
+    header = "CustomerID,TotalSpend,NumOrders,AvgOrderValue,RecencyDays,Returns"
+    rows = [f"{n},5,1,5,0,{n % 4 * 100 + n / 10}" for n in range(40)]
+    (tmp_path / "features.csv").write_text("\n".join([header, *rows]))
+    options = f"--features {tmp_path}/features.csv --output {tmp_path} --max-k 4"
+    run(f"{command.format(out=tmp_path)} {options}")
+    segments = read_csv(spark, f"{tmp_path}/customer_segments")
+    assert rows_of(segments, "customer_id", "cluster_no") == [(n, n % 4) for n in range(40)]
+    assert csv_lines(f"{tmp_path}/customer_segments")[0].lower() == f"{header},Cluster".lower()
+    assert [row.split(",")[0] for row in csv_lines(f"{tmp_path}/elbow")] == list("k23")
+
+
+def test_a_measure_that_is_no_number_is_named(spark, tmp_path, caplog):
+    (tmp_path / "features.csv").write_text("CustomerID,Shoe size\n1,40\n2,large\n")
+    arguments = f"segment-file --features {tmp_path}/features.csv --output {tmp_path}"
+    assert main(arguments.split()) == 1
+    assert "shoe_size must be numeric, but holds 'large'" in caplog.text
+
+
 def test_a_ready_made_query_is_written_as_csv(spark, small_data, folder):
     run(f"report --query churn_rule_backtest --data {small_data} --output {folder}")
     limits = [row.split(",")[0] for row in csv_lines(f"{folder}/churn_rule_backtest")]
@@ -86,6 +145,8 @@ def test_a_ready_made_query_is_written_as_csv(spark, small_data, folder):
         ("run {lines} --stop-after features --output {out}", "features"),
         ("refresh {features} --table {out}/table", "table"),
         ("upsert {updates} --table {out}/table", "table"),
+        ("history {segments} {updates} --output {out}", "membership_history"),
+        ("rfm {lines} --output {out}", "rfm_segments"),
         ("backfill {lines} --months 2024-02-01 --output {out}", "snapshots"),
         ("stream-features {lines} --output {out}", "features"),
         ("stream-lapses {lines} --output {out}", "spells"),

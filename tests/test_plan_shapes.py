@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tillscope.operators import quantiles
 from tillscope.queries import distributions, features, ingest, reports, value
 from tillscope.sources import raw_exports
 
@@ -40,6 +41,7 @@ def matching(steps, pattern):
         value.top_customers_at_risk,
         value.cluster_spend_by_month,
         value.approx_active_customers,
+        value.country_customer_summary,
     ],
 )
 def test_lines_are_scanned_once_filtered_and_pruned(spark, small_data, query):
@@ -61,6 +63,15 @@ def test_top_lists_are_trimmed_before_the_shuffle(spark, small_data, query):
     assert matching(executed_steps(query(spark, small_data)), "WindowGroupLimit.*Partial")
 
 
+def test_the_analysis_computes_the_clusters_quantiles_once(spark, small_data, monkeypatch):
+    groupings, bucketed = [], quantiles._bucketed_values
+    monkeypatch.setattr(
+        quantiles, "_bucketed_values", lambda *args: groupings.append(args[2]) or bucketed(*args)
+    )
+    distributions.cluster_analysis_report(spark, small_data)
+    assert groupings.count(["cluster_no"]) == 1
+
+
 def test_the_cluster_selection_reaches_the_scan(spark, small_data, setting):
     setting("spark.sql.maxMetadataStringLength", 1000)
     steps = executed_steps(reports.cluster_scatter_points(spark, small_data))

@@ -9,26 +9,30 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tillscope.operators.conversion import with_types
+from tillscope.operators.membership import membership_periods
 from tillscope.operators.prediction import DEPTH
-from tillscope.operators.segment_model import SegmentModel
-from tillscope.operators.segmentation import CLUSTER_COUNT, SEED
+from tillscope.operators.segmentation import CLUSTER_COUNT, MAX_K, SEED, Clustering
+from tillscope.operators.stored_centres import StoredCentres
 from tillscope.plans import ingest, loads, prediction, reports, segmentation
 from tillscope.plans.incremental import IncrementalFeatures
 from tillscope.plans.resumable import STAGES, ResumableRun
 from tillscope.plans.snapshots import backfill_snapshots
 from tillscope.queries import find_queries
+from tillscope.schema import CLUSTERS, MEASURES, standard_name
 from tillscope.session import build_session
 from tillscope.sources.catalog import stream_parquet
 from tillscope.sources.csv_files import write_report
 from tillscope.sources.database import Database
-from tillscope.sources.inputs import Location, read_customers, read_lines, stream_exports
+from tillscope.sources.inputs import Location, read_customers, read_lines, read_rows, stream_exports
 from tillscope.sources.models import load_pipeline
-from tillscope.sources.tables import ParquetTable, Table
+from tillscope.sources.tables import ParquetTable, Table, publish
 from tillscope.streaming.clusters import DriftingCentres, LiveLabels, LiveSummary
 from tillscope.streaming.features import LiveFeatures
 from tillscope.streaming.ingest import FileIngest
 from tillscope.streaming.lapses import LiveSpells
 from tillscope.streaming.runner import StreamingJob
+from tillscope.streaming.segments import follow_exports
 from tillscope.streaming.spend import DailySpend
 
 log = logging.getLogger("tillscope")
@@ -62,13 +66,15 @@ _OPTIONS = {
     "jdbc-properties": {"default": None, "type": Path, "help": "JSON file with user and password"},
     "clusters": {"default": CLUSTER_COUNT, "type": _cluster_count, "help": "how many, or 'auto'"},
     "seed": {"default": SEED, "type": int, "help": "seed of the k-means start"},
+    "max-k": {"default": MAX_K, "type": int, "help": "the elbow runs from 2 to one below this"},
+    "measures": {"default": MEASURES, "nargs": "+", "type": standard_name, "help": "to cluster on"},
     "max-depth": {"default": DEPTH, "type": int, "help": "depth of the forest's trees"},
     "stop-after": {"default": STAGES[-1], "choices": STAGES, "help": "the last stage to run"},
     "months": {"default": (), "nargs": "+", "type": date.fromisoformat, "help": "as 2025-01-01"},
     "interval": {"default": None, "help": "keep running, with a batch every, say, '5 minutes'"},
 }
 _DATABASE = ("jdbc-url", "jdbc-properties")
-_FIT = ("clusters", "seed")
+_FIT = ("clusters", "seed", "max-k", "measures")
 _COMMANDS: dict[Job, Sequence[str]] = {}
 
 
@@ -101,14 +107,21 @@ def _features(spark: SparkSession, args: Arguments) -> None:
 def _full_run(spark: SparkSession, args: Arguments) -> None:
     """Turn raw exports into features and clusters, and refresh both tables."""
     tables = (_table(spark, args, name) for name in (args.features_table, args.clusters_table))
-    segmentation.full_run(spark, args.exports, args.output, *tables, args.clusters, args.seed)
+    segmentation.full_run(spark, args.exports, args.output, *tables, _clustering(args))
 
 
 @_command("features", "output", "clusters-table", *_FIT, *_DATABASE)
 def _segment(spark: SparkSession, args: Arguments) -> None:
     """Cluster a features file and upsert the result into the clusters table."""
     table = _table(spark, args, args.clusters_table)
-    segmentation.upsert_run(spark, args.features, args.output, table, args.clusters, args.seed)
+    segmentation.upsert_run(spark, args.features, args.output, table, _clustering(args))
+
+
+@_command("features", "output", "clusters", "seed", "max-k")
+def _segment_file(spark: SparkSession, args: Arguments) -> None:
+    """Cluster a features file on all the columns it has."""
+    clustering = Clustering(args.clusters, args.seed, args.max_k)
+    segmentation.segment_on_all_columns(spark, args.features, args.output, clustering)
 
 
 @_command("features", "model", "output")
@@ -117,7 +130,7 @@ def _label(spark: SparkSession, args: Arguments) -> None:
     segmentation.label_customers(spark, args.features, args.model, args.output)
 
 
-@_command("lines", "output", "stop-after", *_FIT)
+@_command("lines", "output", "stop-after", "clusters", "seed")
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Start or resume a run from typed lines to features, segments and summaries."""
     ResumableRun(spark, args.lines, args.output, args.clusters, args.seed).run(args.stop_after)
@@ -148,6 +161,24 @@ def _dedupe(spark: SparkSession, args: Arguments) -> None:
     loads.remove_copies(_table(spark, args, args.table))
 
 
+@_command("table")
+def _locate(spark: SparkSession, args: Arguments) -> None:
+    """Print the Parquet folders that hold a table's current rows, for other tools to read."""
+    table = ParquetTable(spark, args.table)
+    if not table.exists():
+        raise FileNotFoundError(f"no table has been published at {table}")
+    print(*table.data_folders(), sep="\n")
+
+
+@_command("segments", "updates", "output")
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """Write the periods that customers spent in each cluster."""
+    types = {**CLUSTERS, "update_id": "bigint", "written_on": "date"}
+    updates = with_types(read_rows(spark, args.updates), types)
+    periods = membership_periods(read_customers(spark, args.segments), updates)
+    publish(periods, f"{args.output}/membership_history")
+
+
 @_command("lines", "batch", "output")
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a delivery of lines into the features saved from earlier ones."""
@@ -166,6 +197,12 @@ def _summarise(spark: SparkSession, args: Arguments) -> None:
     reports.export_summaries(spark, args.segments, args.output)
 
 
+@_command("lines", "output")
+def _rfm(spark: SparkSession, args: Arguments) -> None:
+    """Score customers on recency, frequency and spend, and summarise the resulting segments."""
+    reports.export_rfm_segments(read_lines(spark, args.lines), args.output)
+
+
 @_command("segments", "output")
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Write the dashboard's figures and chart tables."""
@@ -215,7 +252,14 @@ def _forecast_value(spark: SparkSession, args: Arguments) -> None:
 def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
     """Load raw exports into a table of typed lines as they arrive."""
     files = stream_exports(spark, args.exports)
-    FileIngest(spark, args.output).start(files, args.interval).awaitTermination()
+    FileIngest(spark, args.output, args.exports).start(files, args.interval).awaitTermination()
+
+
+@_command("exports", "segments", "table", "output", "interval", *_DATABASE)
+def _stream_segments(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table of segments, in the clusters of earlier segments, current from raw exports."""
+    clusters, table = read_customers(spark, args.segments), _table(spark, args, args.table)
+    follow_exports(spark, args.exports, args.output, clusters, table, args.interval)
 
 
 @_command("lines", "output", "interval")
@@ -254,10 +298,14 @@ def _stream_centres(spark: SparkSession, args: Arguments) -> None:
 @_command("features", "segments", "output", "interval")
 def _stream_labels(spark: SparkSession, args: Arguments) -> None:
     """Give arriving feature rows the nearest existing cluster."""
-    model = SegmentModel.from_labels(read_customers(spark, args.segments))
+    model = StoredCentres.from_labels(read_customers(spark, args.segments))
     _follow(spark, args, args.features, LiveLabels(spark, args.output, model))
 
 
+def _clustering(args: Arguments) -> Clustering:
+    return Clustering(args.clusters, args.seed, args.max_k, args.measures)
+
+
 def _follow(spark: SparkSession, args: Arguments, path: str, job: StreamingJob) -> None:
     job.start(stream_parquet(spark, path), args.interval).awaitTermination()
 

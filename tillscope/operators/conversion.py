@@ -1,6 +1,6 @@
 """Bringing values into the types of a stored table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.columns import as_column
 from tillscope.functions.numbers import finite
 from tillscope.functions.text import parse_whole_number
+from tillscope.operators.reshape import numeric_columns
 from tillscope.schema import require_columns
 
 _INTEGERS = ("int", "bigint")
@@ -50,6 +51,28 @@ def with_types(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def with_numbers(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Make the named columns numeric: whole numbers if all their values are, otherwise doubles.
+
+    A column that holds anything else is a ``ValueError``, with an example.
+    """
+    unknown = [name for name in names if name not in numeric_columns(require_columns(table, names))]
+    if not unknown:
+        return table
+    table = table.withColumns({name: as_column(name).cast("string") for name in unknown})
+
+    def misfit(name: str, data_type: str) -> Column:
+        return F.min(F.when(does_not_fit(table, name, data_type), as_column(name)))
+
+    misfits = table.select(*(F.struct(misfit(n, "double"), misfit(n, "bigint")) for n in unknown))
+    types = {}
+    for name, (no_number, no_integer) in zip(unknown, misfits.first()):
+        if no_number is not None:
+            raise ValueError(f"{name} must be numeric, but holds {no_number!r}")
+        types[name] = "bigint" if no_integer is None else "double"
+    return with_types(table, types)
+
+
 def conform(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly the columns of ``types``, in that order and those types."""
     return with_types(require_columns(table, types), types).select(*map(as_column, types))

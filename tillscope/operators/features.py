@@ -6,7 +6,7 @@ Money is summed as a decimal, so totals do not depend on row order or partitioni
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.labels import country_name, or_unknown
@@ -32,8 +32,8 @@ def dated_lines(lines: DataFrame) -> DataFrame:
     return identified_lines(lines).where(F.col("invoice_date").isNotNull())
 
 
-def customer_activity(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Exact ``spend``, ``num_orders`` and ``last_purchase`` per customer and ``by`` columns.
+def customer_activity(lines: DataFrame, by: Sequence[str] = (), **more: Column) -> DataFrame:
+    """Exact ``spend``, ``num_orders``, ``last_purchase`` and ``more`` per ``by`` and customer.
 
     Spark plans the distinct count as a shuffle by customer and invoice, then one of partial counts.
     A customer with a large share of all lines is therefore spread over all tasks.
@@ -45,6 +45,7 @@ def customer_activity(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             sum_or_zero("total_amount").alias("spend"),
             F.count_distinct("invoice_no").alias("num_orders"),
             F.max("invoice_date").alias("last_purchase"),
+            *(aggregate.alias(name) for name, aggregate in more.items()),
         )
     )
 
@@ -56,9 +57,12 @@ def with_recency(activity: DataFrame) -> DataFrame:
     columns as the main query, Spark reuses one shuffle for both, and the lines are scanned once.
     For the same reason, drop the columns you do not need before this step rather than after it.
     """
+    return activity.withColumn("recency_days", elapsed_days("last_purchase", _latest(activity)))
+
+
+def _latest(activity: DataFrame) -> Column:
     others = [name for name in activity.columns if name != "last_purchase"]
-    latest = activity.select(F.max(F.struct("last_purchase", *others))["last_purchase"]).scalar()
-    return activity.withColumn("recency_days", elapsed_days("last_purchase", latest))
+    return activity.select(F.max(F.struct("last_purchase", *others))["last_purchase"]).scalar()
 
 
 def with_spend_measures(activity: DataFrame) -> DataFrame:
@@ -81,6 +85,17 @@ def customer_features(lines: DataFrame) -> DataFrame:
     return with_measures(customer_activity(lines)).select(*FEATURES)
 
 
+def features_with_tenure(lines: DataFrame) -> DataFrame:
+    """The features and ``tenure_days``: whole days from a first purchase to anyone's latest."""
+    activity = customer_activity(lines, first_purchase=F.min("invoice_date"))
+    ages = {"recency_days": "last_purchase", "tenure_days": "first_purchase"}
+    return (
+        with_spend_measures(activity.withColumn("latest", _latest(activity)))
+        .withColumns({name: elapsed_days(time, "latest") for name, time in ages.items()})
+        .select(*FEATURES, "tenure_days")
+    )
+
+
 def market_features(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Customer features within each market, as if its lines were the only ones.
 

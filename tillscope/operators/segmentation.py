@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from tillscope.workspace import as_lookup, cached
 
 CLUSTER_COUNT = 4
 SEED = 42
-ELBOW_COUNTS = range(2, 10)
+MAX_K = 10
+ELBOW_COUNTS = range(2, MAX_K)
 
 # Typical customers, as z-scores of spend, orders, order value and recency:
 # lapsed, small baskets, large baskets, frequent.
@@ -96,6 +98,26 @@ class Fits:
         return self._of_seed().withColumn("inertia", total_inertia())
 
 
+@dataclass(frozen=True)
+class Clustering:
+    """What a job fits: ``k`` clusters, or for ``None`` as many as the elbow suggests.
+
+    The elbow is drawn for 2 up to ``max_k - 1`` clusters. The first measure numbers the clusters.
+    """
+
+    k: int | None = CLUSTER_COUNT
+    seed: int = SEED
+    max_k: int = MAX_K
+    measures: Sequence[str] = MEASURES
+
+    def sweep(self, features: DataFrame) -> Fits:
+        """The fits of the elbow, and that with ``k`` clusters."""
+        if self.max_k < 3:
+            raise ValueError("the elbow runs from 2 up to max_k - 1, so max_k must be at least 3")
+        counts = [*range(2, self.max_k), self.k or 2]
+        return Fits(features, counts, [self.seed], self.measures)
+
+
 def fit_segments(
     features: DataFrame, k: int | None = CLUSTER_COUNT, seed: int = SEED
 ) -> SegmentModel:

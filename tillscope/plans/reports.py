@@ -11,13 +11,15 @@ from tillscope.operators import dashboard
 from tillscope.operators.density import histogram_curves
 from tillscope.operators.distributions import box_stats, histogram
 from tillscope.operators.profiling import correlations, describe_numeric, preview
+from tillscope.operators.quantiles import exact_quantiles
+from tillscope.operators.rfm import rfm_scores
 from tillscope.operators.summaries import profile_clusters, summarise_clusters, summarise_segments
-from tillscope.operators.value import with_churn_risk
+from tillscope.operators.value import with_churn_risk, with_lifetime_value
 from tillscope.parallel import run_together
 from tillscope.schema import CHARTED_MEASURES, CLUSTERS, require_columns
 from tillscope.sources.csv_files import write_csv, write_report
 from tillscope.sources.inputs import Location, read_customers
-from tillscope.workspace import cached, materialize
+from tillscope.workspace import cached, evaluate, materialize
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +43,18 @@ def export_summaries(spark: SparkSession, segments: Location, output: str) -> No
     log.info("wrote the summaries to %s", output)
 
 
+def export_rfm_segments(lines: DataFrame, output: str) -> DataFrame:
+    """Write ``rfm_segments`` and their ``segment_summary`` under ``output``; return the scores."""
+    scores = rfm_scores(lines)
+    valued = with_lifetime_value(scores)
+    run_together(
+        lambda: write_csv(valued, f"{output}/rfm_segments", sort_by="customer_id"),
+        lambda: write_csv(summarise_segments(valued), f"{output}/{SEGMENT_SUMMARY_CSV}", "segment"),
+    )
+    log.info("wrote the scored customers and their summary to %s", output)
+    return scores
+
+
 def refresh_dashboard(spark: SparkSession, segments: Location, output: str) -> DataFrame:
     """Write everything the dashboard shows, for every selection, and return the headline figures.
 
@@ -70,7 +84,8 @@ def analyse_clusters(
     """
     loaded = read_customers(spark, features)
     with cached(require_columns(read_customers(spark, clusters), CLUSTERS)) as rows:
-        profile = materialize(profile_clusters(rows))
+        quartiles = evaluate(exact_quantiles(rows, CHARTED_MEASURES, ["cluster_no"]))
+        profile = evaluate(profile_clusters(rows, quartiles))
         _publish(
             output,
             {
@@ -80,7 +95,7 @@ def analyse_clusters(
                 "description": lambda: describe_numeric(rows),
                 "histograms": lambda: histogram(rows, CHARTED_MEASURES),
                 "density_curves": lambda: histogram_curves(rows, CHARTED_MEASURES),
-                "box_stats": lambda: box_stats(rows, CHARTED_MEASURES, ["cluster_no"]),
+                "box_stats": lambda: box_stats(rows, CHARTED_MEASURES, ["cluster_no"], quartiles),
                 "cluster_profile": lambda: profile.orderBy("cluster_no"),
                 "correlations": lambda: correlations(rows),
             },

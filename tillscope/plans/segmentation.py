@@ -1,16 +1,20 @@
 """Jobs that fit the customer segments and publish them."""
 
 import logging
+import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillscope.operators.conversion import with_numbers, with_types
 from tillscope.operators.scaling import complete_rows, is_complete
-from tillscope.operators.segmentation import CLUSTER_COUNT, ELBOW_COUNTS, SEED, Fits, with_clusters
+from tillscope.operators.segmentation import Clustering, with_clusters
 from tillscope.parallel import run_together
 from tillscope.plans.ingest import FeaturesRun, build_features
-from tillscope.schema import CLUSTERS, FEATURES
+from tillscope.schema import CLUSTERS, CSV_NAMES, FEATURES, require_columns
 from tillscope.sources.csv_files import write_csv
-from tillscope.sources.inputs import Location, read_customers
+from tillscope.sources.inputs import Location, header_names, read_customers, read_rows
 from tillscope.sources.models import load_segment_model, save_segment_model
 from tillscope.sources.tables import Table
 from tillscope.workspace import materialize
@@ -26,8 +30,7 @@ def full_run(
     output: str,
     features_table: Table,
     clusters_table: Table,
-    k: int | None = CLUSTER_COUNT,
-    seed: int = SEED,
+    clustering: Clustering = Clustering(),
 ) -> FeaturesRun:
     """The main job: from raw exports to features and clusters, as CSV and as two refreshed tables.
 
@@ -37,7 +40,7 @@ def full_run(
     run = build_features(spark, exports, output)
     _, segments = run_together(
         lambda: features_table.replace(run.features),
-        lambda: segment_customers(run.features, output, k, seed),
+        lambda: segment_customers(run.features, output, clustering),
     )
     clusters_table.create(CLUSTERS, key="customer_id")
     clusters_table.replace(segments)
@@ -50,18 +53,19 @@ def upsert_run(
     features: Location,
     output: str,
     clusters_table: Table,
-    k: int | None = CLUSTER_COUNT,
-    seed: int = SEED,
+    clustering: Clustering = Clustering(),
 ) -> DataFrame:
     """Cluster a features file and upsert the segments, which it returns, into the clusters table.
 
     Customers with a missing measure are written to ``<output>/set_aside`` and keep whatever row the
     table has for them. Running it again changes nothing.
     """
-    customers = materialize(read_customers(spark, features).select(*FEATURES))
+    measures = clustering.measures
+    customers = with_numbers(read_customers(spark, features), measures)
+    customers = materialize(customers.select(*dict.fromkeys([*FEATURES, *measures])))
     _, segments = run_together(
-        lambda: write_csv(customers.where(~is_complete()), f"{output}/set_aside"),
-        lambda: segment_customers(complete_rows(customers), output, k, seed),
+        lambda: write_csv(customers.where(~is_complete(measures)), f"{output}/set_aside"),
+        lambda: segment_customers(complete_rows(customers, measures), output, clustering),
     )
     clusters_table.create(CLUSTERS, key="customer_id")
     clusters_table.upsert(segments, "customer_id")
@@ -69,20 +73,45 @@ def upsert_run(
     return segments
 
 
+def segment_on_all_columns(
+    spark: SparkSession, features: str, output: str, clustering: Clustering = Clustering()
+) -> DataFrame:
+    """Cluster a features file on every column but the customer id, whatever they are.
+
+    It writes what :func:`segment_customers` does, under the file's own column names, and returns
+    the segments. Clusters are numbered by spend if the file has it, otherwise by its first measure.
+    """
+    rows = require_columns(read_rows(spark, features), ["customer_id"])
+    names = [re.sub(r"\W", "_", name) for name in rows.columns]
+    measures = sorted(set(names) - {"customer_id"}, key=["total_spend", *names].index)
+    if not measures or "cluster_no" in measures:
+        raise ValueError(f"{features} needs measures beside the customer id, and no cluster yet")
+    customers = materialize(with_numbers(with_types(rows.toDF(*names), FEATURES), measures))
+    headers = dict(zip(names, header_names(spark, features)))
+    own_headers = {name: header for name, header in headers.items() if name not in CSV_NAMES}
+    return segment_customers(customers, output, replace(clustering, measures=measures), own_headers)
+
+
 def segment_customers(
-    features: DataFrame, output: str, k: int | None = CLUSTER_COUNT, seed: int = SEED
+    features: DataFrame,
+    output: str,
+    clustering: Clustering = Clustering(),
+    headers: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Fit ``k`` clusters, or as many as the elbow suggests for ``None``, and label the customers.
+    """Fit the clusters and label the customers.
 
-    Under ``output`` it writes the CSV outputs ``elbow`` and ``customer_segments``, and saves
-    ``segment_model``. The model is one of the sweep's fits, so it costs no further scan.
+    Under ``output`` it writes the CSV outputs ``elbow`` and ``customer_segments``, in which columns
+    get the ``headers`` given, and saves ``segment_model``. The model is one of the sweep's fits, so
+    it costs no further scan.
     """
-    fits = Fits(features, ELBOW_COUNTS if k is None else [*ELBOW_COUNTS, k], [seed])
-    model = fits.model(k)
+    fits = clustering.sweep(features)
+    model = fits.model(clustering.k)
     segments = with_clusters(features, model)
+    elbow = fits.elbow().where(F.col("k") < clustering.max_k)
+    titled = segments.withColumnsRenamed(headers or {})
     run_together(
-        lambda: write_csv(fits.elbow(), f"{output}/elbow", sort_by="k"),
-        lambda: write_csv(segments, f"{output}/{SEGMENTS_CSV}", sort_by="customer_id"),
+        lambda: write_csv(elbow, f"{output}/elbow", sort_by="k"),
+        lambda: write_csv(titled, f"{output}/{SEGMENTS_CSV}", sort_by="customer_id"),
     )
     save_segment_model(features.sparkSession, model, f"{output}/segment_model")
     log.info("wrote %d clusters to %s", len(model.centres), output)

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tillscope.operators import audit
 from tillscope.operators.features import customer_features
+from tillscope.operators.membership import membership_periods
 from tillscope.operators.profiling import profile_columns
 from tillscope.operators.updates import cluster_moves
 from tillscope.queries.features import CUSTOMER_FEATURES_SQL
 from tillscope.queries.loads import FEATURES_TABLE_DEDUPE_SQL, UPDATED_CLUSTERS_SQL
 from tillscope.sources.catalog import read_table
+from tillscope.sources.tables import publish
+from tillscope.workspace import new_run_folder
 
 PROFILED_TABLES = (
     "invoice_lines",
@@ -129,3 +132,27 @@ WINDOW copies AS (PARTITION BY file_bytes) QUALIFY file_id > first_file_id
 def resent_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports that repeat an earlier delivery byte for byte, and so count twice."""
     return audit.resent_files(read_table(spark, data_dir, "invoice_files"))
+
+
+CLUSTER_MEMBERSHIP_HISTORY_SQL = """
+WITH versions AS (
+    SELECT customer_id, cluster_no FROM dim_customer_clusters
+    UNION BY NAME SELECT customer_id, cluster_no, update_id, written_on FROM cluster_updates
+), changes AS (
+    SELECT * FROM versions
+    WINDOW in_order AS (PARTITION BY customer_id ORDER BY update_id NULLS FIRST)
+    QUALIFY row_number() OVER in_order = 1
+         OR cluster_no IS DISTINCT FROM lag(cluster_no) OVER in_order
+)
+SELECT customer_id, (row_number() OVER in_order)::INT AS period_no, cluster_no,
+       written_on AS valid_from, lead(written_on) OVER in_order AS valid_to,
+       lead(customer_id) OVER in_order IS NULL AS is_current
+FROM changes WINDOW in_order AS (PARTITION BY customer_id ORDER BY update_id NULLS FIRST)
+"""
+
+
+def cluster_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that each customer has spent in each cluster, from the history table."""
+    clusters = read_table(spark, data_dir, "dim_customer_clusters")
+    periods = membership_periods(clusters, read_table(spark, data_dir, "cluster_updates"))
+    return publish(periods, new_run_folder(spark))

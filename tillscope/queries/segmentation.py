@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from tillscope.operators import segmentation
 from tillscope.operators.cluster_quality import cluster_quality
-from tillscope.operators.features import country_features, customer_features
+from tillscope.operators.features import country_features, customer_features, features_with_tenure
 from tillscope.operators.scaling import complete_rows, standardize, z_names
-from tillscope.operators.segment_model import SegmentModel
+from tillscope.operators.stored_centres import StoredCentres
 from tillscope.operators.summaries import summarise_clusters
 from tillscope.operators.updates import with_membership
 from tillscope.plans.resumable import ResumableRun
-from tillscope.plans.segmentation import full_run, upsert_run
+from tillscope.plans.segmentation import full_run, segment_on_all_columns, upsert_run
 from tillscope.queries.features import CUSTOMER_FEATURES_SQL
 from tillscope.queries.reports import SUMMARY_FIGURES_SQL
 from tillscope.sources.catalog import read_table, table_path, working_copy
+from tillscope.sources.csv_files import write_csv
 from tillscope.sources.models import load_segment_model, save_segment_model
 from tillscope.sources.tables import ParquetTable
 from tillscope.workspace import materialize, new_run_folder
@@ -46,6 +47,14 @@ def segmentation_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.segments.read()
 
 
+def segmentation_on_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments of a features file that has a fifth measure, each customer's tenure."""
+    output = new_run_folder(spark)
+    features = features_with_tenure(read_table(spark, data_dir, "invoice_lines"))
+    write_csv(features, f"{output}/features")
+    return segment_on_all_columns(spark, f"{output}/features", output)
+
+
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres, sizes and error of k-means for 2 to 9 clusters."""
     return segmentation.Fits(read_table(spark, data_dir, "prior_features")).centres()
@@ -183,7 +192,7 @@ def assign_to_stored_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     features = customer_features(read_table(spark, data_dir, "invoice_lines"))
     before = clusters.select("customer_id", F.col("cluster_no").alias("stored_cluster_no"))
     return (
-        SegmentModel.from_labels(clusters)
+        StoredCentres.from_labels(clusters)
         .assign(features)
         .join(before, "customer_id", "left")
         .select("customer_id", "stored_cluster_no", "cluster_no", "squared_distance")

@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators.segment_model import SegmentModel
+from tillscope.operators.stored_centres import StoredCentres
 from tillscope.queries.features import CUSTOMER_FEATURES_SQL
 from tillscope.queries.loads import UPDATED_CLUSTERS_SQL
 from tillscope.queries.reports import SUMMARY_FIGURES_SQL
 from tillscope.queries.segmentation import NEAREST_STORED_CLUSTER_SQL
 from tillscope.queries.value import CLUSTERED_LINES_SQL
-from tillscope.sources.catalog import read_table, stream_table
+from tillscope.sources.catalog import read_table, stream_table, table_path
+from tillscope.sources.tables import ParquetTable
 from tillscope.streaming.clusters import DriftingCentres, LiveClusters, LiveLabels, LiveSummary
 from tillscope.streaming.features import LiveFeatures
 from tillscope.streaming.ingest import FileIngest
 from tillscope.streaming.lapses import LiveSpells
 from tillscope.streaming.runner import catch_up
+from tillscope.streaming.segments import follow_exports
 from tillscope.streaming.spend import DailySpend
 from tillscope.workspace import new_run_folder
 
@@ -28,6 +30,14 @@ def stream_invoice_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(job, stream_table(spark, data_dir, "invoice_files")).drop("file_name")
 
 
+def stream_exports_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live segments after all raw exports have arrived, in the stored clusters."""
+    output, exports = new_run_folder(spark), table_path(data_dir, "invoice_files")
+    segments = ParquetTable(spark, f"{output}/segments")
+    follow_exports(spark, exports, output, _clusters(spark, data_dir), segments)
+    return segments.read()
+
+
 STREAM_CUSTOMER_FEATURES_SQL = f"""
 SELECT *, if(recency_days > 90, 'High', 'Low') AS churn_risk FROM ({CUSTOMER_FEATURES_SQL})
 """
@@ -115,7 +125,7 @@ FROM ({NEAREST_STORED_CLUSTER_SQL})
 
 def stream_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed feature rows, each labelled with the nearest stored cluster."""
-    model = SegmentModel.from_labels(_clusters(spark, data_dir))
+    model = StoredCentres.from_labels(_clusters(spark, data_dir))
     job = LiveLabels(spark, new_run_folder(spark), model)
     labelled = catch_up(job, stream_table(spark, data_dir, "prior_features"))
     return labelled.select("customer_id", "cluster_no", "squared_distance", "churn_risk")

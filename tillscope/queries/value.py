@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import churn, history, sketches, summaries, value
+from tillscope.plans.reports import export_rfm_segments
 from tillscope.queries.features import CUSTOMER_FEATURES_SQL, MONTHLY_FEATURE_SNAPSHOTS_SQL
 from tillscope.queries.reports import SUMMARY_FIGURES_SQL
 from tillscope.sources.catalog import read_table
+from tillscope.workspace import new_run_folder
 
 
 def _lines_and_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -198,3 +200,20 @@ FROM products QUALIFY spend_rank <= 10
 def cluster_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products on which each stored cluster spends most."""
     return summaries.top_products(*_lines_and_clusters(spark, data_dir))
+
+
+RFM_SEGMENTS_JOB_SQL = f"""
+SELECT *, r_score::VARCHAR || f_score || m_score AS segment FROM (
+    SELECT customer_id, recency_days, num_orders, total_spend,
+           if(recency_days IS NULL, NULL, 5 * (rank() OVER (ORDER BY -recency_days NULLS LAST) - 1)
+              // count(recency_days) OVER () + 1)::INT AS r_score,
+           (5 * (rank() OVER (ORDER BY num_orders) - 1) // count(*) OVER () + 1)::INT AS f_score,
+           (5 * (rank() OVER (ORDER BY total_spend) - 1) // count(*) OVER () + 1)::INT AS m_score
+    FROM ({CUSTOMER_FEATURES_SQL})
+)
+"""
+
+
+def rfm_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's recency, frequency and spend scores, from the job that exports them."""
+    return export_rfm_segments(read_table(spark, data_dir, "invoice_lines"), new_run_folder(spark))
