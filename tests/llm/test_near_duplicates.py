@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import rows_of
-from tillscope.llm import alignment, near_duplicates, order_minhash, queries
+from tillscope.llm import alignment, near_duplicates, order_minhash, prefix_filter, queries
 from tillscope.llm.components import merge_classes
 from tillscope.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
 from tillscope.llm.words import Words
@@ -98,6 +98,21 @@ def test_components_join_long_chains_and_earlier_classes(spark):
     assert rows_of(classes) == [(node, 0) for node in [*range(1, 40), 50, 51]] + [(61, 60)]
 
 
+def test_prefix_buckets_hold_every_pair_with_enough_overlap_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "ELEMENTS_PER_CHUNK", 300)
+    draw = random.Random(6)
+    sets = [draw.sample(range(-8, 8), 10) for _ in range(60)]
+    sets += [[*range(7), *range(100 * n, 100 * n + 3)] for n in range(1, 41)]
+    types = {"node": "bigint", "elements": "array<bigint>", "min_overlap": "bigint"}
+    table = small_table(spark, types, [(node, members, 8) for node, members in enumerate(sets)])
+    found = rows_of(prefix_filter.prefix_buckets(table))
+    buckets = [{bucket for holder, bucket in found if holder == node} for node in range(100)]
+    close = [(a, b) for a, b in combinations(range(100), 2) if len({*sets[a]} & {*sets[b]}) >= 8]
+    assert close and all(buckets[a] & buckets[b] for a, b in close)
+    assert max(map(len, buckets)) <= 3 and not any(buckets[60:])
+    assert prefix_filter.prefix_buckets(table.limit(1)).isEmpty()
+
+
 @pytest.mark.parametrize("max_outsiders", [0, 1000], ids=["rarest shingles", "direct"])
 def test_classes_equal_those_of_all_pairs(spark, max_outsiders):
     draw, passage = random.Random(3), prose(0, 80)

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm import order_minhash
@@ -30,6 +30,7 @@ from tillscope.llm.alignment import within_distance
 from tillscope.llm.arrays import as_lists, bounded_slices, rows_as_lists
 from tillscope.llm.components import merge_classes, with_roots
 from tillscope.llm.frames import broadcast_if_few, row_key, unused_name, whole_text, without_keys
+from tillscope.llm.prefix_filter import prefix_buckets
 from tillscope.llm.tasks import TEXT_BYTES_AT_ONCE, map_texts
 from tillscope.llm.words import Words
 from tillscope.workspace import store
@@ -166,12 +167,7 @@ class _Linker:
         return store(members.join(store(buckets.where("outsiders > 0")), "bucket"))
 
     def _by_rarest_shingles(self, members: DataFrame) -> DataFrame:
-        """Buckets by prefix filtering: each similar pair shares the bucket of its rarest shingle.
-
-        With all shingles ordered by rarity, the first one that two similar texts share must leave
-        each of them enough later shingles to be similar. Shingles that the same nodes hold, such as
-        those of one passage, are one bucket.
-        """
+        """New buckets for these members, in which each similar pair of them meets."""
         width = self._matching.shingle_words
 
         def labelled(texts: pa.Array) -> list[pa.Array]:
@@ -180,25 +176,9 @@ class _Linker:
             return [as_lists(labels.view(np.int64), bounds)]
 
         crowd = self._nodes.join(members, "node", "semi").select("row_key", "node", "size")
-        held = store(
-            map_texts(self._with_texts(crowd).drop("row_key"), labelled, "shingles array<bigint>")
-            .select("node", "size", F.explode("shingles").alias("shingle"))
-        )
-        shared = (
-            held.groupBy("shingle")
-            .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("bucket"))
-            .where("holders > 1")
-        )
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
-        size = F.col("size")
-        return store(
-            held.join(store(shared), "shingle")
-            .groupBy("node", "size", "holders", "bucket")
-            .count()
-            .withColumn("from_here", F.sum("count").over(commonest_first))
-            .where(F.col("from_here") >= size - self._matching.max_edits(size))
-            .select("node", "bucket")
-        )
+        overlap = (F.col("size") - self._matching.max_edits(F.col("size"))).alias("min_overlap")
+        texts = self._with_texts(crowd).select("node", overlap, "text")
+        return prefix_buckets(map_texts(texts, labelled, "elements array<bigint>"))
 
     def _link(self, pairs: DataFrame) -> None:
         """Align the pairs that sizes and bitmaps do not rule out, and merge those that pass."""

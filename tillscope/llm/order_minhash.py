@@ -21,9 +21,11 @@ _OVERSAMPLING = 6
 def label_occurrences(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A hash of each shingle together with how often its text has had it before."""
     keys = shingles + scramble(np.arange(len(bounds) - 1))[owners(bounds)]
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
+    runs = run_bounds(keys[order])
+    in_text_order = np.sort(owners(runs) << 32 | order).astype(np.uint32)
     earlier = np.empty(len(keys), np.uint64)
-    earlier[order] = ranges(0, np.diff(run_bounds(keys[order])))
+    earlier[in_text_order] = ranges(0, np.diff(runs))
     return scramble(shingles + earlier)
 
 
@@ -38,12 +40,14 @@ def sketches(labelled: np.ndarray, bounds: np.ndarray, tables: int, samples: int
 
     keys = np.empty((len(sizes), tables), np.uint64)
     hashes = np.empty_like(labelled)
+    shift = max(1, len(sizes).bit_length())
+    text_bits = np.arange(len(sizes), dtype=np.uint64) << 64 - shift
     for table, multiplier in enumerate(scramble(np.arange(tables)) | np.uint64(1)):
         is_low = np.multiply(labelled, multiplier, out=hashes) <= limits
         low = np.flatnonzero(is_low)
         if (too_few := np.diff(np.searchsorted(low, bounds)) < taken).any():
             low = np.flatnonzero(is_low | too_few[owner])
-        by_hash = low[np.lexsort((hashes[low], owner[low]))]
+        by_hash = low[np.argsort(text_bits[owner[low]] | hashes[low] >> shift)]
         in_text_order = np.sort(by_hash[ranges(np.searchsorted(low, bounds[:-1]), taken)])
         keys[:, table] = sums(scramble(hashes[in_text_order] + ranks), bounds_of(taken), np.uint64)
     return keys.view(np.int64)
