@@ -32,7 +32,8 @@ def write_shards(
 
     Copies of a text scatter like any other rows, and null or empty texts are rows like any other.
     A text above ``bucket_bytes`` only makes its bucket larger. Rows with a repeated or null id are
-    all kept, and are scattered by their text. An empty table gives no shards.
+    all kept and are scattered by their text; those equal in both share a bucket. An empty table
+    gives no shards.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

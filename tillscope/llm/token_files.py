@@ -115,7 +115,8 @@ class TokenFiles:
 
         A filter on ``doc_id`` skips row groups and pages, and without ``ids`` no tokens are read.
         """
-        return self._located(self._rows(), self.manifest())
+        parts = self.manifest()
+        return self._located(self._rows(), parts)
 
     def scan(self, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
         """What ``step`` makes of all rows of :meth:`read`, as a table with ``schema``.
