@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillscope.functions.csv_text import first_record, split_records
+from tillscope.functions.csv_text import split_records
 from tillscope.operators.reshape import with_computed_once
 from tillscope.workspace import as_lookup, evaluate, store
 
