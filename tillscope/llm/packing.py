@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -86,10 +87,10 @@ def place_pieces(
     group = unused_name("group")
 
     def place(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(
-            [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        )
-        sequences, offsets = _pack(rows["length"].to_numpy().tolist(), capacity).T
+        longest_first = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+        order = pc.sort_indices(rows, longest_first).to_numpy()
+        places = _pack(rows["length"].to_numpy()[order].tolist(), capacity)
+        sequences, offsets = places[np.argsort(order)].T  # The rows, with their ids, stay in place.
         return (
             rows.append_column("sequence_id", [sequences * groups + rows[group][0].as_py()])
             .append_column("offset", [offsets])

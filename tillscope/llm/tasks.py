@@ -74,10 +74,17 @@ def regrouped(
 def text_batches(
     batches: Iterable[pa.RecordBatch], max_bytes: int = TEXT_BYTES_AT_ONCE
 ) -> Iterator[pa.RecordBatch]:
-    """Batches with at most ``max_bytes`` of ``text``, or a single longer text."""
-    return regrouped(
-        batches, lambda rows: pc.add(pc.binary_length(rows["text"]), _ROW_BYTES), max_bytes
-    )
+    """Batches with at most ``max_bytes`` of ``text``, or a single longer text.
+
+    After the last, the memory that working on them took is handed back, as the process lives on.
+    """
+
+    def weigh(rows: pa.RecordBatch) -> pa.Array:
+        return pc.add(pc.binary_length(rows["text"]), _ROW_BYTES)
+
+    yield from regrouped(batches, weigh, max_bytes)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_texts(table: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:

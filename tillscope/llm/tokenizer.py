@@ -17,7 +17,7 @@ import tokenizers
 from tillscope.llm.arrays import as_binaries, bounds_of, bytes_of
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_BYTES = 64 << 20
+MAX_REMEMBERED_BYTES = 32 << 20
 
 _MAX_CHUNKS = 500
 _WORDS_AT_ONCE = 256
