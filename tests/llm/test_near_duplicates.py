@@ -8,7 +8,14 @@ import pytest
 
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import rows_of
-from tillscope.llm import alignment, near_duplicates, order_minhash, prefix_filter, queries
+from tillscope.llm import (
+    alignment,
+    near_duplicates,
+    order_minhash,
+    prefix_filter,
+    queries,
+    variant_tiles,
+)
 from tillscope.llm.components import merge_classes
 from tillscope.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
 from tillscope.llm.words import Words
@@ -113,6 +120,35 @@ def test_prefix_buckets_hold_every_pair_with_enough_overlap_and_few_others(spark
     assert prefix_filter.prefix_buckets(table.limit(1)).isEmpty()
 
 
+@pytest.mark.parametrize("block", [1500, 250_000], ids=["many tiles", "few tiles"])
+def test_tiles_join_the_same_classes_as_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(variant_tiles, "SHINGLES_PER_BLOCK", block)
+    draw, halves = random.Random(8), (prose(1, 60), prose(2, 60))
+    texts = [variant(" ".join(halves), draw.randrange(3, 9), draw) for _ in range(150)]
+    texts += [" ".join(reversed(halves)), "two words", "Two words!", "la " * 50, "la " * 55]
+    expected = dict(brute_force(list(enumerate(texts))))
+    main = Counter(expected.values()).most_common(1)[0][0]
+    roots = {n: main if root == main and n % 2 else n for n, root in expected.items()}
+    sizes = [max(1, len(words_of(text)) - 4) for text in texts]
+
+    members = small_table(
+        spark,
+        dict.fromkeys(("bucket", "node", "root", "main"), "bigint"),
+        [(7, node, root, main) for node, root in roots.items()],
+    )
+    described = small_table(
+        spark,
+        {"node": "bigint", "size": "bigint", "limit": "bigint", "text": "string"},
+        [(node, size, size // 5, texts[node]) for node, size in enumerate(sizes)],
+    )
+    links = rows_of(variant_tiles.links_in_tiles(members, described, shingle_words=5))
+    for link in links:
+        low, high = sorted(roots[node] for node in link)
+        roots = {node: low if root == high else root for node, root in roots.items()}
+    assert 10 < len(set(expected.values())) < 100
+    assert roots == expected and len(links) < 5 * len(texts)
+
+
 @pytest.mark.parametrize("max_outsiders", [0, 1000], ids=["rarest shingles", "direct"])
 def test_classes_equal_those_of_all_pairs(spark, max_outsiders):
     draw, passage = random.Random(3), prose(0, 80)

@@ -12,6 +12,8 @@ expanded into all its pairs:
 3. A bucket with many such outsiders is crowded, mostly by texts that only share a passage. Its
    members are bucketed anew by their rarest shingles, which separates those texts but cannot
    separate a linked pair. The new buckets go through the first two steps.
+4. A bucket that is crowded even then holds variants of one text, many of them just too far from
+   the rest. It is settled in tiles of bounded size, which give links and no candidate pairs.
 
 So two texts that share a bucket and are similar always end in one class.
 """
@@ -32,6 +34,7 @@ from tillscope.llm.components import merge_classes, with_roots
 from tillscope.llm.frames import broadcast_if_few, row_key, unused_name, whole_text, without_keys
 from tillscope.llm.prefix_filter import prefix_buckets
 from tillscope.llm.tasks import TEXT_BYTES_AT_ONCE, map_texts
+from tillscope.llm.variant_tiles import links_in_tiles
 from tillscope.llm.words import Words
 from tillscope.workspace import store
 
@@ -128,6 +131,12 @@ class _Linker:
             others = members.where(~is_crowded).select(*refined.columns)
             members = self._unsettled(others.union(refined))
 
+        self._link_outsiders(members.where(~is_crowded))
+        self._link_in_tiles(members.where(is_crowded))
+        return self._classes
+
+    def _link_outsiders(self, members: DataFrame) -> None:
+        """Try each bucket's few outsiders against its members of other classes."""
         outsiders = members.where("root != main").select("bucket", "node", "root")
         self._link(
             outsiders.toDF("bucket", "first", "first_root")
@@ -135,7 +144,12 @@ class _Linker:
             .where("root = main OR root > first_root")
             .select("first", F.col("node").alias("second"))
         )
-        return self._classes
+
+    def _link_in_tiles(self, members: DataFrame) -> None:
+        """Settle buckets whose outsiders are too many to be paired with every member."""
+        if not members.isEmpty():
+            links = links_in_tiles(members, self._texts_of(members), self._matching.shingle_words)
+            self._classes = merge_classes(self._classes, links)
 
     def _link_to_pivots(self, keyed: DataFrame) -> DataFrame:
         """Try each bucket's members against its least node; return all that are not alone."""
@@ -175,9 +189,8 @@ class _Linker:
             labels = order_minhash.label_occurrences(shingles, bounds)
             return [as_lists(labels.view(np.int64), bounds)]
 
-        crowd = self._nodes.join(members, "node", "semi").select("row_key", "node", "size")
-        overlap = (F.col("size") - self._matching.max_edits(F.col("size"))).alias("min_overlap")
-        texts = self._with_texts(crowd).select("node", overlap, "text")
+        overlap = (F.col("size") - F.col("limit")).alias("min_overlap")
+        texts = self._texts_of(members).select("node", overlap, "text")
         return prefix_buckets(map_texts(texts, labelled, "elements array<bigint>"))
 
     def _link(self, pairs: DataFrame) -> None:
@@ -211,6 +224,11 @@ class _Linker:
         )
         self._classes = merge_classes(self._classes, links)
 
+    def _texts_of(self, members: DataFrame) -> DataFrame:
+        """Each of these nodes once, with its ``text``, its ``size`` and its ``limit`` of edits."""
+        nodes = self._nodes.join(members, "node", "semi").select("row_key", "node", "size")
+        return self._with_texts(nodes).withColumn("limit", self._matching.max_edits(F.col("size")))
+
     def _with_texts(self, keys: DataFrame) -> DataFrame:
         wanted = broadcast_if_few(store(keys))
         return store(wanted.join(self._texts, "row_key").distinct())
