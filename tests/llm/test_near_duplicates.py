@@ -168,19 +168,35 @@ def test_large_groups_and_shared_passages_cost_few_pairs_each(spark, monkeypatch
     draw, passage, original = random.Random(4), prose(0, 70), prose(1, 150)
     texts = [variant(original, 2, draw) for _ in range(500)] + [prose(2, 50)] * 500
     texts += [f"{prose(100 + n, 40)} {passage}" for n in range(500)]
-    tried, link = [], near_duplicates._Linker._link
+    tried, link = [], near_duplicates._Linker._links
 
     def counting(linker, pairs):
         tried.append(pairs.distinct().count())
-        link(linker, pairs)
+        return link(linker, pairs)
 
-    monkeypatch.setattr(near_duplicates._Linker, "_link", counting)
+    monkeypatch.setattr(near_duplicates._Linker, "_links", counting)
     found = near_duplicate_classes(documents(spark, *enumerate(texts)))
     expected = [(n, n // 500 * 500 if n < 1000 else n) for n in range(1500)]
     assert rows_of(found, "doc_id", "class_id") == expected
     assert sum(tried) < 10 * len(texts)
 
 
+def test_the_corpus_is_read_twice_however_many_steps_follow(spark):
+    draw, original = random.Random(7), prose(1, 120)
+    rows = [(n, variant(original, draw.randrange(3, 9), draw)) for n in range(30)]
+    table, rows_read = documents(spark, *rows), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = table.mapInArrow(counted, table.schema)
+    found = near_duplicate_classes(watched, Matching(max_outsiders=0))
+    assert rows_of(found, "doc_id", "class_id") == brute_force(rows)
+    assert rows_read.value == 2 * len(rows)
+
+
 def test_odd_rows_keep_one_of_each_class_with_all_columns(spark):
     long_copy = variant(prose(9, 30_000), 300, random.Random(5))
     same_start = f"{prose(9, 20_000)} {prose(10, 10_000)}"

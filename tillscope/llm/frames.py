@@ -48,6 +48,16 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``table``, ready for a join that needs only these stored keys of fixed width.
+
+    Few keys are broadcast, so that the other rows are not shuffled. Many leave the table as it is.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "semi")
+
+
 def without_keys(documents: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``key`` is not among the values in the only column of ``unwanted``."""
     name = unused_name("key")

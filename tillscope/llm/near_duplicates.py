@@ -15,11 +15,13 @@ expanded into all its pairs:
 4. A bucket that is crowded even then holds variants of one text, many of them just too far from
    the rest. It is settled in tiles of bounded size, which give links and no candidate pairs.
 
-So two texts that share a bucket and are similar always end in one class.
+So two texts that share a bucket and are similar always end in one class. The corpus is read twice:
+for the sketches, and for the texts of the nodes that share a bucket. All four steps work on those.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,14 @@ from tillscope.llm import order_minhash
 from tillscope.llm.alignment import within_distance
 from tillscope.llm.arrays import as_lists, bounded_slices, rows_as_lists
 from tillscope.llm.components import merge_classes, with_roots
-from tillscope.llm.frames import broadcast_if_few, row_key, unused_name, whole_text, without_keys
+from tillscope.llm.frames import (
+    broadcast_if_few,
+    narrowed_to,
+    row_key,
+    unused_name,
+    whole_text,
+    without_keys,
+)
 from tillscope.llm.prefix_filter import prefix_buckets
 from tillscope.llm.tasks import TEXT_BYTES_AT_ONCE, map_texts
 from tillscope.llm.variant_tiles import links_in_tiles
@@ -78,7 +87,9 @@ def near_duplicate_classes(documents: DataFrame, matching: Matching = Matching()
         .agg(F.min_by(described, "node").alias("first"))
         .select("fingerprint", "first.*")
     )
-    classes = _Linker(documents, nodes, matching).classes()
+    keyed = nodes.where("size > 0").select("node", F.explode("sketch").alias("bucket"))
+    buckets = _shared_buckets(keyed)
+    classes = _Linker(documents, nodes.join(buckets, "node", "semi"), matching).classes(buckets)
 
     copies = rows.select("fingerprint", "row_key", "node").join(
         nodes.select("fingerprint", F.col("node").alias("root")), "fingerprint"
@@ -113,54 +124,71 @@ def drop_near_duplicates(documents: DataFrame, classes: DataFrame) -> DataFrame:
     return kept.union(repeats.dropDuplicates([key]).drop(key))
 
 
+def _shared_buckets(keyed: DataFrame) -> DataFrame:
+    """Each ``node`` that is not alone in its ``bucket``, with the least one there as ``first``."""
+    pivots = (
+        keyed.groupBy("bucket")
+        .agg(F.min("node").alias("first"), F.max("node").alias("last"))
+        .where("first < last")
+    )
+    return store(keyed.join(broadcast_if_few(store(pivots.drop("last"))), "bucket"))
+
+
 class _Linker:
-    """Finds the links between ``nodes``, fetching from ``documents`` only the texts it needs."""
+    """Finds the links between ``nodes``, whose texts it fetches from ``documents`` once."""
 
     def __init__(self, documents: DataFrame, nodes: DataFrame, matching: Matching):
-        self._texts = documents.select(row_key(), whole_text())
-        self._nodes = nodes
+        self._nodes = store(nodes.select("node", "row_key", "size", "parity"))
+        self._texts = store(
+            documents.select(row_key(), whole_text())
+            .join(broadcast_if_few(self._nodes.drop("parity")), "row_key")
+            .select("node", "size", matching.max_edits(F.col("size")).alias("limit"), "text")
+            .distinct()
+        )
         self._matching = matching
         self._classes: DataFrame | None = None
 
-    def classes(self) -> DataFrame | None:
-        keyed = self._nodes.where("size > 0").select("node", F.explode("sketch").alias("bucket"))
-        members = self._unsettled(self._link_to_pivots(keyed))
+    def classes(self, buckets: DataFrame) -> DataFrame | None:
+        """The classes that the similar pairs inside these shared buckets form."""
+        self._merge(self._links_to_pivots(buckets))
+        members = self._unsettled(buckets.select("bucket", "node"))
         is_crowded = F.col("outsiders") > self._matching.max_outsiders
         if not members.where(is_crowded).isEmpty():
-            refined = self._link_to_pivots(self._by_rarest_shingles(members.where(is_crowded)))
-            others = members.where(~is_crowded).select(*refined.columns)
-            members = self._unsettled(others.union(refined))
-
-        self._link_outsiders(members.where(~is_crowded))
-        self._link_in_tiles(members.where(is_crowded))
+            refined = _shared_buckets(self._by_rarest_shingles(members.where(is_crowded)))
+            self._merge(self._links_to_pivots(refined))
+            others = members.where(~is_crowded).select("bucket", "node")
+            members = self._unsettled(others.union(refined.select("bucket", "node")))
+
+        self._merge(
+            self._links_of_outsiders(members.where(~is_crowded)),
+            self._links_in_tiles(members.where(is_crowded)),
+        )
         return self._classes
 
-    def _link_outsiders(self, members: DataFrame) -> None:
+    def _merge(self, *links: DataFrame | None) -> None:
+        if found := [some for some in links if some is not None]:
+            self._classes = merge_classes(self._classes, reduce(DataFrame.union, found))
+
+    def _links_to_pivots(self, buckets: DataFrame) -> DataFrame | None:
+        """Try each bucket's members against its least node."""
+        return self._links(buckets.where("node != first").selectExpr("first", "node AS second"))
+
+    def _links_of_outsiders(self, members: DataFrame) -> DataFrame | None:
         """Try each bucket's few outsiders against its members of other classes."""
         outsiders = members.where("root != main").select("bucket", "node", "root")
-        self._link(
+        return self._links(
             outsiders.toDF("bucket", "first", "first_root")
             .join(members, "bucket")
             .where("root = main OR root > first_root")
             .select("first", F.col("node").alias("second"))
         )
 
-    def _link_in_tiles(self, members: DataFrame) -> None:
+    def _links_in_tiles(self, members: DataFrame) -> DataFrame | None:
         """Settle buckets whose outsiders are too many to be paired with every member."""
-        if not members.isEmpty():
-            links = links_in_tiles(members, self._texts_of(members), self._matching.shingle_words)
-            self._classes = merge_classes(self._classes, links)
-
-    def _link_to_pivots(self, keyed: DataFrame) -> DataFrame:
-        """Try each bucket's members against its least node; return all that are not alone."""
-        pivots = (
-            keyed.groupBy("bucket")
-            .agg(F.min("node").alias("first"), F.max("node").alias("last"))
-            .where("first < last")
-        )
-        members = store(keyed.join(broadcast_if_few(store(pivots.drop("last"))), "bucket"))
-        self._link(members.where("node != first").select("first", F.col("node").alias("second")))
-        return members.select("bucket", "node")
+        if members.isEmpty():
+            return None
+        texts = narrowed_to(self._texts, members.select("node"))
+        return links_in_tiles(members, texts, self._matching.shingle_words)
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
         """The members of buckets with several classes, with their ``root`` and the bucket's state.
@@ -190,48 +218,35 @@ class _Linker:
             return [as_lists(labels.view(np.int64), bounds)]
 
         overlap = (F.col("size") - F.col("limit")).alias("min_overlap")
-        texts = self._texts_of(members).select("node", overlap, "text")
+        wanted = broadcast_if_few(members.select("node"))
+        texts = self._texts.join(wanted, "node", "semi").select("node", overlap, "text")
         return prefix_buckets(map_texts(texts, labelled, "elements array<bigint>"))
 
-    def _link(self, pairs: DataFrame) -> None:
-        """Align the pairs that sizes and bitmaps do not rule out, and merge those that pass."""
+    def _links(self, pairs: DataFrame) -> DataFrame | None:
+        """The pairs that align; ``None`` if sizes and bitmaps alone rule out all of them."""
         pairs = pairs.distinct()
+        facts = self._nodes.select("node", "size", "parity")
         for side in ("second", "first"):
-            facts = self._nodes.select("node", "row_key", "size", "parity")
-            pairs = pairs.join(
-                facts.toDF(side, f"{side}_key", f"{side}_size", f"{side}_bits"), side
-            )
+            pairs = pairs.join(facts.toDF(side, f"{side}_size", f"{side}_bits"), side)
         flips = F.zip_with("first_bits", "second_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
         unshared = F.aggregate(flips, F.lit(0), lambda total, more: total + more)
         least_edits = (unshared + F.abs(F.col("first_size") - F.col("second_size"))) / 2
         limit = self._matching.max_edits(F.greatest("first_size", "second_size"))
         pairs = store(
-            pairs.where(least_edits <= limit).select(
-                "first", "second", "first_key", "second_key", limit.alias("limit")
-            )
+            pairs.where(least_edits <= limit).select("first", "second", limit.alias("limit"))
         )
         if pairs.isEmpty():
-            return
+            return None
 
-        keys = pairs.select(F.explode(F.array("first_key", "second_key")).alias("row_key"))
-        texts = self._with_texts(keys.distinct())
+        ends = pairs.select(F.explode(F.array("first", "second")).alias("node"))
+        texts = narrowed_to(self._texts, ends).select("node", "text")
         # The first node may have very many partners. Joined last, it is skewed in bytes, and split.
         for side in ("second", "first"):
-            pairs = pairs.join(texts.toDF(f"{side}_key", f"{side}_text"), f"{side}_key")
+            pairs = pairs.join(texts.toDF(side, f"{side}_text"), side)
         width = self._matching.shingle_words
-        links = pairs.drop("first_key", "second_key").mapInArrow(
+        return pairs.mapInArrow(
             lambda batches: _aligned(batches, width), "first bigint, second bigint"
         )
-        self._classes = merge_classes(self._classes, links)
-
-    def _texts_of(self, members: DataFrame) -> DataFrame:
-        """Each of these nodes once, with its ``text``, its ``size`` and its ``limit`` of edits."""
-        nodes = self._nodes.join(members, "node", "semi").select("row_key", "node", "size")
-        return self._with_texts(nodes).withColumn("limit", self._matching.max_edits(F.col("size")))
-
-    def _with_texts(self, keys: DataFrame) -> DataFrame:
-        wanted = broadcast_if_few(store(keys))
-        return store(wanted.join(self._texts, "row_key").distinct())
 
 
 def _sketched(documents: DataFrame, matching: Matching) -> DataFrame:
