@@ -1,9 +1,10 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, in_order, library_ids, odd_rows, with_clashing_columns
 from tests.support import rows_of
@@ -52,6 +53,16 @@ def test_groups_are_packed_nearly_full_whatever_the_row_order(spark):
     assert rows_of(again) == rows_of(placed)
 
 
+def test_pieces_with_one_id_or_none_are_spread_over_all_groups(spark):
+    hot_ids = F.expr("CASE doc_id % 3 WHEN 0 THEN NULL WHEN 1 THEN 1 ELSE doc_id END")
+    pieces = pieces_of(spark, [3, 5, 7, 9] * 300).withColumn("doc_id", hot_ids)
+    placed = packing.place_pieces(pieces, capacity=12, pieces_per_group=200)
+    assert rows_of(placed, *pieces.columns) == rows_of(pieces)
+    assert len(sequences_of(placed, 12)) < 650
+    groups = Counter(sequence % 6 for (sequence,) in rows_of(placed, "sequence_id"))
+    assert max(groups.values()) < 260
+
+
 def test_odd_documents_come_back_whole_from_their_sequences(spark):
     table = with_clashing_columns(documents(spark, *odd_rows()))
     pieces = packing.cut_into_pieces(table, Tokenizer.from_file(WORD_TOKENIZER), 1, capacity=1000)

@@ -57,6 +57,16 @@ def test_shards_are_a_shuffle_that_follows_from_the_seed_alone(spark, folder, mo
     assert sum(parts, []) == first and max(map(len, parts)) < 130
 
 
+def test_a_row_repeated_through_a_third_of_the_table_fills_no_bucket(spark, folder):
+    rows = [(None, "again") if n % 3 == 0 else (n, f"text {n}") for n in range(1200)]
+    table = with_clashing_columns(documents(spark, *rows))
+    sharded = write_shards(table, f"{folder}/shards", 1, bucket_bytes=25_000)
+    assert_even_and_gapless(sharded, 1)
+    assert rows_of(sharded.drop("shard", "slot")) == rows_of(table.drop("shard", "slot"))
+    files = Path(folder, "shards").glob("shard=*/part-*")
+    assert max(pq.read_metadata(path).num_rows for path in files) < 140
+
+
 def test_odd_documents_keep_all_their_columns(spark, folder):
     table = with_clashing_columns(documents(spark, *odd_rows()))
     table = table.withColumn("tags", F.create_map(F.lit("k"), "lang"))

@@ -65,6 +65,27 @@ def without_keys(documents: DataFrame, key: Column, unwanted: DataFrame) -> Data
     return documents.join(keys, key == F.col(name), "anti")
 
 
+def hot_draws(rows: DataFrame, draw: str, weight: Column, room: float) -> DataFrame | None:
+    """The values of the hash ``draw`` whose repeats alone weigh more than ``room``, if any do.
+
+    Dealing by that hash would put all their rows into one group, however many they are.
+    """
+    repeats = (F.sum(weight) - F.max(weight)).alias("repeats")
+    hot = rows.groupBy(draw).agg(repeats).where(F.col("repeats") > room).select(draw)
+    return store(hot) if hot.count() else None
+
+
+def redrawn(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """``rows``, in which each row with one of the ``hot`` draws has got a draw of its own.
+
+    Only their places tell such rows apart. They are stored, so a task that runs again agrees.
+    """
+    (draw,), hot = hot.columns, broadcast_if_few(hot)
+    own_draw = F.xxhash64(draw, F.monotonically_increasing_id())
+    scattered = store(rows.join(hot, draw, "semi").withColumn(draw, own_draw))
+    return rows.join(hot, draw, "anti").unionByName(scattered)
+
+
 def with_start(parts: DataFrame, number: str, size: str) -> DataFrame:
     """Add ``start``, the total ``size`` of all parts with a lower ``number``, summed in blocks."""
     blocked = parts.withColumn("block", F.floor(F.col(number) / _ROWS_PER_BLOCK))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope.llm.arrays import as_binaries, bounded_slices, ranges
-from tillscope.llm.frames import doc_id, groups_for, unused_name, whole_text
+from tillscope.llm.frames import doc_id, groups_for, hot_draws, redrawn, unused_name, whole_text
 from tillscope.llm.tasks import prepare_tasks, text_batches
 from tillscope.llm.tokenizer import Tokenizer
 from tillscope.workspace import store
@@ -76,6 +76,9 @@ def place_pieces(
     from an earlier placement, which is replaced. Ties in length go by id and piece, so the result
     does not depend on the order of the rows. Each group ends in one part-filled sequence or a few;
     with thousands of sequences per group, that is the small price of packing in parallel.
+
+    Where one id, or the null id, is repeated often enough to fill a group by itself, its pieces
+    are spread over all groups. Only then does the order of the rows matter.
     """
     prepare_tasks(pieces.sparkSession)
     added = StructType.fromDDL("sequence_id bigint, offset bigint")
@@ -84,7 +87,11 @@ def place_pieces(
     if count and longest > capacity:
         raise ValueError(f"a piece of {longest} tokens does not fit a sequence of {capacity}")
     groups = max(groups_for(count, pieces_per_group), groups_for(tokens, TOKENS_PER_GROUP))
-    group = unused_name("group")
+    draw, group = unused_name("draw"), unused_name("group")
+    drawn = stored.withColumn(draw, F.xxhash64("doc_id", "piece"))
+    share_of_group = F.greatest(F.lit(1 / pieces_per_group), F.col("length") / TOKENS_PER_GROUP)
+    if groups > 1 and (hot := hot_draws(drawn, draw, share_of_group, room=1)) is not None:
+        drawn = redrawn(drawn, hot)
 
     def place(rows: pa.Table) -> pa.Table:
         longest_first = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
@@ -98,7 +105,8 @@ def place_pieces(
         )
 
     return (
-        stored.withColumn(group, F.pmod(F.xxhash64("doc_id", "piece"), groups))
+        drawn.withColumn(group, F.pmod(draw, groups))
+        .drop(draw)
         .repartition(groups, group)
         .groupBy(group)
         .applyInArrow(place, StructType([*stored.schema, *added]).toNullable())

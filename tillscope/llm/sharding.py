@@ -12,8 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import sum_or_zero
-from tillscope.llm.frames import groups_for, whole_text, with_start
-from tillscope.workspace import as_lookup, evaluate, store
+from tillscope.llm.frames import (
+    broadcast_if_few,
+    groups_for,
+    hot_draws,
+    redrawn,
+    whole_text,
+    with_start,
+)
+from tillscope.workspace import store
 
 BUCKET_BYTES = 16 << 20
 
@@ -32,20 +39,26 @@ def write_shards(
 
     Copies of a text scatter like any other rows, and null or empty texts are rows like any other.
     A text above ``bucket_bytes`` only makes its bucket larger. Rows with a repeated or null id are
-    all kept and are scattered by their text; those equal in both share a bucket. An empty table
-    gives no shards.
+    all kept and are scattered by their text. Those equal in both share a bucket, unless they would
+    fill it: then they are scattered by their place, and only then does the input's order matter.
+    An empty table gives no shards.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     rows = documents.drop("shard", "slot")
     draw = F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("draw")
-    sizes = store(rows.select(draw, F.octet_length(whole_text()).alias("size")))
-    count, text_bytes = sizes.agg(F.count("*"), sum_or_zero("size")).first()
-    buckets = groups_for(text_bytes + count * _BYTES_BESIDE_TEXT, bucket_bytes)
+    size = (F.octet_length(whole_text()).cast("bigint") + _BYTES_BESIDE_TEXT).alias("size")
+    drawn = rows.select(draw, size, F.struct("*").alias("row"))
+    sizes = store(drawn.drop("row"))
+    if (hot := hot_draws(sizes, "draw", F.col("size"), bucket_bytes)) is not None:
+        drawn = redrawn(drawn, hot)
+        sizes = store(drawn.drop("row"))
+    count, total_bytes = sizes.agg(F.count("*"), sum_or_zero("size")).first()
+    buckets = groups_for(total_bytes, bucket_bytes)
     bucket = F.pmod("draw", buckets).cast("int").alias("bucket")
-    starts = with_start(evaluate(sizes.groupBy(bucket).count()), "bucket", "count")
+    starts = store(with_start(sizes.groupBy(bucket).count(), "bucket", "count"))
 
-    scattered = rows.select(draw, F.struct("*").alias("row")).select("*", bucket)
+    scattered = drawn.select("draw", "row", bucket)
     gathered = F.array_sort(
         F.collect_list(F.struct("draw", "row")),
         lambda a, b: F.when(a["draw"] < b["draw"], -1).when(a["draw"] > b["draw"], 1).otherwise(0),
@@ -55,7 +68,7 @@ def write_shards(
         scattered.repartitionById(buckets, F.col("bucket"))
         .groupBy("bucket")
         .agg(gathered.alias("records"))
-        .join(as_lookup(starts), "bucket")
+        .join(broadcast_if_few(starts), "bucket")
         .select("start", F.posexplode(F.transform(order, lambda at: F.col("records")[at]["row"])))
     )
 
