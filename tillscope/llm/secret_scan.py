@@ -82,6 +82,9 @@ def find_secrets(
     - ``shared``: otherwise, if it has several owners;
     - ``live``: random-looking and held by one owner.
 
+    ``start`` is where the value begins. A last column, ``match_start``, is where the whole match
+    does: at the name for an assignment, and at the value for the other kinds.
+
     Opaque tokens are reported only where they are ``live``, or where the same value is a secret of
     a certain kind somewhere in the corpus, and never inside a span of a certain kind.
 
@@ -115,7 +118,7 @@ def find_secrets(
         .select(
             "row_key.doc_id",
             *("row_key", "kind", "start", "end", "value_sha256"),
-            *("n_repositories", "n_owners", "verdict"),
+            *("n_repositories", "n_owners", "verdict", "match_start"),
         )
         .distinct()
     )
@@ -178,6 +181,7 @@ def _candidates(documents: DataFrame, repository: Column, owner: Column) -> Data
             *holder,
             *("kind", "certain", "value_sha256", "looks_random", "end"),
             (F.col("end") - F.col("length")).alias("start"),
+            (F.col("end") - F.col("match_length")).alias("match_start"),
         )
     )
 
@@ -202,6 +206,7 @@ def _matches(kind: Kind) -> Column:
             F.lit(kind.certain).alias("certain"),
             number.alias("number"),
             (F.length(match["gap"]) + F.length(match["whole"])).alias("advance"),
+            F.length(match["whole"]).alias("match_length"),
             value.alias("value"),
             fits.alias("fits"),
         )
