@@ -89,6 +89,9 @@ class TokenFiles:
         path = self._path
         if any(Folder(self._spark, path).names()):
             raise FileExistsError(f"{path} is not empty")
+        # For an empty table no task runs that could make the folder.
+        system, folder = _documents_folder(path)
+        system.create_dir(folder)
         texts = documents.select(doc_id(), whole_text())
         text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0]
         files = max(
@@ -200,7 +203,6 @@ def _write_file(
     after the loss of an executor it does not matter whose file stays.
     """
     system, folder = _documents_folder(path)
-    system.create_dir(folder)
     row_groups = regrouped(batches, lambda rows: rows["n_tokens"], layout.tokens_per_row_group)
     if (first := next(row_groups, None)) is None:
         return
