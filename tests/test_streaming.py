@@ -120,6 +120,33 @@ def test_customers_age_in_batches_that_do_not_mention_them(spark, inbox):
     assert rows_of(read_customers(spark, job.table.path), *FEATURES) == rows_of(second, *FEATURES)
 
 
+def test_live_features_scan_each_line_once(spark, folder):
+    rows = [line(number % 3, str(number % 5), "2024-01-01") for number in range(30)]
+    lines_table(spark, *rows).write.parquet(f"{folder}/lines")
+    stream = LiveFeatures(spark, f"{folder}/job").start(stream_parquet(spark, f"{folder}/lines"))
+    stream.awaitTermination()
+    assert sum(batch.numInputRows for batch in stream.recentProgress) == len(rows)
+
+
+def test_live_features_count_repeats_and_skip_nulls_across_batches(spark, inbox):
+    first = [
+        line(1, "a", "2024-01-01", "0.1"),
+        line(1, "a", "2024-01-01", "0.1"),
+        line(1, "a", None, None),
+        line(1, None, "2024-01-02", "0.1"),
+        line(2, None, None, "5", quantity=None),
+        line(3, "", "2024-01-01", "2", quantity=-1),
+        line(None, "a", "2025-01-01", "9"),
+    ]
+    second = [line(1, "a", "2024-04-01", "4"), line(1, None, None, "1"), line(3, "a", None, "1")]
+    batches = (lines_table(spark, *rows).toArrow() for rows in (first, second))
+    assert rows_of(inbox.deliver(LiveFeatures(spark, inbox.job_folder), *batches)) == [
+        (1, 5.3, 1, 5.3, 0, "Low"),
+        (2, 0.0, 0, None, None, "Low"),
+        (3, -1.0, 2, -0.5, 91, "High"),
+    ]
+
+
 def test_a_late_line_joins_two_spells(spark, inbox):
     def after(customer, time):
         rows = lines_table(spark, line(customer, "a", time)).toArrow()

@@ -14,6 +14,8 @@ from tillscope.schema import FEATURES
 from tillscope.sources.tables import ParquetTable
 from tillscope.streaming.runner import Batch, start_batches
 
+_ORDER = ["customer_id", "invoice_no"]
+
 
 class LiveFeatures:
     """Keeps the table ``<folder>/features`` current. No line is too late, so there is no watermark.
@@ -43,36 +45,39 @@ def _running_activity(lines: DataFrame) -> DataFrame:
     """Spend, orders and last purchase per customer, as a streaming aggregation.
 
     Known orders are held as one state entry each, not as a set per customer, so a customer with
-    very many orders is spread over all state partitions.
+    very many orders is spread over all state partitions. Amounts and new orders come from one
+    shuffle, so the lines are scanned once. Spark shares it only if both keep all its columns.
     """
     identified = identified_lines(lines)
-    new_orders = (
-        identified.select("customer_id", "invoice_no")
-        .where(F.col("invoice_no").isNotNull())
+    sum_type = identified.select(F.sum("total_amount")).schema[0].dataType
+    orders = (
+        identified.select(*_ORDER, F.col("total_amount").cast(sum_type), "invoice_date")
         .transform(_locally_distinct)
-        .dropDuplicates(["customer_id", "invoice_no"])
+        .repartition(*_ORDER)
     )
+    new_orders = orders.dropDuplicates(_ORDER).where(F.col("invoice_no").isNotNull())
+    amounts, is_amount = orders.drop("invoice_no"), F.isnull("invoice_no")
     return (
-        identified.select("customer_id", "total_amount", "invoice_date")
-        .unionByName(new_orders, allowMissingColumns=True)
+        amounts.unionByName(new_orders, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
-            sum_or_zero("total_amount").alias("spend"),
+            sum_or_zero(F.when(is_amount, F.col("total_amount"))).alias("spend"),
             F.count("invoice_no").alias("num_orders"),
-            F.max("invoice_date").alias("last_purchase"),
+            F.max(F.when(is_amount, F.col("invoice_date"))).alias("last_purchase"),
         )
     )
 
 
-def _locally_distinct(rows: DataFrame) -> DataFrame:
-    """Drop repeats within each task's Arrow batches.
+def _locally_distinct(lines: DataFrame) -> DataFrame:
+    """One row per order within each task's Arrow batches, with its total amount and latest date.
 
     A stream's ``dropDuplicates`` shuffles every row, so one huge invoice would overload its task.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            groups = pa.table(batch).group_by(_ORDER, use_threads=False)
+            totals = groups.aggregate([("total_amount", "sum"), ("invoice_date", "max")])
+            yield from totals.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+    return lines.mapInArrow(distinct, lines.schema)
