@@ -58,6 +58,13 @@ def test_lines_are_shuffled_by_invoice_so_that_no_customer_is_hot(spark, small_d
     assert "invoice_no" in by_invoice and "invoice_no" not in by_customer
 
 
+def test_the_country_summary_runs_each_shuffle_once_and_spreads_hot_customers(spark, small_data):
+    steps = executed_steps(value.country_customer_summary(spark, small_data))
+    by_customer, by_range, by_invoice = matching(steps, r"^Exchange \w+\(customer_id")
+    assert "invoice_no" in by_invoice and "invoice_no" not in by_customer
+    assert "rangepartitioning" in by_range and "invoice_no" in by_range
+
+
 @pytest.mark.parametrize("query", [value.top_customers_at_risk, distributions.scatter_sample])
 def test_top_lists_are_trimmed_before_the_shuffle(spark, small_data, query):
     assert matching(executed_steps(query(spark, small_data)), "WindowGroupLimit.*Partial")

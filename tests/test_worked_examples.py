@@ -8,6 +8,7 @@ import pytest
 from tests.support import DELIVERED_LINES, FILES, line, lines_table, rows_of
 from tillscope.operators import membership
 from tillscope.operators.rfm import rfm_scores
+from tillscope.operators.summaries import summarise_countries
 from tillscope.operators.value import win_back_list
 from tillscope.queries import find_queries
 from tillscope.schema import CLUSTERS, FEATURES
@@ -223,6 +224,25 @@ def test_a_customer_belongs_to_the_country_of_their_latest_line_that_names_one(s
     ]
 
 
+def test_an_invoice_sent_to_several_countries_is_one_order(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [
+        line(1, invoice, "2024-01-01", country=country)
+        for invoice in (None, "", *"abcdefghi")
+        for country in ("Zora", "Zora", "arden", " Arden", None)
+    ]
+    rows += [line(2, "a", None, None, country=""), line(None, "a", "2025-01-01")]
+    assert rows_of(summarise_countries(lines_table(spark, *rows))) == [
+        ("arden", 1, 55.0, 10.0, 0.0, 0),
+        ("unknown", 1, 0.0, 1.0, None, 0),
+    ]
+
+
+def test_without_customers_there_are_no_countries(spark):
+    assert rows_of(summarise_countries(lines_table(spark))) == []
+    assert rows_of(summarise_countries(lines_table(spark, line(None, "a", "2024-01-01")))) == []
+
+
 def test_scores_of_nobody_and_of_a_lone_undated_customer(spark):
     assert rfm_scores(lines_table(spark)).isEmpty()
     alone = rfm_scores(lines_table(spark, line(1, "a", None)))

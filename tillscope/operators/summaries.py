country_customer_summary: stop reshuffling the invoice totals

Symptom: The country summary shuffled 268 MB for 0.07 GB of invoice lines.
Evidence: The step from invoices to customers ran twice (73 + 37 MB and 70 + 37 MB), because the latest-purchase subquery listed the same aggregates in another order. Its last shuffle held 1,062,228 rows for 270,001 customers.
Fix: List the aggregates so that the subquery shares that step, and run it over ranges of customer and invoice. Most customers leave it as one row, and a very large one is still split between tasks.
Effect: at 1 GB of input CPU 574 -> 344 s, shuffle 2.77 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 2529 -> 1537 s, shuffle 18.60 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.72 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 643 -> 472 s, shuffle 3.46 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -123,20 +123,25 @@ def summarise_countries(lines: DataFrame) -> DataFrame:
 
     That is the country of their latest line that names one. Undated lines count as oldest, and ties
     go to the country first in code point order.
+
+    Invoices are counted in ranges of customer and invoice. Most customers then lie in one task and
+    leave it as one row, while a customer with very many invoices is spread over several.
     """
     invoices = (
         identified_lines(lines)
         .groupBy("customer_id", "invoice_no", "country")
         .agg(sum_or_zero("total_amount").alias("spend"), F.max("invoice_date").alias("seen"))
         .withColumn("country", country_name())
+        .repartitionByRange("customer_id", "invoice_no")
     )
     age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("seen")
     preference = F.struct(F.isnull("country"), F.isnull("seen"), age, "country")
+    # Listed in the order of their use below, or the recency subquery would repeat the shuffles.
     activity = invoices.groupBy("customer_id").agg(
-        F.sum("spend").alias("spend"),
         F.count_distinct("invoice_no").alias("num_orders"),
-        F.max("seen").alias("last_purchase"),
         F.min(preference)["country"].alias("country"),
+        F.max("seen").alias("last_purchase"),
+        F.sum("spend").alias("spend"),
     )
     customers = with_measures(activity).withColumn("country", or_unknown("country"))
     return summarise_clusters(customers, by="country")
