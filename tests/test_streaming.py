@@ -8,7 +8,16 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, line, lines_table, rows_of, run_sql
+from tests.support import (
+    FILES,
+    HEADER,
+    assert_same_rows,
+    files_table,
+    line,
+    lines_table,
+    rows_of,
+    run_sql,
+)
 from tillscope.operators.stored_centres import StoredCentres
 from tillscope.queries import ingest, streams
 from tillscope.schema import CLUSTERS, FEATURES
@@ -111,6 +120,36 @@ def test_file_ingest_survives_mishaps(spark, small_data, inbox):
     assert rejected == rows_of(checked.where("NOT accepted"), "file_id")
 
 
+def test_file_ingest_scans_a_table_once_for_records_and_once_for_headers(spark, folder):
+    # The file texts are made up for the test.
+    texts = [f"{HEADER}\n1,A,mug,2,,3,17,Arden", HEADER, "a,b\n1,2", ""]
+    files_table(spark, *texts).write.parquet(f"{folder}/files")
+    stream = FileIngest(spark, f"{folder}/job").start(stream_parquet(spark, f"{folder}/files"))
+    stream.awaitTermination()
+    assert sum(batch.numInputRows for batch in stream.recentProgress) == 2 * len(texts)
+
+
+def test_file_ingest_accounts_for_empty_faulty_and_repeated_files(spark, inbox):
+    # The file texts and their faults are made up for the test.
+    text = f"{HEADER}\n1,A,mug,2,,3,17,Arden\n1,A,mug,two,,3,17,Arden".encode()
+    contents = [(1, text), (1, text), (2, HEADER.encode()), (3, b"a,b\n1,2"), (4, b""), (5, None)]
+    rows = [(file_id, "export.csv", content) for file_id, content in [*contents, (None, text)]]
+    job = FileIngest(spark, inbox.job_folder)
+    ledger = inbox.deliver(job, small_table(spark, FILES, rows).toArrow())
+    assert rows_of(ledger.drop("file_name")) == [
+        (1, True, 2, 2, 12.0),
+        (1, True, 2, 2, 12.0),
+        (2, True, 0, 0, 0.0),
+        (3, False, 0, 0, 0.0),
+        (4, False, 0, 0, 0.0),
+        (5, False, 0, 0, 0.0),
+        (None, True, 0, 0, 0.0),
+    ]
+    rejected = rows_of(job.rejected_files.read(), "file_id", "reason")
+    assert rejected == [(3, "missing_columns"), (4, "empty_file"), (5, "empty_file")]
+    assert job.lines.read().count() == job.quarantine.read().count() == 3
+
+
 def test_customers_age_in_batches_that_do_not_mention_them(spark, inbox):
     job = LiveFeatures(spark, inbox.job_folder)
     first = inbox.deliver(job, lines_table(spark, line(1, "a", "2024-01-01")).toArrow())

@@ -1,5 +1,7 @@
 """Raw CSV exports to typed invoice lines, as the files arrive."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,7 +48,10 @@ class FileIngest:
 
         files = files_for(self.ledger)
         rejected = files_for(self.rejected_files).rejected_files()
-        with cached(files.records):
+        # The rejected files and the ledger both need the headers. Those of a folder are known by
+        # now, but those of a table take a pass over all its files.
+        kept_headers = cached(raw.headers) if empty is None else nullcontext()
+        with kept_headers, cached(files.records):
             run_together(
                 lambda: self.lines.append(batch, files.lines()),
                 lambda: self.rejected_files.append(batch, rejected),
